@@ -1,11 +1,19 @@
-"""The Spark session and the sample data that all tests share."""
+"""The Spark session and the data folders that all tests share."""
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_tables
+from tests.building import TABLE_SCHEMAS, arrow_table
+from tillcast.sources import warehouse
+from tillcast.sources.versions import VersionedFolder
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +22,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # A zone with daylight saving shows up any result that depends on the session's zone.
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -22,6 +34,45 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context in which the job dies just before, or just after, its n-th commit of a table."""
+
+    @contextmanager
+    def stopping(number: int, after: bool = False):
+        commit, calls = VersionedFolder.commit, itertools.count(1)
+
+        def commit_or_stop(*args, **notes):
+            is_last = next(calls) == number
+            if after or not is_last:
+                commit(*args, **notes)
+            if is_last:
+                raise OSError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(VersionedFolder, "commit", commit_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each size."""
@@ -30,4 +81,21 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+    return str(data_root / os.environ.get("TEST_DATA_SIZE", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    for name in TABLE_SCHEMAS:
+        rows = getattr(awkward_tables, name)()
+        pq.write_table(arrow_table(name, rows), warehouse.path(folder, name))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, []), warehouse.path(folder, name))
+    return folder

@@ -6,6 +6,7 @@ from tests.comparing import assert_same_table, run_sql
 from tillcast.plans.catalogue import all_plans, equivalent_sql
 
 PLANS = {name: plan for name, plan in all_plans().items() if equivalent_sql(plan)}
+REPORTS = {name: plan for name, plan in PLANS.items() if ".steps." not in plan.__module__}
 
 
 @pytest.mark.parametrize("plan", PLANS.values(), ids=PLANS)
@@ -13,3 +14,10 @@ def test_on_sample_data(spark, data_dir, plan):
     expected = run_sql(data_dir, equivalent_sql(plan))
     assert expected.num_rows > 0
     assert_same_table(plan(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("plan", REPORTS.values(), ids=REPORTS)
+def test_on_awkward_rows(spark, awkward_dir, plan):
+    expected = run_sql(awkward_dir, equivalent_sql(plan))
+    assert expected.num_rows > 0
+    assert_same_table(plan(spark, awkward_dir), expected)

@@ -3,6 +3,20 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.functions.parsing import AMOUNT_TYPE
+
+TOTAL_TYPE = "decimal(28,4)"
+
+
+def sum_amounts(amount: str) -> Column:
+    """The exact sum of a SQL expression over very many rows, to four decimals.
+
+    Whole units and ten-thousandths are summed as two integers. That cannot overflow in practice,
+    and spares every row the big-number arithmetic of a wide decimal sum.
+    """
+    fine = f"bigint(CAST({amount} AS {AMOUNT_TYPE}) * 10000)"
+    return F.expr(f"CAST(sum({fine} DIV 10000) + sum({fine} % 10000) * 0.0001 AS {TOTAL_TYPE})")
+
 
 def total(amount: Column | str) -> Column:
     """A sum that is exact for decimal amounts and becomes a double only at the end."""

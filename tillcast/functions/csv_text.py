@@ -25,15 +25,12 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-
-def unquote(field: Column) -> Column:
-    """The value of a raw field."""
-    inner = F.regexp_replace(field, r'(?s)^"(.*)"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def fields(record: Column) -> Column:
+    """The values of one record."""
+    # A quoted field keeps its opening quote, as the sign that doubled quotes are to be undone.
+    field = r""",("(?:[^"]++|"")*+|[^,]*+)"""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(field), 1)
+    return F.transform(raw, _unquoted)
 
 
 def ends_in_quotes(text: Column, starts_in_quotes: bool) -> Column:
@@ -51,5 +48,10 @@ def record_remainder_length(text: Column) -> Column:
     return F.length(F.regexp_substr(_reopened(text), F.lit(rest))) - 1
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _reopened(text: Column) -> Column:
     return F.concat(F.lit('"'), text)

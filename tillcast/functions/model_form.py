@@ -1,4 +1,4 @@
-"""The trend-and-season model as column expressions.
+"""The trend-and-season model as Spark SQL expressions.
 
 They apply to rows that hold a month ``ds`` and the columns of a model table::
 
@@ -11,81 +11,69 @@ They apply to rows that hold a month ``ds`` and the columns of a model table::
 The form follows Taylor and Letham, "Forecasting at Scale", The American Statistician 72(1), 2018.
 """
 
-import math
 from statistics import NormalDist
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillcast.functions.months import CALENDAR_REGRESSORS
 
-from tillcast.functions.months import calendar_regressors
+_ORDER = "get(seasonalities, 0).fourier_order"
+_PERIOD = "get(seasonalities, 0).period"
 
 
-def scaled_time(day: Column | str = "ds") -> Column:
+def scaled_time(day: str = "ds") -> str:
     """Time that runs from 0 to 1 over the training months, and on beyond 1 in the future."""
-    return F.try_divide(F.datediff(day, "train_start"), F.datediff("train_end", "train_start"))
+    return f"try_divide(datediff({day}, train_start), datediff(train_end, train_start))"
 
 
-def hinge(t: Column, changepoint: Column) -> Column:
-    """Scaled time since a changepoint, 0 before it."""
-    return F.greatest(t - changepoint, F.lit(0.0))
+def season_angle(period: str | float = _PERIOD, day: str = "ds") -> str:
+    """The phase of a day, in radians since 1970, in a cycle of ``period`` days."""
+    return f"try_divide(2 * pi() * unix_date({day}), {period})"
 
 
-def season_angle(period: Column | float) -> Column:
-    """The phase of ``ds``, in radians since 1970, in a cycle of ``period`` days."""
-    return F.try_divide(2 * math.pi * F.unix_date("ds"), F.lit(period))
-
-
-def fourier_terms(angle: Column, order: int) -> list[Column]:
+def fourier_terms(angle: str, order: int) -> list[str]:
     """Sine and cosine of the first ``order`` multiples of an angle, in coefficient order."""
-    multiples = [angle * j for j in range(1, order + 1)]
-    return [wave(multiple) for multiple in multiples for wave in (F.sin, F.cos)]
+    return [f"{wave}({j} * {angle})" for j in range(1, order + 1) for wave in ("sin", "cos")]
 
 
-def standardised_regressors() -> dict[str, Column]:
+def standardised_regressors() -> dict[str, str]:
     """The calendar regressors of ``ds``, scaled by the training statistics in ``regressors``."""
-    scaled = {}
-    for place, (name, value) in enumerate(calendar_regressors("ds").items()):
-        stats = F.get("regressors", place)
-        scaled[name] = F.try_divide(value - stats["mean"], stats["std"])
-    return scaled
+    return {
+        name: f"try_divide({name}(ds) - get(regressors, {r}).mean, get(regressors, {r}).std)"
+        for r, name in enumerate(CALENDAR_REGRESSORS)
+    }
 
 
-def trend(t: Column) -> Column:
+def trend(t: str) -> str:
     """The piecewise-linear trend in units of sales."""
-    bends = F.zip_with("delta", "changepoints", lambda delta, at: delta * hinge(t, at))
-    return F.col("y_scale") * (F.col("k") * t + F.col("m") + array_sum(bends))
+    bends = f"zip_with(delta, changepoints, (size, since) -> size * greatest({t} - since, 0))"
+    return f"y_scale * (k * {t} + m + {array_sum(bends)})"
 
 
-def yearly_effect(angle: Column, order: Column) -> Column:
+def yearly_effect(angle: str) -> str:
     """The seasonal effect as a fraction of the trend."""
-
-    def add_harmonic(effect: Column, j: Column) -> Column:
-        sine, cosine = F.get("beta", 2 * j - 2), F.get("beta", 2 * j - 1)
-        return effect + sine * F.sin(j * angle) + cosine * F.cos(j * angle)
-
-    return F.aggregate(F.sequence(F.lit(1), order), F.lit(0.0), add_harmonic)
+    harmonic = f"get(beta, 2 * j - 2) * sin(j * {angle}) + get(beta, 2 * j - 1) * cos(j * {angle})"
+    return f"aggregate(sequence(1, {_ORDER}), 0D, (so_far, j) -> so_far + {harmonic})"
 
 
-def calendar_effect(order: Column) -> Column:
+def calendar_effect() -> str:
     """The joint effect of the calendar regressors as a fraction of the trend."""
-    values = standardised_regressors().values()
-    return sum(F.get("beta", 2 * order + place) * value for place, value in enumerate(values))
+    values = enumerate(standardised_regressors().values())
+    return " + ".join(f"get(beta, 2 * {_ORDER} + {r}) * {value}" for r, value in values)
 
 
-def drift_rate() -> Column:
-    """How fast the variance of the scaled trend grows with the cube of time after training.
+def forecast_deviation(t: str, factor: str) -> str:
+    """The standard deviation of a prediction whose trend is multiplied by ``factor``.
 
-    Future slope changes are taken to be as frequent as the changepoints of the past, and
-    Laplace-distributed with their mean size.
+    To the noise it adds, after the training months, the drift of a trend whose slope goes on
+    changing as often as it did, by Laplace-distributed steps of the same mean size.
     """
-    changes = array_sum(F.transform("delta", lambda delta: F.abs(delta)))
-    return 2 / 3 * F.pow(changes, 2) / F.greatest(F.size("delta"), F.lit(1))
+    changes = "aggregate(delta, 0D, (so_far, size) -> so_far + abs(size))"
+    drift = f"2 / 3 * pow({changes}, 2) / greatest(size(delta), 1) * pow({t} - 1, 3)"
+    return f"abs(y_scale) * sqrt(sigma * sigma + if({t} > 1, pow({factor}, 2) * {drift}, 0))"
 
 
-def forecast_deviation(t: Column, factor: Column, drift: Column) -> Column:
-    """The standard deviation of a prediction: noise, plus trend drift after the training months."""
-    drifted = factor * factor * drift * F.pow(hinge(t, F.lit(1.0)), 3)
-    return F.abs("y_scale") * F.sqrt(F.pow("sigma", 2) + drifted)
+def array_sum(values: str) -> str:
+    """The sum of an array of doubles, 0 if it is empty."""
+    return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
 
 
 def band_multiplier(width: float) -> float:
@@ -93,8 +81,3 @@ def band_multiplier(width: float) -> float:
     if not 0 < width < 1:
         raise ValueError(f"An interval width must lie between 0 and 1, not {width}")
     return round(NormalDist().inv_cdf(0.5 + width / 2), 6)
-
-
-def array_sum(values: Column | str) -> Column:
-    """The sum of an array of doubles, 0 if it is empty."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

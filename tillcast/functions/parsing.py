@@ -12,24 +12,23 @@ AMOUNT_TYPE = "decimal(18,4)"
 # Spellings of "no value" in raw text.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
-# Years outside this range are typing errors, and do not fit the timestamps of downstream tools.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
+# The years 1678 to 2261. Others are typing errors, and overflow the timestamps of many tools.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _INTEGER = r"^[+-]?[0-9]{1,18}\z"
 _LATIN1_CAPITALS = "".join(letter for letter in map(chr, range(256)) if letter.isupper())
 
 
 class DateLayout(NamedTuple):
-    """A way of writing dates: a regular expression, and how its groups spell an ISO date."""
+    """A way of writing dates: a pattern, and how its groups spell an ISO date if it is not one."""
 
     pattern: str
-    iso: str
+    iso: str | None = None
 
 
-MONTH_FIRST = DateLayout(r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", "$3-$1-$2")
-DAY_FIRST = DateLayout(r"^(\d{1,2})[/.](\d{1,2})[/.](\d{4})\z", "$3-$2-$1")
-ISO = DateLayout(r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z", "$0")
+MONTH_FIRST = DateLayout(rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) *\z", "$3-$1-$2")
+DAY_FIRST = DateLayout(rf"^ *(\d\d?)[/.](\d\d?)[/.]({_YEAR}) *\z", "$3-$2-$1")
+ISO = DateLayout(rf"^ *{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *\z")
 DATE_LAYOUTS = (MONTH_FIRST, ISO)
 
 
@@ -49,12 +48,11 @@ def parse_date(text: Column, layouts: Sequence[DateLayout] = DATE_LAYOUTS) -> Co
     The text never passes through a zoned timestamp, so a clock reading inside a daylight-saving
     gap survives in any session time zone.
     """
-    text = F.trim(text)
-    iso = F.coalesce(
-        *(F.when(text.rlike(one.pattern), F.regexp_replace(text, *one)) for one in layouts)
-    )
-    in_range = iso.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
-    return F.when(in_range, iso).try_cast("timestamp_ntz")
+    spellings = [
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso) if iso else text)
+        for pattern, iso in layouts
+    ]
+    return F.coalesce(*spellings).try_cast("timestamp_ntz")
 
 
 def parse_amount(text: Column) -> Column:
@@ -71,6 +69,11 @@ def is_integer(text: Column) -> Column:
     return F.trim(text).rlike(_INTEGER)
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def normalise_name(name: str) -> str:
     """A column name that SQL takes unquoted: lower case, ``_`` for spaces and hyphens, no dots."""
     return name.lower().translate(str.maketrans(" -", "__", "."))

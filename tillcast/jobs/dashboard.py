@@ -9,6 +9,7 @@ from tillcast.jobs.features import stored_totals
 from tillcast.operators import measures
 from tillcast.operators.runs import latest_run
 from tillcast.operators.series import fill_gaps
+from tillcast.operators.serving import from_serving
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike, as_table
 from tillcast.sources.versions import VersionedFolder
@@ -22,11 +23,20 @@ def refresh_dashboard(
     """Replace all pages at once, from a single reading of the orders and the stores' forecasts."""
     latest = latest_run(as_table(forecast_runs).read(spark), ["store_id"])
     forecast = latest.groupBy("ds").agg(F.sum("yhat").alias("yhat"), F.sum("trend").alias("trend"))
-    comparison = measures.compare(fill_gaps(stored_totals(spark, orders)), forecast)
-    # One row per month is left, which a single task turns into each page without a shuffle.
-    datasets = page_datasets(materialise(comparison, "company-months").coalesce(1))
+    write_pages(measures.compare(fill_gaps(stored_totals(spark, orders)), forecast), folder)
+
+
+def refresh_from_serving(spark: SparkSession, serving: TableLike, folder: str) -> None:
+    """Replace all pages from a published table; if it has several series, they are added up."""
+    months = from_serving(as_table(serving).read(spark)).groupBy("ds")
+    write_pages(months.agg(*(F.sum(name).alias(name) for name in ("y", "yhat", "trend"))), folder)
 
-    versions = VersionedFolder(spark, folder)
+
+def write_pages(comparison: DataFrame, folder: str) -> None:
+    """Store the `page_datasets` of the company's comparison as one new version of the folder."""
+    # There is one row per month, which a single task turns into each page without a shuffle.
+    datasets = page_datasets(materialise(comparison, "company-months").coalesce(1))
+    versions = VersionedFolder(comparison.sparkSession, folder)
     draft = versions.draft()
     for name, rows in datasets.items():
         rows.write.parquet(f"{draft}/{name}")

@@ -1,11 +1,13 @@
 """Turn the stored order table into monthly series and into training and test sets."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.jobs.reporting import log_figures
 from tillcast.operators.cleaning import require_columns
 from tillcast.operators.features import (
     TEST_MONTHS,
@@ -23,12 +25,31 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The full feature ``table``, its two learner-ready halves, and an ``audit`` row per series."""
+    """Views of one set of stored monthly ``totals``; none of them reads the order table again."""
 
-    table: DataFrame
-    train: DataFrame
-    test: DataFrame
-    audit: DataFrame
+    totals: DataFrame
+    keys: Keys
+    test_months: int
+
+    def table(self) -> DataFrame:
+        """All months after warm-up, with target, features, descriptive fields and ``split``."""
+        return feature_table(fill_gaps(self.totals, self.keys), self.keys, self.test_months)
+
+    def train(self) -> DataFrame:
+        """The features and the target of the training months."""
+        return self._half("train")
+
+    def test(self) -> DataFrame:
+        """The features and the target of the test months."""
+        return self._half("test")
+
+    def audit(self) -> DataFrame:
+        """Per series: its months before and after warm-up, and each half's size and dates."""
+        return split_audit(self.totals, self.keys, self.test_months)
+
+    def _half(self, split: str) -> DataFrame:
+        months = features_and_target(self.table(), self.keys)
+        return months.where(F.col("split") == split).drop("split")
 
 
 def build_features(
@@ -36,12 +57,9 @@ def build_features(
 ) -> FeatureSet:
     """Derive the features of every series in the order table, and log how its months divide."""
     totals = materialise(stored_totals(spark, orders, keys), "monthly-totals")
-    audit = split_audit(totals, keys, test_months)
-    log_split(audit)
-    table = feature_table(fill_gaps(totals, keys), keys, test_months)
-    inputs = features_and_target(table, keys)
-    train, test = (inputs.where(F.col("split") == half).drop("split") for half in ("train", "test"))
-    return FeatureSet(table, train, test, audit)
+    features = FeatureSet(totals, keys, test_months)
+    log_split(features.audit)
+    return features
 
 
 def stored_totals(spark: SparkSession, orders: TableLike, keys: Keys = ()) -> DataFrame:
@@ -50,15 +68,12 @@ def stored_totals(spark: SparkSession, orders: TableLike, keys: Keys = ()) -> Da
     return monthly_totals(lines, keys)
 
 
-def log_split(audit: DataFrame) -> None:
+def log_split(audit: Callable[[], DataFrame]) -> None:
     """Log one line on how the months of all series divide into warm-up, training and test."""
-    counts = [F.sum(name).alias(name) for name in ("n_months", "n_dropped", "n_train", "n_test")]
-    starts = [F.min(name).alias(name) for name in ("train_start", "test_start")]
-    ends = [F.max(name).alias(name) for name in ("train_end", "test_end")]
-    sizes = [F.count("*").alias("series"), F.expr("sum(n_train + n_test) AS kept")]
-    log.info(
-        "%(series)s series: %(n_months)s months, %(kept)s after dropping %(n_dropped)s for warm-up;"
-        " %(n_train)s for training (%(train_start)s to %(train_end)s),"
-        " %(n_test)s for testing (%(test_start)s to %(test_end)s)",
-        audit.agg(*sizes, *counts, *starts, *ends).first().asDict(),
+    log_figures(
+        log,
+        "{count(*)} series with {sum(n_months)} months, {sum(n_train + n_test)} after warm-up:"
+        " {sum(n_train)} for training ({min(train_start)} to {max(train_end)}),"
+        " {sum(n_test)} for testing ({min(test_start)} to {max(test_end)})",
+        audit,
     )

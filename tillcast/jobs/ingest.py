@@ -71,7 +71,7 @@ def read_orders(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The parsed records of the loadable files with all their columns, and the refused files."""
     headers = materialise(exports.check_headers(parts), "headers")
     refused = exports.refused_files(headers)
-    for file in refused.take(_REFUSALS_LOGGED):
+    for file in refused.orderBy("file_name").take(_REFUSALS_LOGGED):
         log.warning("Refused %s: %s", file.file_name, file.reason)
     columns = dict.fromkeys([*USUAL_COLUMNS, *exports.joint_columns(headers)])
     return parse_orders(exports.export_records(parts, list(columns))), refused

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.operators.feed import faulty_messages, merge_feed
 from tillcast.operators.keyed import Keys
 from tillcast.operators.runs import merge_runs
@@ -55,11 +56,10 @@ def refresh_monthly_series(
 
     through = newest or datetime.min.isoformat()
     totals = monthly_totals(lines.where(loaded_at <= _time(through)), keys)
-    amount_type = totals.schema["y"].dataType
-    totals = totals.withColumn("previous_y", F.lit(None).cast(amount_type))
+    totals = totals.withColumn("previous_y", F.lit(None).cast(TOTAL_TYPE))
     if version:
         stored = read_version(spark, version).withColumn("previous_y", F.col("y"))
-        sums = [F.sum(name).cast(amount_type).alias(name) for name in ("y", "previous_y")]
+        sums = [F.sum(name).cast(TOTAL_TYPE).alias(name) for name in ("y", "previous_y")]
         totals = totals.unionByName(stored).groupBy(*keys, "ds").agg(*sums)
     monthly.replace(fill_gaps(totals, keys), loaded_through=through)
 

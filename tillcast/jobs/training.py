@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.months import months_from
 from tillcast.jobs.features import log_split, stored_totals
+from tillcast.jobs.reporting import log_figures
 from tillcast.models.design import training_split
 from tillcast.models.evaluation import fitted_months, holdout_report
 from tillcast.models.fitting import fit_models
 from tillcast.models.spec import DEFAULT_SPEC, ModelSpec
 from tillcast.models.store import load_models, save_models, usable_models
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, split_audit
-from tillcast.operators.keyed import Keys, join_on, whole_series
+from tillcast.operators.keyed import Keys, whole_series
 from tillcast.operators.series import fill_gaps
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike
@@ -27,11 +28,20 @@ STALE_MONTHS = 3
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The ``models`` as reloaded, their test ``scores`` per series, and all fitted ``months``."""
+    """The ``models`` as read back from the store, and the ``split`` series they were fitted to."""
 
     models: DataFrame
-    scores: DataFrame
-    months: DataFrame
+    split: DataFrame
+    keys: Keys
+    test_months: int
+
+    def scores(self) -> DataFrame:
+        """One row per series with its test predictions and their errors."""
+        return holdout_report(self.split, self.models, self.keys, self.test_months)
+
+    def months(self) -> DataFrame:
+        """Every training and test month with its actual, forecast, bounds and components."""
+        return fitted_months(self.split, self.models, self.keys, self.test_months)
 
 
 def train_models(
@@ -49,16 +59,19 @@ def train_models(
     models are not refitted on the test months; pass ``test_months=0`` to train on everything.
     """
     totals = materialise(stored_totals(spark, orders, keys), "monthly-totals")
-    log_split(split_audit(totals, keys, test_months, warmup_months))
+    log_split(lambda: split_audit(totals, keys, test_months, warmup_months))
     log.info("Fitting with %s", spec)
     split = training_split(fill_gaps(totals, keys), keys, test_months, warmup_months)
     save_models(fit_models(split, keys, spec), model_store, keys)
 
-    models = load_models(spark, model_store, keys)
-    scores = holdout_report(split, models, keys, test_months)
-    overall = scores.selectExpr("count(mae)", "count(*)", "avg(mae)", "avg(mse)", "sqrt(avg(mse))")
-    log.info("Scored %s of %s series: MAE %s, MSE %s, RMSE %s", *overall.first())
-    return TrainingRun(models, scores, fitted_months(split, models, keys, test_months))
+    run = TrainingRun(load_models(spark, model_store, keys), split, keys, test_months)
+    log_figures(
+        log,
+        "Scored {count(mae)} of {count(*)} series on their test months:"
+        " MAE {avg(mae)}, MSE {avg(mse)}, RMSE {sqrt(avg(mse))}",
+        run.scores,
+    )
+    return run
 
 
 def retrain_stale(
@@ -66,7 +79,7 @@ def retrain_stale(
     orders: TableLike,
     model_store: TableLike,
     target: TableLike,
-    keys: Keys,
+    keys: Keys = (),
     spec: ModelSpec = DEFAULT_SPEC,
     stale_months: int = STALE_MONTHS,
 ) -> DataFrame:
@@ -77,18 +90,24 @@ def retrain_stale(
     """
     saved = load_models(spark, model_store, keys)
     split = training_split(fill_gaps(stored_totals(spark, orders, keys), keys), keys)
-    could_end = F.expr("max(if(split = 'train', ds, NULL))").over(whole_series(keys))
-    ends = usable_models(saved).select(*keys, "train_end")
-    behind = months_from("train_end", "_could_end")
-    months = join_on(split.withColumn("_could_end", could_end), ends, keys, "left")
-    stale = months.where(behind.isNull() | (behind >= stale_months))
-    refitted = materialise(fit_models(stale, keys, spec).where("status = 'ok'"), "refitted")
-    kept = join_on(saved, refitted.select(*keys), keys, "left_anti")
-    save_models(kept.unionByName(refitted, allowMissingColumns=True), target, keys)
-
-    existing = saved.select(*keys, F.lit("replaced").alias("action"))
-    changes = join_on(refitted.select(*keys, "train_rmse"), existing, keys, "left")
-    changes = changes.fillna({"action": "inserted"})
-    stored = join_on(load_models(spark, target, keys), changes, keys, "left")
+    refitted = fit_models(_stale_series(split, saved, keys, stale_months), keys, spec)
+    merged = materialise(_merge(saved, refitted.where("status = 'ok'"), keys), "merged-models")
+    save_models(merged, target, keys)
     shown = ("action", "status", "n_train", "train_start", "train_end", "train_rmse")
-    return stored.fillna({"action": "kept"}).select(*keys, *shown)
+    return merged.select(*keys, *shown)
+
+
+def _stale_series(split: DataFrame, saved: DataFrame, keys: Keys, stale_months: int) -> DataFrame:
+    ends = usable_models(saved).select(*keys, "train_end")
+    training = split.where("split = 'train'").unionByName(ends, allowMissingColumns=True)
+    window = whole_series(keys)
+    behind = months_from(F.max("train_end").over(window), F.max("ds").over(window))
+    stale = F.isnotnull("ds") & (behind.isNull() | (behind >= stale_months))
+    return training.withColumn("_stale", stale).where("_stale").select(*split.columns)
+
+
+def _merge(saved: DataFrame, refitted: DataFrame, keys: Keys) -> DataFrame:
+    both = refitted.unionByName(saved, allowMissingColumns=True)
+    is_new, is_alone = F.isnotnull("train_rmse"), F.count("*").over(whole_series(keys)) == 1
+    action = F.when(is_new & is_alone, "inserted").when(is_new, "replaced").when(is_alone, "kept")
+    return both.withColumn("action", action).where("action IS NOT NULL")

@@ -52,32 +52,37 @@ def smooth(
     histories = series.groupBy(*keys).agg(
         F.max("ds").alias("last_month"), in_month_order(F.col("y").cast("double")).alias("history")
     )
-    first_year, second_year = (array_sum(F.slice("history", at, 12)) / 12 for at in (1, 13))
-    started = histories.where(F.size("history") >= MIN_SEASONAL_MONTHS).withColumns(
-        {"level": first_year, "slope": (second_year - first_year) / 12}
+    first_year, second_year = (f"{array_sum(f'slice(history, {at}, 12)')} / 12" for at in (1, 13))
+    started = histories.where(F.size("history") >= MIN_SEASONAL_MONTHS).selectExpr(
+        "*", f"{first_year} AS level", f"({second_year} - {first_year}) / 12 AS slope"
     )
-    start = F.expr("struct(level, slope, transform(slice(history, 1, 12), y -> y - level) AS season)")
-
-    def blend(weight: float, new: Column, old: Column) -> Column:
-        return weight * new + (1 - weight) * old
-
-    def update(state: Column, y: Column) -> Column:
-        expected, seasonal = state["level"] + state["slope"], state["season"][0]
-        level = blend(level_weight, y - seasonal, expected)
-        slope = blend(slope_weight, level - state["level"], state["slope"])
-        newest = blend(season_weight, y - expected, seasonal)
-        season = F.concat(F.slice(state["season"], 2, 11), F.array(newest))
-        return F.struct(level.alias("level"), slope.alias("slope"), season.alias("season"))
-
-    final = F.aggregate(F.slice("history", 13, F.size("history")), start, update).alias("state")
-    months = started.select(*keys, "last_month", final).withColumn(
-        "horizon", F.expr("explode(sequence(1, 12))")
-    )
-    return months.select(
-        *keys,
-        "horizon",
-        F.add_months("last_month", "horizon").alias("ds"),
-        F.expr("state.level + horizon * state.slope + state.season[horizon - 1] AS yhat"),
+
+    def blend(weight: float, new: str, old: str) -> str:
+        return f"({weight}D * ({new}) + {1 - weight}D * ({old}))"
+
+    level = blend(level_weight, "y - old.season[0]", "old.level + old.slope")
+    slope = blend(slope_weight, f"{level} - old.level", "old.slope")
+    newest = blend(season_weight, "y - old.level - old.slope", "old.season[0]")
+    final = F.expr(f"""
+        aggregate(
+            slice(history, 13, size(history)),
+            struct(level, slope, transform(slice(history, 1, 12), y -> y - level) AS season),
+            (old, y) -> struct(
+                {level} AS level,
+                {slope} AS slope,
+                concat(slice(old.season, 2, 11), array({newest})) AS season
+            )
+        ) AS state
+    """)
+    return (
+        started.select(*keys, "last_month", final)
+        .withColumn("horizon", F.expr("explode(sequence(1, 12))"))
+        .select(
+            *keys,
+            "horizon",
+            F.add_months("last_month", "horizon").alias("ds"),
+            F.expr("state.level + horizon * state.slope + state.season[horizon - 1] AS yhat"),
+        )
     )
 
 

@@ -24,7 +24,7 @@ def seasonal_profiles(series: DataFrame, keys: Keys) -> DataFrame:
         F.sum("selling").alias("selling"),
     )
     return (
-        years.withColumn("whole", array_sum("means"))
+        years.withColumn("whole", F.expr(array_sum("means")))
         .where((F.col("selling") >= MIN_SEASONAL_MONTHS) & (F.col("whole") > 0))
         .select(*keys, F.expr("transform(means, mean -> mean / whole) AS profile"))
     )

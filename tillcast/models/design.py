@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import model_form
-from tillcast.functions.aggregates import in_month_order, months_where
+from tillcast.functions.aggregates import in_month_order
 from tillcast.functions.months import CALENDAR_REGRESSORS, calendar_regressors
 from tillcast.models.spec import DEFAULT_SPEC, MIN_TRAINING_MONTHS, ModelSpec
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, chronological_split
@@ -31,44 +31,45 @@ def training_windows(
 ) -> DataFrame:
     """One row per series: its training period, scale, changepoints and regressor statistics.
 
-    ``history`` lists the training totals in month order. All but ``n_train`` is null for a series
-    with too few training months.
+    ``history`` lists the training totals in month order. A series with too few of them has only
+    that and ``n_train``.
     """
-    in_training = F.expr("split = 'train'")
-    ds, y = F.when(in_training, F.col("ds")), F.when(in_training, F.col("y").cast("double"))
-    months = split.select(*keys, ds.alias("ds"), y.alias("y"))
+    months = split.select(
+        *keys,
+        F.expr("if(split = 'train', ds, NULL) AS ds"),
+        F.expr("if(split = 'train', double(y), NULL) AS y"),
+    )
     summary = {
-        "train_start": F.min("ds"),
-        "train_end": F.max("ds"),
-        "y_scale": F.expr("coalesce(nullif(max(abs(y)), 0), 1)"),
-        "regressors": F.array(*map(_regressor_statistics, CALENDAR_REGRESSORS)),
-        "history": in_month_order(F.col("y")),
+        "train_start": "min(ds)",
+        "train_end": "max(ds)",
+        "y_scale": "coalesce(nullif(max(abs(y)), 0), 1)",
+        "regressors": f"array({', '.join(map(_regressor_statistics, CALENDAR_REGRESSORS))})",
     }
-    n_train = months_where(F.isnotnull("ds"))
-    enough = n_train >= MIN_TRAINING_MONTHS
-    windows = (
-        months.withColumns(calendar_regressors("ds"))
-        .groupBy(*keys)
-        .agg(
-            n_train.alias("n_train"),
-            *(F.when(enough, value).alias(name) for name, value in summary.items()),
-        )
+    windows = months.groupBy(*keys).agg(
+        F.expr("int(count(ds)) AS n_train"),
+        *(
+            F.expr(f"if(count(ds) >= {MIN_TRAINING_MONTHS}, {value}, NULL) AS {name}")
+            for name, value in summary.items()
+        ),
+        in_month_order(F.col("y")).alias("history"),
     )
-    changepoints = F.when(F.isnotnull("train_start"), _changepoints(spec.max_changepoints))
-    return windows.withColumn("changepoints", changepoints)
+    return windows.withColumn("changepoints", _changepoints(spec.max_changepoints))
 
 
 def trend_columns(windows: DataFrame, keys: Keys = ()) -> DataFrame:
     """Per training month: scaled time and sales, and the time since each changepoint."""
-    months = windows.select("*", F.posexplode("history").alias("_offset", "y"))
-    timed = months.withColumn("ds", F.add_months("train_start", "_offset"))
-    t = F.col("t")
-    return timed.withColumn("t", model_form.scaled_time()).select(
-        *keys,
-        "ds",
-        t,
-        F.expr("y / y_scale AS y_scaled"),
-        F.transform("changepoints", lambda at: model_form.hinge(t, at)).alias("hinges"),
+    trainable = windows.where("train_start IS NOT NULL")
+    return (
+        trainable.select("*", F.posexplode("history").alias("_offset", "y"))
+        .withColumn("ds", F.add_months("train_start", "_offset"))
+        .withColumn("t", F.expr(model_form.scaled_time()))
+        .select(
+            *keys,
+            "ds",
+            "t",
+            F.expr("y / y_scale AS y_scaled"),
+            F.expr("transform(changepoints, since -> greatest(t - since, 0)) AS hinges"),
+        )
     )
 
 
@@ -84,38 +85,35 @@ def effect_columns(
 ) -> DataFrame:
     """Per month of `extend_months`: raw and standardised regressors, and the Fourier terms."""
 
-    def shown(value: Column) -> Column:
+    def shown(value: str) -> str:
         # For values this small `rint` is as good as `round`, which goes through big decimals.
-        return value if decimals is None else F.rint(value * 10.0**decimals) / 10.0**decimals + 0.0
+        return value if decimals is None else f"rint({value} * 1e{decimals}) / 1e{decimals} + 0"
 
     scaled = model_form.standardised_regressors()
-    waves = model_form.fourier_terms(F.col("_angle"), spec.fourier_order)
+    waves = model_form.fourier_terms("_angle", spec.fourier_order)
     columns = {
         **calendar_regressors("ds"),
-        **{f"{name}_z": shown(value) for name, value in scaled.items()},
-        "fourier": F.array(*map(shown, waves)),
+        **{f"{name}_z": F.expr(shown(value)) for name, value in scaled.items()},
+        "fourier": F.expr(f"array({', '.join(map(shown, waves))})"),
     }
-    phased = frame.withColumn("_angle", model_form.season_angle(spec.period))
+    phased = frame.withColumn("_angle", F.expr(model_form.season_angle(spec.period)))
     return phased.withColumns(columns).select(*keys, "ds", "is_future", *columns)
 
 
-def _regressor_statistics(name: str) -> Column:
+def _regressor_statistics(name: str) -> str:
     """Mean and sample deviation (1 if constant), from integer sums that no row order can change."""
-    n, linear, square = f"count({name})", f"sum({name})", f"sum({name} * {name})"
+    n, linear, square = "count(ds)", f"sum({name}(ds))", f"sum({name}(ds) * {name}(ds))"
     variance = f"try_divide({n} * {square} - {linear} * {linear}, {n} * ({n} - 1))"
-    return F.expr(
-        f"struct('{name}' AS name, try_divide({linear}, {n}) AS mean,"
-        f" coalesce(nullif(sqrt({variance}), 0), 1) AS std)"
-    )
+    deviation = f"coalesce(nullif(sqrt({variance}), 0), 1)"
+    return f"struct('{name}' AS name, try_divide({linear}, {n}) AS mean, {deviation} AS std)"
 
 
 def _changepoints(most: int) -> Column:
     """Scaled times of evenly spaced months in the first four fifths of the training period."""
-    last_row = F.expr("int(4 * n_train DIV 5) - 1")
-    count = F.least(last_row, F.lit(most))
-
-    def place(j: Column) -> Column:
-        row = F.rint(j * last_row / count).cast("int")
-        return model_form.scaled_time(F.add_months("train_start", row))
-
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), place)).otherwise(F.array())
+    last_row = "(4 * n_train DIV 5 - 1)"
+    count = f"least({last_row}, {most:d})"
+    time = model_form.scaled_time(f"add_months(train_start, int(rint(j * {last_row} / {count})))")
+    return F.expr(
+        f"CASE WHEN {count} > 0 THEN transform(sequence(1, {count}), j -> {time})"
+        " WHEN train_start IS NOT NULL THEN array() END"
+    )

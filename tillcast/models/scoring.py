@@ -36,27 +36,27 @@ def score(months: DataFrame, width: float = INTERVAL_WIDTH) -> DataFrame:
     The bounds are a normal approximation and involve no simulation, so they are the same in every
     run. Nothing is clipped at zero.
     """
-    season = F.get("seasonalities", 0)
-    t, order, yhat = F.col("_t"), F.col("_order"), F.expr("trend * (1 + yearly + extra)")
-    inputs = {
-        "_t": model_form.scaled_time(),
-        "_angle": model_form.season_angle(season["period"]),
-        "_order": season["fourier_order"],
-    }
-    components = {
-        "trend": model_form.trend(t),
-        "yearly": model_form.yearly_effect(F.col("_angle"), order),
-        "extra": model_form.calendar_effect(order),
-    }
-    deviation = model_form.forecast_deviation(
-        t, F.expr("1 + yearly + extra"), model_form.drift_rate()
-    )
+    deviation = model_form.forecast_deviation("_t", "1 + yearly + extra")
     return (
-        months.withColumns(inputs)
-        .withColumns(components)
-        .withColumns({"yhat": yhat, "_reach": model_form.band_multiplier(width) * deviation})
-        .withColumns({"yhat_lower": F.expr("yhat - _reach"), "yhat_upper": F.expr("yhat + _reach")})
-        .drop(*inputs, "_reach")
+        months.selectExpr(
+            "*", f"{model_form.scaled_time()} AS _t", f"{model_form.season_angle()} AS _angle"
+        )
+        .selectExpr(
+            "*",
+            f"{model_form.trend('_t')} AS trend",
+            f"{model_form.yearly_effect('_angle')} AS yearly",
+            f"{model_form.calendar_effect()} AS extra",
+        )
+        .selectExpr(
+            "*",
+            "trend * (1 + yearly + extra) AS yhat",
+            f"{model_form.band_multiplier(width)}D * {deviation} AS _reach",
+        )
+        .selectExpr(
+            "* EXCEPT (_t, _angle, _reach)",
+            "yhat - _reach AS yhat_lower",
+            "yhat + _reach AS yhat_upper",
+        )
     )
 
 
@@ -67,14 +67,19 @@ def seasonality_settings(models: DataFrame, keys: Keys = ()) -> DataFrame:
 
 def summarise_models(models: DataFrame, keys: Keys = ()) -> DataFrame:
     """Per usable model: its seasonality, its final slope, and its next year's seasonal swing."""
-    slope = F.col("y_scale") * (F.col("k") + model_form.array_sum("delta"))
-    facts = {
-        "season": F.get("seasonalities", 0),
-        "n_changepoints": F.size("changepoints"),
-        "active_changepoints": F.size(F.filter("delta", lambda delta: delta != 0)),
-        "daily_slope": slope / F.datediff("train_end", "train_start"),
-    }
-    described = spread(usable_models(models), keys).withColumns(facts)
-    next_year = score(extend_months(described, 12, with_history=False))
-    swings = next_year.groupBy(*keys, *facts).agg(F.expr("max(yearly) - min(yearly) AS swing"))
-    return swings.select(*keys, "season.*", *list(facts)[1:], F.expr("swing AS yearly_swing"))
+    slope = f"y_scale * (k + {model_form.array_sum('delta')})"
+    angle = model_form.season_angle(day="add_months(train_end, ahead)")
+    angles = f"transform(sequence(1, 12), ahead -> {angle})"
+    effects = f"transform({angles}, angle -> {model_form.yearly_effect('angle')})"
+    return (
+        usable_models(models)
+        .withColumn("_effects", F.expr(effects))
+        .selectExpr(
+            *keys,
+            "inline(seasonalities)",
+            "size(changepoints) AS n_changepoints",
+            "size(filter(delta, size -> size != 0)) AS active_changepoints",
+            f"{slope} / datediff(train_end, train_start) AS daily_slope",
+            "array_max(_effects) - array_min(_effects) AS yearly_swing",
+        )
+    )

@@ -25,6 +25,13 @@ MODEL_COLUMNS = {
     "regressors": "array<struct<name:string,mean:double,std:double>>",
     "beta": "array<double>",
 }
+_LISTS = (
+    "changepoints",
+    "delta",
+    "beta",
+    *(f"seasonalities.{part}" for part in ("name", "period", "fourier_order", "prior_scale", "mode")),
+    *(f"regressors.{part}" for part in ("name", "mean", "std")),
+)
 
 
 def save_models(models: DataFrame, store: TableLike, keys: Keys = ()) -> int:
@@ -49,22 +56,23 @@ def load_models(spark: SparkSession, store: TableLike, keys: Keys = ()) -> DataF
 
 def verdict() -> Column:
     """``usable``, or else the first thing that is wrong with a row of the model store."""
-    season = F.get("seasonalities", 0)
-    order = season["fourier_order"]
-    sound_season = (F.size("seasonalities") == 1) & (season["period"] > 0) & (order > 0)
-    named_in_order = F.col("regressors.name") == F.lit(list(CALENDAR_REGRESSORS))
-    sound_regressors = named_in_order & (F.array_min("regressors.std") > 0)
-    one_delta_each = F.size("delta") == F.size("changepoints")
-    one_beta_each = F.size("beta") == 2 * order.cast("bigint") + len(CALENDAR_REGRESSORS)
-    return (
-        F.when(F.expr("status IS DISTINCT FROM 'ok'"), "not_fitted")
-        .when(_has_null(), "null_parameter")
-        .when(F.expr("train_end <= train_start"), "bad_period")
-        .when(~sound_season, "bad_seasonality")
-        .when(~sound_regressors, "bad_regressors")
-        .when(~(one_delta_each & one_beta_each), "bad_length")
-        .otherwise("usable")
-    )
+    nulls = [f"{name} IS NULL" for name in MODEL_COLUMNS]
+    nulls += [f"exists({values}, entry -> entry IS NULL)" for values in _LISTS]
+    season, regressors = "get(seasonalities, 0)", ", ".join(map(repr, CALENDAR_REGRESSORS))
+    return F.expr(f"""
+        CASE
+            WHEN status IS DISTINCT FROM 'ok' THEN 'not_fitted'
+            WHEN {" OR ".join(nulls)} THEN 'null_parameter'
+            WHEN train_end <= train_start THEN 'bad_period'
+            WHEN size(seasonalities) != 1 OR {season}.period <= 0 OR {season}.fourier_order <= 0
+                THEN 'bad_seasonality'
+            WHEN regressors.name != array({regressors}) OR array_min(regressors.std) <= 0
+                THEN 'bad_regressors'
+            WHEN size(delta) != size(changepoints)
+                OR size(beta) != 2L * {season}.fourier_order + size(regressors) THEN 'bad_length'
+            ELSE 'usable'
+        END
+    """)
 
 
 def usable_models(models: DataFrame) -> DataFrame:
@@ -77,17 +85,3 @@ def check_models(models: DataFrame, expected: DataFrame, keys: Keys) -> DataFram
     judged = models.select(*keys, verdict().alias("verdict"))
     everyone = judged.unionByName(expected.select(*keys), allowMissingColumns=True)
     return everyone.groupBy(*keys).agg(F.expr("coalesce(max(verdict), 'missing') AS verdict"))
-
-
-def _has_null() -> Column:
-    season_fields = ("name", "period", "fourier_order", "prior_scale", "mode")
-    lists = [
-        "changepoints",
-        "delta",
-        "beta",
-        *(f"seasonalities.{name}" for name in season_fields),
-        *(f"regressors.{name}" for name in ("name", "mean", "std")),
-    ]
-    tests = [f"{name} IS NULL" for name in MODEL_COLUMNS]
-    tests += [f"exists({name}, entry -> entry IS NULL)" for name in lists]
-    return F.expr(" OR ".join(tests))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import sum_amounts
 from tillcast.functions.months import month_start
+from tillcast.functions.parsing import column_named
 from tillcast.operators.keyed import Keys
 from tillcast.operators.series import amounts_as_doubles, dated_amounts, monthly_totals
 
@@ -16,7 +18,7 @@ def table_profile(rows: DataFrame) -> DataFrame:
             F.lit(place + 1).alias("ordinal"),
             F.lit(kind).alias("data_type"),
             F.count("*").alias("n_rows"),
-            F.count(rows[place]).alias("n_non_null"),
+            F.count(column_named(name)).alias("n_non_null"),
         )
         for place, (name, kind) in enumerate(rows.dtypes)
     ]
@@ -40,8 +42,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         both,
         ["store_id"],
         repeat_lines=F.expr("sum(if(original, -1, 1))"),
-        total_sales=F.expr("sum(if(original, 0, sales))"),
-        original_sales=F.expr("sum(if(original, sales, 0))"),
+        total_sales=sum_amounts("if(original, 0, sales)"),
+        original_sales=sum_amounts("if(original, sales, 0)"),
     )
     audit = months.where("repeat_lines > 0").select(
         "store_id",
@@ -59,10 +61,10 @@ def restatements(lines: DataFrame, keys: Keys = (), grace_days: int = 1) -> Data
     close = F.date_add(F.add_months(month_start("order_date"), 1), grace_days)
     late = F.col("loaded_at").cast("date") >= close
     months = monthly_totals(
-        lines,
+        lines.withColumn("_late", late),
         keys,
-        late_lines=F.count_if(late),
-        late_sales=F.sum(F.when(late, F.col("sales"))),
+        late_lines=F.count_if("_late"),
+        late_sales=sum_amounts("if(_late, sales, 0)"),
         last_loaded_at=F.max("loaded_at"),
     )
     restated = months.where("late_lines > 0").select(

@@ -3,6 +3,7 @@
 The input is the parts that `tillcast.sources.exports` reads.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tillcast.functions import csv_text
 from tillcast.functions.aggregates import total
 from tillcast.functions.months import month_start
 from tillcast.functions.parsing import (
+    column_named,
     is_integer,
     normalise_header_name,
     null_if_missing,
@@ -57,36 +59,29 @@ def export_records(parts: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> D
 
     A value is null if it is missing, cut off, or not a column of its file.
     """
-    place_of = [F.array_position("normalised_names", name) for name in columns]
-    files = _loadable(parts).withColumn("places", F.array(*place_of).cast("array<int>"))
-    # Field 0 is a stand-in for absent columns, since `array_position` counts from 1.
-    fields = csv_text.raw_fields(F.concat(F.lit(","), "record"))
-    records = _with_records(files).select("file_id", "places", _evaluated_once(fields, "fields"))
-    values = [
-        null_if_missing(csv_text.unquote(F.expr(f"get(fields, places[{number}])"))).alias(name)
-        for number, name in enumerate(_storable_names(columns))
-    ]
-    return records.select("file_id", *values)
+    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    places = F.expr("transform(wanted, name -> int(array_position(normalised_names, name)) - 1)")
+    files = _loadable(parts).withColumn("wanted", wanted).withColumn("places", places)
+    records = _with_records(files).select("file_id", "places", _evaluated_once(_values(), "values"))
+    picked = [f"get(values, get(places, {number}))" for number in range(len(columns))]
+    return records.selectExpr("file_id", *picked).toDF("file_id", *_storable_names(columns))
 
 
 def column_profile(parts: DataFrame) -> DataFrame:
     """Per column of the loadable files: how often it is there, and the narrowest type it fits."""
     # Header records are kept as rows, so that they count files, even those without records.
     records = _with_records(_loadable(parts), keep_headers=True)
-    fields = csv_text.raw_fields(F.col("record")).alias("field")
-    pairs = F.arrays_zip(F.col("normalised_names").alias("column_name"), fields)
-    cells = records.select("is_header", F.inline(pairs)).where("column_name IS NOT NULL")
     is_record, value = ~F.col("is_header"), F.col("value")
-    values = cells.withColumn(
-        "value", F.when(is_record, null_if_missing(csv_text.unquote(F.col("field"))))
-    )
+    values = F.when(is_record, _values()).otherwise(F.array())
+    pairs = F.arrays_zip(F.col("normalised_names").alias("column_name"), values.alias("value"))
+    cells = records.select("is_header", F.inline(pairs)).where("column_name IS NOT NULL")
     breadth = (
         F.when(value.isNull(), 0)
         .when(is_integer(value), 1)
         .when(parse_amount(value).isNotNull(), 2)
         .otherwise(3)
     )
-    return values.groupBy("column_name").agg(
+    return cells.groupBy("column_name").agg(
         F.count_if("is_header").alias("n_files"),
         F.count_if(is_record).alias("n_records"),
         F.count("value").alias("n_present"),
@@ -105,12 +100,8 @@ def inferred_types(parts: DataFrame) -> dict[str, str]:
 
 def with_types(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert those text columns for which a type is given."""
-    return records.select(
-        *(
-            records[place].cast(types[name]) if kind == "string" and name in types else records[place]
-            for place, (name, kind) in enumerate(records.dtypes)
-        )
-    )
+    texts = [name for name, kind in records.dtypes if kind == "string" and name in types]
+    return records.withColumns({name: column_named(name).cast(types[name]) for name in texts})
 
 
 def header_spellings(parts: DataFrame) -> DataFrame:
@@ -144,8 +135,8 @@ def loaded_months(stored: DataFrame) -> DataFrame:
 
 
 def _with_header_checks(parts: DataFrame) -> DataFrame:
-    written = F.transform(csv_text.raw_fields(F.col("header")), csv_text.unquote)
-    named = parts.select("*", _evaluated_once(F.coalesce(written, F.array()), "written_names"))
+    written = F.coalesce(csv_text.fields(F.col("header")), F.array())
+    named = parts.select("*", _evaluated_once(written, "written_names"))
     normalised = F.col("normalised_names")
     return (
         named.withColumn("normalised_names", F.transform("written_names", normalise_header_name))
@@ -171,6 +162,10 @@ def _with_records(parts: DataFrame, keep_headers: bool = False) -> DataFrame:
     return records if keep_headers else records.where("NOT is_header")
 
 
+def _values() -> Column:
+    return F.transform(csv_text.fields(F.col("record")), null_if_missing)
+
+
 def _evaluated_once(value: Column, name: str) -> Column:
     """Name a costly value through a generator, which later filters are not inlined into."""
     return F.explode(F.array(value)).alias(name)

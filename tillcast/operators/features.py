@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.months import CALENDAR_REGRESSORS, calendar_fields, iso_date, month_start
+from tillcast.functions.aggregates import sum_amounts
+from tillcast.functions.months import CALENDAR_REGRESSORS, calendar_fields, iso_date, months_from
 from tillcast.operators.keyed import Keys, month_order, whole_series
 from tillcast.operators.series import amounts_as_doubles, monthly_series, series_extent
 
@@ -149,15 +150,13 @@ def point_in_time_features(
     no join of lines to months is needed.
     """
     distances = sorted({*lags, *range(1, window + 1)})
-    loaded_on, month = F.col("loaded_at").cast("date"), month_start("order_date")
-    known_after = {
-        f"_after_{n}": F.sum(F.when(loaded_on <= F.add_months(month, n), F.col("sales")))
-        for n in distances
-    }
+    known_after = {f"_after_{n}": sum_amounts(f"if(_delay <= {n}, sales, 0)") for n in distances}
+    # The number of months after its own until a line is first known at the start of one.
+    delay = months_from("order_date", F.date_sub("loaded_at", 1)) + 1
     order = month_order(keys)
     known = {n: F.coalesce(F.lag(f"_after_{n}", n).over(order), F.lit(0)) for n in distances}
     recent = sum(known[n] for n in range(1, window + 1))
-    features = monthly_series(lines, keys, **known_after).select(
+    features = monthly_series(lines.withColumn("_delay", delay), keys, **known_after).select(
         *keys,
         "ds",
         "y",

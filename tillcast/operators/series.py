@@ -8,8 +8,9 @@ series and month.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import TOTAL_TYPE, sum_amounts
 from tillcast.functions.months import month_start, months_from
-from tillcast.operators.keyed import Keys, month_order, whole_series
+from tillcast.operators.keyed import Keys, month_order, spread, whole_series
 
 
 def dated_amounts(lines: DataFrame) -> DataFrame:
@@ -21,13 +22,12 @@ def monthly_totals(lines: DataFrame, keys: Keys = (), **measures: Column) -> Dat
     """Total sales ``y``, and any further aggregates, per series and month that has lines."""
     months = dated_amounts(lines).groupBy(*keys, month_start("order_date").alias("ds"))
     named = [measure.alias(name) for name, measure in measures.items()]
-    return months.agg(F.sum("sales").alias("y"), *named)
+    return months.agg(sum_amounts("sales").alias("y"), *named)
 
 
 def roll_up(totals: DataFrame, keys: Keys = ()) -> DataFrame:
     """Add monthly totals up to one per series and month, for series identified by ``keys``."""
-    same_type = totals.schema["y"].dataType
-    return totals.groupBy(*keys, "ds").agg(F.sum("y").cast(same_type).alias("y"))
+    return totals.groupBy(*keys, "ds").agg(F.sum("y").cast(TOTAL_TYPE).alias("y"))
 
 
 def fill_gaps(
@@ -38,7 +38,8 @@ def fill_gaps(
     In added months the columns named in ``zero`` are 0 and all other measures are null.
     """
     after_last = F.add_months("ds" if through is None else through, 1)
-    spans = totals.withColumn("_next", F.coalesce(F.lead("ds").over(month_order(keys)), after_last))
+    following = F.coalesce(F.lead("ds").over(month_order(keys)), after_last)
+    spans = spread(totals, keys).withColumn("_next", following)
     offsets = F.sequence(F.lit(0), months_from("ds", "_next") - 1)
     observed = F.col("_offset") == 0
     measures = [

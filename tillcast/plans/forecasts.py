@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.aggregates import error_metrics
 from tillcast.jobs.publishing import forecast_from_exports, run_or_resume
+from tillcast.jobs.reporting import log_figures
 from tillcast.models import baselines, clustering, hierarchy, pooled
 from tillcast.models.design import training_split
 from tillcast.models.fitting import fit_models
@@ -78,7 +79,8 @@ def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's test months, predicted one step ahead by one linear model of all stores."""
     predictions = pooled.one_step_predictions(inputs.store_series(spark, data_dir), BY_STORE)
-    log.info("Test errors: MAE %s, MSE %s, RMSE %s", *predictions.agg(*error_metrics()).first())
+    message = "Over all test months: MAE {mae}, MSE {mse}, RMSE {rmse}"
+    log_figures(log, message, lambda: predictions.agg(*error_metrics()))
     return predictions
 
 

@@ -23,12 +23,12 @@ BY_SEGMENT_AND_CATEGORY = ("segment", "category")
 
 def build_company_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's months with calendar, lag and rolling features, split by time."""
-    return build_features(spark, warehouse.table(data_dir, "order_lines")).table
+    return build_features(spark, warehouse.table(data_dir, "order_lines")).table()
 
 
 def build_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's months with calendar, lag and rolling features, split by time."""
-    return build_features(spark, warehouse.table(data_dir, "order_lines"), BY_STORE).table
+    return build_features(spark, warehouse.table(data_dir, "order_lines"), BY_STORE).table()
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test predictions and errors of a model per customer segment."""
     orders = warehouse.table(data_dir, "order_lines")
-    return train_models(spark, orders, inputs.scratch_table(spark, "models"), BY_SEGMENT).scores
+    return train_models(spark, orders, inputs.scratch_table(spark, "models"), BY_SEGMENT).scores()
 
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:

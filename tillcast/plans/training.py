@@ -15,13 +15,13 @@ from tillcast.sources.scratch import materialise
 def train_evaluate_company_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company model's fit, components and bounds by month, with its test errors."""
     orders = warehouse.table(data_dir, "order_lines")
-    return train_models(spark, orders, inputs.scratch_table(spark, "models")).months
+    return train_models(spark, orders, inputs.scratch_table(spark, "models")).months()
 
 
 def train_evaluate_store_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test predictions and errors of a newly fitted and saved model per store."""
     orders = warehouse.table(data_dir, "order_lines")
-    return train_models(spark, orders, inputs.scratch_table(spark, "models"), BY_STORE).scores
+    return train_models(spark, orders, inputs.scratch_table(spark, "models"), BY_STORE).scores()
 
 
 def trend_basis(spark: SparkSession, data_dir: str) -> DataFrame:

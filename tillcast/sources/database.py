@@ -12,6 +12,8 @@ from tillcast.sources.tables import RowCountMismatch, verify_row_count
 
 log = logging.getLogger(__name__)
 
+URL_SETTING = "spark.tillcast.database.url"
+OPTION_PREFIX = "spark.tillcast.database.option."
 ROWS_PER_TRIP = 10_000
 LOAD_ATTEMPTS = 3
 
@@ -89,6 +91,22 @@ class DatabaseTable:
         return {"url": self.url, "preferTimestampNTZ": True, **sizes, **self.options, **more}
 
 
+def configured_table(
+    spark: SparkSession, name: str, split_column: str | None = None, embedded_if_unset: bool = False
+) -> DatabaseTable:
+    """A table in the database that the session's `URL_SETTING` and `OPTION_PREFIX` describe."""
+    settings = spark.conf.getAll
+    if URL_SETTING not in settings and not embedded_if_unset:
+        raise ValueError(f"Set {URL_SETTING} to the JDBC URL of the database")
+    options = {
+        key.removeprefix(OPTION_PREFIX): value
+        for key, value in settings.items()
+        if key.startswith(OPTION_PREFIX)
+    }
+    url = settings.get(URL_SETTING) or embedded_database_url(spark)
+    return DatabaseTable(url, name, options, split_column)
+
+
 def embedded_database_url(spark: SparkSession) -> str:
     """A new database in the Derby engine that ships with Spark, for trying things out.
 

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import csv_text
-from tillcast.functions.parsing import null_if_missing
-from tillcast.sources.folders import Folder
+from tillcast.functions.parsing import column_named, null_if_missing
+from tillcast.sources.folders import Folder, literal_path
 from tillcast.sources.scratch import materialise
 
 ENCODING = "ISO-8859-1"
@@ -40,12 +40,8 @@ def read_csv(
     """
     options = {"header": True, "encoding": ENCODING, "escape": '"', "multiLine": multi_line}
     rows = spark.read.options(**options, **_STRICT).csv(path, schema, inferSchema=schema is None)
-    return rows.select(
-        *(
-            null_if_missing(rows[place]).alias(name) if kind == "string" else rows[place]
-            for place, (name, kind) in enumerate(rows.dtypes)
-        )
-    )
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: null_if_missing(column_named(name)) for name in texts})
 
 
 def archive_parts(archive: DataFrame) -> DataFrame:
@@ -103,7 +99,7 @@ def restore_archive(archive: DataFrame, folder: str) -> int:
 
 def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, **_STRICT)
-    return reader.load([_without_globbing(str(path)) for path in paths])
+    return reader.load([literal_path(path) for path in paths])
 
 
 def _empty_parts(files: DataFrame, scanned: Iterable[str]) -> DataFrame:
@@ -122,7 +118,7 @@ def _whole_files(files: DataFrame, content: Column) -> DataFrame:
 
 def _line_chunks(spark: SparkSession, paths: list[str], chunk_lines: int) -> DataFrame:
     """Read files in parallel splits, as runs of lines whose ``chunk`` sorts in file order."""
-    scan = spark.read.options(**_STRICT).text(list(map(_without_globbing, paths)), lineSep="\n")
+    scan = spark.read.options(**_STRICT).text(list(map(literal_path, paths)), lineSep="\n")
     lines = scan.select(
         F.col("_metadata.file_name").alias("encoded_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -203,7 +199,3 @@ def _identify(files: DataFrame, name: Column) -> DataFrame:
 
 def _file_name(path: str) -> str:
     return path.rpartition("/")[2]
-
-
-def _without_globbing(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,8 +1,15 @@
 """File operations through Hadoop, so that they work wherever Spark reads: local, HDFS or cloud."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets or stars in it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on the file system that its path names."""
 
@@ -25,12 +32,11 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._child(pattern))
-        return sorted(entry.getPath().getName() for entry in found or ())
+        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
     def count(self, pattern: str = "*") -> int:
         """How many entries match a glob pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+        return len(self._matches(pattern))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -56,5 +62,8 @@ class Folder:
             raise FileExistsError(f"Could not make the new folder {self.uri}")
         self._fs.deleteOnExit(self._path)
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._path_class(literal_path(self.uri), pattern)) or ()
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -8,6 +8,7 @@ from tillcast.jobs.ingest import USUAL_COLUMNS, read_orders
 from tillcast.operators.cleaning import repair_orders
 from tillcast.operators.exports import check_headers, refused_files
 from tillcast.sources.exports import FILE_PATTERN, empty_file_parts, folder_parts
+from tillcast.sources.folders import literal_path
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.runner import MAX_FILES_PER_BATCH, start
 
@@ -34,7 +35,8 @@ def watch_exports(
     """
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        if paths := [file.path for file in arrivals.collect()]:
+        # Spark lists a batch's files more than once if a name among them looks like a pattern.
+        if paths := sorted({file.path for file in arrivals.collect()}):
             parsed, refused = read_orders(folder_parts(arrivals.sparkSession, paths))
             _refusals(path).add(refused.coalesce(1), batch_id)
             orders_table(path).add(repair_orders(parsed), batch_id)
@@ -45,7 +47,7 @@ def watch_exports(
         .options(pathGlobFilter=FILE_PATTERN, maxFilesPerTrigger=batch_size)
         # By default Spark ignores a file that is dated a week before the newest it has seen.
         .option("maxFileAge", "36500d")
-        .load(folder)
+        .load(literal_path(folder))
     )
     return start(arriving.select("path").writeStream.foreachBatch(load), checkpoint, every)
 
