@@ -10,7 +10,8 @@ from tests.building import issued, line, lines_for, message, model, month, regre
 
 
 def _wave(months: int, level: float) -> list[float]:
-    return [level * (1 + i / 90 + 0.3 * math.sin(i * math.pi / 6)) + i * 7 % 11 for i in range(months)]
+    shape = [1 + i / 90 + 0.3 * math.sin(i * math.pi / 6) for i in range(months)]
+    return [level * factor + i * 7 % 11 for i, factor in enumerate(shape)]
 
 
 def order_lines() -> list[dict]:
@@ -117,7 +118,8 @@ def forecast_runs() -> list[dict]:
 
 
 def stores() -> list[dict]:
-    regions = {1: "North", 2: "North", 3: "north", 4: None, 5: "Côte", 8: "Côte", 50: "Far", 60: "Far"}
+    regions = {1: "North", 2: "North", 3: "north", 4: None, 5: "Côte", 8: "Côte"}
+    regions |= {50: "Far", 60: "Far"}
     return [{"store_id": store, "sales_region": region} for store, region in regions.items()]
 
 

@@ -74,7 +74,9 @@ def lines_for(totals: Mapping[int | None, Sequence], start: date = START) -> lis
     return [line(row_id, *cell) for row_id, cell in enumerate(cells, 1)]
 
 
-def message(delivery_id: int, sent: str, row_id: int, order_date, sales, store_id=1, **more) -> dict:
+def message(
+    delivery_id: int, sent: str, row_id: int, order_date, sales, store_id=1, **more
+) -> dict:
     """A raw message of the order feed."""
     return {
         "delivery_id": delivery_id,

@@ -71,7 +71,8 @@ def objective_of(
 def best_single_gain(objective: Callable, point: np.ndarray) -> float:
     """The most that a search along any one parameter lowers the objective."""
     sizes = np.geomspace(1e-6, 10, 60)
-    moves = np.concatenate([np.kron(np.r_[sizes, -sizes][:, None], np.eye(len(point))), -np.diag(point)])
+    steps = np.kron(np.r_[sizes, -sizes][:, None], np.eye(len(point)))
+    moves = np.concatenate([steps, -np.diag(point)])
     trials = point + moves
     trials[:, 0] = np.maximum(trials[:, 0], 0.01)
     return float(objective(point[None])[0] - objective(trials).min())

@@ -26,7 +26,8 @@ def test_each_stage_runs_alone_through_a_database(spark, tmp_path, configure, ca
     assert ParquetTable(str(tmp_path / "features")).read(spark).count() == 28
     serving = database.configured_table(spark, "serving").read(spark)
     assert serving.columns[:2] == ["Date", "Forecasted_Sales"] and serving.count() == 52
-    assert read_dashboard(spark, tmp_path / "pages")["summary/headline"].first().forecast_months == 40
+    headline = read_dashboard(spark, tmp_path / "pages")["summary/headline"].first()
+    assert headline.forecast_months == 40
 
 
 def test_a_query_can_be_listed_and_stored(spark, awkward_dir, tmp_path, capsys):

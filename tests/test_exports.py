@@ -1,4 +1,4 @@
-"""Reading and loading CSV exports. All files, corrupted ones included, are made up for the tests."""
+"""Reading and loading CSV exports. All files, the corrupted ones too, are made up for the tests."""
 
 import csv
 import io
@@ -17,7 +17,7 @@ from tillcast.operators import cleaning, exports
 from tillcast.operators.series import monthly_series
 from tillcast.plans.steps.cleaning import csv_scan
 from tillcast.sources import warehouse
-from tillcast.sources.exports import folder_parts, read_csv, restore_archive
+from tillcast.sources.exports import archive_parts, folder_parts, read_csv, restore_archive
 from tillcast.sources.tables import ParquetTable
 
 DIRTY = """Row ID,Order Date,Sub-Category,Item No.,Sales
@@ -66,8 +66,9 @@ def random_export(seed: int) -> str:
 
     def field() -> str:
         if dice.random() < 0.5:
-            return dice.choice(["", "NA", "plain", " é ", '12" tray', 'a""b', "back\\slash", "\x85"])
-        pieces = dice.choices(["a", ",", "\n", "\n\n", '""', "\r\n", "NA"], k=dice.choice([0, 1, 5, 40]))
+            return dice.choice(["", "NA", "plain", " é ", '12" tray', 'a""b', "a\\b", "\x85"])
+        length = dice.choice([0, 1, 5, 40])
+        pieces = dice.choices(["a", ",", "\n", "\n\n", '""', "\r\n", "NA"], k=length)
         return '"' + "".join(pieces) + '"'
 
     records = [",".join(field() for _ in range(dice.randint(1, 4))) for _ in range(150)]
@@ -81,7 +82,8 @@ def test_records_match_the_csv_module(spark, folder, configure, chunk_lines):
     put(folder, {f"{seed}.csv": text for seed, text in texts.items()})
     if chunk_lines:
         configure("spark.sql.files.maxPartitionBytes", "2000")
-        parts = folder_parts(spark, folder, whole_file_bytes=100, chunk_lines=chunk_lines)
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(chunk_lines))
+        parts = folder_parts(spark, folder, whole_file_bytes=100)
         assert parts.groupBy("file_id").count().agg({"count": "min"}).first()[0] > 10
     else:
         parts = folder_parts(spark, folder)
@@ -96,6 +98,19 @@ def test_records_match_the_csv_module(spark, folder, configure, chunk_lines):
     assert Counter(map(tuple, exports.export_records(parts, columns).collect())) == expected
 
 
+@pytest.mark.parametrize("splits", [1, 1000])
+def test_a_large_archived_file_is_shared_among_tasks(spark, splits):
+    header = "Order Date,Sales\n"
+    texts = {1: header + '"1,\n""2",3\r\n\n' * 20_000, 2: header + "4,5", 3: ""}
+    files = [(file_id, "a.csv", None, text.encode()) for file_id, text in texts.items()]
+    splits = min(splits, spark.sparkContext.defaultParallelism)
+    parts = archive_parts(frame(spark, "order_exports", files).repartition(splits), 100)
+    assert exports.check_headers(parts).count() == 3
+    records = exports.export_records(parts).selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(row[:3] for row in records) == {(1, '1,\n"2', "3"): 20_000, (2, "4", "5"): 1}
+    assert len({row[3] for row in records}) > 4
+
+
 def test_a_file_is_identified_alike_however_it_is_read(spark, folder):
     put(folder, {"Orders [1] 100%+é.CSV": DIRTY, "notes.txt": "not an export"})
     whole, split = (

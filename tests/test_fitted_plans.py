@@ -88,7 +88,8 @@ def test_company_model(spark, folder, is_dense):
 
 
 def test_store_models(spark, folder, stores, is_dense):
-    relative_error = check_scores(training.train_evaluate_store_models(spark, folder).collect(), stores)
+    scores = training.train_evaluate_store_models(spark, folder).collect()
+    relative_error = check_scores(scores, stores)
     assert relative_error <= 1.4 or not is_dense
 
 
@@ -161,7 +162,7 @@ def test_region_category_forecast(spark, folder):
 
 
 def test_rolling_origins(spark, folder, stores, is_dense):
-    trials = grouped(training.rolling_origin_backtest(spark, folder).collect(), "store_id", "cutoff")
+    trials = grouped(training.rolling_origin_backtest(spark, folder).collect(), *STORE, "cutoff")
     model_error = naive_error = 0.0
     for (store,), (first, y) in stores.items():
         for known in (len(y) - back for back in (12, 18, 24) if len(y) - back >= 36):

@@ -56,7 +56,8 @@ def test_without_a_past_errors_are_independent_and_missing_bands_are_borrowed(sp
     reaches = [3 * Z, None, 5 * Z]
     runs = [issued(1, month(2), month(2 + i), 10.0, reach) for i, reach in enumerate(reaches)]
     runs = frame(spark, "forecast_runs", [*runs, issued(2, month(2), month(2), -7.0, None)])
-    totals = intervals.next_year_totals(series_of(spark, {1: [1, 2]}), runs, frame(spark, "stores", []))
+    series, stores = series_of(spark, {1: [1, 2]}), frame(spark, "stores", [])
+    totals = intervals.next_year_totals(series, runs, stores)
     company = totals.where("level = 'company'").first()
     assert (company.total_forecast, company.total_sd**2) == pytest.approx((23, 9 + 16 + 25 + 49))
 

@@ -63,8 +63,9 @@ def test_training_fails_if_the_models_cannot_be_saved(spark, given, tmp_path):
 
 
 def test_publishing_needs_the_model_store(spark, given, new_table):
+    tables = (new_table("absent"), given("order_lines"), new_table("serving"))
     with pytest.raises(FileNotFoundError):
-        publishing.publish_forecast(spark, new_table("absent"), given("order_lines"), new_table("s"))
+        publishing.publish_forecast(spark, *tables)
 
 
 def test_retraining_keeps_good_models_and_then_has_nothing_to_do(spark, given, new_table):
@@ -148,7 +149,8 @@ def test_dashboard_pages_are_replaced_together(spark, given, new_table, tmp_path
 
     def totals() -> list[float]:
         pages = dashboard.read_dashboard(spark, folder)
-        assert {name.split("/")[0] for name in pages} == {"summary", "forecast", "seasonal", "variance"}
+        titles = {name.split("/")[0] for name in pages}
+        assert titles == {"summary", "forecast", "seasonal", "variance"}
         assert not any(rows.isEmpty() for rows in pages.values())
         return [
             pages["summary/headline"].first().total_forecast_sales,

@@ -41,7 +41,12 @@ def test_sorted_amounts_come_out_in_order(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("share", "max_sorted"),
-    [(Fraction(19, 20), 10**6), (Fraction(19, 20), 20), (Fraction(1), 200), (Fraction(1, 9999), 200)],
+    [
+        (Fraction(19, 20), 10**6),
+        (Fraction(19, 20), 20),
+        (Fraction(1), 200),
+        (Fraction(1, 9999), 200),
+    ],
 )
 def test_exact_quantiles(spark, share, max_sorted):
     dice = random.Random(3)

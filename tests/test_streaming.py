@@ -46,10 +46,15 @@ def messages(spark, tmp_path):
     return Landing(spark, tmp_path, "order_feed")
 
 
+def keep_monthly_totals(messages: Landing) -> None:
+    query = feed.keep_totals(messages.stream(), month_start("order_date"), *messages.sink)
+    query.awaitTermination()
+
+
 def test_a_correction_moves_a_line_and_an_older_version_does_not(spark, messages):
     def totals_after(*rows):
         messages.deliver(*rows)
-        feed.keep_totals(messages.stream(), month_start("order_date"), *messages.sink).awaitTermination()
+        keep_monthly_totals(messages)
         return feed.totals_table(messages.sink[0]).read(spark).collect()
 
     first = message(5, "2014-03-01", 1, "1/9/2014", "10")
@@ -78,13 +83,11 @@ def test_totals_survive_a_stop(spark, messages, stop_at_commit, after):
     for start in range(0, 240, 80):
         messages.deliver(*received[start : start + 80])
 
-    def run():
-        feed.keep_totals(messages.stream(), month_start("order_date"), *messages.sink).awaitTermination()
-
     with stop_at_commit(2, after):
-        run()
-    run()
-    in_force = latest_per_key(clean_feed(frame(spark, "order_feed", sent)), ["row_id"], VERSION_ORDER)
+        keep_monthly_totals(messages)
+    keep_monthly_totals(messages)
+    cleaned = clean_feed(frame(spark, "order_feed", sent))
+    in_force = latest_per_key(cleaned, ["row_id"], VERSION_ORDER)
     expected = monthly_totals(in_force, STORE, n_lines=F.count("*"))
     stored = feed.totals_table(messages.sink[0]).read(spark)
     assert_same_rows(stored.collect(), expected.select("store_id", "ds", "n_lines", "y").collect())

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tests.building import frame, line
 from tillcast.jobs.extracts import control_totals
@@ -30,7 +31,7 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = ParquetTable(str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(PySparkException, match="disk on fire"):
-        table.replace(spark.range(8).selectExpr("if(id < 7, id, raise_error('disk on fire')) AS id"))
+        table.replace(spark.range(8).selectExpr("if(id < 7, id, raise_error('disk on fire')) id"))
     assert ids(table.read(spark)) == [0, 1, 2]
 
 
@@ -65,9 +66,18 @@ def test_a_view_follows_the_table(spark, tmp_path):
         )
 
 
-def test_a_wrong_row_count_raises(spark):
-    with pytest.raises(RowCountMismatch):
-        tables.verify_row_count(spark.range(2), 3)
+def test_a_write_that_lost_a_file_is_not_committed(spark, tmp_path, monkeypatch):
+    table, write = ParquetTable(str(tmp_path / "sales [old]")), DataFrameWriter.parquet
+
+    def lossy_write(writer, path):
+        write(writer, path)
+        next(Path(path).glob("*.parquet")).unlink()
+
+    table.replace(spark.range(3))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lossy_write)
+    with pytest.raises(RowCountMismatch, match="Wrote 8 rows, but the table holds 4"):
+        table.replace(spark.range(8, numPartitions=2))
+    assert ids(table.read(spark)) == [0, 1, 2]
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark, tmp_path, configure):
@@ -75,7 +85,7 @@ def test_scratch_space_lies_in_the_sessions_shared_folder(spark, tmp_path, confi
     configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
     kept = scratch.materialise(spark.range(3), "numbers")
     assert ids(kept) == [0, 1, 2]
-    assert all(Path(file.removeprefix("file:")).is_relative_to(tmp_path) for file in kept.inputFiles())
+    assert all(file.startswith(tmp_path.as_uri()) for file in kept.inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
@@ -105,7 +115,8 @@ def jvm_zone(spark, request):
 def test_a_database_changes_no_value(spark, url, jvm_zone):
     # The hours that daylight saving skips and repeats, by local and by universal time.
     hours = [f"2021-{day} 0{hour}:30:00" for day in ("03-14", "11-07") for hour in range(1, 8)]
-    rows = [line(i, 1, hour, "-99999999999999.9999", note="至急\n" * 3000) for i, hour in enumerate(hours)]
+    sales, note = "-99999999999999.9999", "至急\n" * 3000
+    rows = [line(row_id, 1, hour, sales, note=note) for row_id, hour in enumerate(hours)]
     lines = frame(spark, "order_lines", [*rows, *[line(99, None, None, None)] * 2])
     table = DatabaseTable(url, "orders", split_column="row_id", connections=3)
     table.replace(lines.limit(1))
@@ -131,7 +142,7 @@ def test_a_load_with_doubled_rows_starts_over(spark, url, monkeypatch):
 
     def doubled_at_first(stored, expected):
         counts.append(expected)
-        return tables.verify_row_count(stored.union(stored) if len(counts) == 1 else stored, expected)
+        tables.verify_row_count(2 * stored if len(counts) == 1 else stored, expected)
 
     monkeypatch.setattr(database, "verify_row_count", doubled_at_first)
     assert DatabaseTable(url, "retried").replace(spark.range(4)) == 4

@@ -20,6 +20,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def record_runs(text: Column, size: int) -> Column:
+    """The text cut into pieces of up to ``size`` whole records."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}[\r\n]*+){{1,{size}}}+"), 0)
+
+
 def first_record(text: Column) -> Column:
     """The first record of the text, or null if it has none."""
     return F.regexp_substr(text, F.lit(_RECORD))

@@ -11,12 +11,14 @@ They apply to rows that hold a month ``ds`` and the columns of a model table::
 The form follows Taylor and Letham, "Forecasting at Scale", The American Statistician 72(1), 2018.
 """
 
+from collections.abc import Callable
 from statistics import NormalDist
 
 from tillcast.functions.months import CALENDAR_REGRESSORS
 
 _ORDER = "get(seasonalities, 0).fourier_order"
 _PERIOD = "get(seasonalities, 0).period"
+SEASON_WEIGHTS = f"slice(beta, 1, greatest(2 * {_ORDER}, 0))"
 
 
 def scaled_time(day: str = "ds") -> str:
@@ -44,14 +46,21 @@ def standardised_regressors() -> dict[str, str]:
 
 def trend(t: str) -> str:
     """The piecewise-linear trend in units of sales."""
-    bends = f"zip_with(delta, changepoints, (size, since) -> size * greatest({t} - since, 0))"
-    return f"y_scale * (k * {t} + m + {array_sum(bends)})"
 
+    def bend(j: int | str) -> str:
+        return f"get(delta, {j} - 1) * greatest({t} - get(changepoints, {j} - 1), 0D)"
 
-def yearly_effect(angle: str) -> str:
+    return f"y_scale * (k * {t} + m + {_sum_of(bend, 'size(delta)', usual=25)})"
+
+
+def yearly_effect(angle: str, weights: str = SEASON_WEIGHTS) -> str:
     """The seasonal effect as a fraction of the trend."""
-    harmonic = f"get(beta, 2 * j - 2) * sin(j * {angle}) + get(beta, 2 * j - 1) * cos(j * {angle})"
-    return f"aggregate(sequence(1, {_ORDER}), 0D, (so_far, j) -> so_far + {harmonic})"
+
+    def harmonic(j: int | str) -> str:
+        sine, cosine = f"get({weights}, 2 * {j} - 2)", f"get({weights}, 2 * {j} - 1)"
+        return f"{sine} * sin({j} * {angle}) + {cosine} * cos({j} * {angle})"
+
+    return _sum_of(harmonic, f"int(size({weights}) / 2)", usual=10)
 
 
 def calendar_effect() -> str:
@@ -81,3 +90,14 @@ def band_multiplier(width: float) -> float:
     if not 0 < width < 1:
         raise ValueError(f"An interval width must lie between 0 and 1, not {width}")
     return round(NormalDist().inv_cdf(0.5 + width / 2), 6)
+
+
+def _sum_of(term: Callable[[int | str], str], count: str, usual: int) -> str:
+    """The sum of ``term(j)`` for j from 1 to ``count``, beyond which the term must be null.
+
+    The usual number of terms is spelled out, which Spark compiles. Only further ones go through an
+    array fold, which it interprets at about ten times the cost.
+    """
+    spelled = [f"coalesce({term(j)}, 0D)" for j in range(1, usual + 1)]
+    folded = f"aggregate(sequence({usual + 1}, {count}), 0D, (so_far, j) -> so_far + {term('j')})"
+    return f"({' + '.join(spelled)} + if({count} > {usual}, {folded}, 0D))"

@@ -1,7 +1,9 @@
 """Refresh the data behind the company dashboard's four pages."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,13 @@ def write_pages(comparison: DataFrame, folder: str) -> None:
     datasets = page_datasets(materialise(comparison, "company-months").coalesce(1))
     versions = VersionedFolder(comparison.sparkSession, folder)
     draft = versions.draft()
-    for name, rows in datasets.items():
-        rows.write.parquet(f"{draft}/{name}")
+
+    @inheritable_thread_target(comparison.sparkSession)
+    def write(name: str) -> None:
+        datasets[name].write.parquet(f"{draft}/{name}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, datasets))
     versions.commit(draft, schemas={name: rows.schema.toDDL() for name, rows in datasets.items()})
     log.info("Refreshed %s in %s", ", ".join(datasets), folder)
 

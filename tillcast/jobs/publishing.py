@@ -84,7 +84,7 @@ def run_or_resume(
         forecast = predict(load_models(spark, models, keys), keys)
         return serving_rows(series.read(spark), forecast, keys)
 
-    work = {"series": (series, build_series), "models": (models, train), "serving": (serving, publish)}
+    work = dict(zip(STAGES, [(series, build_series), (models, train), (serving, publish)]))
     computed = []
     # Each table notes what it was made from, so nothing stale passes for finished.
     made_from = {"orders": repr(as_table(orders)), "keys": list(keys)}

@@ -15,7 +15,7 @@ from tillcast.models.fitting import fit_models
 from tillcast.models.spec import DEFAULT_SPEC, ModelSpec
 from tillcast.models.store import load_models, save_models, usable_models
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, split_audit
-from tillcast.operators.keyed import Keys, whole_series
+from tillcast.operators.keyed import Keys, spread, whole_series
 from tillcast.operators.series import fill_gaps
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike
@@ -98,7 +98,7 @@ def retrain_stale(
 
 
 def _stale_series(split: DataFrame, saved: DataFrame, keys: Keys, stale_months: int) -> DataFrame:
-    ends = usable_models(saved).select(*keys, "train_end")
+    ends = spread(usable_models(saved).select(*keys, "train_end"), keys)
     training = split.where("split = 'train'").unionByName(ends, allowMissingColumns=True)
     window = whole_series(keys)
     behind = months_from(F.max("train_end").over(window), F.max("ds").over(window))
@@ -107,7 +107,7 @@ def _stale_series(split: DataFrame, saved: DataFrame, keys: Keys, stale_months:
 
 
 def _merge(saved: DataFrame, refitted: DataFrame, keys: Keys) -> DataFrame:
-    both = refitted.unionByName(saved, allowMissingColumns=True)
+    both = refitted.unionByName(spread(saved, keys), allowMissingColumns=True)
     is_new, is_alone = F.isnotnull("train_rmse"), F.count("*").over(whole_series(keys)) == 1
     action = F.when(is_new & is_alone, "inserted").when(is_new, "replaced").when(is_alone, "kept")
     return both.withColumn("action", action).where("action IS NOT NULL")

@@ -1,6 +1,6 @@
 """Forecasts that need no fitting: yardsticks for the model, and stand-ins where it falls short."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import error_metrics, in_month_order, mean_amount, total
@@ -111,8 +111,9 @@ def pick_champions(series: DataFrame, models: DataFrame, keys: Keys) -> DataFram
         "array(struct(ds, double(y) AS y, year_ago AS naive),"
         " struct(add_months(ds, 12) AS ds, NULL AS y, double(y) AS naive))"
     )
-    tried = join_on(last_year, usable_models(models), keys, "left")
-    months = score(tried.withColumn("_both", then_and_next).drop("ds", "y").select("*", F.inline("_both")))
+    two_years = last_year.select(*keys, then_and_next.alias("_both"))
+    tried = join_on(two_years, usable_models(models), keys, "left")
+    months = score(tried.select("*", F.inline("_both")))
     advantage = F.expr("avg(if(ds > train_end, abs(y - naive) - abs(y - yhat), NULL))")
     model_wins = advantage.over(whole_series(keys)) > _WINNING_MARGIN
     chosen = {

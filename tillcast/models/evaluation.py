@@ -54,7 +54,8 @@ def fitted_months(
     split: DataFrame, models: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS
 ) -> DataFrame:
     """Each model's training and test months in full, with its test errors on every row."""
-    months = side_by_side(amounts_as_doubles(split, ["y"]), predict(models, keys, test_months), keys)
+    forecast = predict(models, keys, test_months)
+    months = side_by_side(amounts_as_doubles(split, ["y"]), forecast, keys)
     shared = months.where("y IS NOT NULL AND yhat IS NOT NULL")
     tested = shared.withColumn("_test_y", F.expr("if(split = 'test', y, NULL)"))
     errors = error_metrics("_test_y", over=whole_series(keys))
@@ -65,7 +66,8 @@ def overlay(
     series: DataFrame, models: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS
 ) -> DataFrame:
     """Saved models' forecasts over their own training and test months, beside today's actuals."""
-    months = side_by_side(predict(models, keys, test_months), series, keys).where("yhat IS NOT NULL")
+    forecast = predict(models, keys, test_months)
+    months = side_by_side(forecast, series, keys).where("yhat IS NOT NULL")
     split = F.expr("CASE WHEN y IS NULL THEN NULL WHEN is_future THEN 'test' ELSE 'train' END")
     y = F.col("y").cast("double")
     return months.select(*keys, "ds", "yhat", "yhat_lower", "yhat_upper", y, split.alias("split"))

@@ -30,8 +30,8 @@ _FITTED = {
 }
 # A series is padded to a multiple of this length, whichever others it is solved with.
 _PADDING_MONTHS = 24
-# Months per stack: enough to keep NumPy busy, few enough to stay in the processor's cache.
-_STACK_MONTHS = 8_192
+# Months per stack: enough to keep NumPy busy, while its arrays stay at about 10 MB each.
+_STACK_MONTHS = 32_768
 
 
 def fit_models(

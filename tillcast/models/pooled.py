@@ -1,9 +1,9 @@
 """Linear models that are trained on all series together."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from tillcast.operators.features import (
     lagged,
     rolling_mean,
 )
-from tillcast.operators.keyed import Keys
+from tillcast.operators.keyed import Keys, spread
 from tillcast.operators.series import amounts_as_doubles, with_extent
 from tillcast.sources.scratch import materialise
 
@@ -27,19 +27,17 @@ def least_squares(
 ) -> np.ndarray | None:
     """The coefficients of the terms that fit the target best; None if there are no rows.
 
-    One aggregation sums the products of all pairs of terms, so the system that remains is as small
-    as the number of terms, however many rows there are. Among equally good fits it takes the
-    smallest.
+    Every task sums the products of all pairs of terms over its rows, and Spark adds these up, so
+    the system that remains is as small as the number of terms. Among equally good fits it takes
+    the smallest.
     """
     values = [F.lit(1.0) if weight is None else weight, *terms, target]
     numbers = rows.select(*(value.cast("double").alias(f"x{i}") for i, value in enumerate(values)))
-    pairs = combinations_with_replacement(range(1, len(values)), 2)
-    sums = numbers.selectExpr(*(f"sum(x0 * x{i} * x{j})" for i, j in pairs)).first()
-    if sums[0] is None:
+    partial = numbers.mapInArrow(_weighted_products, "cell bigint, product double")
+    cells = sorted(partial.groupBy("cell").sum("product").collect())
+    if not cells:
         return None
-    products = np.zeros((len(terms) + 1, len(terms) + 1))
-    products[np.triu_indices_from(products)] = list(sums)
-    products += np.triu(products, 1).T
+    products = np.array([product for _, product in cells]).reshape(len(terms) + 1, -1)
     scale = np.sqrt(np.diag(products)[:-1])
     scale[scale == 0] = 1
     normal, pull = products[:-1, :-1] / np.outer(scale, scale), products[:-1, -1] / scale
@@ -68,9 +66,10 @@ def year_ahead_predictions(series: DataFrame, keys: Keys) -> DataFrame:
     that thin series borrow from the rest. Rows are weighted by the inverse of the series' size,
     since the variance of a total grows with it.
     """
-    series = materialise(series, "series")
+    series = materialise(amounts_as_doubles(series, ["y"]), "series")
     cutoff = F.lit(series.agg(F.add_months(F.max("ds"), -12)).first()[0]).cast("date")
-    table = _year_ahead_features(series.withColumn("horizon", months_from(cutoff, "ds")), keys)
+    timed = spread(series, keys).withColumn("horizon", months_from(cutoff, "ds"))
+    table = materialise(_year_ahead_features(timed, keys), "features")
     season = [F.expr(f"if(month(ds) = {month}, mean_12, 0)") for month in range(1, 13)]
     terms = [*season, *map(F.col, ("mean_6", "mean_3", "mean_before", "year_ago", "own_season"))]
     weight = F.expr("1 / (abs(mean_12) + abs(mean_before) + 1)")
@@ -80,7 +79,15 @@ def year_ahead_predictions(series: DataFrame, keys: Keys) -> DataFrame:
         coefficients = coefficients.round(6)
     long_enough = months_from("first_month", cutoff) + 1 >= MIN_SEASONAL_MONTHS
     predicted = _predict(table.where(F.expr("horizon >= 1") & long_enough), terms, coefficients)
-    return predicted.select(*keys, "ds", "horizon", F.col("y").cast("double"), "yhat")
+    return predicted.select(*keys, "ds", "horizon", "y", "yhat")
+
+
+def _weighted_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matrix of cross products of each batch, whose first column is the weight."""
+    for batch in batches:
+        weight, values = np.hsplit(np.asarray(batch.to_tensor()), [1])
+        products = ((weight * values).T @ values).ravel()
+        yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
 
 
 def _year_ahead_features(series: DataFrame, keys: Keys) -> DataFrame:
@@ -88,9 +95,7 @@ def _year_ahead_features(series: DataFrame, keys: Keys) -> DataFrame:
     means = {f"mean_{months}": rolling_mean(keys, months, ending=1) for months in (12, 6, 3)}
     means["mean_before"] = F.coalesce(rolling_mean(keys, 12, ending=13), means["mean_12"])
     block = Window.partitionBy(*keys, F.expr("ceil(horizon / 12)")).orderBy("ds")
-    earlier_years = (
-        Window.partitionBy(*keys, F.month("ds")).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    earlier_years = Window.partitionBy(*keys, F.month("ds")).orderBy("ds")
     usual_share = F.try_divide(
         F.sum("year_ago").over(earlier_years), F.sum(F.abs("mean_12")).over(earlier_years)
     )
@@ -103,7 +108,9 @@ def _year_ahead_features(series: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def _predict(rows: DataFrame, terms: Sequence[Column], coefficients: np.ndarray | None) -> DataFrame:
+def _predict(
+    rows: DataFrame, terms: Sequence[Column], coefficients: np.ndarray | None
+) -> DataFrame:
     if coefficients is None:
         return rows.withColumn("yhat", F.lit(None).cast("double")).where(F.lit(False))
     parts = (term * float(coefficient) for term, coefficient in zip(terms, coefficients))

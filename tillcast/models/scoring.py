@@ -39,12 +39,15 @@ def score(months: DataFrame, width: float = INTERVAL_WIDTH) -> DataFrame:
     deviation = model_form.forecast_deviation("_t", "1 + yearly + extra")
     return (
         months.selectExpr(
-            "*", f"{model_form.scaled_time()} AS _t", f"{model_form.season_angle()} AS _angle"
+            "*",
+            f"{model_form.scaled_time()} AS _t",
+            f"{model_form.season_angle()} AS _angle",
+            f"{model_form.SEASON_WEIGHTS} AS _weights",
         )
         .selectExpr(
             "*",
             f"{model_form.trend('_t')} AS trend",
-            f"{model_form.yearly_effect('_angle')} AS yearly",
+            f"{model_form.yearly_effect('_angle', '_weights')} AS yearly",
             f"{model_form.calendar_effect()} AS extra",
         )
         .selectExpr(
@@ -53,7 +56,7 @@ def score(months: DataFrame, width: float = INTERVAL_WIDTH) -> DataFrame:
             f"{model_form.band_multiplier(width)}D * {deviation} AS _reach",
         )
         .selectExpr(
-            "* EXCEPT (_t, _angle, _reach)",
+            "* EXCEPT (_t, _angle, _weights, _reach)",
             "yhat - _reach AS yhat_lower",
             "yhat + _reach AS yhat_upper",
         )
@@ -70,9 +73,10 @@ def summarise_models(models: DataFrame, keys: Keys = ()) -> DataFrame:
     slope = f"y_scale * (k + {model_form.array_sum('delta')})"
     angle = model_form.season_angle(day="add_months(train_end, ahead)")
     angles = f"transform(sequence(1, 12), ahead -> {angle})"
-    effects = f"transform({angles}, angle -> {model_form.yearly_effect('angle')})"
+    effects = f"transform({angles}, angle -> {model_form.yearly_effect('angle', '_weights')})"
     return (
         usable_models(models)
+        .withColumn("_weights", F.expr(model_form.SEASON_WEIGHTS))
         .withColumn("_effects", F.expr(effects))
         .selectExpr(
             *keys,

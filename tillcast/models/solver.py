@@ -48,16 +48,29 @@ class Point(NamedTuple):
 def minimise(problem: Problem, max_steps: int = MAX_STEPS) -> tuple[Point, np.ndarray]:
     """Descend from the best straight line; return the points reached and which ones converged.
 
-    A step is kept only where it lowers the objective; elsewhere that series' damping grows.
+    Most series need no changepoint, so the much smaller problem without them is solved first.
     """
-    best = evaluate(problem, _straight_line(problem))
+    plain = np.r_[0, 1, problem.trend.shape[2] : problem.ridge.shape[1]]
+    unbent = problem._replace(
+        trend=problem.trend[:, :, :2].copy(),
+        ridge=problem.ridge.take(plain, axis=1),
+        lasso=problem.lasso.take(plain, axis=1),
+    )
+    theta = np.zeros_like(problem.ridge)
+    theta[:, plain] = _descend(unbent, _straight_line(unbent), max_steps)[0].theta
+    return _descend(problem, theta, max_steps)
+
+
+def _descend(problem: Problem, start: np.ndarray, max_steps: int) -> tuple[Point, np.ndarray]:
+    """Keep each step that lowers a series' objective; after any other, damp its next one more."""
+    best = _evaluate(problem, start)
     damping = np.full(len(problem.y), 1e-2)
     converged = np.zeros(len(problem.y), dtype=bool)
     todo = np.arange(len(problem.y))
     for _ in range(max_steps):
         current = Point(*(part[todo] for part in best))
         theta, single_gain = _newton_step(problem, current, damping[todo])
-        trial = evaluate(problem, theta)
+        trial = _evaluate(problem, theta)
         gain = current.objective - trial.objective
         better = gain > 0
         for kept, tried in zip(best, trial):
@@ -73,7 +86,7 @@ def minimise(problem: Problem, max_steps: int = MAX_STEPS) -> tuple[Point, np.nd
     return best, converged
 
 
-def evaluate(problem: Problem, theta: np.ndarray) -> Point:
+def _evaluate(problem: Problem, theta: np.ndarray) -> Point:
     """Score parameters. For given residuals the best sigma is the root of a quadratic."""
     width = problem.trend.shape[2]
     level = _apply(problem.trend, theta[:, :width])

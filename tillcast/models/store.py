@@ -25,11 +25,12 @@ MODEL_COLUMNS = {
     "regressors": "array<struct<name:string,mean:double,std:double>>",
     "beta": "array<double>",
 }
+_SEASON_FIELDS = ("name", "period", "fourier_order", "prior_scale", "mode")
 _LISTS = (
     "changepoints",
     "delta",
     "beta",
-    *(f"seasonalities.{part}" for part in ("name", "period", "fourier_order", "prior_scale", "mode")),
+    *(f"seasonalities.{part}" for part in _SEASON_FIELDS),
     *(f"regressors.{part}" for part in ("name", "mean", "std")),
 )
 

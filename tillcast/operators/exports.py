@@ -19,7 +19,7 @@ from tillcast.functions.parsing import (
     null_if_missing,
     parse_amount,
 )
-from tillcast.operators.cleaning import AMOUNT_HEADER, DATE_HEADER, fault_counts, parse_orders
+from tillcast.operators.cleaning import AMOUNT_HEADER, DATE_HEADER, fault_counts
 
 CORE_COLUMNS = ("order_date", "sales")
 # More distinct column names than this means that the files are not order exports.
@@ -34,7 +34,7 @@ def check_headers(parts: DataFrame) -> DataFrame:
 
 
 def refused_files(headers: DataFrame) -> DataFrame:
-    """The files of `check_headers` that cannot be loaded, with the first ``reason`` that applies."""
+    """The files of `check_headers` that cannot be loaded, each with its first ``reason``."""
     reason = (
         F.when(F.size("normalised_names") == 0, "the file is empty")
         .when(~F.col("has_order_date"), f"no column is named '{DATE_HEADER}'")
@@ -94,7 +94,9 @@ def inferred_types(parts: DataFrame) -> dict[str, str]:
     profile = column_profile(parts).select("column_name", "inferred_type").take(MAX_COLUMNS)
     names = _storable_names([name for name, _ in profile])
     return {
-        name: _NUMERIC_TYPES[kind] for name, (_, kind) in zip(names, profile) if kind in _NUMERIC_TYPES
+        name: _NUMERIC_TYPES[kind]
+        for name, (_, kind) in zip(names, profile)
+        if kind in _NUMERIC_TYPES
     }
 
 
@@ -112,13 +114,13 @@ def header_spellings(parts: DataFrame) -> DataFrame:
     return names.groupBy("written", "normalised").agg(F.count("*").alias("n_headers"))
 
 
-def load_audit(parts: DataFrame, stored: DataFrame) -> DataFrame:
+def load_audit(headers: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per loadable file: its records and their faults, beside what the stored table has of it."""
-    read = parse_orders(export_records(parts)).groupBy("file_id").agg(*fault_counts())
+    read = parsed.groupBy("file_id").agg(*fault_counts())
     kept = stored.groupBy("file_id").agg(
         F.count("*").alias("stored_rows"), total("sales").alias("stored_sales")
     )
-    files = check_headers(parts).where("loadable").select("file_id")
+    files = headers.where("loadable").select("file_id")
     return files.join(read, "file_id", "left").join(kept, "file_id", "left").fillna(0)
 
 

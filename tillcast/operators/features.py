@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import sum_amounts
 from tillcast.functions.months import CALENDAR_REGRESSORS, calendar_fields, iso_date, months_from
-from tillcast.operators.keyed import Keys, month_order, whole_series
+from tillcast.operators.keyed import Keys, month_order, spread, whole_series
 from tillcast.operators.series import amounts_as_doubles, monthly_series, series_extent
 
 # Lags and rolling windows of the feature table, in months.
@@ -97,7 +97,7 @@ def chronological_split(
         .when(ds > F.add_months(F.max("ds").over(window), -test_months), "test")
         .otherwise("train")
     )
-    return series.withColumn("split", label)
+    return spread(series, keys).withColumn("split", label)
 
 
 def feature_table(series: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS) -> DataFrame:

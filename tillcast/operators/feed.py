@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.parsing import is_missing, parse_amount, parse_date
 from tillcast.operators.cleaning import parse_orders, repair_orders
 from tillcast.operators.keyed import latest_per_key
+from tillcast.sources.scratch import materialise
 
 # Among the messages about one line, the last in this order holds.
 VERSION_ORDER = ("sent_at", "delivery_id")
@@ -39,16 +40,17 @@ def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
     ``kept`` from the loads, or was ``updated`` or ``inserted`` by the feed.
     """
     messages = repair_orders(parse_orders(feed)).withColumn("loaded_at", F.col("sent_at"))
+    # Once stored, the messages have a known size, and adaptive execution is free to split a
+    # ``row_id`` with very many stored rows; it does not do so beside an aggregate.
+    latest = materialise(latest_per_key(messages, ["row_id"], VERSION_ORDER), "messages")
     if "origin" in stored.columns:
-        candidates = messages.unionByName(stored.where("origin != 'kept'"), True)
-        loaded_ids = stored.where("origin != 'inserted'").select("row_id")
-        loaded = stored.where("origin = 'kept'")
+        fed_before = stored.where("origin != 'kept'").drop("origin")
+        contenders = latest.unionByName(fed_before, allowMissingColumns=True)
+        winners = latest_per_key(contenders, ["row_id"], VERSION_ORDER)
     else:
-        candidates, loaded_ids = messages, stored.select("row_id")
-        loaded = stored.withColumn("origin", F.lit("kept"))
-
-    fed_ids = messages.select("row_id").distinct()
-    winners = latest_per_key(candidates.drop("origin"), ["row_id"], VERSION_ORDER)
-    replaced = loaded_ids.distinct().withColumn("origin", F.lit("updated"))
-    fed = winners.join(replaced, "row_id", "left").fillna({"origin": "inserted"})
-    return loaded.join(fed_ids, "row_id", "left_anti").unionByName(fed, True)
+        stored, winners = stored.withColumn("origin", F.lit("kept")), latest
+
+    ever_loaded = stored.where("origin != 'inserted'").select("row_id").distinct()
+    fed = winners.join(ever_loaded.withColumn("origin", F.lit("updated")), "row_id", "left")
+    kept = stored.where("origin = 'kept'").join(latest, "row_id", "left_anti")
+    return kept.unionByName(fed.fillna({"origin": "inserted"}), allowMissingColumns=True)

@@ -122,7 +122,8 @@ def next_year_totals(
     )
     node = ["level", "sales_region"]
     members = with_region(cells, stores).select(F.inline(levels), "store_id", "ds", "yhat", "sd")
-    margins = members.groupingSets([[*node, "store_id"], [*node, "ds"]], *node, "store_id", "ds").agg(
+    by_store_or_month = [[*node, "store_id"], [*node, "ds"]]
+    margins = members.groupingSets(by_store_or_month, *node, "store_id", "ds").agg(
         (F.grouping("ds") == 1).alias("by_store"),
         F.count("*").alias("cells"),
         F.sum("yhat").alias("yhat"),

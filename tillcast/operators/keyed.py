@@ -34,7 +34,7 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     which both sides already have, so setting a series beside its forecast adds no shuffle.
     """
     on = [*keys, "ds"]
-    both = left.unionByName(right, allowMissingColumns=True)
+    both = spread(left, keys).unionByName(spread(right, keys), allowMissingColumns=True)
     values = [F.max(name).alias(name) for name in both.columns if name not in on]
     return both.groupBy(*on).agg(*values)
 
@@ -53,6 +53,7 @@ def spread(rows: DataFrame, keys: Keys) -> DataFrame:
     """Deal series out over all shuffle partitions, ahead of work that is heavy for their size.
 
     Adaptive execution sizes tasks by bytes and would merge such compact rows into a few tasks.
+    Rows that are already dealt out this way are not shuffled again.
     """
     if not keys:
         return rows

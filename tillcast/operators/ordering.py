@@ -18,7 +18,8 @@ _SKETCH_ACCURACY = 10_000
 
 def sort_evenly(rows: DataFrame, order: Keys) -> DataFrame:
     """Sort across range partitions, with a tie-breaker that divides even a huge run of copies."""
-    return rows.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+    distinguished = rows.withColumn("_tie", F.monotonically_increasing_id())
+    return distinguished.orderBy(*order, "_tie").drop("_tie")
 
 
 def number_rows(rows: DataFrame, order: Keys, name: str = "seq") -> DataFrame:
@@ -77,4 +78,5 @@ def _holding_rank(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
     """Each group's row whose copies include position ``_rank``, with the rank within that row."""
     copies = F.col("_copies")
     before = F.sum(copies).over(Window.partitionBy(*keys).orderBy(order)) - copies
-    return rows.withColumn("_rank", F.col("_rank") - before).where(F.col("_rank").between(1, copies))
+    within = rows.withColumn("_rank", F.col("_rank") - before)
+    return within.where(F.col("_rank").between(1, copies))

@@ -57,7 +57,8 @@ def merge_runs(current: DataFrame | None, runs: DataFrame, keys: Keys) -> DataFr
 
     The fold takes only minima and maxima, so repeating or reordering runs changes nothing.
     """
-    rows = runs.select(*keys, "ds", "issued_on", F.expr("issued_on AS first_issued_on"), *RUN_VALUES)
+    rows = runs.withColumn("first_issued_on", F.col("issued_on"))
+    rows = rows.select(*keys, "ds", "issued_on", "first_issued_on", *RUN_VALUES)
     if current is not None:
         rows = rows.unionByName(current)
     return rows.groupBy(*keys, "ds").agg(

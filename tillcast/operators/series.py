@@ -89,7 +89,8 @@ def first_months(series: DataFrame, keys: Keys = (), count: int = 5) -> DataFram
 def last_months(series: DataFrame, keys: Keys = (), count: int = 5) -> DataFrame:
     """The last ``count`` months of each series, numbered ``seq`` from 1 in month order."""
     from_end = F.row_number().over(whole_series(keys).orderBy(F.desc("ds")))
-    return first_months(series.withColumn("seq", from_end).where(F.col("seq") <= count), keys, count)
+    ending = series.withColumn("seq", from_end).where(F.col("seq") <= count)
+    return first_months(ending, keys, count)
 
 
 def head_and_tail(series: DataFrame, keys: Keys = (), count: int = 5) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.operators.keyed import Keys, side_by_side
 from tillcast.operators.series import amounts_as_doubles
 
@@ -43,4 +44,4 @@ def serving_rows(series: DataFrame, forecast: DataFrame, keys: Keys = ()) -> Dat
 def from_serving(serving: DataFrame) -> DataFrame:
     """A serving table as the input of `tillcast.operators.measures`, with exact actuals again."""
     plain = serving.withColumnsRenamed({shown: name for name, shown in SERVING_NAMES.items()})
-    return plain.drop("Type").withColumn("y", F.col("y").cast("decimal(28,4)"))
+    return plain.drop("Type").withColumn("y", F.col("y").cast(TOTAL_TYPE))

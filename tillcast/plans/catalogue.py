@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.plans import dashboard, forecasts, issued, live, loading, saved_models, series, training
+from tillcast.plans import (
+    dashboard,
+    forecasts,
+    issued,
+    live,
+    loading,
+    saved_models,
+    series,
+    training,
+)
 from tillcast.plans.steps import cleaning, features, model, serving
 
 Plan = Callable[[SparkSession, str], DataFrame]

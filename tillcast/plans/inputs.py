@@ -10,7 +10,7 @@ from tillcast.operators.runs import latest_run
 from tillcast.operators.series import fill_gaps, monthly_totals
 from tillcast.plans import BY_STORE
 from tillcast.sources import warehouse
-from tillcast.sources.exports import archive_parts, restore_archive
+from tillcast.sources.exports import archive_headers, archive_parts, restore_archive
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import ParquetTable
 
@@ -68,6 +68,10 @@ def export_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_parts(warehouse.read(spark, data_dir, "order_exports"))
 
 
+def export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_headers(warehouse.read(spark, data_dir, "order_exports"))
+
+
 def export_folder(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder into which the archived exports are restored as files."""
     folder = scratch_folder(spark, "exports")

@@ -110,7 +110,8 @@ WITH {STORE_SERIES},
 trended AS (
     SELECT store_id, ds, y, if(place BETWEEN 7 AND n_months - 6, (
         sum(amount) OVER (w ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)
-        + sum(amount) OVER (w ROWS BETWEEN 5 PRECEDING AND 6 FOLLOWING))::DOUBLE / 24, NULL) AS trend
+        + sum(amount) OVER (w ROWS BETWEEN 5 PRECEDING AND 6 FOLLOWING)
+    )::DOUBLE / 24, NULL) AS trend
     FROM series WHERE n_months >= 24 {IN_STORE}
 ),
 ratios AS (

@@ -13,18 +13,18 @@ from tillcast.plans import inputs
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records and columns of the loadable exports before cleaning, with inferred types."""
     parts = inputs.export_parts(spark, data_dir)
-    records = exports.export_records(parts, exports.joint_columns(exports.check_headers(parts)))
-    return exports.with_types(records, exports.inferred_types(parts))
+    columns = exports.joint_columns(exports.check_headers(inputs.export_headers(spark, data_dir)))
+    return exports.with_types(exports.export_records(parts, columns), exports.inferred_types(parts))
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that fail the check of their header, each with the reason."""
-    return exports.refused_files(exports.check_headers(inputs.export_parts(spark, data_dir)))
+    return exports.refused_files(exports.check_headers(inputs.export_headers(spark, data_dir)))
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a column name in the exports, and the name it is stored under."""
-    return exports.header_spellings(inputs.export_parts(spark, data_dir))
+    return exports.header_spellings(inputs.export_headers(spark, data_dir))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regressors of those months, scaled by each saved model's training statistics."""
+    """The regressors of each saved model's months, scaled by its training statistics."""
     return _effects(spark, data_dir, "year_z", "month_z", "quarter_z")
 
 
 def fourier_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty yearly sine and cosine terms of those months."""
+    """The twenty yearly sine and cosine terms of each saved model's months."""
     return _effects(spark, data_dir, "fourier")
 
 
@@ -62,17 +62,17 @@ def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 95% bounds of that forecast."""
+    """The 95% bounds of each saved model's forecast."""
     return _forecast(spark, data_dir, "yhat_lower", "yhat_upper")
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend of that forecast, and the two effects that multiply it."""
+    """The trend of each saved model's forecast, and the two effects that multiply it."""
     return _forecast(spark, data_dir, "trend", "yearly", "extra")
 
 
 def holdout_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of that forecast which falls in each store's test months."""
+    """The part of each saved model's forecast that falls in its store's test months."""
     split = inputs.store_split(spark, data_dir)
     return evaluation.holdout_forecast(forecast_predict(spark, data_dir), split, BY_STORE)
 
@@ -84,17 +84,17 @@ def evaluation_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean absolute error of those predictions per store."""
+    """The mean absolute error of each store's saved model on the store's test months."""
     return _error(spark, data_dir, "mae")
 
 
 def forecast_mse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean squared error of those predictions per store."""
+    """The mean squared error of each store's saved model on the store's test months."""
     return _error(spark, data_dir, "mse")
 
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The root-mean-square error of those predictions per store."""
+    """The root-mean-square error of each store's saved model on the store's test months."""
     return _error(spark, data_dir, "rmse")
 
 

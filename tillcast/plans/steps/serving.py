@@ -27,7 +27,7 @@ def actual_forecast_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_actual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the dashboard shows each of those months as an actual or as a forecast."""
+    """Whether the dashboard shows each published month as an actual or as a forecast."""
     label = serving.row_type().alias("Type")
     return _comparison(spark, data_dir).select(*BY_STORE, "ds", label)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.scratch import is_local, scratch_folder
@@ -65,7 +65,8 @@ class DatabaseTable:
             rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
         settings = self._settings(dbtable=self.name, numPartitions=self.connections)
         rows.write.format("jdbc").options(**settings).mode("overwrite").save()
-        stored = verify_row_count(self.read(spark), expected)
+        (stored,) = self._ask(spark, "COUNT(*) AS stored_rows")
+        verify_row_count(stored, expected)
         log.info("Stored and verified %d rows in database table %s", stored, self.name)
         return stored
 
@@ -74,9 +75,7 @@ class DatabaseTable:
             return {}
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         column = dialect.quoteIdentifier(self.split_column)
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}"
-        bounds = spark.read.format("jdbc").options(**self._settings(query=query)).load()
-        lowest, highest = bounds.first()
+        lowest, highest = self._ask(spark, f"MIN({column}) AS lowest, MAX({column}) AS highest")
         if lowest is None:
             return {}
         return {
@@ -86,6 +85,10 @@ class DatabaseTable:
             "numPartitions": self.connections,
         }
 
+    def _ask(self, spark: SparkSession, aggregates: str) -> Row:
+        query = f"SELECT {aggregates} FROM {self.name}"
+        return spark.read.format("jdbc").options(**self._settings(query=query)).load().first()
+
     def _settings(self, **more: object) -> dict[str, object]:
         sizes = {"batchsize": ROWS_PER_TRIP, "fetchsize": ROWS_PER_TRIP}
         return {"url": self.url, "preferTimestampNTZ": True, **sizes, **self.options, **more}

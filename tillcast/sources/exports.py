@@ -9,26 +9,24 @@ so that no task has to read or hold it whole.
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import csv_text
 from tillcast.functions.parsing import column_named, null_if_missing
-from tillcast.sources.folders import Folder, literal_path
-from tillcast.sources.scratch import materialise
+from tillcast.operators.keyed import spread
+from tillcast.sources.folders import STRICT_READING, Folder, literal_path
+from tillcast.sources.large_files import mend_records, read_chunks
 
 ENCODING = "ISO-8859-1"
 FILE_PATTERN = "*.[cC][sS][vV]"
-# Files up to this size are read in one piece, larger ones in chunks of so many lines.
-WHOLE_FILE_BYTES = 32 * 2**20
-CHUNK_LINES = 65_536
-
-_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+# Files up to this size are handled in one piece.
+WHOLE_FILE_BYTES = 8 * 2**20
+RECORDS_PER_PART = 1_000
 
 
 def read_csv(
@@ -39,21 +37,34 @@ def read_csv(
     ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
     """
     options = {"header": True, "encoding": ENCODING, "escape": '"', "multiLine": multi_line}
-    rows = spark.read.options(**options, **_STRICT).csv(path, schema, inferSchema=schema is None)
+    reader = spark.read.options(**options, **STRICT_READING)
+    rows = reader.csv(path, schema, inferSchema=schema is None)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: null_if_missing(column_named(name)) for name in texts})
 
 
-def archive_parts(archive: DataFrame) -> DataFrame:
-    """The parts of the files in an archive table of ``file_id``, ``file_name``, ``csv_bytes``."""
+def archive_parts(archive: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The parts of the files in an archive table of ``file_id``, ``file_name``, ``csv_bytes``.
+
+    Finding records is several times cheaper than parsing them. So a large file is cut into runs of
+    records where it is read, and these are dealt out; all files are, if the table has too few
+    splits to keep the cores busy.
+    """
+    content = F.col("csv_bytes")
+    if archive.rdd.getNumPartitions() < archive.sparkSession.sparkContext.defaultParallelism:
+        return _dealt_out(_whole_files(archive, content))
+    is_large = F.length(content) > whole_file_bytes
+    large = _dealt_out(_whole_files(archive.where(is_large), content))
+    return _whole_files(archive.where(~is_large), content).unionByName(large)
+
+
+def archive_headers(archive: DataFrame) -> DataFrame:
+    """Like `archive_parts`, for uses that look at no more than the headers."""
     return _whole_files(archive, F.col("csv_bytes"))
 
 
 def folder_parts(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    chunk_lines: int = CHUNK_LINES,
+    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The parts of a folder's CSV files, or of some of them; raises if a path does not exist.
 
@@ -63,16 +74,20 @@ def folder_parts(
     sizes = dict(files.select("path", "length").collect())
     ordinary = files.where(F.col("length") <= whole_file_bytes)
     named = _identify(ordinary, F.substring_index("path", "/", -1))
-    parts = [_whole_files(named, F.col("content"))]
+    parts = _whole_files(named, F.col("content"))
     if large := [path for path, size in sizes.items() if size > whole_file_bytes]:
-        parts.append(_stitch_records(_line_chunks(spark, large, chunk_lines)))
-    return reduce(DataFrame.unionByName, [*parts, _empty_parts(files, sizes)])
+        chunks = _identify(read_chunks(spark, large, ENCODING), F.col("file_name"))
+        parts = parts.unionByName(mend_records(chunks))
+    if empty := _unscanned(files, sizes):
+        parts = parts.unionByName(_empty_parts(spark, empty))
+    return parts
 
 
 def empty_file_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Those of `folder_parts` that stand for files of no bytes, found without reading the rest."""
     files = _list_files(spark, [folder])
-    return _empty_parts(files, [file.path for file in files.select("path").collect()])
+    scanned = [file.path for file in files.select("path").collect()]
+    return _empty_parts(spark, _unscanned(files, scanned))
 
 
 def restore_archive(archive: DataFrame, folder: str) -> int:
@@ -98,16 +113,18 @@ def restore_archive(archive: DataFrame, folder: str) -> int:
 
 
 def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, **_STRICT)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, **STRICT_READING)
     return reader.load([literal_path(path) for path in paths])
 
 
-def _empty_parts(files: DataFrame, scanned: Iterable[str]) -> DataFrame:
-    """Scans skip files of no bytes, which must still be reported as refused."""
-    listed = {_file_name(unquote(uri)) for uri in files.inputFiles()}
-    empty = "/".join(sorted(listed - set(map(_file_name, scanned))))
-    names = files.sparkSession.tvf.explode(F.split(F.lit(empty), "/")).where(F.lit(bool(empty)))
-    return _whole_files(_identify(names, F.col("col")), F.lit(b""))
+def _unscanned(files: DataFrame, scanned: Iterable[str]) -> set[str]:
+    """The names of the files of no bytes: scans skip them, but they are to be reported."""
+    return {_file_name(unquote(uri)) for uri in files.inputFiles()} - set(map(_file_name, scanned))
+
+
+def _empty_parts(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    files = spark.createDataFrame(pa.table({"file_name": pa.array(sorted(names), pa.string())}))
+    return _whole_files(_identify(files, F.col("file_name")), F.lit(b""))
 
 
 def _whole_files(files: DataFrame, content: Column) -> DataFrame:
@@ -116,80 +133,11 @@ def _whole_files(files: DataFrame, content: Column) -> DataFrame:
     return decoded.withColumns({"header": header, "starts_file": F.lit(True)})
 
 
-def _line_chunks(spark: SparkSession, paths: list[str], chunk_lines: int) -> DataFrame:
-    """Read files in parallel splits, as runs of lines whose ``chunk`` sorts in file order."""
-    scan = spark.read.options(**_STRICT).text(list(map(literal_path, paths)), lineSep="\n")
-    lines = scan.select(
-        F.col("_metadata.file_name").alias("encoded_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-    )
-    chunk = F.struct("block", F.expr(f"position DIV {chunk_lines:d}").alias("run"))
-    chunks = lines.groupBy("encoded_name", chunk.alias("chunk")).agg(
-        _joined_lines("position", "line").alias("text")
-    )
-    name = F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B")))
-    return materialise(_identify(chunks, name).drop("encoded_name"), "export-chunks")
-
-
-def _stitch_records(chunks: DataFrame) -> DataFrame:
-    """Make parts of chunks, by handing the end of a cut record back to the chunk it began in."""
-    remainder = F.col("remainder")
-    pieces = F.array(
-        F.struct(F.col("owner").alias("part"), F.left("text", remainder).alias("piece")),
-        F.struct(F.col("chunk").alias("part"), F.substr("text", remainder + 1).alias("piece")),
-    )
-    whole = F.struct(F.coalesce("owner", "chunk").alias("part"), F.col("text").alias("piece"))
-    parts = (
-        chunks.join(_cut_records(chunks), ["file_id", "chunk"], "left")
-        .select("*", F.inline(F.when(remainder.isNull(), F.array(whole)).otherwise(pieces)))
-        .groupBy("file_id", "file_name", "part")
-        .agg(_joined_lines("chunk", "piece").alias("text"))
-    )
-    openings = parts.withColumn("header", csv_text.first_record(F.col("text")))
-    opening = F.struct(F.isnull("header").alias("blank"), F.col("part").alias("first"), "header")
-    headers = openings.groupBy("file_id").agg(F.min(opening).alias("opening"))
-    return parts.join(headers, "file_id").select(
-        "file_id",
-        "file_name",
-        "text",
-        "opening.header",
-        (F.col("part") == F.col("opening.first")).alias("starts_file"),
-    )
-
-
-def _cut_records(chunks: DataFrame) -> DataFrame:
-    """The chunks that begin inside a quoted field, with the ``owner`` chunk of that record.
-
-    ``remainder`` is how much of the chunk belongs to the record, null if all of it. Each chunk is
-    examined alone under both assumptions about its start. Either it ends the same way under both,
-    which settles the state, or it keeps or flips the state; a running count does the rest.
-    """
-    text = F.col("text")
-    cases = chunks.select(
-        "file_id",
-        "chunk",
-        csv_text.ends_in_quotes(text, starts_in_quotes=False).cast("int").alias("if_outside"),
-        csv_text.ends_in_quotes(text, starts_in_quotes=True).cast("int").alias("if_inside"),
-        csv_text.record_remainder_length(text).alias("remainder"),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
-    settled = F.last(F.when(if_outside == if_inside, if_outside - flips), True).over(before)
-    ends_a_record = ~F.col("inside") | F.col("remainder").isNotNull()
-    return (
-        cases.withColumn("flips", F.count_if(if_outside > if_inside).over(before))
-        .withColumn("inside", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
-        .withColumn("owner", F.last(F.when(ends_a_record, F.col("chunk")), True).over(before))
-        .where("inside")
-        .select("file_id", "chunk", "owner", "remainder")
-    )
-
-
-def _joined_lines(order: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+def _dealt_out(files: DataFrame) -> DataFrame:
+    runs = F.posexplode_outer(csv_text.record_runs(F.col("text"), RECORDS_PER_PART))
+    parts = files.select("file_id", "file_name", "header", runs.alias("part", "text"))
+    dealt = spread(parts, ["file_id", "part"])
+    return dealt.withColumn("starts_file", F.expr("coalesce(part, 0) = 0")).drop("part")
 
 
 def _identify(files: DataFrame, name: Column) -> DataFrame:

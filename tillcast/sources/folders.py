@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Reader options under which an unreadable file is an error, whatever the session's settings.
+STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets or stars in it as a pattern."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.folders import Folder
+from tillcast.sources.folders import Folder, literal_path
 from tillcast.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -60,16 +60,17 @@ class ParquetTable:
         if not Folder(spark, self.path).exists() or versions.has_only_versions():
             raise FileNotFoundError(f"There is no finished table at {self.path}")
         reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(self.path)
+        return reader.parquet(literal_path(self.path))
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Replace the rows; ``notes`` about them are committed in the same atomic step."""
         spark = rows.sparkSession
         versions = VersionedFolder(spark, self.path)
         draft = versions.draft()
-        counted, written = count_in_passing(rows)
-        counted.write.parquet(draft)
-        stored = verify_row_count(spark.read.schema(rows.schema).parquet(draft), written.get["n"])
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(draft)
+        stored = spark.read.schema(rows.schema).parquet(literal_path(draft)).count()
+        verify_row_count(stored, written.get["rows"])
         versions.commit(draft, schema=rows.schema.jsonValue(), rows=stored, **notes)
         if self.view:
             source = draft.replace("`", "``")
@@ -80,18 +81,11 @@ class ParquetTable:
 
 def read_version(spark: SparkSession, version: Version) -> DataFrame:
     """The rows of one version of a `ParquetTable`."""
-    return spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(version.path)
+    schema = StructType.fromJson(version.notes["schema"])
+    return spark.read.schema(schema).parquet(literal_path(version.path))
 
 
-def count_in_passing(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Have the next action on the rows count them as ``n``, without a pass of its own."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("n")), observation
-
-
-def verify_row_count(stored: DataFrame, expected: int) -> int:
-    """Count the rows read back from a table, and raise unless there are as many as expected."""
-    found = stored.count()
-    if found != expected:
-        raise RowCountMismatch(f"Wrote {expected} rows, but the table holds {found}")
-    return found
+def verify_row_count(stored: int, written: int) -> None:
+    """Raise unless a table that was read back holds as many rows as were written to it."""
+    if stored != written:
+        raise RowCountMismatch(f"Wrote {written} rows, but the table holds {stored}")

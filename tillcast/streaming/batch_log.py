@@ -29,7 +29,10 @@ class BatchLog:
     def read(self, spark: SparkSession, narrow: Transform | None = None) -> DataFrame:
         """The table, which is empty before the first batch; ``narrow`` filters ahead of folding."""
         version = VersionedFolder(spark, self.path).current()
-        rows = self._logged_rows(spark, version) if version else spark.read.schema(self.schema).parquet()
+        if version:
+            rows = self._logged_rows(spark, version)
+        else:
+            rows = spark.createDataFrame([], self.schema).limit(0)
         rows = narrow(rows) if narrow else rows
         return self.combine(rows) if self.combine else rows
 

@@ -16,7 +16,7 @@ from tillcast.operators.feed import VERSION_ORDER
 
 # This many consecutive ids share an entry of the state store. That bounds an entry's size, and
 # spreads the cost of a call into Python over many lines.
-IDS_PER_ENTRY = 1024
+IDS_PER_ENTRY = 8192
 
 _STATE = {"row_id": "bigint", "sent_at": "bigint", "delivery_id": "bigint", "content": "string"}
 

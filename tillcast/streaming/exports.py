@@ -12,6 +12,8 @@ from tillcast.sources.folders import literal_path
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.runner import MAX_FILES_PER_BATCH, start
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def orders_table(path: str) -> BatchLog:
     """The cleaned records of all files loaded so far."""
@@ -37,7 +39,10 @@ def watch_exports(
     def load(arrivals: DataFrame, batch_id: int) -> None:
         # Spark lists a batch's files more than once if a name among them looks like a pattern.
         if paths := sorted({file.path for file in arrivals.collect()}):
-            parsed, refused = read_orders(folder_parts(arrivals.sparkSession, paths))
+            session = arrivals.sparkSession
+            # This is the stream's own session, which would look up each path in a task of its own.
+            session.conf.set(_LISTING_TASKS, str(session.sparkContext.defaultParallelism))
+            parsed, refused = read_orders(folder_parts(session, paths))
             _refusals(path).add(refused.coalesce(1), batch_id)
             orders_table(path).add(repair_orders(parsed), batch_id)
 

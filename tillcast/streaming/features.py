@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.operators.features import lag_features, rolling_mean
 from tillcast.operators.keyed import join_on, month_order
 from tillcast.operators.series import fill_gaps, monthly_totals
@@ -23,7 +24,7 @@ def features_table(path: str) -> BatchLog:
         return rows.groupBy(*_KEYS, "ds").agg(*values)
 
     features = ", ".join(f"{name} double" for name in FEATURES)
-    schema = f"store_id bigint, ds date, y decimal(28,4), {features}, batch_id bigint"
+    schema = f"store_id bigint, ds date, y {TOTAL_TYPE}, {features}, batch_id bigint"
     return BatchLog(path, schema, newest)
 
 
@@ -56,7 +57,7 @@ def _changed_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     totals = (
         before.union(arrived.withColumn("same", F.lit(False)))
         .groupBy(*_KEYS, "ds")
-        .agg(F.sum("y").cast("decimal(28,4)").alias("y"), F.every("same").alias("same"))
+        .agg(F.sum("y").cast(TOTAL_TYPE).alias("y"), F.every("same").alias("same"))
     )
     features = lag_features(_KEYS, (1, 12)) | {"rolling_mean_3_month": rolling_mean(_KEYS, 3)}
     same_so_far = F.expr("every(same IS TRUE)").over(month_order(_KEYS))

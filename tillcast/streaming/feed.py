@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.functions.months import month_start
 from tillcast.operators.cleaning import fault_flags, parse_orders
 from tillcast.operators.feed import clean_feed
@@ -26,11 +27,12 @@ def totals_table(path: str) -> BatchLog:
     """``n_lines`` and ``sales`` per store and ``period``; one that lost all lines has no row."""
 
     def add_up(changes: DataFrame) -> DataFrame:
-        sales = F.sum("sales").cast("decimal(28,4)").alias("sales")
+        sales = F.sum("sales").cast(TOTAL_TYPE).alias("sales")
         sums = changes.groupBy("store_id", "period").agg(F.sum("n_lines").alias("n_lines"), sales)
         return sums.where("n_lines != 0 OR sales != 0")
 
-    return BatchLog(path, "store_id bigint, period date, n_lines bigint, sales decimal(28,4)", add_up)
+    schema = f"store_id bigint, period date, n_lines bigint, sales {TOTAL_TYPE}"
+    return BatchLog(path, schema, add_up)
 
 
 def keep_totals(

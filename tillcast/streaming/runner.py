@@ -23,7 +23,10 @@ _STATE_SETTINGS = {
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, batch_size: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    batch_size: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, ``batch_size`` files at a time."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size).parquet(folder)
