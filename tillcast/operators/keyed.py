@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.session import task_count
+
 Keys = Sequence[str]
 
 
@@ -55,6 +57,4 @@ def spread(rows: DataFrame, keys: Keys) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would merge such compact rows into a few tasks.
     Rows that are already dealt out this way are not shuffled again.
     """
-    if not keys:
-        return rows
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys) if keys else rows

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.scratch import is_local, scratch_folder
+from tillcast.session import is_local
+from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import RowCountMismatch, verify_row_count
 
 log = logging.getLogger(__name__)

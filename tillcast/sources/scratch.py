@@ -5,16 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.session import is_local
 from tillcast.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run in this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names for checkpoints; only a local session may leave it unset."""
     context = spark.sparkContext

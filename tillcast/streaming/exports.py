@@ -54,7 +54,7 @@ def watch_exports(
         .option("maxFileAge", "36500d")
         .load(literal_path(folder))
     )
-    return start(arriving.select("path").writeStream.foreachBatch(load), checkpoint, every)
+    return start(spark, arriving.select("path").writeStream.foreachBatch(load), checkpoint, every)
 
 
 def refused_so_far(spark: SparkSession, folder: str, path: str) -> DataFrame:

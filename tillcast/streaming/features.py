@@ -49,7 +49,8 @@ def keep_features(
         finally:
             arrived.unpersist()
 
-    return start(lines.select(*LINE_COLUMNS).writeStream.foreachBatch(absorb), checkpoint, every)
+    writer = lines.select(*LINE_COLUMNS).writeStream.foreachBatch(absorb)
+    return start(lines.sparkSession, writer, checkpoint, every)
 
 
 def _changed_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:

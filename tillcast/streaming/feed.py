@@ -20,7 +20,8 @@ def store_clean_feed(
 ) -> StreamingQuery:
     """Append each valid delivery once, however often it is sent, to a Parquet folder."""
     deliveries = clean_feed(feed).dropDuplicates(["delivery_id"])
-    return start(deliveries.writeStream.format("parquet").option("path", path), checkpoint, every)
+    writer = deliveries.writeStream.format("parquet").option("path", path)
+    return start(feed.sparkSession, writer, checkpoint, every)
 
 
 def totals_table(path: str) -> BatchLog:
@@ -50,7 +51,7 @@ def keep_totals(
     writer = changes.writeStream.foreachBatch(
         lambda batch, batch_id: table.add(table.combine(batch), batch_id)
     )
-    return start(writer, checkpoint, every)
+    return start(feed.sparkSession, writer, checkpoint, every)
 
 
 def quality_table(path: str) -> BatchLog:
@@ -80,4 +81,4 @@ def monitor_quality(
     writer = marks.writeStream.foreachBatch(
         lambda batch, batch_id: table.add(table.combine(batch), batch_id)
     )
-    return start(writer, checkpoint, every)
+    return start(feed.sparkSession, writer, checkpoint, every)

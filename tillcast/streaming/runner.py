@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillcast.session import SHUFFLE_PARTITIONS, task_count
 from tillcast.sources.folders import Folder
 from tillcast.sources.scratch import scratch_folder
 
@@ -46,19 +47,22 @@ def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATC
     return max(1, min(share, MAX_FILES_PER_BATCH))
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Start or resume a stream.
 
     It looks for new input ``every`` so often, such as ``"1 minute"``. By default it works through
     what has arrived and then ends, as a scheduled job would.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    conf = SparkSession.active().conf
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    # A stream copies the session's settings when it starts.
     try:
         for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
