@@ -77,6 +77,7 @@ def order_exports() -> list[dict]:
         "Order Date,Sales,Coupon\r\n",
         'Row ID,"Order Date",Sales,ÉQUIPE,Note\r\n1,1/5/2015,1e3,é,"a ""b"",\nc"\r\n\r\n2,1/6/2015',
         'Sales,Order Date,Sub-Category\n"NA", 2015-02-01 ," x "\n3d,2015-02-02,""\n4,1/5/15,N/A\n',
+        "Order Date,Sales,Weight\n1/5/2015,1,1234567890123456\n1/5/2015,1,1.5\n",
         "Order Date ,Sales\n1/5/2015,1\n",
         "Order Date,sales\n1/5/2015,1\n",
         "Order Date,Sales,A-B,a b\n1/5/2015,1,2,3\n",

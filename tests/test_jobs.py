@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.building import STORE, frame, line, message, month
 from tillcast.jobs import dashboard, maintenance, publishing, training
@@ -51,7 +50,7 @@ def test_a_stopped_run_resumes_where_it_was(spark, given, new_table, tmp_path, s
 
 def test_a_failed_stage_stops_the_later_ones(spark, new_table, tmp_path):
     tables = [new_table(name) for name in ("orders", "models", "serving")]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         publishing.forecast_from_exports(spark, str(tmp_path / "absent"), *tables)
     assert [table.current(spark) for table in tables] == [None] * 3
 
@@ -129,8 +128,11 @@ def test_a_refresh_needs_only_new_lines_and_counts_none_twice(
     newer = lines.where("loaded_at >= '2016-01-02 02:00:00'")
     with stop_at_commit(1):
         maintenance.refresh_monthly_series(newer, monthly, STORE)
-    for offered in (newer, newer, lines):
-        maintenance.refresh_monthly_series(offered, monthly, STORE)
+    outcomes = [
+        {row.outcome for row in maintenance.refresh_monthly_series(more, monthly, STORE).collect()}
+        for more in (newer, newer, lines)
+    ]
+    assert outcomes == [{"inserted", "updated", "unchanged"}, {"unchanged"}, {"unchanged"}]
     stored = monthly.read(spark).drop("previous_y").collect()
     assert Counter(stored) == Counter(monthly_series(lines, STORE).collect())
 
@@ -144,6 +146,13 @@ def test_runs_merge_alike_in_any_order(spark, given, new_table):
     assert content(spark, shuffled) == content(spark, at_once)
 
 
+def test_a_company_without_sales_has_no_next_month(spark):
+    months = [(month(0), None, 5.0, 5.0)]
+    comparison = frame(spark, "ds date, y decimal(28,4), yhat double, trend double", months)
+    headline = dashboard.page_datasets(comparison)["summary/headline"].first()
+    assert (headline.total_forecast_sales, headline.next_month_forecast) == (5, None)
+
+
 def test_dashboard_pages_are_replaced_together(spark, given, new_table, tmp_path, stop_at_commit):
     folder, serving = str(tmp_path / "dashboard"), new_table("serving")
 

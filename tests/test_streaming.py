@@ -17,9 +17,11 @@ from tillcast.operators.features import add_features
 from tillcast.operators.feed import VERSION_ORDER, clean_feed
 from tillcast.operators.keyed import latest_per_key
 from tillcast.operators.series import monthly_series, monthly_totals
+from tillcast.sources.versions import VersionedFolder
 from tillcast.sources.warehouse import SCHEMAS
 from tillcast.streaming import exports, features, feed
 from tillcast.streaming.batch_log import BatchLog
+from tillcast.streaming.repeats import thin_out
 from tillcast.streaming.runner import watch_folder
 
 
@@ -159,6 +161,12 @@ def test_exports_load_once_each_across_a_stop(spark, tmp_path, stop_at_commit):
     assert sorted(file.file_name for file in refused) == ["bad.csv", "empty.csv"]
 
 
+def test_a_much_repeated_id_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id = 5, 2, 1L) AS row_id", "id AS version")
+    kept = thin_out(rows, "row_id", ["version"]).collect()
+    assert sorted(kept) == [(1, 2999), (1, 5999), (1, 8999), (2, 5)]
+
+
 def test_a_log_compacts_and_skips_replayed_batches(spark, tmp_path):
     def add_up(rows):
         return rows.agg(F.sum("id").alias("id"))
@@ -168,5 +176,8 @@ def test_a_log_compacts_and_skips_replayed_batches(spark, tmp_path):
         log.add(spark.range(10**batch_id, 10**batch_id + 1, numPartitions=1), batch_id)
     assert log.read(spark).first().id == 11_111
     assert len(log.read(spark).inputFiles()) == 1
+    assert len(VersionedFolder(spark, tmp_path).superseded()) == 4
+    log.add(spark.range(1), 5)
+    assert len(VersionedFolder(spark, tmp_path).superseded()) == 4
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         log.add(spark.range(1), 0)

@@ -53,8 +53,13 @@ def write_pages(comparison: DataFrame, folder: str) -> None:
 
 def page_datasets(comparison: DataFrame) -> dict[str, DataFrame]:
     """The company's charts and figures, each under the name ``<page>/<dataset>``."""
+    # The company's next month is the one after its actuals, so without any there is none.
+    after_actuals = {
+        name: F.when(F.isnotnull("last_actual_month"), F.col(name))
+        for name in ("next_month", "next_month_forecast")
+    }
     return {
-        "summary/headline": measures.headline_figures(comparison),
+        "summary/headline": measures.headline_figures(comparison).withColumns(after_actuals),
         "summary/monthly_line": measures.continuous_line(comparison),
         "forecast/months": comparison.where("yhat IS NOT NULL").select("ds", "yhat", "trend"),
         "seasonal/year_grid": measures.year_grid(comparison),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.operators.feed import faulty_messages, merge_feed
-from tillcast.operators.keyed import Keys
+from tillcast.operators.keyed import Keys, spread
 from tillcast.operators.runs import merge_runs
 from tillcast.operators.series import fill_gaps, monthly_totals
 from tillcast.sources.tables import ParquetTable, TableLike, as_table, read_version
@@ -35,41 +35,41 @@ def upsert_runs(runs: DataFrame, current: ParquetTable, keys: Keys) -> int:
 
 def refresh_monthly_series(
     lines: DataFrame, monthly: ParquetTable, keys: Keys = (), loaded_before: datetime | None = None
-) -> None:
+) -> DataFrame:
     """Add the lines loaded since the last refresh to a table of series, creating it if new.
 
     The table notes the load time that it covers in the same commit as its rows, so ``lines`` may
     hold old lines or only new ones and none is counted twice. ``loaded_before`` keeps out a load
-    that is still under way; by default all lines present are taken. Each row keeps ``previous_y``,
-    its total before the latest change to the table, which is null for a new row.
+    that is still under way; by default all lines present are taken.
+
+    Returns the table with each row's ``previous_y`` and what this refresh did to it, its
+    ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
     spark, loaded_at = lines.sparkSession, F.col("loaded_at")
-    version = monthly.current(spark)
-    if version:
+    stored = None
+    if version := monthly.current(spark):
+        stored = read_version(spark, version).withColumn("previous_y", F.col("y"))
         lines = lines.where(loaded_at > _time(version.notes["loaded_through"]))
     if loaded_before:
         lines = lines.where(loaded_at < _time(loaded_before.isoformat()))
     newest = lines.agg(F.max(loaded_at).cast("string")).first()[0]
-    if version and newest is None:
+    if stored is not None and newest is None:
         log.info("%s is up to date", monthly.path)
-        return
+        return _with_outcome(stored)
 
     through = newest or datetime.min.isoformat()
     totals = monthly_totals(lines.where(loaded_at <= _time(through)), keys)
     totals = totals.withColumn("previous_y", F.lit(None).cast(TOTAL_TYPE))
-    if version:
-        stored = read_version(spark, version).withColumn("previous_y", F.col("y"))
+    if stored is not None:
         sums = [F.sum(name).cast(TOTAL_TYPE).alias(name) for name in ("y", "previous_y")]
-        totals = totals.unionByName(stored).groupBy(*keys, "ds").agg(*sums)
+        totals = spread(totals.unionByName(stored), keys).groupBy(*keys, "ds").agg(*sums)
     monthly.replace(fill_gaps(totals, keys), loaded_through=through)
+    return _with_outcome(monthly.read(spark))
 
 
-def refresh_outcome() -> Column:
-    """What the latest refresh did to a row of the monthly table."""
-    return F.expr(
-        "CASE WHEN previous_y IS NULL THEN 'inserted' WHEN y != previous_y THEN 'updated'"
-        " ELSE 'unchanged' END"
-    )
+def _with_outcome(monthly: DataFrame) -> DataFrame:
+    outcome = "if(previous_y IS NULL, 'inserted', if(y = previous_y, 'unchanged', 'updated'))"
+    return monthly.withColumn("outcome", F.expr(outcome))
 
 
 def _time(iso: str) -> Column:

@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.features import stored_totals
-from tillcast.jobs.ingest import ingest_exports
-from tillcast.jobs.training import train_models
+from tillcast.jobs.ingest import IngestReport, ingest_exports
+from tillcast.jobs.training import TrainingRun, train_models
 from tillcast.models.design import training_split
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
@@ -41,6 +42,14 @@ def publish_forecast(
     return as_table(serving).replace(serving_rows(series, forecast, keys))
 
 
+class WholeRun(NamedTuple):
+    """What each stage of `forecast_from_exports` reported."""
+
+    ingest: IngestReport
+    training: TrainingRun
+    published_rows: int
+
+
 def forecast_from_exports(
     spark: SparkSession,
     folder: str,
@@ -49,11 +58,13 @@ def forecast_from_exports(
     serving: TableLike,
     keys: Keys = (),
     spec: ModelSpec = DEFAULT_SPEC,
-) -> int:
+) -> WholeRun:
     """Load, train and publish in order. A stage that fails raises, and later ones do not start."""
-    ingest_exports(spark, folder, orders)
-    train_models(spark, orders, model_store, keys, spec)
-    return publish_forecast(spark, model_store, orders, serving, keys)
+    return WholeRun(
+        ingest_exports(spark, folder, orders),
+        train_models(spark, orders, model_store, keys, spec),
+        publish_forecast(spark, model_store, orders, serving, keys),
+    )
 
 
 def run_or_resume(

@@ -1,4 +1,4 @@
-"""Judge models on months that they have not seen."""
+"""Test models on months that they have not seen."""
 
 from collections.abc import Sequence
 from decimal import Decimal

@@ -83,6 +83,6 @@ def usable_models(models: DataFrame) -> DataFrame:
 
 def check_models(models: DataFrame, expected: DataFrame, keys: Keys) -> DataFrame:
     """The `verdict` for every series that has a model or is ``expected`` to; else ``missing``."""
-    judged = models.select(*keys, verdict().alias("verdict"))
-    everyone = judged.unionByName(expected.select(*keys), allowMissingColumns=True)
+    checked = models.select(*keys, verdict().alias("verdict"))
+    everyone = checked.unionByName(expected.select(*keys), allowMissingColumns=True)
     return everyone.groupBy(*keys).agg(F.expr("coalesce(max(verdict), 'missing') AS verdict"))

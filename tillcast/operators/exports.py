@@ -75,17 +75,17 @@ def column_profile(parts: DataFrame) -> DataFrame:
     values = F.when(is_record, _values()).otherwise(F.array())
     pairs = F.arrays_zip(F.col("normalised_names").alias("column_name"), values.alias("value"))
     cells = records.select("is_header", F.inline(pairs)).where("column_name IS NOT NULL")
-    breadth = (
-        F.when(value.isNull(), 0)
-        .when(is_integer(value), 1)
-        .when(parse_amount(value).isNotNull(), 2)
-        .otherwise(3)
+    inferred = (
+        F.when(F.count(value) == 0, "empty")
+        .when(F.count(value) == F.count_if(is_integer(value)), "integer")
+        .when(F.count(value) == F.count(parse_amount(value)), "number")
+        .otherwise("text")
     )
     return cells.groupBy("column_name").agg(
         F.count_if("is_header").alias("n_files"),
         F.count_if(is_record).alias("n_records"),
-        F.count("value").alias("n_present"),
-        F.get(F.lit(["empty", "integer", "number", "text"]), F.max(breadth)).alias("inferred_type"),
+        F.count(value).alias("n_present"),
+        inferred.alias("inferred_type"),
     )
 
 

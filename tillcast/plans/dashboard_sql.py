@@ -12,7 +12,8 @@ compared AS (
     FROM series FULL JOIN forecast USING (ds)
 )
 SELECT total_actual_sales, total_forecast_sales, average_monthly_forecast, headline_variance,
-    next_month_forecast, yoy_growth_forecast
+    if(last_actual_month IS NULL, NULL, next_month_forecast) AS next_month_forecast,
+    yoy_growth_forecast
 FROM (SELECT {FIGURES} FROM compared)
 """
 

@@ -44,7 +44,7 @@ standing AS (
 )"""
 
 MODELS = """
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN status != 'ok' THEN 'not_fitted'
         WHEN converged IS NULL OR n_train IS NULL OR train_end - train_start IS NULL
@@ -68,7 +68,7 @@ judged AS (
         ELSE 'usable' END AS verdict
     FROM saved_models
 ),
-usable AS (SELECT * EXCLUDE (verdict) FROM judged WHERE verdict = 'usable')"""
+usable AS (SELECT * EXCLUDE (verdict) FROM checked WHERE verdict = 'usable')"""
 
 
 def predictions(months_ahead: int) -> str:

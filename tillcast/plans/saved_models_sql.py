@@ -12,7 +12,7 @@ FROM series FULL JOIN predicted USING (store_id, ds)
 SAVED_MODEL_CHECK = f"""
 WITH {MODELS}
 SELECT store_id, coalesce(verdict, 'missing') AS verdict
-FROM stores FULL JOIN judged USING (store_id)
+FROM stores FULL JOIN checked USING (store_id)
 """
 
 SAVED_MODEL_SUMMARY = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs.features import build_features
-from tillcast.jobs.maintenance import refresh_monthly_series, refresh_outcome
+from tillcast.jobs.maintenance import refresh_monthly_series
 from tillcast.operators import diagnostics, features, sketches
 from tillcast.operators.series import (
     amounts_as_doubles,
@@ -48,8 +48,7 @@ def incremental_monthly_refresh(
     """What a refresh changes in the stores' series, when they were stored at ``first_build``."""
     lines, monthly = inputs.order_lines(spark, data_dir), inputs.scratch_table(spark, "monthly")
     refresh_monthly_series(lines, monthly, BY_STORE, loaded_before=first_build)
-    refresh_monthly_series(lines, monthly, BY_STORE)
-    return amounts_as_doubles(monthly.read(spark).withColumn("outcome", refresh_outcome()))
+    return amounts_as_doubles(refresh_monthly_series(lines, monthly, BY_STORE))
 
 
 def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ so that no task has to read or hold it whole.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -64,37 +63,51 @@ def archive_headers(archive: DataFrame) -> DataFrame:
 
 
 def folder_parts(
-    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The parts of a folder's CSV files, or of some of them; raises if a path does not exist.
+    """The parts of a folder's CSV files, or of a single one; raises if the path does not exist.
 
     A file named ``<number>.csv`` has that number as its ``file_id``, any other a hash of its name.
     """
-    files = _list_files(spark, paths if isinstance(paths, (list, tuple)) else [paths])
-    sizes = dict(files.select("path", "length").collect())
-    ordinary = files.where(F.col("length") <= whole_file_bytes)
-    named = _identify(ordinary, F.substring_index("path", "/", -1))
-    parts = _whole_files(named, F.col("content"))
+    return file_parts(spark, export_sizes(spark, folder), whole_file_bytes, folder)
+
+
+def export_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The paths of a folder's CSV files, and their sizes in bytes."""
+    exports = Folder(spark, folder)
+    if not exports.exists():
+        raise FileNotFoundError(f"There is no export folder at {folder}")
+    return exports.file_sizes(FILE_PATTERN)
+
+
+def file_parts(
+    spark: SparkSession,
+    sizes: Mapping[str, int],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_folder: str | None = None,
+) -> DataFrame:
+    """The parts of the files with these paths and sizes.
+
+    If they make up a ``whole_folder``, naming it spares Spark looking them up one by one.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, **STRICT_READING)
+    files = reader.load(list(map(literal_path, [whole_folder] if whole_folder else sizes)))
+    files = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
+    # Scans skip files of no bytes, but they are to be reported as refused.
+    if empty := [{"path": path, "content": b""} for path, size in sizes.items() if size == 0]:
+        files = files.union(spark.createDataFrame(pa.Table.from_pylist(empty)))
+    parts = _whole_files(_identify(files, F.substring_index("path", "/", -1)), F.col("content"))
     if large := [path for path, size in sizes.items() if size > whole_file_bytes]:
         chunks = _identify(read_chunks(spark, large, ENCODING), F.col("file_name"))
         parts = parts.unionByName(mend_records(chunks))
-    if empty := _unscanned(files, sizes):
-        parts = parts.unionByName(_empty_parts(spark, empty))
     return parts
 
 
-def empty_file_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Those of `folder_parts` that stand for files of no bytes, found without reading the rest."""
-    files = _list_files(spark, [folder])
-    scanned = [file.path for file in files.select("path").collect()]
-    return _empty_parts(spark, _unscanned(files, scanned))
-
-
 def restore_archive(archive: DataFrame, folder: str) -> int:
     """Write every archived export to ``<file_id>.csv`` in a shared folder; return how many.
 
     Executors write through Arrow's file systems. A file gets its name only once it is complete,
-    so repeated tasks and watching streams are both safe.
+    and one that is already there is left alone, so repeated tasks and watching streams are safe.
     """
     target = re.sub("^s3a:", "s3:", Folder(archive.sparkSession, folder).uri)
 
@@ -103,30 +116,16 @@ def restore_archive(archive: DataFrame, folder: str) -> int:
         system.create_dir(root)
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["csv_bytes"]):
-                pending = f"{root}/_{uuid.uuid4().hex}.pending"
-                with system.open_output_stream(pending) as stream:
-                    stream.write(content.as_buffer())
-                system.move(pending, f"{root}/{file_id}.csv")
+                path, pending = f"{root}/{file_id}.csv", f"{root}/_{uuid.uuid4().hex}.pending"
+                if not system.get_file_info(path).is_file:
+                    with system.open_output_stream(pending) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(pending, path)
             yield batch.select(["file_id"])
 
     return archive.select("file_id", "csv_bytes").mapInArrow(write_files, "file_id bigint").count()
 
 
-def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, **STRICT_READING)
-    return reader.load([literal_path(path) for path in paths])
-
-
-def _unscanned(files: DataFrame, scanned: Iterable[str]) -> set[str]:
-    """The names of the files of no bytes: scans skip them, but they are to be reported."""
-    return {_file_name(unquote(uri)) for uri in files.inputFiles()} - set(map(_file_name, scanned))
-
-
-def _empty_parts(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    files = spark.createDataFrame(pa.table({"file_name": pa.array(sorted(names), pa.string())}))
-    return _whole_files(_identify(files, F.col("file_name")), F.lit(b""))
-
-
 def _whole_files(files: DataFrame, content: Column) -> DataFrame:
     decoded = files.select("file_id", "file_name", F.decode(content, ENCODING).alias("text"))
     header = csv_text.first_record(F.col("text"))
@@ -143,7 +142,3 @@ def _dealt_out(files: DataFrame) -> DataFrame:
 def _identify(files: DataFrame, name: Column) -> DataFrame:
     number = F.regexp_extract(name, r"^(0|-?[1-9]\d*)\.csv\z", 1).try_cast("bigint")
     return files.withColumns({"file_id": F.coalesce(number, F.xxhash64(name)), "file_name": name})
-
-
-def _file_name(path: str) -> str:
-    return path.rpartition("/")[2]

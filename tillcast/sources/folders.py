@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that they work wherever Spark reads: local, HDFS or cloud."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +34,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, last first, each fetched only when asked for."""
+        return (entry.getPath().getName() for entry in reversed(self._matches(pattern)))
 
-    def count(self, pattern: str = "*") -> int:
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, or of this path if it is a file."""
+        own = self._fs.getFileStatus(self._path)
+        entries = [own] if own.isFile() else self._matches(pattern)
+        return {entry.getPath().toString(): entry.getLen() for entry in entries}
+
+    def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._matches(pattern))
 

@@ -33,20 +33,30 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
-        for name in reversed(self._folder.names(_PATTERN)):
+        for name in self._folder.names_descending(_PATTERN):
             if self._folder.has(f"{name}/{_MARKER}"):
                 notes = json.loads(self._folder.read_text(f"{name}/{_MARKER}"))
                 return Version(f"{self._path}/{name}", notes)
         return None
 
+    def superseded(self) -> list[str]:
+        """The older subfolders that the current version does not list among its ``folders``.
+
+        They can be expired once no running query reads them any more.
+        """
+        if not (current := self.current()):
+            return []
+        older = set(self._folder.names_descending(_PATTERN)) - set(current.notes.get("folders", ()))
+        return sorted(path for name in older if (path := f"{self._path}/{name}") < current.path)
+
     def has_only_versions(self) -> bool:
         """Whether the folder has versions, finished or not, and no other content."""
         return 0 < self._folder.count(_PATTERN) == self._folder.count("[^_.]*")
 
     def draft(self) -> str:
         """The path for the next version, which no earlier attempt has used."""
-        names = self._folder.names(_PATTERN)
-        number = int(names[-1].split("-")[1]) + 1 if names else 1
+        last = next(self._folder.names_descending(_PATTERN), None)
+        number = int(last.split("-")[1]) + 1 if last else 1
         return f"{self._path}/version-{number:010d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, draft: str, **notes: Any) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillcast.operators.feed import VERSION_ORDER
+from tillcast.streaming.repeats import thin_out
 
 # This many consecutive ids share an entry of the state store. That bounds an entry's size, and
 # spreads the cost of a call into Python over many lines.
@@ -34,10 +35,9 @@ def line_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
         "delivery_id",
         F.to_json(F.struct(*columns)).alias("content"),
     )
-    # Reducing before the shuffle keeps a line with very many messages from swamping one task.
-    reduced = versions.mapInPandas(lambda batches: map(_newest, batches), versions.schema)
     changes = (
-        reduced.withColumn("entry", F.expr(f"row_id DIV {IDS_PER_ENTRY}"))
+        thin_out(versions, "row_id", VERSION_ORDER)
+        .withColumn("entry", F.expr(f"row_id DIV {IDS_PER_ENTRY}"))
         .groupBy("entry")
         .applyInPandasWithState(
             _advance,
@@ -51,10 +51,6 @@ def line_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return changes.select(content.alias("content"), "sign").select("content.*", "sign")
 
 
-def _newest(versions: pd.DataFrame) -> pd.DataFrame:
-    return versions.sort_values(list(VERSION_ORDER)).drop_duplicates("row_id", keep="last")
-
-
 def _advance(
     entry: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

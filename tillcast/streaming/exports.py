@@ -7,7 +7,7 @@ from tillcast.functions.parsing import AMOUNT_TYPE
 from tillcast.jobs.ingest import USUAL_COLUMNS, read_orders
 from tillcast.operators.cleaning import repair_orders
 from tillcast.operators.exports import check_headers, refused_files
-from tillcast.sources.exports import FILE_PATTERN, empty_file_parts, folder_parts
+from tillcast.sources.exports import FILE_PATTERN, export_sizes, file_parts
 from tillcast.sources.folders import literal_path
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.runner import MAX_FILES_PER_BATCH, start
@@ -37,12 +37,12 @@ def watch_exports(
     """
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        # Spark lists a batch's files more than once if a name among them looks like a pattern.
-        if paths := sorted({file.path for file in arrivals.collect()}):
+        # Keyed by path, since Spark repeats a batch's files if a name looks like a pattern.
+        if sizes := dict(arrivals.collect()):
             session = arrivals.sparkSession
             # This is the stream's own session, which would look up each path in a task of its own.
             session.conf.set(_LISTING_TASKS, str(session.sparkContext.defaultParallelism))
-            parsed, refused = read_orders(folder_parts(session, paths))
+            parsed, refused = read_orders(file_parts(session, sizes))
             _refusals(path).add(refused.coalesce(1), batch_id)
             orders_table(path).add(repair_orders(parsed), batch_id)
 
@@ -54,13 +54,15 @@ def watch_exports(
         .option("maxFileAge", "36500d")
         .load(literal_path(folder))
     )
-    return start(spark, arriving.select("path").writeStream.foreachBatch(load), checkpoint, every)
+    writer = arriving.select("path", "length").writeStream.foreachBatch(load)
+    return start(spark, writer, checkpoint, every)
 
 
 def refused_so_far(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """The watched folder's files that were not loaded, each with its reason."""
-    empty = refused_files(check_headers(empty_file_parts(spark, folder)))
-    return _refusals(path).read(spark).union(empty)
+    # A stream never delivers a file of no bytes, so these are looked up here.
+    empty = {file: size for file, size in export_sizes(spark, folder).items() if size == 0}
+    return _refusals(path).read(spark).union(refused_files(check_headers(file_parts(spark, empty))))
 
 
 def _refusals(path: str) -> BatchLog:

@@ -10,6 +10,7 @@ from tillcast.operators.cleaning import fault_flags, parse_orders
 from tillcast.operators.feed import clean_feed
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.corrections import line_changes
+from tillcast.streaming.repeats import first_deliveries
 from tillcast.streaming.runner import start
 
 _QUALITY_COUNTS = ("n_rows", "n_deliveries", "bad_dates", "bad_amounts", "back_dated")
@@ -19,7 +20,7 @@ def store_clean_feed(
     feed: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each valid delivery once, however often it is sent, to a Parquet folder."""
-    deliveries = clean_feed(feed).dropDuplicates(["delivery_id"])
+    deliveries = first_deliveries(clean_feed(feed))
     writer = deliveries.writeStream.format("parquet").option("path", path)
     return start(feed.sparkSession, writer, checkpoint, every)
 
@@ -75,9 +76,9 @@ def monitor_quality(
         "n_deliveries": F.lit(True),
         "back_dated": month_start("order_date") < month_start("sent_at"),
     }
-    judged = parse_orders(feed).withColumns(flags).select("delivery_id", sent_day, *flags)
+    flagged = parse_orders(feed).withColumns(flags).select("delivery_id", sent_day, *flags)
     rows = feed.select(sent_day, F.lit(True).alias("n_rows"))
-    marks = judged.dropDuplicates(["delivery_id"]).unionByName(rows, allowMissingColumns=True)
+    marks = first_deliveries(flagged).unionByName(rows, allowMissingColumns=True)
     writer = marks.writeStream.foreachBatch(
         lambda batch, batch_id: table.add(table.combine(batch), batch_id)
     )
