@@ -1,5 +1,8 @@
 """The command line, from a folder of exports to the dashboard."""
 
+import re
+import shutil
+
 import pytest
 
 from tests.awkward_tables import order_exports
@@ -30,6 +33,26 @@ def test_each_stage_runs_alone_through_a_database(spark, tmp_path, configure, ca
     assert headline.forecast_months == 40
 
 
+def test_whole_runs_by_store(spark, tmp_path, capsys):
+    (tmp_path / "sales.csv").write_bytes(order_exports()[0]["csv_bytes"])
+    orders, models, by_store = tmp_path / "orders", tmp_path / "models", ("--keys", "store_no")
+    run("run", tmp_path / "sales.csv", orders, models, tmp_path / "first", *by_store)
+    run("resume", orders, tmp_path / "run", tmp_path / "second", *by_store)
+    first, second = (ParquetTable(str(tmp_path / name)).read(spark) for name in ("first", "second"))
+    assert first.count() == 2 * (39 + 12) and set(first.collect()) == set(second.collect())
+    run("retrain", orders, models, *by_store)
+    assert re.search(r"kept\| +2\|", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("stream", ["feed", "totals", "quality", "features"])
+def test_streams_work_off_a_folder_and_end(spark, awkward_dir, tmp_path, stream):
+    (tmp_path / "landing").mkdir()
+    source = "order_lines" if stream == "features" else "order_feed"
+    shutil.copy(warehouse.path(awkward_dir, source), tmp_path / "landing")
+    run("watch", stream, tmp_path / "landing", tmp_path / "table", tmp_path / "checkpoint")
+    assert any((tmp_path / "table").rglob("*.parquet"))
+
+
 def test_a_query_can_be_listed_and_stored(spark, awkward_dir, tmp_path, capsys):
     run("list")
     assert "saved_model_check: Which stores have" in capsys.readouterr().out

@@ -204,10 +204,12 @@ def test_ingest_replaces_the_table_and_can_be_repeated(spark, folder, orders):
     assert [row.row_id for row in tables[0]] == [1, 2, 5, 6, 7, 8, 9]
 
 
-def test_ingest_of_a_missing_folder_keeps_the_table(spark, folder, orders):
+def test_ingest_with_nothing_to_load_keeps_the_table(spark, folder, orders):
     orders.replace(spark.range(3))
     with pytest.raises(FileNotFoundError):
         ingest_exports(spark, str(folder / "absent"), orders)
+    with pytest.raises(ValueError, match="None of the exports"):
+        ingest_exports(spark, put(folder, {"other.csv": "Date,Sales\n"}), orders)
     assert orders.read(spark).count() == 3
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import by_hand
 from tests.building import STORE, frame, month, series_of
@@ -78,7 +79,8 @@ def test_no_single_parameter_can_improve_a_fit(by_store):
 
 def test_a_seasonal_signal_is_recovered(spark, models):
     split = training_split(series_of(spark, EDGE_SERIES), STORE)
-    scores = {row.store_id: row for row in holdout_report(split, models, STORE).collect()}
+    report = holdout_report(split, models, predict(models, STORE), STORE)
+    scores = {row.store_id: row for row in report.collect()}
     # The noise alone accounts for an error of 8, and repeating last year is off by about 120.
     assert scores[10].mae < 20
     assert scores[6].test_yhat == [0.0] * 12
@@ -110,6 +112,12 @@ def test_a_series_that_cannot_be_fitted_fails_alone(spark):
     assert dict(statuses) == {1: "failed", 2: "ok"}
 
 
+def test_a_series_with_gaps_is_refused(spark):
+    split = training_split(series_of(spark, {1: seasonal_signal(48)}), STORE)
+    with pytest.raises(PySparkException, match="consecutive"):
+        fit_models(split.where("month(ds) != 6"), STORE).collect()
+
+
 def test_forecasts_are_consistent(models, by_store):
     for (store,), rows in by_hand.grouped(predict(models, STORE).collect(), *STORE).items():
         model = by_store[store]
@@ -136,6 +144,22 @@ def test_other_settings_shape_the_model(spark):
         ModelSpec(changepoint_prior_scale=0)
 
 
+def test_further_regressors_and_cycles_explain_what_the_season_cannot(spark):
+    days = np.array([(month(i) - date(1970, 1, 1)).days for i in range(120)])
+    sale = np.arange(120) % 7 == 0
+    totals = seasonal_signal(120) * (1 + 0.3 * sale + 0.2 * np.cos(2 * np.pi * days / 1000))
+    split = training_split(series_of(spark, {1: totals}), STORE)
+
+    def holdout_error(spec: ModelSpec) -> float:
+        ahead = predict(fit_models(split, STORE, spec), STORE, 12, False, spec=spec).orderBy("ds")
+        return by_hand.rmse(totals[-12:] - by_hand.column(ahead.collect(), "yhat"))
+
+    plain = ModelSpec(fourier_order=2, regressors={})
+    informed = plain.with_regressors(sale="(year(ds) * 12 + month(ds) - 2014 * 12) % 7 = 1")
+    assert holdout_error(informed.with_cycle("trade", 1000, 1)) < holdout_error(plain) / 3
+    assert fit_models(split, STORE, informed).select(verdict()).first()[0] == "bad_regressors"
+
+
 def test_reloaded_models_predict_the_same(spark, models, tmp_path):
     assert save_models(models, tmp_path, STORE) == len(EDGE_SERIES)
     reloaded = load_models(spark, tmp_path, STORE)

@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import STORE, frame, line, message, month
 from tillcast.jobs import dashboard, maintenance, publishing, training
+from tillcast.jobs.features import build_features
 from tillcast.models.spec import ModelSpec
 from tillcast.models.store import load_models, usable_models
 from tillcast.operators.series import monthly_series
@@ -137,6 +138,13 @@ def test_a_refresh_needs_only_new_lines_and_counts_none_twice(
     assert Counter(stored) == Counter(monthly_series(lines, STORE).collect())
 
 
+def test_stored_series_can_stand_in_for_the_order_table(spark, given, new_table):
+    orders, monthly = given("order_lines"), new_table("monthly")
+    maintenance.refresh_monthly_series(orders.read(spark), monthly, STORE)
+    from_lines, from_series = (build_features(spark, table).table() for table in (orders, monthly))
+    assert Counter(from_lines.collect()) == Counter(from_series.collect())
+
+
 def test_runs_merge_alike_in_any_order(spark, given, new_table):
     runs, at_once, shuffled = given("forecast_runs").read(spark), new_table("a"), new_table("b")
     maintenance.upsert_runs(runs, at_once, STORE)

@@ -36,8 +36,10 @@ class Landing:
 
     def deliver(self, *rows) -> None:
         number = next(self.numbers)
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
-        os.utime(self.folder / f"{number}.parquet", (number, number))
+        pending = self.folder / "_pending"
+        pq.write_table(arrow_table(self.table, rows), pending)
+        os.utime(pending, (number, number))
+        pending.rename(self.folder / f"{number}.parquet")
 
     def stream(self):
         return watch_folder(self.spark, str(self.folder), SCHEMAS[self.table], batch_size=1)
@@ -104,6 +106,19 @@ def test_a_redelivery_after_a_restart_is_stored_once(spark, messages):
     assert sorted(stored.collect()) == [(14, 0, True), (24, 0, True)]
 
 
+def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, messages):
+    settings = spark.conf.getAll
+    query = feed.monitor_quality(messages.stream(), *messages.sink, every="1 second")
+    try:
+        for count in (1, 2):
+            messages.deliver(message(count, "2014-03-01", 1, "3/1/2014", "1"))
+            query.processAllAvailable()
+            assert feed.quality_table(messages.sink[0]).read(spark).first().n_rows == count
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_quality_counts_survive_a_stop(spark, messages, stop_at_commit):
     back_dated = message(1, "2014-03-01", 1, "2/28/2014", None)
     for batch in ([back_dated], [back_dated, message(2, "2014-03-01", 1, "", "")], [back_dated]):

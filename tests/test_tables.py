@@ -1,10 +1,12 @@
 """Stored tables: atomic replacement, databases and scratch space."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
@@ -35,6 +37,17 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert ids(table.read(spark)) == [0, 1, 2]
 
 
+def test_tasks_that_die_halfway_change_neither_rows_nor_count(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    table = ParquetTable(str(tmp_path))
+    assert table.replace(spark.range(100).mapInArrow(die_on_first_attempt, "id bigint")) == 100
+    assert ids(table.read(spark)) == list(range(100))
+
+
 def test_rows_that_were_never_committed_are_no_table(spark, tmp_path, stop_at_commit):
     table = ParquetTable(str(tmp_path))
     with stop_at_commit(1):
@@ -126,6 +139,13 @@ def test_a_database_changes_no_value(spark, url, jvm_zone):
     assert stored.orderBy("row_id").collect() == lines.collect()
 
 
+def test_copies_of_one_line_are_read_back_evenly(spark, url):
+    table = DatabaseTable(url, "copies", split_column=database.LOAD_SLICE, connections=4)
+    table.replace(spark.range(0, 100, 1, 1).selectExpr("1 AS row_id"))
+    tasks = table.read(spark).selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(tasks) == {(1, task): 25 for task in range(4)}
+
+
 def test_the_database_filters_and_projects(spark, url, capsys):
     table = DatabaseTable(url, "scanned")
     table.replace(frame(spark, "order_lines", [line(1, 1, "2021-01-02", 5), line(2, 1, None, 7)]))
@@ -134,7 +154,7 @@ def test_the_database_filters_and_projects(spark, url, capsys):
     totals.explain("formatted")
     plan = capsys.readouterr().out
     assert "PushedFilters: [*IsNotNull(order_date), *IsNotNull(sales)]" in plan
-    assert "ReadSchema: struct<sales:decimal(18,4),order_date" in plan or "Output [2]" in plan
+    assert "ReadSchema: struct<order_date:timestamp_ntz,sales:decimal(18,4)>" in plan
 
 
 def test_a_load_with_doubled_rows_starts_over(spark, url, monkeypatch):

@@ -5,17 +5,15 @@ They apply to rows that hold a month ``ds`` and the columns of a model table::
     t      = (ds - train_start) / (train_end - train_start)
     trend  = y_scale * (k*t + m + sum of delta[j] * max(t - changepoints[j], 0))
     yearly = sum of beta[2j-1] * sin(j*a) + beta[2j] * cos(j*a),    a = 2*pi * day number / period
-    extra  = the last three beta times the standardised year, month and quarter
+    extra  = the remaining beta times the standardised regressors: year, month and quarter
     yhat   = trend * (1 + yearly + extra)
 
 The form follows Taylor and Letham, "Forecasting at Scale", The American Statistician 72(1), 2018.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from statistics import NormalDist
 
-from tillcast.functions.months import CALENDAR_REGRESSORS
-
 _ORDER = "get(seasonalities, 0).fourier_order"
 _PERIOD = "get(seasonalities, 0).period"
 SEASON_WEIGHTS = f"slice(beta, 1, greatest(2 * {_ORDER}, 0))"
@@ -36,11 +34,11 @@ def fourier_terms(angle: str, order: int) -> list[str]:
     return [f"{wave}({j} * {angle})" for j in range(1, order + 1) for wave in ("sin", "cos")]
 
 
-def standardised_regressors() -> dict[str, str]:
-    """The calendar regressors of ``ds``, scaled by the training statistics in ``regressors``."""
+def standardised(regressors: Mapping[str, str]) -> dict[str, str]:
+    """The given regressors of ``ds``, scaled by the training statistics in the row."""
     return {
-        name: f"try_divide({name}(ds) - get(regressors, {r}).mean, get(regressors, {r}).std)"
-        for r, name in enumerate(CALENDAR_REGRESSORS)
+        name: f"try_divide(double({value}) - get(regressors, {r}).mean, get(regressors, {r}).std)"
+        for r, (name, value) in enumerate(regressors.items())
     }
 
 
@@ -63,10 +61,10 @@ def yearly_effect(angle: str, weights: str = SEASON_WEIGHTS) -> str:
     return _sum_of(harmonic, f"int(size({weights}) / 2)", usual=10)
 
 
-def calendar_effect() -> str:
-    """The joint effect of the calendar regressors as a fraction of the trend."""
-    values = enumerate(standardised_regressors().values())
-    return " + ".join(f"get(beta, 2 * {_ORDER} + {r}) * {value}" for r, value in values)
+def regressor_effect(regressors: Mapping[str, str]) -> str:
+    """The joint effect of the regressors as a fraction of the trend."""
+    values = enumerate(standardised(regressors).values())
+    return " + ".join(["0D", *(f"get(beta, 2 * {_ORDER} + {r}) * {value}" for r, value in values)])
 
 
 def forecast_deviation(t: str, factor: str) -> str:

@@ -16,7 +16,7 @@ from tillcast.operators.features import (
     split_audit,
 )
 from tillcast.operators.keyed import Keys
-from tillcast.operators.series import fill_gaps, monthly_totals
+from tillcast.operators.series import fill_gaps, monthly_totals, roll_up
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike, as_table
 
@@ -63,9 +63,15 @@ def build_features(
 
 
 def stored_totals(spark: SparkSession, orders: TableLike, keys: Keys = ()) -> DataFrame:
-    """The monthly totals of an order table; raises if it is absent or lacks a needed column."""
-    lines = require_columns(as_table(orders).read(spark), [*keys, "order_date", "sales"])
-    return monthly_totals(lines, keys)
+    """The monthly totals of an order table; raises if it is absent or lacks a needed column.
+
+    A table of monthly series, such as `tillcast.jobs.maintenance.refresh_monthly_series` keeps, can
+    stand in for the order table, which spares a job from reading all lines again.
+    """
+    rows = as_table(orders).read(spark)
+    if "order_date" not in rows.columns and {"ds", "y"} <= set(rows.columns):
+        return roll_up(require_columns(rows, keys), keys)
+    return monthly_totals(require_columns(rows, [*keys, "order_date", "sales"]), keys)
 
 
 def log_split(audit: Callable[[], DataFrame]) -> None:

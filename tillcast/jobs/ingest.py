@@ -43,16 +43,21 @@ class IngestReport:
 
 
 def ingest_exports(
-    spark: SparkSession, folder: str, orders: TableLike, infer_types: bool = False
+    spark: SparkSession,
+    folder: str,
+    orders: TableLike,
+    infer_types: bool = False,
+    allow_empty: bool = False,
 ) -> IngestReport:
     """Replace the order table with the cleaned records of all loadable files in a folder.
 
     A file with a faulty header is refused whole and the others still load. A folder that is
-    missing or unreadable raises, and leaves the table as it was. Columns other than the date and
-    the amount stay text, unless ``infer_types`` asks for one more pass to find the numeric ones.
+    missing or unreadable raises, and leaves the table as it was; so does one without any loadable
+    file, unless ``allow_empty`` is set. Columns other than the date and the amount stay text,
+    unless ``infer_types`` asks for one more pass to find the numeric ones.
     """
     parts = folder_parts(spark, folder)
-    parsed, refused = read_orders(parts)
+    parsed, refused = read_orders(parts, allow_empty)
     if infer_types:
         parsed = exports.with_types(parsed, exports.inferred_types(parts))
     faults = Observation()
@@ -67,11 +72,14 @@ def ingest_exports(
     return report
 
 
-def read_orders(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_orders(parts: DataFrame, allow_empty: bool = True) -> tuple[DataFrame, DataFrame]:
     """The parsed records of the loadable files with all their columns, and the refused files."""
     headers = materialise(exports.check_headers(parts), "headers")
     refused = exports.refused_files(headers)
     for file in refused.orderBy("file_name").take(_REFUSALS_LOGGED):
         log.warning("Refused %s: %s", file.file_name, file.reason)
-    columns = dict.fromkeys([*USUAL_COLUMNS, *exports.joint_columns(headers)])
+    found = exports.joint_columns(headers)
+    if not found and not allow_empty:
+        raise ValueError("None of the exports can be loaded")
+    columns = dict.fromkeys([*USUAL_COLUMNS, *found])
     return parse_orders(exports.export_records(parts, list(columns))), refused

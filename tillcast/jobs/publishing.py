@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.features import stored_totals
 from tillcast.jobs.ingest import IngestReport, ingest_exports
+from tillcast.jobs.reporting import log_figures
 from tillcast.jobs.training import TrainingRun, train_models
 from tillcast.models.design import training_split
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
 from tillcast.models.spec import DEFAULT_SPEC, INTERVAL_WIDTH, PUBLISHED_MONTHS, ModelSpec
-from tillcast.models.store import MODEL_COLUMNS, load_models
+from tillcast.models.store import MODEL_COLUMNS, load_models, verdict
 from tillcast.operators.keyed import Keys
 from tillcast.operators.series import fill_gaps
 from tillcast.operators.serving import serving_rows
@@ -32,12 +33,16 @@ def publish_forecast(
     keys: Keys = (),
     months_ahead: int = PUBLISHED_MONTHS,
     width: float = INTERVAL_WIDTH,
+    spec: ModelSpec = DEFAULT_SPEC,
 ) -> int:
     """Replace the serving table from the saved models and today's actuals; return its row count.
 
     A series without a usable model is published with its actuals alone.
     """
-    forecast = predict(load_models(spark, model_store, keys), keys, months_ahead, width=width)
+    models = load_models(spark, model_store, keys)
+    message = "{count_if(verdict = 'usable')} of {count(*)} saved models are usable"
+    log_figures(log, message, lambda: models.select(verdict(spec).alias("verdict")))
+    forecast = predict(models, keys, months_ahead, width=width, spec=spec)
     series = fill_gaps(stored_totals(spark, orders, keys), keys)
     return as_table(serving).replace(serving_rows(series, forecast, keys))
 
@@ -58,12 +63,13 @@ def forecast_from_exports(
     serving: TableLike,
     keys: Keys = (),
     spec: ModelSpec = DEFAULT_SPEC,
+    allow_empty: bool = False,
 ) -> WholeRun:
     """Load, train and publish in order. A stage that fails raises, and later ones do not start."""
     return WholeRun(
-        ingest_exports(spark, folder, orders),
+        ingest_exports(spark, folder, orders, allow_empty=allow_empty),
         train_models(spark, orders, model_store, keys, spec),
-        publish_forecast(spark, model_store, orders, serving, keys),
+        publish_forecast(spark, model_store, orders, serving, keys, spec=spec),
     )
 
 
@@ -92,7 +98,7 @@ def run_or_resume(
         return fitted.select(*keys, *MODEL_COLUMNS)
 
     def publish() -> DataFrame:
-        forecast = predict(load_models(spark, models, keys), keys)
+        forecast = predict(load_models(spark, models, keys), keys, spec=spec)
         return serving_rows(series.read(spark), forecast, keys)
 
     work = dict(zip(STAGES, [(series, build_series), (models, train), (serving, publish)]))

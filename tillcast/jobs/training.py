@@ -12,6 +12,7 @@ from tillcast.jobs.reporting import log_figures
 from tillcast.models.design import training_split
 from tillcast.models.evaluation import fitted_months, holdout_report
 from tillcast.models.fitting import fit_models
+from tillcast.models.scoring import predict
 from tillcast.models.spec import DEFAULT_SPEC, ModelSpec
 from tillcast.models.store import load_models, save_models, usable_models
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, split_audit
@@ -33,15 +34,19 @@ class TrainingRun:
     models: DataFrame
     split: DataFrame
     keys: Keys
+    spec: ModelSpec
     test_months: int
 
     def scores(self) -> DataFrame:
         """One row per series with its test predictions and their errors."""
-        return holdout_report(self.split, self.models, self.keys, self.test_months)
+        return holdout_report(self.split, self.models, self._forecast(False), self.keys)
 
     def months(self) -> DataFrame:
         """Every training and test month with its actual, forecast, bounds and components."""
-        return fitted_months(self.split, self.models, self.keys, self.test_months)
+        return fitted_months(self.split, self._forecast(True), self.keys)
+
+    def _forecast(self, with_history: bool) -> DataFrame:
+        return predict(self.models, self.keys, self.test_months, with_history, spec=self.spec)
 
 
 def train_models(
@@ -64,7 +69,7 @@ def train_models(
     split = training_split(fill_gaps(totals, keys), keys, test_months, warmup_months)
     save_models(fit_models(split, keys, spec), model_store, keys)
 
-    run = TrainingRun(load_models(spark, model_store, keys), split, keys, test_months)
+    run = TrainingRun(load_models(spark, model_store, keys), split, keys, spec, test_months)
     log_figures(
         log,
         "Scored {count(mae)} of {count(*)} series on their test months:"
@@ -90,15 +95,16 @@ def retrain_stale(
     """
     saved = load_models(spark, model_store, keys)
     split = training_split(fill_gaps(stored_totals(spark, orders, keys), keys), keys)
-    refitted = fit_models(_stale_series(split, saved, keys, stale_months), keys, spec)
+    stale = _stale_series(split, usable_models(saved, spec), keys, stale_months)
+    refitted = fit_models(stale, keys, spec)
     merged = materialise(_merge(saved, refitted.where("status = 'ok'"), keys), "merged-models")
     save_models(merged, target, keys)
     shown = ("action", "status", "n_train", "train_start", "train_end", "train_rmse")
     return merged.select(*keys, *shown)
 
 
-def _stale_series(split: DataFrame, saved: DataFrame, keys: Keys, stale_months: int) -> DataFrame:
-    ends = spread(usable_models(saved).select(*keys, "train_end"), keys)
+def _stale_series(split: DataFrame, usable: DataFrame, keys: Keys, stale_months: int) -> DataFrame:
+    ends = spread(usable.select(*keys, "train_end"), keys)
     training = split.where("split = 'train'").unionByName(ends, allowMissingColumns=True)
     window = whole_series(keys)
     behind = months_from(F.max("train_end").over(window), F.max("ds").over(window))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import model_form
 from tillcast.functions.aggregates import in_month_order
-from tillcast.functions.months import CALENDAR_REGRESSORS, calendar_regressors
+from tillcast.functions.months import months_from
 from tillcast.models.spec import DEFAULT_SPEC, MIN_TRAINING_MONTHS, ModelSpec
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, chronological_split
 from tillcast.operators.keyed import Keys
@@ -31,8 +31,8 @@ def training_windows(
 ) -> DataFrame:
     """One row per series: its training period, scale, changepoints and regressor statistics.
 
-    ``history`` lists the training totals in month order. A series with too few of them has only
-    that and ``n_train``.
+    ``history`` lists the training totals in month order, and ``regressor_values`` has such a list
+    for each regressor. Period and parameters are null for a series with too few training months.
     """
     months = split.select(
         *keys,
@@ -43,17 +43,23 @@ def training_windows(
         "train_start": "min(ds)",
         "train_end": "max(ds)",
         "y_scale": "coalesce(nullif(max(abs(y)), 0), 1)",
-        "regressors": f"array({', '.join(map(_regressor_statistics, CALENDAR_REGRESSORS))})",
     }
+    has_gaps = F.raise_error("Training months must be consecutive; fill the series' gaps first")
     windows = months.groupBy(*keys).agg(
-        F.expr("int(count(ds)) AS n_train"),
+        F.when(months_from(F.min("ds"), F.max("ds")) + 1 != F.count("ds"), has_gaps)
+        .otherwise(F.count("ds").cast("int"))
+        .alias("n_train"),
         *(
             F.expr(f"if(count(ds) >= {MIN_TRAINING_MONTHS}, {value}, NULL) AS {name}")
             for name, value in summary.items()
         ),
         in_month_order(F.col("y")).alias("history"),
     )
-    return windows.withColumn("changepoints", _changepoints(spec.max_changepoints))
+    columns = {
+        "changepoints": _changepoints(spec.max_changepoints),
+        "regressor_values": _regressor_values(spec),
+    }
+    return windows.withColumns(columns).withColumn("regressors", _regressor_statistics(spec))
 
 
 def trend_columns(windows: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -89,10 +95,10 @@ def effect_columns(
         # For values this small `rint` is as good as `round`, which goes through big decimals.
         return value if decimals is None else f"rint({value} * 1e{decimals}) / 1e{decimals} + 0"
 
-    scaled = model_form.standardised_regressors()
+    scaled = model_form.standardised(spec.regressors)
     waves = model_form.fourier_terms("_angle", spec.fourier_order)
     columns = {
-        **calendar_regressors("ds"),
+        **{name: F.expr(value) for name, value in spec.regressors.items()},
         **{f"{name}_z": F.expr(shown(value)) for name, value in scaled.items()},
         "fourier": F.expr(f"array({', '.join(map(shown, waves))})"),
     }
@@ -100,12 +106,27 @@ def effect_columns(
     return phased.withColumns(columns).select(*keys, "ds", "is_future", *columns)
 
 
-def _regressor_statistics(name: str) -> str:
-    """Mean and sample deviation (1 if constant), from integer sums that no row order can change."""
-    n, linear, square = "count(ds)", f"sum({name}(ds))", f"sum({name}(ds) * {name}(ds))"
-    variance = f"try_divide({n} * {square} - {linear} * {linear}, {n} * ({n} - 1))"
-    deviation = f"coalesce(nullif(sqrt({variance}), 0), 1)"
-    return f"struct('{name}' AS name, try_divide({linear}, {n}) AS mean, {deviation} AS std)"
+def _regressor_values(spec: ModelSpec) -> Column:
+    months = "transform(sequence(0, n_train - 1), row -> add_months(train_start, row))"
+    lists = (f"transform({months}, ds -> double({value}))" for value in spec.regressors.values())
+    return F.expr(f"array({', '.join(lists)})").cast("array<array<double>>")
+
+
+def _regressor_statistics(spec: ModelSpec) -> Column:
+    """Mean and sample deviation (1 if constant), summed in month order so that they never vary."""
+    names = f"CAST(array({', '.join(map(repr, spec.regressors))}) AS array<string>)"
+    mean = f"{model_form.array_sum('xs')} / n_train"
+    squares = model_form.array_sum("transform(r.xs, x -> (x - r.mean) * (x - r.mean))")
+    return F.expr(f"""
+        CASE WHEN train_start IS NOT NULL THEN transform(
+            zip_with({names}, regressor_values, (name, xs) -> struct(name, xs, {mean} AS mean)),
+            r -> struct(
+                r.name AS name,
+                r.mean AS mean,
+                if(array_min(r.xs) = array_max(r.xs), 1D, sqrt({squares} / (n_train - 1))) AS std
+            )
+        ) END
+    """)
 
 
 def _changepoints(most: int) -> Column:

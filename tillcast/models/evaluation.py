@@ -35,10 +35,9 @@ def holdout_predictions(split: DataFrame, forecast: DataFrame, keys: Keys = ())
 
 
 def holdout_report(
-    split: DataFrame, models: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS
+    split: DataFrame, models: DataFrame, forecast: DataFrame, keys: Keys = ()
 ) -> DataFrame:
     """One row per series, fitted or not, with its test predictions and their errors."""
-    forecast = predict(models, keys, test_months, with_history=False)
     months = holdout_predictions(split, forecast, keys)
     rows = months.unionByName(models.select(*keys, "status", "n_train"), allowMissingColumns=True)
     return rows.groupBy(*keys).agg(
@@ -50,11 +49,8 @@ def holdout_report(
     )
 
 
-def fitted_months(
-    split: DataFrame, models: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS
-) -> DataFrame:
+def fitted_months(split: DataFrame, forecast: DataFrame, keys: Keys = ()) -> DataFrame:
     """Each model's training and test months in full, with its test errors on every row."""
-    forecast = predict(models, keys, test_months)
     months = side_by_side(amounts_as_doubles(split, ["y"]), forecast, keys)
     shared = months.where("y IS NOT NULL AND yhat IS NOT NULL")
     tested = shared.withColumn("_test_y", F.expr("if(split = 'test', y, NULL)"))
@@ -108,7 +104,8 @@ def rolling_origins(
         .otherwise("warmup")
     )
     split = cut.withColumn("split", label)
-    forecast = predict(fit_models(split, origin, spec), origin, horizon, False, keep=["n_train"])
+    models = fit_models(split, origin, spec)
+    forecast = predict(models, origin, horizon, with_history=False, keep=["n_train"], spec=spec)
     ahead = months_from("cutoff", "ds").alias("horizon")
     tested = holdout_predictions(split, forecast, origin)
     return tested.select(*origin, "ds", "n_train", ahead, "y", "yhat")
@@ -134,7 +131,9 @@ def tune_changepoint_prior(
         "prior_scale", F.explode(F.lit(list(prior_scales)))
     )
     models = fit_models(split, trial, spec, changepoint_prior_scale=F.col("prior_scale"))
-    forecast = predict(models, trial, TEST_MONTHS, with_history=False, keep=["train_rmse"])
+    forecast = predict(
+        models, trial, TEST_MONTHS, with_history=False, keep=["train_rmse"], spec=spec
+    )
     scores = (
         holdout_predictions(split, forecast, trial)
         .groupBy(*trial)

@@ -1,7 +1,7 @@
 """Fit one trend-and-season model per series.
 
 Spark reduces each series to a single row and deals these rows out evenly. Only that row's few
-hundred bytes cross into Python, where series of similar length are solved together as one stack.
+kilobytes cross into Python, where series of similar length are solved together as one stack.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.months import CALENDAR_REGRESSORS, month_number
+from tillcast.functions.months import month_number
 from tillcast.models import solver
 from tillcast.models.design import training_windows
 from tillcast.models.spec import DEFAULT_SPEC, MIN_TRAINING_MONTHS, ModelSpec
@@ -60,6 +60,7 @@ def fit_models(
         "y_scale",
         "changepoints",
         month_number("train_start").alias("first_month"),
+        F.flatten("regressor_values").alias("regressor_values"),
         F.col("regressors.mean").alias("means"),
         F.col("regressors.std").alias("deviations"),
         changepoint_prior_scale.cast("double").alias("prior_scale"),
@@ -132,11 +133,13 @@ def _problem(stack: pd.DataFrame, length: int, spec: ModelSpec) -> solver.Proble
 
     angles = 2 * np.pi * days / spec.period * np.arange(1, spec.fourier_order + 1)
     waves = np.stack([np.sin(angles), np.cos(angles)], axis=3).reshape(len(n), length, -1)
-    calendar = np.stack([1970 + months // 12, months % 12 + 1, months % 12 // 3 + 1], axis=2)
+    values = np.zeros((len(n), length, len(spec.regressors)))
+    for own, months_trained, flat in zip(values, n, stack["regressor_values"]):
+        own[:months_trained] = flat.reshape(-1, months_trained).T
     means, deviations = (np.stack(stack[name].values)[:, None] for name in ("means", "deviations"))
-    effects = np.concatenate([waves, (calendar - means) / deviations], axis=2)
+    effects = np.concatenate([waves, (values - means) / deviations], axis=2)
 
-    widths = [2, spec.max_changepoints, 2 * spec.fourier_order, len(CALENDAR_REGRESSORS)]
+    widths = [2, spec.max_changepoints, 2 * spec.fourier_order, len(spec.regressors)]
     scales = [spec.trend_prior_scale, np.inf, spec.season_prior_scale, spec.regressor_prior_scale]
     ridge = np.tile(np.repeat(scales, widths) ** -2.0, (len(n), 1))
     lasso = np.repeat([0, 1, 0, 0], widths) / stack["prior_scale"].to_numpy()[:, None]

@@ -37,7 +37,8 @@ def base_forecasts(
     """Each node's own forecast ``base_yhat``, made without regard to the other nodes."""
     is_long = F.col("n_months") >= MIN_FITTED_MONTHS
     training = with_extent(series, NODE).where(is_long).withColumn("split", F.lit("train"))
-    fitted = predict(fit_models(training, NODE, spec), NODE, months_ahead, with_history=False)
+    models = fit_models(training, NODE, spec)
+    fitted = predict(models, NODE, months_ahead, with_history=False, spec=spec)
     means = expand_months(
         series_extent(series, NODE, mean=mean_amount("y")),
         F.add_months("last_month", 1),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import model_form
 from tillcast.models.design import extend_months
-from tillcast.models.spec import INTERVAL_WIDTH, PUBLISHED_MONTHS
+from tillcast.models.spec import DEFAULT_SPEC, INTERVAL_WIDTH, PUBLISHED_MONTHS, ModelSpec
 from tillcast.models.store import usable_models
 from tillcast.operators.keyed import Keys, spread
 
@@ -19,18 +19,21 @@ def predict(
     with_history: bool = True,
     width: float = INTERVAL_WIDTH,
     keep: Keys = (),
+    spec: ModelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """The forecast of every usable model for its training months and ``months_ahead`` more.
 
     Models are dealt out by key before they are expanded to months, so the forecast comes out
     partitioned like a series without being shuffled itself. ``keep`` names columns of the models to
-    carry along.
+    carry along. Of ``spec`` only the regressors matter; all else is stored in the models.
     """
-    months = extend_months(spread(usable_models(models), keys), months_ahead, with_history)
-    return score(months, width).select(*keys, "ds", "is_future", *FORECAST_COLUMNS, *keep)
+    months = extend_months(spread(usable_models(models, spec), keys), months_ahead, with_history)
+    return score(months, width, spec).select(*keys, "ds", "is_future", *FORECAST_COLUMNS, *keep)
 
 
-def score(months: DataFrame, width: float = INTERVAL_WIDTH) -> DataFrame:
+def score(
+    months: DataFrame, width: float = INTERVAL_WIDTH, spec: ModelSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Add `FORECAST_COLUMNS` to rows that hold a month ``ds`` and a usable model, or no model.
 
     The bounds are a normal approximation and involve no simulation, so they are the same in every
@@ -48,7 +51,7 @@ def score(months: DataFrame, width: float = INTERVAL_WIDTH) -> DataFrame:
             "*",
             f"{model_form.trend('_t')} AS trend",
             f"{model_form.yearly_effect('_angle', '_weights')} AS yearly",
-            f"{model_form.calendar_effect()} AS extra",
+            f"{model_form.regressor_effect(spec.regressors)} AS extra",
         )
         .selectExpr(
             "*",

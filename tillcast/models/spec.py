@@ -1,6 +1,11 @@
 """Settings of the trend-and-season model."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Self
+
+from tillcast.functions.model_form import fourier_terms, season_angle
+from tillcast.functions.months import CALENDAR_REGRESSORS
 
 # The share of outcomes that published bounds are meant to hold.
 INTERVAL_WIDTH = 0.95
@@ -16,6 +21,9 @@ class ModelSpec:
 
     The defaults are a linear trend with sparse changes of slope, multiplied by a yearly cycle of
     ten harmonics and by the effects of year, month and quarter.
+
+    ``regressors`` maps names to numeric SQL expressions of the month ``ds``. A model stores only
+    their names, so it can be used only with a spec that has the same ones.
     """
 
     changepoint_prior_scale: float = 0.05
@@ -26,13 +34,28 @@ class ModelSpec:
     season_prior_scale: float = 10.0
     regressor_prior_scale: float = 10.0
     trend_prior_scale: float = 5.0
+    regressors: Mapping[str, str] = field(
+        default_factory=lambda: {name: f"{name}(ds)" for name in CALENDAR_REGRESSORS}
+    )
 
     def __post_init__(self):
-        for name, value in vars(self).items():
-            if name not in ("season_name", "max_changepoints") and not value > 0:
-                raise ValueError(f"{name} must be positive, not {value}")
+        scales = [name for name in vars(self) if name.endswith("_scale")]
+        for name in ("period", "fourier_order", *scales):
+            if not getattr(self, name) > 0:
+                raise ValueError(f"{name} must be positive, not {getattr(self, name)}")
         if self.max_changepoints < 0:
             raise ValueError("max_changepoints must not be negative")
+        if not all(name.isidentifier() for name in self.regressors):
+            raise ValueError(f"Regressor names must be identifiers: {list(self.regressors)}")
+
+    def with_regressors(self, **expressions: str) -> Self:
+        """This spec with further regressors, such as ``days="day(last_day(ds))"``."""
+        return replace(self, regressors={**self.regressors, **expressions})
+
+    def with_cycle(self, name: str, period: float, order: int) -> Self:
+        """This spec with another cycle of ``period`` days, whose effect is part of ``extra``."""
+        terms = enumerate(fourier_terms(season_angle(period), order), 1)
+        return self.with_regressors(**{f"{name}_{number}": term for number, term in terms})
 
 
 DEFAULT_SPEC = ModelSpec()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.months import CALENDAR_REGRESSORS
+from tillcast.models.spec import DEFAULT_SPEC, ModelSpec
 from tillcast.operators.keyed import Keys
 from tillcast.sources.tables import TableLike, as_table
 
@@ -55,11 +55,11 @@ def load_models(spark: SparkSession, store: TableLike, keys: Keys = ()) -> DataF
     return models
 
 
-def verdict() -> Column:
+def verdict(spec: ModelSpec = DEFAULT_SPEC) -> Column:
     """``usable``, or else the first thing that is wrong with a row of the model store."""
     nulls = [f"{name} IS NULL" for name in MODEL_COLUMNS]
     nulls += [f"exists({values}, entry -> entry IS NULL)" for values in _LISTS]
-    season, regressors = "get(seasonalities, 0)", ", ".join(map(repr, CALENDAR_REGRESSORS))
+    season, regressors = "get(seasonalities, 0)", ", ".join(map(repr, spec.regressors))
     return F.expr(f"""
         CASE
             WHEN status IS DISTINCT FROM 'ok' THEN 'not_fitted'
@@ -76,9 +76,9 @@ def verdict() -> Column:
     """)
 
 
-def usable_models(models: DataFrame) -> DataFrame:
-    """The models that can predict."""
-    return models.where(verdict() == "usable")
+def usable_models(models: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The models that can predict, given the regressors of ``spec``."""
+    return models.where(verdict(spec) == "usable")
 
 
 def check_models(models: DataFrame, expected: DataFrame, keys: Keys) -> DataFrame:

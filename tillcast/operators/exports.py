@@ -3,7 +3,6 @@
 The input is the parts that `tillcast.sources.exports` reads.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +58,7 @@ def export_records(parts: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> D
 
     A value is null if it is missing, cut off, or not a column of its file.
     """
-    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    wanted = F.lit(list(columns))
     places = F.expr("transform(wanted, name -> int(array_position(normalised_names, name)) - 1)")
     files = _loadable(parts).withColumn("wanted", wanted).withColumn("places", places)
     records = _with_records(files).select("file_id", "places", _evaluated_once(_values(), "values"))

@@ -26,7 +26,8 @@ def company_forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     orders, models, serving = (
         inputs.scratch_table(spark, name) for name in ("orders", "models", "serving")
     )
-    forecast_from_exports(spark, inputs.export_folder(spark, data_dir), orders, models, serving)
+    folder = inputs.export_folder(spark, data_dir)
+    forecast_from_exports(spark, folder, orders, models, serving, allow_empty=True)
     return serving.read(spark)
 
 

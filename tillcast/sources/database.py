@@ -17,6 +17,7 @@ URL_SETTING = "spark.tillcast.database.url"
 OPTION_PREFIX = "spark.tillcast.database.option."
 ROWS_PER_TRIP = 10_000
 LOAD_ATTEMPTS = 3
+LOAD_SLICE = "load_slice"
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class DatabaseTable:
     """A database table. The caller supplies the URL, and credentials as JDBC ``options``.
 
     Reads are split into ``connections`` ranges of the numeric ``split_column``, if one is named,
-    and writes open no more connections than that.
+    and writes open no more connections than that. Naming `LOAD_SLICE` adds a column for this
+    purpose when loading and hides it when reading; it splits evenly whatever the data.
 
     JDBC passes times through the JVM's time zone, which moves clock readings around changes of
     daylight saving. Zone-less times are therefore stored as timestamps when the JVM runs in UTC,
@@ -41,7 +43,7 @@ class DatabaseTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """The table; filters and column choices on it are carried out by the database."""
         settings = self._settings(dbtable=self.name, **self._ranges(spark))
-        rows = spark.read.format("jdbc").options(**settings).load()
+        rows = spark.read.format("jdbc").options(**settings).load().drop(LOAD_SLICE)
         times = [name for name in self.time_columns if name in rows.columns]
         return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
 
@@ -64,6 +66,8 @@ class DatabaseTable:
         if not _jvm_runs_in_utc(spark):
             times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
             rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
+        if self.split_column == LOAD_SLICE:
+            rows = rows.withColumn(LOAD_SLICE, F.monotonically_increasing_id() % self.connections)
         settings = self._settings(dbtable=self.name, numPartitions=self.connections)
         rows.write.format("jdbc").options(**settings).mode("overwrite").save()
         (stored,) = self._ask(spark, "COUNT(*) AS stored_rows")
@@ -72,11 +76,7 @@ class DatabaseTable:
         return stored
 
     def _ranges(self, spark: SparkSession) -> dict[str, object]:
-        if self.split_column is None:
-            return {}
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(self.split_column)
-        lowest, highest = self._ask(spark, f"MIN({column}) AS lowest, MAX({column}) AS highest")
+        lowest, highest = self._bounds(spark)
         if lowest is None:
             return {}
         return {
@@ -86,6 +86,15 @@ class DatabaseTable:
             "numPartitions": self.connections,
         }
 
+    def _bounds(self, spark: SparkSession) -> tuple:
+        if self.split_column is None:
+            return None, None
+        if self.split_column == LOAD_SLICE:
+            return 0, self.connections
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(self.split_column)
+        return self._ask(spark, f"MIN({column}) AS lowest, MAX({column}) AS highest")
+
     def _ask(self, spark: SparkSession, aggregates: str) -> Row:
         query = f"SELECT {aggregates} FROM {self.name}"
         return spark.read.format("jdbc").options(**self._settings(query=query)).load().first()
