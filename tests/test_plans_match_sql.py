@@ -1,23 +1,32 @@
 """Every plan whose result SQL can state must agree with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_table, run_sql
 from tillcast.plans.catalogue import all_plans, equivalent_sql
 
 PLANS = {name: plan for name, plan in all_plans().items() if equivalent_sql(plan)}
-REPORTS = {name: plan for name, plan in PLANS.items() if ".steps." not in plan.__module__}
 
 
-@pytest.mark.parametrize("plan", PLANS.values(), ids=PLANS)
-def test_on_sample_data(spark, data_dir, plan):
-    expected = run_sql(data_dir, equivalent_sql(plan))
-    assert expected.num_rows > 0
-    assert_same_table(plan(spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected comparisons, run a few at a time since one alone leaves most cores idle."""
+
+    def compare(name: str, tables: str) -> None:
+        folder = data_dir if tables == "sample" else awkward_dir
+        expected = run_sql(folder, equivalent_sql(PLANS[name]))
+        assert expected.num_rows > 0
+        assert_same_table(PLANS[name](spark, folder), expected)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("plan", REPORTS.values(), ids=REPORTS)
-def test_on_awkward_rows(spark, awkward_dir, plan):
-    expected = run_sql(awkward_dir, equivalent_sql(plan))
-    assert expected.num_rows > 0
-    assert_same_table(plan(spark, awkward_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_matches_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()

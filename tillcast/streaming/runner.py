@@ -1,6 +1,9 @@
 """Open and run file streams."""
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def watch_folder(
@@ -56,13 +60,20 @@ def start(
     what has arrived and then ends, as a scheduled job would.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings when it starts.
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with _defaults(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply for a moment those settings that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
