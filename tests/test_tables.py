@@ -14,6 +14,7 @@ from tests.building import frame, line
 from tillcast.jobs.extracts import control_totals
 from tillcast.sources import database, scratch, tables
 from tillcast.sources.database import DatabaseTable, configured_table, embedded_database_url
+from tillcast.sources.folders import Folder
 from tillcast.sources.tables import ParquetTable, RowCountMismatch
 
 
@@ -101,6 +102,14 @@ def test_scratch_space_lies_in_the_sessions_shared_folder(spark, tmp_path, confi
     assert all(file.startswith(tmp_path.as_uri()) for file in kept.inputFiles())
 
 
+def test_only_the_blocks_own_scratch_folders_are_removed(spark, tmp_path):
+    lasting = Folder(spark, scratch.scratch_folder(spark, "lasting"))
+    with scratch.short_lived_scratch():
+        passing = Folder(spark, scratch.scratch_folder(spark, "passing"))
+    Folder(spark, tmp_path).remove_temporary()
+    assert (lasting.exists(), passing.exists(), tmp_path.exists()) == (True, False, True)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.tillcast.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -40,8 +40,6 @@ def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
     ``kept`` from the loads, or was ``updated`` or ``inserted`` by the feed.
     """
     messages = repair_orders(parse_orders(feed)).withColumn("loaded_at", F.col("sent_at"))
-    # Once stored, the messages have a known size, and adaptive execution is free to split a
-    # ``row_id`` with very many stored rows; it does not do so beside an aggregate.
     latest = materialise(latest_per_key(messages, ["row_id"], VERSION_ORDER), "messages")
     if "origin" in stored.columns:
         fed_before = stored.where("origin != 'kept'").drop("origin")
@@ -50,7 +48,10 @@ def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
     else:
         stored, winners = stored.withColumn("origin", F.lit("kept")), latest
 
-    ever_loaded = stored.where("origin != 'inserted'").select("row_id").distinct()
-    fed = winners.join(ever_loaded.withColumn("origin", F.lit("updated")), "row_id", "left")
-    kept = stored.where("origin = 'kept'").join(latest, "row_id", "left_anti")
+    # Once stored, the corrected ids have a known size. If they are few, the order table is not
+    # shuffled at all; if not, adaptive execution can split a row_id that has very many rows.
+    loaded_ids = stored.where("origin != 'inserted'").select("row_id").distinct()
+    corrected = materialise(loaded_ids.join(winners, "row_id", "left_semi"), "corrected")
+    kept = stored.where("origin = 'kept'").join(corrected, "row_id", "left_anti")
+    fed = winners.join(corrected.withColumn("origin", F.lit("updated")), "row_id", "left")
     return kept.unionByName(fed.fillna({"origin": "inserted"}), allowMissingColumns=True)

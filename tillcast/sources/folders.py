@@ -72,6 +72,11 @@ class Folder:
             raise FileExistsError(f"Could not make the new folder {self.uri}")
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary(self) -> None:
+        """Remove this folder early, provided that `create_temporary` made it."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path_class(literal_path(self.uri), pattern)) or ()
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from tillcast.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Folder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names for checkpoints; only a local session may leave it unset."""
@@ -27,9 +32,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
     folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     folder.create_temporary()
+    _short_lived.get([]).append(folder)
     return folder.uri
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, as endless streams must."""
+    made = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove_temporary()
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, so that later steps do not repeat the work."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"

@@ -9,6 +9,7 @@ from tillcast.operators.cleaning import repair_orders
 from tillcast.operators.exports import check_headers, refused_files
 from tillcast.sources.exports import FILE_PATTERN, export_sizes, file_parts
 from tillcast.sources.folders import literal_path
+from tillcast.sources.scratch import short_lived_scratch
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.runner import MAX_FILES_PER_BATCH, start
 
@@ -36,6 +37,7 @@ def watch_exports(
     that a batch can read a large file in pieces.
     """
 
+    @short_lived_scratch()
     def load(arrivals: DataFrame, batch_id: int) -> None:
         # Keyed by path, since Spark repeats a batch's files if a name looks like a pattern.
         if sizes := dict(arrivals.collect()):
