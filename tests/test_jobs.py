@@ -49,6 +49,14 @@ def test_a_stopped_run_resumes_where_it_was(spark, given, new_table, tmp_path, s
     assert run("stopped", serving, spec=ModelSpec(fourier_order=3)) == ["models", "serving"]
 
 
+def test_a_whole_run_survives_dates_centuries_apart(spark, new_table, tmp_path):
+    (tmp_path / "1.csv").write_text("Order Date,Sales\n1/1/1678,5\n6/6/2020,7\n12/31/2261,9\n")
+    tables = [new_table(name) for name in ("orders", "models", "serving")]
+    run = publishing.forecast_from_exports(spark, str(tmp_path / "1.csv"), *tables)
+    assert (run.ingest.stored_rows, run.published_rows) == (3, 12 * (2262 - 1678 + 1))
+    assert run.training.scores().first().status == "ok"
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, new_table, tmp_path):
     tables = [new_table(name) for name in ("orders", "models", "serving")]
     with pytest.raises(FileNotFoundError):

@@ -12,6 +12,7 @@ from tillcast.operators import measures
 from tillcast.operators.runs import latest_run
 from tillcast.operators.series import fill_gaps
 from tillcast.operators.serving import from_serving
+from tillcast.sources.folders import literal_path
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike, as_table
 from tillcast.sources.versions import VersionedFolder
@@ -74,6 +75,6 @@ def read_dashboard(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     if version is None:
         raise FileNotFoundError(f"There is no finished dashboard at {folder}")
     return {
-        name: spark.read.schema(schema).parquet(f"{version.path}/{name}")
+        name: spark.read.schema(schema).parquet(literal_path(f"{version.path}/{name}"))
         for name, schema in version.notes["schemas"].items()
     }

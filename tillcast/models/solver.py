@@ -19,7 +19,7 @@ NOISE_PRIOR_SCALE = 0.5
 # A short series can be interpolated exactly, which would send sigma and the bands to zero.
 SIGMA_FLOOR = 0.01
 MAX_STEPS = 400
-# A fit has converged once neither its last step nor any one parameter gains more than this.
+# A fit has converged once neither a further step nor any one parameter gains more than this.
 TOLERANCE = 1e-5
 
 
@@ -72,12 +72,12 @@ def _descend(problem: Problem, start: np.ndarray, max_steps: int) -> tuple[Point
         theta, single_gain = _newton_step(problem, current, damping[todo])
         trial = _evaluate(problem, theta)
         gain = current.objective - trial.objective
-        better = gain > 0
+        done = (np.abs(gain) < TOLERANCE) & (single_gain < TOLERANCE)
+        better = (gain > 0) & ~done
         for kept, tried in zip(best, trial):
             kept[todo[better]] = tried[better]
         damping[todo] = np.clip(damping[todo] * np.where(better, 0.2, 8.0), 1e-10, 1e6)
 
-        done = (np.abs(gain) < TOLERANCE) & (single_gain < TOLERANCE)
         converged[todo[done]] = True
         if done.all():
             break

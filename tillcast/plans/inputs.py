@@ -1,4 +1,4 @@
-"""The starting points that many plans share."""
+"""The starting points that many plans share: the tables, and the stores' series and forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 

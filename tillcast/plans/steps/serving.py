@@ -6,6 +6,7 @@ from tillcast.models.design import training_split
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
 from tillcast.operators import measures, serving
+from tillcast.operators.runs import latest_run
 from tillcast.operators.series import amounts_as_doubles, monthly_series
 from tillcast.plans import BY_SEGMENT, BY_STORE, inputs
 
@@ -39,6 +40,14 @@ def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.serving_rows(series, predict(models, BY_SEGMENT), BY_SEGMENT)
 
 
+def serving_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A serving table of the stores' latest issued forecasts, as read back after storing it."""
+    forecast = latest_run(inputs.forecast_runs(spark, data_dir), BY_STORE)
+    table = inputs.scratch_table(spark, "serving")
+    table.replace(serving.serving_rows(inputs.store_series(spark, data_dir), forecast, BY_STORE))
+    return table.read(spark)
+
+
 def trend_and_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components chart: each store's published trend and yearly effect by month."""
     shown = ("Date", "Forecast_Trend", "Forecast_Yearly_Seasonality")

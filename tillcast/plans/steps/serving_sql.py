@@ -1,6 +1,12 @@
 """Those serving steps that involve no fitting, in DuckDB SQL."""
 
-from tillcast.plans.inputs_sql import SERVING_FORECAST, STORE_SERIES, comparison_with, predictions
+from tillcast.plans.inputs_sql import (
+    RUNS,
+    SERVING_FORECAST,
+    STORE_SERIES,
+    comparison_with,
+    predictions,
+)
 
 _COMPARED = f"WITH {STORE_SERIES}, {predictions(24)}, {comparison_with('predicted')}"
 
@@ -16,6 +22,13 @@ LABEL_ACTUAL_FORECAST = f"""{_COMPARED}
 SELECT store_id, ds, if(y IS NULL, 'Forecast', 'Actual') AS "Type" FROM compared
 """
 
+SERVING_TABLE_SINK = f"""
+WITH {STORE_SERIES}, {RUNS}
+SELECT store_id, {SERVING_FORECAST}, y AS Actual_Sales,
+    if(y IS NULL, 'Forecast', 'Actual') AS "Type"
+FROM series FULL JOIN latest USING (store_id, ds)
+"""
+
 TREND_AND_SEASONALITY = f"""
 SELECT store_id, "Date", Forecast_Trend, Forecast_Yearly_Seasonality FROM ({RENAME_FOR_SERVING})
 """

@@ -1,4 +1,19 @@
-"""The retail tables, each kept as ``<name>.parquet`` in one data folder."""
+"""The retail tables, each kept as ``<name>.parquet`` in one data folder.
+
+``order_exports``
+    The archive of raw CSV files, one row per file.
+``order_lines``
+    The stored orders. A line may have been loaded more than once, so ``row_id`` repeats, and
+    anything but ``row_id`` and ``loaded_at`` may be null.
+``order_feed``
+    Raw messages that add or correct lines. Rows that share a ``delivery_id`` are copies.
+``stores``, ``products``
+    One row per id. An order line's ids need not be among them.
+``saved_models``
+    The model store, one row per store; see `tillcast.models.store`.
+``forecast_runs``
+    Forecasts issued in the past, one row per store, day of issue and month. Bounds may be null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillcast.sources.folders import literal_path
 from tillcast.sources.versions import Version, VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -59,5 +60,5 @@ class BatchLog:
         versions.commit(draft, batch_id=batch_id, folders=folders, schema=schema.jsonValue())
 
     def _logged_rows(self, spark: SparkSession, version: Version) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in version.notes["folders"]]
+        paths = [literal_path(f"{self.path}/{folder}") for folder in version.notes["folders"]]
         return spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*paths)

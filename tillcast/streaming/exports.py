@@ -11,8 +11,9 @@ from tillcast.sources.exports import FILE_PATTERN, export_sizes, file_parts
 from tillcast.sources.folders import literal_path
 from tillcast.sources.scratch import short_lived_scratch
 from tillcast.streaming.batch_log import BatchLog
-from tillcast.streaming.runner import MAX_FILES_PER_BATCH, start
+from tillcast.streaming.runner import MAX_FILES_PER_BATCH, file_reader, start
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -48,14 +49,8 @@ def watch_exports(
             _refusals(path).add(refused.coalesce(1), batch_id)
             orders_table(path).add(repair_orders(parsed), batch_id)
 
-    arriving = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=FILE_PATTERN, maxFilesPerTrigger=batch_size)
-        # By default Spark ignores a file that is dated a week before the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .load(literal_path(folder))
-    )
+    reader = file_reader(spark, _FILE_SCHEMA, batch_size).option("pathGlobFilter", FILE_PATTERN)
+    arriving = reader.format("binaryFile").load(literal_path(folder))
     writer = arriving.select("path", "length").writeStream.foreachBatch(load)
     return start(spark, writer, checkpoint, every)
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillcast.session import SHUFFLE_PARTITIONS, task_count
@@ -34,7 +34,13 @@ def watch_folder(
     batch_size: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, ``batch_size`` files at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size).parquet(folder)
+    return file_reader(spark, schema, batch_size).parquet(folder)
+
+
+def file_reader(spark: SparkSession, schema: StructType | str, batch_size: int) -> DataStreamReader:
+    """A reader that skips no file; by default Spark ignores one a week older than the newest."""
+    options = {"maxFilesPerTrigger": batch_size, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
