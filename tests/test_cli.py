@@ -29,8 +29,15 @@ def test_each_stage_runs_alone_through_a_database(spark, tmp_path, configure, ca
     assert ParquetTable(str(tmp_path / "features")).read(spark).count() == 28
     serving = database.configured_table(spark, "serving").read(spark)
     assert serving.columns[:2] == ["Date", "Forecasted_Sales"] and serving.count() == 52
-    headline = read_dashboard(spark, tmp_path / "pages")["summary/headline"].first()
-    assert headline.forecast_months == 40
+    pages = read_dashboard(spark, tmp_path / "pages")
+    assert pages["summary/headline"].first().forecast_months == 40
+    assert pages["forecast/months"].where("yhat BETWEEN yhat_lower AND yhat_upper").count() == 40
+
+
+def test_exports_may_put_the_day_first(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("Order Date,Sales\n13/2/2015,1\n")
+    run("ingest", tmp_path / "sales.csv", tmp_path / "orders", "--day-first")
+    assert ParquetTable(str(tmp_path / "orders")).read(spark).first().order_date.month == 2
 
 
 def test_whole_runs_by_store(spark, tmp_path, capsys):

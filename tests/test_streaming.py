@@ -13,7 +13,7 @@ from tests import awkward_tables
 from tests.building import STORE, arrow_table, frame, line, message, month
 from tests.comparing import assert_same_rows
 from tillcast.functions.months import month_start
-from tillcast.operators.features import add_features
+from tillcast.operators.features import lag_features, rolling_features
 from tillcast.operators.feed import VERSION_ORDER, clean_feed
 from tillcast.operators.keyed import latest_per_key
 from tillcast.operators.series import monthly_series, monthly_totals
@@ -22,7 +22,7 @@ from tillcast.sources.warehouse import SCHEMAS
 from tillcast.streaming import exports, features, feed
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.repeats import thin_out
-from tillcast.streaming.runner import watch_folder
+from tillcast.streaming.runner import replay, start, watch_folder
 
 
 class Landing:
@@ -84,8 +84,8 @@ def test_totals_survive_a_stop(spark, messages, stop_at_commit, after):
         for delivery_id in range(200)
     ]
     received = dice.sample(sent + sent[:40], 240)
-    for start in range(0, 240, 80):
-        messages.deliver(*received[start : start + 80])
+    for first in range(0, 240, 80):
+        messages.deliver(*received[first : first + 80])
 
     with stop_at_commit(2, after):
         keep_monthly_totals(messages)
@@ -140,7 +140,8 @@ def test_features_survive_late_lines_and_a_stop(spark, tmp_path, stop_at_commit,
     features.keep_features(landing.stream(), *landing.sink).awaitTermination()
 
     stored = features.features_table(landing.sink[0]).read(spark).drop("batch_id")
-    expected = add_features(monthly_series(frame(spark, "order_lines", lines), STORE), STORE)
+    series = monthly_series(frame(spark, "order_lines", lines), STORE)
+    expected = series.withColumns(lag_features(STORE) | rolling_features(STORE))
     assert_same_rows(stored.collect(), expected.select(stored.columns).collect())
 
 
@@ -182,6 +183,15 @@ def test_a_much_repeated_id_is_thinned_out_before_the_shuffle(spark):
     assert sorted(kept) == [(1, 2999), (1, 5999), (1, 8999), (2, 5)]
 
 
+@pytest.mark.parametrize(("count", "partitions"), [(10, 1), (10, 2), (100_000, 3)])
+def test_a_replay_brings_all_rows_in_several_batches(spark, tmp_path, count, partitions):
+    sizes = []
+    stream = replay(spark.range(count, numPartitions=partitions))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    start(spark, writer, str(tmp_path)).awaitTermination()
+    assert sum(sizes) == count and len(sizes) in (3, 4)
+
+
 def test_a_log_compacts_and_skips_replayed_batches(spark, tmp_path):
     def add_up(rows):
         return rows.agg(F.sum("id").alias("id"))

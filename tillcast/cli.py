@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillcast.functions.months import month_start
+from tillcast.functions.parsing import DATE_LAYOUTS, DAY_FIRST, ISO
 from tillcast.jobs import dashboard, extracts, maintenance, publishing, training
 from tillcast.jobs.features import build_features
 from tillcast.jobs.ingest import ingest_exports
@@ -49,6 +50,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of the retail tables"},
     "--keys": {"nargs": "*", "default": [], "help": "columns that identify a series"},
     "--infer-types": {"action": "store_true", "help": "store numeric columns as numbers"},
+    "--day-first": {"action": "store_true", "help": "read 4/3/2021 as the 4th of March"},
     "--test-months": {"type": int, "default": TEST_MONTHS},
     "--warmup-months": {"type": int, "default": WARMUP_MONTHS},
     "--changepoint-prior-scale": {"type": float, "default": DEFAULT_SPEC.changepoint_prior_scale},
@@ -70,10 +72,11 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("ingest", "folder", "orders", "--infer-types")
+@_command("ingest", "folder", "orders", "--infer-types", "--day-first")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Replace the order table with a folder's cleaned CSV exports."""
-    ingest_exports(spark, args.folder, args.orders, args.infer_types)
+    layouts = (DAY_FIRST, ISO) if args.day_first else DATE_LAYOUTS
+    ingest_exports(spark, args.folder, args.orders, args.infer_types, layouts)
 
 
 @_command("features", "orders", "target", "--keys", "--test-months")

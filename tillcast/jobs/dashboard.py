@@ -30,9 +30,17 @@ def refresh_dashboard(
 
 
 def refresh_from_serving(spark: SparkSession, serving: TableLike, folder: str) -> None:
-    """Replace all pages from a published table; if it has several series, they are added up."""
-    months = from_serving(as_table(serving).read(spark)).groupBy("ds")
-    write_pages(months.agg(*(F.sum(name).alias(name) for name in ("y", "yhat", "trend"))), folder)
+    """Replace all pages from a published table.
+
+    Several series are added up, and then have no bounds or yearly effect, since those do not add.
+    """
+    sums = [F.sum(name).alias(name) for name in ("y", "yhat", "trend")]
+    if_alone = [
+        F.when(F.count("yhat") == 1, F.max(name)).alias(name)
+        for name in ("yhat_lower", "yhat_upper", "yearly")
+    ]
+    months = from_serving(as_table(serving).read(spark)).groupBy("ds").agg(*sums, *if_alone)
+    write_pages(months, folder)
 
 
 def write_pages(comparison: DataFrame, folder: str) -> None:
@@ -62,7 +70,7 @@ def page_datasets(comparison: DataFrame) -> dict[str, DataFrame]:
     return {
         "summary/headline": measures.headline_figures(comparison).withColumns(after_actuals),
         "summary/monthly_line": measures.continuous_line(comparison),
-        "forecast/months": comparison.where("yhat IS NOT NULL").select("ds", "yhat", "trend"),
+        "forecast/months": comparison.where("yhat IS NOT NULL").drop("y"),
         "seasonal/year_grid": measures.year_grid(comparison),
         "seasonal/month_shares": measures.calendar_month_shares(comparison),
         "variance/months": measures.ranked_variances(comparison),

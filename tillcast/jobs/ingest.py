@@ -1,10 +1,12 @@
 """Load a folder of CSV exports into the stored order table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tillcast.functions.parsing import DATE_LAYOUTS, DateLayout
 from tillcast.operators import exports
 from tillcast.operators.cleaning import fault_counts, parse_orders, repair_orders
 from tillcast.sources.exports import folder_parts
@@ -47,6 +49,7 @@ def ingest_exports(
     folder: str,
     orders: TableLike,
     infer_types: bool = False,
+    layouts: Sequence[DateLayout] = DATE_LAYOUTS,
     allow_empty: bool = False,
 ) -> IngestReport:
     """Replace the order table with the cleaned records of all loadable files in a folder.
@@ -57,7 +60,7 @@ def ingest_exports(
     unless ``infer_types`` asks for one more pass to find the numeric ones.
     """
     parts = folder_parts(spark, folder)
-    parsed, refused = read_orders(parts, allow_empty)
+    parsed, refused = read_orders(parts, layouts, allow_empty)
     if infer_types:
         parsed = exports.with_types(parsed, exports.inferred_types(parts))
     faults = Observation()
@@ -72,7 +75,9 @@ def ingest_exports(
     return report
 
 
-def read_orders(parts: DataFrame, allow_empty: bool = True) -> tuple[DataFrame, DataFrame]:
+def read_orders(
+    parts: DataFrame, layouts: Sequence[DateLayout] = DATE_LAYOUTS, allow_empty: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """The parsed records of the loadable files with all their columns, and the refused files."""
     headers = materialise(exports.check_headers(parts), "headers")
     refused = exports.refused_files(headers)
@@ -82,4 +87,4 @@ def read_orders(parts: DataFrame, allow_empty: bool = True) -> tuple[DataFrame,
     if not found and not allow_empty:
         raise ValueError("None of the exports can be loaded")
     columns = dict.fromkeys([*USUAL_COLUMNS, *found])
-    return parse_orders(exports.export_records(parts, list(columns))), refused
+    return parse_orders(exports.export_records(parts, list(columns)), layouts), refused

@@ -1,7 +1,7 @@
 """Everything about a model that follows from its training months alone, before any fitting.
 
 The input is a series whose training months are marked by ``split = 'train'``, as
-`tillcast.operators.features.chronological_split` does.
+`training_split` does.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from tillcast.functions import model_form
 from tillcast.functions.aggregates import in_month_order
 from tillcast.functions.months import months_from
 from tillcast.models.spec import DEFAULT_SPEC, MIN_TRAINING_MONTHS, ModelSpec
-from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, chronological_split
-from tillcast.operators.keyed import Keys
+from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, split_label
+from tillcast.operators.keyed import Keys, spread
 from tillcast.operators.series import expand_months
 
 
@@ -22,8 +22,8 @@ def training_split(
     test_months: int = TEST_MONTHS,
     warmup_months: int = WARMUP_MONTHS,
 ) -> DataFrame:
-    """The split that models use by default: the same training months as the feature table."""
-    return chronological_split(series, keys, test_months, warmup_months)
+    """Label each month in ``split``; by default the training months are the feature table's."""
+    return spread(series, keys).withColumn("split", split_label(keys, test_months, warmup_months))
 
 
 def training_windows(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.months import months_from
 from tillcast.operators.diagnostics import MIN_SEASONAL_MONTHS
 from tillcast.operators.features import (
-    add_features,
-    chronological_split,
-    drop_warmup,
+    TARGET,
     feature_names,
+    feature_table,
+    features_and_target,
     lagged,
     rolling_mean,
 )
@@ -46,10 +46,9 @@ def least_squares(
 
 def one_step_predictions(series: DataFrame, keys: Keys) -> DataFrame:
     """Regress sales on the features of earlier months, and predict each test month from its own."""
-    features = drop_warmup(add_features(series, keys, windows_ending=1))
-    names = feature_names(features)
-    labelled = chronological_split(features.select(*keys, "ds", "y", *names), keys)
-    table = materialise(amounts_as_doubles(labelled, ["y"]), "features")
+    features = feature_table(amounts_as_doubles(series, ["y"]), keys, windows_ending=1)
+    inputs = features_and_target(features, keys).withColumnRenamed(TARGET, "y")
+    table, names = materialise(inputs, "features"), feature_names(inputs)
     # Counting years from 2000 changes no prediction and keeps the system well conditioned.
     terms = [F.lit(1), *(F.col(name) - 2000 if name == "year" else F.col(name) for name in names)]
     coefficients = least_squares(table.where("split = 'train'"), terms, F.col("y"))

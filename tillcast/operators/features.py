@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import sum_amounts
 from tillcast.functions.months import CALENDAR_REGRESSORS, calendar_fields, iso_date, months_from
-from tillcast.operators.keyed import Keys, month_order, spread, whole_series
+from tillcast.operators.keyed import Keys, month_order
 from tillcast.operators.series import amounts_as_doubles, monthly_series, series_extent
 
 # Lags and rolling windows of the feature table, in months.
@@ -57,18 +57,6 @@ def rolling_features(
     }
 
 
-def add_features(
-    series: DataFrame,
-    keys: Keys = (),
-    lags: Sequence[int] = LAGS,
-    windows: Sequence[int] = WINDOWS,
-    windows_ending: int = 0,
-) -> DataFrame:
-    """Add calendar, lag and rolling columns to every month of gap-free series."""
-    history = lag_features(keys, lags) | rolling_features(keys, windows, windows_ending)
-    return series.withColumns(calendar_fields("ds") | history)
-
-
 def feature_names(features: DataFrame) -> list[str]:
     """The columns that are model inputs: not the keys, the target or the descriptive fields."""
     return [
@@ -83,28 +71,37 @@ def drop_warmup(features: DataFrame) -> DataFrame:
     return features.dropna(subset=feature_names(features))
 
 
-def chronological_split(
-    series: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS, warmup_months: int = 0
-) -> DataFrame:
-    """Label months ``warmup``, ``train`` or ``test`` in ``split``.
+def split_label(keys: Keys, test_months: int = TEST_MONTHS, warmup_months: int = 0) -> Column:
+    """Whether a month is ``warmup``, ``train`` or ``test``.
 
     Warm-up months come first. The last ``test_months`` of the rest, or all if there are fewer,
     are the test set.
     """
-    window, ds = whole_series(keys), F.col("ds")
-    label = (
-        F.when(ds < F.add_months(F.min("ds").over(window), warmup_months), "warmup")
-        .when(ds > F.add_months(F.max("ds").over(window), -test_months), "test")
+    order = month_order(keys)
+    return (
+        F.when(F.row_number().over(order) <= warmup_months, "warmup")
+        .when(F.lead("ds", test_months).over(order).isNull(), "test")
         .otherwise("train")
     )
-    return spread(series, keys).withColumn("split", label)
 
 
-def feature_table(series: DataFrame, keys: Keys = (), test_months: int = TEST_MONTHS) -> DataFrame:
+def feature_table(
+    series: DataFrame,
+    keys: Keys = (),
+    test_months: int = TEST_MONTHS,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+    windows_ending: int = 0,
+) -> DataFrame:
     """The target, all features and the split, for the months in which every feature exists."""
-    complete = drop_warmup(add_features(series, keys))
-    labelled = chronological_split(complete, keys, test_months)
-    return amounts_as_doubles(labelled).withColumnRenamed("y", TARGET)
+    columns = {
+        TARGET: F.col("y").cast("double"),
+        **calendar_fields("ds"),
+        **lag_features(keys, lags),
+        **rolling_features(keys, windows, windows_ending),
+        "split": split_label(keys, test_months),
+    }
+    return drop_warmup(series.withColumns(columns).select(*keys, "ds", *columns))
 
 
 def features_and_target(table: DataFrame, keys: Keys = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from tillcast.functions.parsing import AMOUNT_TYPE
 from tillcast.jobs.ingest import USUAL_COLUMNS, read_orders
 from tillcast.operators.cleaning import repair_orders
 from tillcast.operators.exports import check_headers, refused_files
+from tillcast.session import task_count
 from tillcast.sources.exports import FILE_PATTERN, export_sizes, file_parts
 from tillcast.sources.folders import literal_path
 from tillcast.sources.scratch import short_lived_scratch
@@ -44,7 +45,7 @@ def watch_exports(
         if sizes := dict(arrivals.collect()):
             session = arrivals.sparkSession
             # This is the stream's own session, which would look up each path in a task of its own.
-            session.conf.set(_LISTING_TASKS, str(session.sparkContext.defaultParallelism))
+            session.conf.set(_LISTING_TASKS, str(task_count(session)))
             parsed, refused = read_orders(file_parts(session, sizes))
             _refusals(path).add(refused.coalesce(1), batch_id)
             orders_table(path).add(repair_orders(parsed), batch_id)

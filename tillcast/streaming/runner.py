@@ -15,6 +15,8 @@ from tillcast.sources.scratch import scratch_folder
 
 MAX_FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
+# A replayed batch comes as a file per task, but no fewer rows than about this are worth a task.
+_MIN_ROWS_PER_FILE = 10_000
 
 # No row may be lost for being late, so no state can expire. It is therefore kept on disk, and
 # only its changes are checkpointed. A session that has set these keeps its own values.
@@ -47,14 +49,19 @@ def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of several batches, to backfill a streaming job."""
     spark = rows.sparkSession
     landing = f"{scratch_folder(spark, 'replay')}/landing"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
+    batch_rows = math.ceil(rows.count() / batches)
+    files = min(batch_rows // _MIN_ROWS_PER_FILE + 1, task_count(spark))
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(landing)
     return watch_folder(spark, landing, rows.schema, files_per_batch(spark, landing, batches))
 
 
 def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
-    """The batch size that works off a folder in so many batches, or more if they would be huge."""
-    share = math.ceil(Folder(spark, folder).count("[^_.]*") / batches)
-    return max(1, min(share, MAX_FILES_PER_BATCH))
+    """The batch size that works off a folder in so many batches, or as few more as possible."""
+    files = Folder(spark, folder).count("[^_.]*")
+    size = math.ceil(files / batches)
+    if size * (batches - 1) >= files:
+        size -= 1
+    return max(1, min(size, MAX_FILES_PER_BATCH))
 
 
 def start(
