@@ -96,6 +96,11 @@ def test_clusters_find_planted_seasons_in_calendar_order(spark):
     assert clusters == {store: store % 4 + 1 for store in totals}
 
 
+def test_a_year_that_cancels_out_has_no_profile(spark):
+    series = series_of(spark, {1: [0.1, 0.2, -0.3] * 16})
+    assert clustering.seasonal_profiles(series, STORE).collect() == []
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 4])
 def test_there_are_as_many_clusters_as_profiles_allow(spark, distinct):
     totals = {store: noisy_years(24, min(store, distinct - 1)) for store in range(40)}

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_tables
@@ -119,6 +120,14 @@ def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, messa
     assert spark.conf.getAll == settings
 
 
+def test_a_table_refuses_a_stream_that_starts_over(spark, messages, tmp_path):
+    messages.deliver(message(1, "2014-03-01", 1, "3/1/2014", "1"))
+    feed.monitor_quality(messages.stream(), *messages.sink).awaitTermination()
+    afresh = feed.monitor_quality(messages.stream(), messages.sink[0], str(tmp_path / "new"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        afresh.awaitTermination()
+
+
 def test_quality_counts_survive_a_stop(spark, messages, stop_at_commit):
     back_dated = message(1, "2014-03-01", 1, "2/28/2014", None)
     for batch in ([back_dated], [back_dated, message(2, "2014-03-01", 1, "", "")], [back_dated]):

@@ -12,6 +12,8 @@ from tillcast.operators.keyed import Keys
 from tillcast.sources.scratch import materialise
 
 _SEEDS = range(10)
+# Means of four-decimal amounts that sum to less than this cancel exactly.
+_NOISE = 1e-9
 
 
 def seasonal_profiles(series: DataFrame, keys: Keys) -> DataFrame:
@@ -25,7 +27,7 @@ def seasonal_profiles(series: DataFrame, keys: Keys) -> DataFrame:
     )
     return (
         years.withColumn("whole", F.expr(array_sum("means")))
-        .where((F.col("selling") >= MIN_SEASONAL_MONTHS) & (F.col("whole") > 0))
+        .where((F.col("selling") >= MIN_SEASONAL_MONTHS) & (F.col("whole") > _NOISE))
         .select(*keys, F.expr("transform(means, mean -> mean / whole) AS profile"))
     )
 

@@ -41,8 +41,11 @@ class BatchLog:
         """Store a batch's rows, unless that batch is stored already. New columns are allowed."""
         spark = rows.sparkSession
         versions = VersionedFolder(spark, self.path)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         folders, fields = [], {}
         if last := versions.current():
+            if stream != last.notes["stream"]:
+                raise RuntimeError(f"{self.path} belongs to a stream with another checkpoint")
             if batch_id < last.notes["batch_id"]:
                 raise RuntimeError(f"{self.path} is ahead of the checkpoint of its stream")
             if batch_id == last.notes["batch_id"]:
@@ -57,7 +60,9 @@ class BatchLog:
         rows.write.parquet(draft)
         schema = StructType([*fields.values(), *(f for f in rows.schema if f.name not in fields)])
         folders = [*folders, draft.rpartition("/")[2]]
-        versions.commit(draft, batch_id=batch_id, folders=folders, schema=schema.jsonValue())
+        versions.commit(
+            draft, stream=stream, batch_id=batch_id, folders=folders, schema=schema.jsonValue()
+        )
 
     def _logged_rows(self, spark: SparkSession, version: Version) -> DataFrame:
         paths = [literal_path(f"{self.path}/{folder}") for folder in version.notes["folders"]]
