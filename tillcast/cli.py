@@ -30,6 +30,7 @@ from tillcast.streaming.runner import watch_folder
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
 
+# The arguments that name a table.
 _TABLES = "orders models serving runs feed source target quarantine output".split()
 _STREAMS = ("exports", "feed", "totals", "quality", "features")
 _SPEC = ("--changepoint-prior-scale", "--fourier-order")

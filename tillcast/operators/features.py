@@ -19,9 +19,9 @@ TEST_MONTHS = 12
 TARGET = "total_monthly_sales"
 
 
-def lagged(keys: Keys, months: int, column: str = "y") -> Column:
-    """The value ``months`` earlier in a gap-free series, null before its start."""
-    return F.lag(column, months).over(month_order(keys)).cast("double")
+def lagged(keys: Keys, months: int) -> Column:
+    """The total ``months`` earlier in a gap-free series, null before its start."""
+    return F.lag("y", months).over(month_order(keys)).cast("double")
 
 
 def rolling_mean(keys: Keys, months: int, ending: int = 0) -> Column:

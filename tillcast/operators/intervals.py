@@ -86,6 +86,7 @@ def error_shares(series: DataFrame, runs: DataFrame) -> ErrorShares:
     squares = sums.groupBy("kind").agg(F.sum(F.pow("error", 2)), F.sum(F.pow("sd", 2))).collect()
     if not squares:
         return ErrorShares(0.0, 0.0, 0.0, 1.0)
+    # Grouping ids rise in the order of ``groups``.
     cell, store, month, vintage = (np.array(row[1:]) for row in sorted(squares))
 
     def covariance(products: np.ndarray) -> float:
