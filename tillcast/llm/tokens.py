@@ -5,12 +5,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import ranges
 
 TOKEN = np.dtype("<u4")
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 500
+# A space and a visible character: wherever this stands, a byte-level BPE starts a new token.
+_OPENS_WORD = r"^ [\pL\pN\pP\pS]"
 
 
 class BatchEncoder:
@@ -24,55 +27,75 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer) if _is_byte_bpe(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each of the texts, none of which may be null."""
-        if not self._words_stand_alone():
-            for text in texts:
-                encoded = self._tokenizer.encode(text.as_py(), add_special_tokens=False)
-                yield np.array(encoded.ids, TOKEN)
+        if self._token_bytes is None:
+            yield from map(self._encode_whole, texts)
             return
         words, first_words = _split_words(texts)
         words = words.dictionary_encode()
-        ids, counts = self._encode_words(words.dictionary)
-        starts, codes = np.cumsum(counts) - counts, words.indices.to_numpy()
+        ids, bounds = self._encode_words(words.dictionary)
+        counts, codes = np.diff(bounds), words.indices.to_numpy()
         for first, end in zip(first_words, first_words[1:]):
-            yield ids[ranges(starts[codes[first:end]], counts[codes[first:end]])]
+            yield ids[ranges(bounds[codes[first:end]], counts[codes[first:end]])]
+
+    def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
+        [encoded] = self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
+        return np.array(encoded.ids, TOKEN)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words in a row, and how many each word has."""
-        ids, counts = [np.zeros(0, TOKEN)], [np.zeros(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN))
-            counts.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(counts)
-
-    def _words_stand_alone(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and settings.get("type") == "ByteLevel"
-            and settings["use_regex"]
-            and not settings["add_prefix_space"]
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-        )
+        """The ids of all the words in a row, and where each word's begin. Many go into one call."""
+        content, bounds = _buffers(words)
+        is_cut = np.append(~np.asarray(pc.match_substring_regex(words, _OPENS_WORD)), True)
+        is_cut[::_WORDS_PER_CALL] = True
+        encoded = map(self._encode_whole, _cut(content, bounds[is_cut]))
+        ids = np.concatenate([np.zeros(0, TOKEN), *encoded])
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+
+
+def _is_byte_bpe(tokenizer: Tokenizer) -> bool:
+    settings = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and settings.get("type") == "ByteLevel"
+        and settings["use_regex"]
+        and not settings["add_prefix_space"]
+        and None not in map(tokenizer.token_to_id, tokenizer.pre_tokenizer.alphabet())
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for; the vocabulary spells a byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(token.content.encode())
+    return sizes
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space beside a visible ASCII character; also say where each text begins."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = (content or pa.py_buffer(b""))[bounds[0] : bounds[-1]]
-    bounds, data = bounds - bounds[0], np.frombuffer(content, np.uint8)
+    content, bounds = _buffers(texts.cast(pa.large_string()))
+    data = np.frombuffer(content, np.uint8)
     visible = (data > 0x20) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, np.searchsorted(cuts, bounds)
+    return _cut(content, cuts), np.searchsorted(cuts, bounds)
+
+
+def _buffers(texts: pa.LargeStringArray) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all the texts in a row, and the bounds between them."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets or bytes(8), np.int64)[texts.offset :][: len(texts) + 1]
+    return (content or pa.py_buffer(b""))[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut(content: pa.Buffer, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
