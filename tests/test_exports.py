@@ -11,7 +11,7 @@ import pytest
 from tests.building import amount, frame
 from tests.comparing import assert_same_rows
 from tillcast.functions.parsing import MISSING_TOKENS, normalise_name
-from tillcast.jobs.ingest import ingest_exports
+from tillcast.jobs.ingest import REFUSED, ExportFormat, ingest_exports, read_orders
 from tillcast.operators import cleaning, exports
 from tillcast.operators.series import monthly_series
 from tillcast.plans.steps.cleaning import csv_scan
@@ -87,8 +87,9 @@ def test_records_match_the_csv_module(spark, folder, configure, chunk_lines):
     else:
         parts = folder_parts(spark, folder)
 
-    columns = exports.joint_columns(exports.check_headers(parts))
-    assert columns == ["order_date", "two\nlines", "sales", "note"]
+    columns = ["order_date", "two\nlines", "sales", "note"]
+    headers = exports.check_headers(parts).collect()
+    assert [file.normalised_names for file in headers] == [columns] * 6
     expected = Counter(
         (file_id, *map(record.get, columns))
         for file_id, text in texts.items()
@@ -140,9 +141,12 @@ def test_scan_of_the_sample_exports(spark, data_dir):
         distinct = len(set(map(normalise_name, header))) == len(header)
         if distinct and {"Order Date", "Sales"} <= set(header):
             for record in records_by_csv_module(text):
-                typed = {name: convert[types[name]](value) for name, value in record.items()}
+                usual = {name: record.pop(name) for name in types if name in record}
+                typed = {name: convert[types[name]](value) for name, value in usual.items()}
+                typed[exports.OTHER_COLUMNS] = repr(sorted(record.items()))
                 expected.append((file.file_id, *map(typed.get, scanned.columns[1:])))
-    assert_same_rows(scanned.collect(), expected)
+    found = [(*row[:-1], repr(sorted(row[-1].items()))) for row in scanned.collect()]
+    assert_same_rows(found, expected)
 
 
 def test_one_export_through_the_plain_reader(spark, folder):
@@ -180,7 +184,7 @@ def test_ingest_reports_what_it_did(spark, folder, orders):
         "respelled.csv": "Order Date,sales\n1/5/2015,1\n",
         "colliding.csv": "Order Date,Sales,order_date\n1/5/2015,1,2\n",
     }
-    report = ingest_exports(spark, put(folder, files), orders)
+    report = ingest_exports(spark, put(folder, files), orders, ExportFormat(columns=["coupon"]))
 
     counts = (report.n_records, report.bad_dates, report.bad_amounts, report.stored_rows)
     assert counts == (10, 2, 3, 8)
@@ -190,7 +194,39 @@ def test_ingest_reports_what_it_did(spark, folder, orders):
         "colliding.csv": "two column names are equal once normalised",
     }
     wider = orders.read(spark).where("coupon = 'X'").first()
-    assert (wider.sales, wider.item_no, wider["file_id_"], wider["_"]) == (5, None, "77", "unnamed")
+    assert (wider.sales, wider.other_columns) == (5, {"file_id": "77", "": "unnamed"})
+
+
+@pytest.mark.parametrize("ending", ["", "\n"])
+@pytest.mark.parametrize("first_column", ["", '"a,\nb",', "a,"])
+def test_a_byte_order_mark_counts_alike_at_any_size(spark, folder, first_column, ending):
+    text = first_column + "Order Date,Sales" + "\n1/5/2015,1/6/2015" * 20 + ending
+    put(folder, {"marked.csv": "\xef\xbb\xbf" + text, "plain.csv": text})
+    whole, split = (
+        sorted(map(repr, exports.tabulate(folder_parts(spark, folder, limit)).collect()))
+        for limit in (10**6, 1)
+    )
+    assert whole == split
+    assert len(whole) == (42 if first_column == "a," else 22)
+
+
+def test_every_file_is_loaded_or_stored_as_refused(spark, folder, orders):
+    wide = ",".join(f"c{number}" for number in range(2000))
+    files = {f"bad {number}.csv": "Date,Sales\n" for number in range(35)}
+    files |= {"_june.csv": DIRTY, "good.csv": DIRTY}
+    files["wide.csv"] = f"Order Date,Sales,{wide}\n1/5/2015,7,{wide}\n"
+    report = ingest_exports(spark, put(folder, files), orders)
+
+    refused = dict(orders.companion(REFUSED).read(spark).select("file_name", "reason").collect())
+    assert (report.n_files, report.n_refused) == (2, 36)
+    assert files.keys() - refused == {"good.csv", "wide.csv"} and "name" in refused["_june.csv"]
+    assert len(orders.read(spark).where("sales = 7").first().other_columns) == 2000
+
+
+def test_files_are_read_only_once(spark, folder):
+    parsed = read_orders(folder_parts(spark, put(folder, {"good.csv": DIRTY, "bad.csv": "a\n"})))
+    put(folder, {"good.csv": "", "bad.csv": ""})
+    assert (parsed.records.count(), parsed.files.count()) == (7, 2)
 
 
 def test_ingest_replaces_the_table_and_can_be_repeated(spark, folder, orders):
@@ -198,7 +234,7 @@ def test_ingest_replaces_the_table_and_can_be_repeated(spark, folder, orders):
     put(folder, {"good.csv": DIRTY})
     tables = []
     for _ in range(2):
-        ingest_exports(spark, folder, orders, infer_types=True)
+        ingest_exports(spark, folder, orders, ExportFormat(infer_types=True))
         tables.append(sorted(orders.read(spark).collect()))
     assert tables[0] == tables[1]
     assert [row.row_id for row in tables[0]] == [1, 2, 5, 6, 7, 8, 9]

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from tests.building import frame, message
+from tillcast.operators.bloom import split_by_keys
 from tillcast.operators.feed import merge_feed
-from tillcast.plans import dashboard, forecasts, issued, saved_models, training
+from tillcast.plans import dashboard, forecasts, inputs, issued, saved_models, training
 from tillcast.plans.steps import features
 
 
@@ -80,5 +81,16 @@ def test_a_line_with_very_many_copies_is_split_when_merging(spark, configure, ex
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     stored = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 9 = 0, id, 1) AS row_id", "id")
     messages = [message(i, "2020-01-01", i, "1/1/2020", "1") for i in range(99)]
-    plan = executed_plan(merge_feed(stored, frame(spark, "order_feed", messages)))
+    plan = executed_plan(merge_feed(stored, frame(spark, "order_feed", messages)).rows)
     assert re.search(r"SortMergeJoin\(skew=true\).*LeftAnti", plan)
+
+
+def test_lines_that_the_feed_leaves_alone_are_not_shuffled(spark, data_dir, executed_plan):
+    lines, feed = inputs.order_lines(spark, data_dir), inputs.order_feed(spark, data_dir)
+    plan = executed_plan(merge_feed(lines, feed).rows)
+    above_scan = plan[plan.index("Union") : plan.index(*order_scans(plan))]
+    assert "Exchange" not in above_scan and "Sort" not in above_scan
+
+    near, others = split_by_keys(lines, feed, "row_id")
+    assert others.join(feed, "row_id").isEmpty()
+    assert near.join(feed, "row_id", "left_anti").count() < 0.01 * others.count()

@@ -11,14 +11,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_tables
-from tests.building import STORE, arrow_table, frame, line, message, month
+from tests.building import STORE, arrow_table, frame, issued, line, message, month
 from tests.comparing import assert_same_rows
 from tillcast.functions.months import month_start
 from tillcast.operators.features import lag_features, rolling_features
 from tillcast.operators.feed import VERSION_ORDER, clean_feed
 from tillcast.operators.keyed import latest_per_key
 from tillcast.operators.series import monthly_series, monthly_totals
-from tillcast.sources.versions import VersionedFolder
+from tillcast.sources.versions import Version, VersionedFolder
 from tillcast.sources.warehouse import SCHEMAS
 from tillcast.streaming import exports, features, feed
 from tillcast.streaming.batch_log import BatchLog
@@ -70,8 +70,33 @@ def test_a_correction_moves_a_line_and_an_older_version_does_not(spark, messages
     assert totals_after(first, moved, older) == [(None, month(1), 1, 12.5)]
 
 
-@pytest.mark.parametrize("after", [False, True], ids=["before a commit", "after a commit"])
-def test_totals_survive_a_stop(spark, messages, stop_at_commit, after):
+@pytest.mark.parametrize("spacing", [1, 2**40], ids=["dense ids", "sparse ids"])
+def test_a_correction_writes_only_its_own_state(spark, messages, spacing):
+    messages.deliver(*(message(i, "2014-03-01", i * spacing, "1/9/2014", "1") for i in range(500)))
+    messages.deliver(message(500, "2014-03-02", 7 * spacing, "1/9/2014", "3"))
+    keep_monthly_totals(messages)
+    assert feed.totals_table(messages.sink[0]).read(spark).collect() == [(1, month(0), 500, 502)]
+    newest = VersionedFolder(spark, f"{messages.sink[0]}/_lines").current()
+    assert spark.read.parquet(newest.path).count() == 1
+
+
+def test_pacing_is_current_after_every_batch(spark, messages, stop_at_commit):
+    runs = frame(spark, "forecast_runs", [issued(1, month(0), month(i), 10.0, 1) for i in (0, 1)])
+
+    def pacing_after(*rows):
+        messages.deliver(*rows)
+        feed.keep_pacing(messages.stream(), runs, *messages.sink).awaitTermination()
+        return feed.read_pacing(spark, messages.sink[0]).collect()
+
+    with stop_at_commit(1, after=True):
+        pacing_after(message(1, "2014-03-01", 1, "1/9/2014", "12"))
+    assert pacing_after() == [(1, month(0), 12, 10, 1.2, month(0).replace(day=9))]
+    moved = message(2, "2014-03-02", 1, "2/9/2014", "5")
+    assert pacing_after(moved) == [(1, month(1), 5, 10, 0.5, None)]
+
+
+@pytest.mark.parametrize(("commit", "after"), [(3, False), (3, True), (4, True)])
+def test_totals_survive_a_stop(spark, messages, stop_at_commit, commit, after):
     dice = random.Random(2)
     sent = [
         message(
@@ -88,7 +113,7 @@ def test_totals_survive_a_stop(spark, messages, stop_at_commit, after):
     for first in range(0, 240, 80):
         messages.deliver(*received[first : first + 80])
 
-    with stop_at_commit(2, after):
+    with stop_at_commit(commit, after):
         keep_monthly_totals(messages)
     keep_monthly_totals(messages)
     cleaned = clean_feed(frame(spark, "order_feed", sent))
@@ -163,6 +188,17 @@ def test_a_batch_rewrites_only_the_features_that_it_changes(spark, tmp_path):
     assert sorted(row[:2] for row in rewritten.collect()) == [(1, month(i)) for i in (6, 7, 8)]
 
 
+def test_a_batch_of_one_store_reads_only_its_bucket(spark, tmp_path):
+    log = BatchLog(str(tmp_path), "id bigint", key="id")
+    for batch_id in (0, 1):
+        log.add(spark.range(100), batch_id)
+    for file in tmp_path.rglob("*.parquet"):
+        if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
+            # Made unreadable for the test, so that any look at another bucket fails.
+            file.write_bytes(b"spoiled")
+    assert log.read_matching(spark.range(7, 8)).collect() == [(7,), (7,)]
+
+
 def test_exports_load_once_each_across_a_stop(spark, tmp_path, stop_at_commit):
     folder, path, checkpoint = tmp_path / "in [box]", str(tmp_path / "t"), str(tmp_path / "c")
     folder.mkdir()
@@ -174,22 +210,23 @@ def test_exports_load_once_each_across_a_stop(spark, tmp_path, stop_at_commit):
         (folder / name).write_text("Order Date,Sales\n1/5/2015,1\n")
     with stop_at_commit(1, after=True):
         run()
-    (folder / "wider.csv").write_text("Coupon,Sales,Order Date\nX,2,1/6/2015\n")
+    many = ",".join(map(str, range(2000)))
+    (folder / "wider.csv").write_text(f"Coupon,Sales,Order Date,{many}\nX,2,1/6/2015\n")
     os.utime(folder / "wider.csv", (1, 1))
     (folder / "bad.csv").write_text("Date,Sales\n1/5/2015,1\n")
     (folder / "empty.csv").write_text("")
+    (folder / "_hidden.csv").write_text("Order Date,Sales\n1/5/2015,1\n")
     run()
 
-    stored = exports.orders_table(path).read(spark).select("sales", "coupon").collect()
-    assert Counter(stored) == {(1, None): 2, (2, "X"): 1}
+    stored = exports.orders_table(path).read(spark).select("sales", "other_columns.coupon")
+    assert Counter(stored.collect()) == {(1, None): 2, (2, "X"): 1}
     refused = exports.refused_so_far(spark, str(folder), path).collect()
-    assert sorted(file.file_name for file in refused) == ["bad.csv", "empty.csv"]
+    assert sorted(file.file_name for file in refused) == ["_hidden.csv", "bad.csv", "empty.csv"]
 
 
 def test_a_much_repeated_id_is_thinned_out_before_the_shuffle(spark):
     rows = spark.range(0, 9000, 1, 3).selectExpr("if(id = 5, 2, 1L) AS row_id", "id AS version")
-    kept = thin_out(rows, "row_id", ["version"]).collect()
-    assert sorted(kept) == [(1, 2999), (1, 5999), (1, 8999), (2, 5)]
+    assert sorted(thin_out(rows, "row_id").collect()) == [(1, 0), (1, 3000), (1, 6000), (2, 5)]
 
 
 @pytest.mark.parametrize(("count", "partitions"), [(10, 1), (10, 2), (100_000, 3)])
@@ -209,9 +246,19 @@ def test_a_log_compacts_and_skips_replayed_batches(spark, tmp_path):
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
         log.add(spark.range(10**batch_id, 10**batch_id + 1, numPartitions=1), batch_id)
     assert log.read(spark).first().id == 11_111
-    assert len(log.read(spark).inputFiles()) == 1
-    assert len(VersionedFolder(spark, tmp_path).superseded()) == 4
+    assert len(log.read(spark).inputFiles()) == 2
+    assert VersionedFolder(spark, tmp_path).superseded().count() == 3
     log.add(spark.range(1), 5)
-    assert len(VersionedFolder(spark, tmp_path).superseded()) == 4
+    assert VersionedFolder(spark, tmp_path).superseded().count() == 4
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         log.add(spark.range(1), 0)
+
+
+def test_commit_notes_stay_small_over_many_batches():
+    version, rewritten = Version(1, "log/version-1", {}), 0
+    for number in range(2, 50_001):
+        folders, absorbed = version.extended_by(f"log/version-{number}", fan_in=16)
+        rewritten += sum(map(version.folders.get, absorbed))
+        version = Version(number, f"log/version-{number}", {"folders": folders})
+        assert sum(folders.values()) == number and len(folders) < 4 * 16
+    assert rewritten < 3 * 50_000

@@ -16,6 +16,7 @@ from tillcast.sources import database, scratch, tables
 from tillcast.sources.database import DatabaseTable, configured_table, embedded_database_url
 from tillcast.sources.folders import Folder
 from tillcast.sources.tables import ParquetTable, RowCountMismatch
+from tillcast.sources.versions import VersionedFolder
 
 
 def ids(rows) -> list[int]:
@@ -80,6 +81,31 @@ def test_a_view_follows_the_table(spark, tmp_path):
         )
 
 
+def test_appends_write_only_their_rows_until_they_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_APPENDS_PER_MERGE", 3)
+    table = ParquetTable(str(tmp_path), view="growing")
+    table.replace(spark.range(5))
+    assert [table.append(spark.range(n, n + 1)) for n in (5, 6, 7)] == [1, 7, 1]
+    assert ids(table.read(spark)) == ids(spark.table("growing")) == list(range(8))
+
+
+def test_the_current_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "_matches")
+    versions = VersionedFolder(spark, tmp_path)
+    for number in range(1, 20):
+        versions.commit(versions.draft(), turn=number)
+        assert versions.current()[::2] == (number, {"turn": number})
+
+
+def test_of_two_writers_only_the_first_commits(spark, tmp_path):
+    versions = VersionedFolder(spark, tmp_path)
+    first, second = versions.draft(), versions.draft()
+    versions.commit(first)
+    with pytest.raises(OSError):
+        versions.commit(second)
+    assert versions.current().path == first
+
+
 def test_a_write_that_lost_a_file_is_not_committed(spark, tmp_path, monkeypatch):
     table, write = ParquetTable(str(tmp_path / "sales [old]")), DataFrameWriter.parquet
 
@@ -153,6 +179,8 @@ def test_copies_of_one_line_are_read_back_evenly(spark, url):
     table.replace(spark.range(0, 100, 1, 1).selectExpr("1 AS row_id"))
     tasks = table.read(spark).selectExpr("*", "spark_partition_id()").collect()
     assert Counter(tasks) == {(1, task): 25 for task in range(4)}
+    indexes = spark.read.jdbc(url, "(SELECT conglomeratename FROM sys.sysconglomerates) AS names")
+    assert ("copies_load_slice",) in indexes.collect()
 
 
 def test_the_database_filters_and_projects(spark, url, capsys):
@@ -189,6 +217,8 @@ def test_connection_settings_come_from_the_session(spark, configure):
     # The address and the password are made up for this test; nothing connects.
     configure(database.URL_SETTING, "jdbc:postgresql://example.invalid/sales")
     configure(database.OPTION_PREFIX + "password", "made-up")
+    configure(database.CONNECTIONS_SETTING, "40")
     table = configured_table(spark, "orders")
+    assert table.connections == 40
     assert table.url.endswith("/sales") and table.options == {"password": "made-up"}
     assert "made-up" not in repr(table)

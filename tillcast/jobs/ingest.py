@@ -3,44 +3,57 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.functions.parsing import DATE_LAYOUTS, DateLayout
+from tillcast.functions.parsing import DATE_LAYOUTS, DateLayout, column_named
 from tillcast.operators import exports
-from tillcast.operators.cleaning import fault_counts, parse_orders, repair_orders
-from tillcast.sources.exports import folder_parts
+from tillcast.operators.cleaning import fault_flags, parse_orders, repair_orders
+from tillcast.sources.exports import folder_parts, listed_exports
 from tillcast.sources.scratch import materialise
-from tillcast.sources.tables import TableLike, as_table
+from tillcast.sources.tables import ParquetTable, TableLike, as_table
 
 log = logging.getLogger(__name__)
 
-# The stored table always has the columns of the usual export, followed by any others it meets.
-USUAL_COLUMNS = (
-    "row_id",
-    "order_id",
-    "order_date",
-    "store_no",
-    "segment",
-    "category",
-    "sub_category",
-    "product_name",
-    "sales",
-    "quantity",
-    "discount",
-    "note",
-)
-_REFUSALS_LOGGED = 20
+# The files that a load leaves out are stored beside the order table, under its name with this end.
+REFUSED = "refused"
+
+
+@dataclass(frozen=True)
+class ExportFormat:
+    """How to read exports.
+
+    The usual columns, and those named in ``columns``, become columns of the table. The values of
+    all others are kept in one map, so no file can be too wide to load. Columns other than the date
+    and the amount stay text, unless ``infer_types`` asks to find the numeric ones.
+    """
+
+    layouts: Sequence[DateLayout] = DATE_LAYOUTS
+    columns: Sequence[str] = ()
+    infer_types: bool = False
+
+
+class ParsedExports(NamedTuple):
+    """The cleaned ``records``, and all ``files`` that were read, with a ``reason`` if refused."""
+
+    records: DataFrame
+    files: DataFrame
+    counts: dict[str, int]
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a load did. ``refused`` lists the files that were left out, each with its reason."""
+    """What a load did. ``refused`` is the stored list of the files left out, with their reasons."""
 
+    n_files: int
     n_records: int
     bad_dates: int
     bad_amounts: int
     stored_rows: int
+    n_refused: int
     refused: DataFrame
 
 
@@ -48,43 +61,81 @@ def ingest_exports(
     spark: SparkSession,
     folder: str,
     orders: TableLike,
-    infer_types: bool = False,
-    layouts: Sequence[DateLayout] = DATE_LAYOUTS,
+    export_format: ExportFormat = ExportFormat(),
     allow_empty: bool = False,
 ) -> IngestReport:
     """Replace the order table with the cleaned records of all loadable files in a folder.
 
-    A file with a faulty header is refused whole and the others still load. A folder that is
+    Every CSV file is either loaded or refused whole, and the others still load. A folder that is
     missing or unreadable raises, and leaves the table as it was; so does one without any loadable
-    file, unless ``allow_empty`` is set. Columns other than the date and the amount stay text,
-    unless ``infer_types`` asks for one more pass to find the numeric ones.
+    file, unless ``allow_empty`` is set.
     """
-    parts = folder_parts(spark, folder)
-    parsed, refused = read_orders(parts, layouts, allow_empty)
-    if infer_types:
-        parsed = exports.with_types(parsed, exports.inferred_types(parts))
-    faults = Observation()
-    stored_rows = as_table(orders).replace(repair_orders(parsed.observe(faults, *fault_counts())))
-    report = IngestReport(**faults.get, stored_rows=stored_rows, refused=refused)
+    parsed = read_orders(folder_parts(spark, folder), export_format)
+    refusals = _store_refusals(listed_exports(spark, folder), parsed.files, orders)
+    if not parsed.counts["n_files"] and not allow_empty:
+        raise ValueError("None of the exports can be loaded")
+    stored_rows = as_table(orders).replace(parsed.records)
+    return IngestReport(**parsed.counts, stored_rows=stored_rows, **refusals)
+
+
+def append_exports(
+    spark: SparkSession,
+    folder: str,
+    orders: ParquetTable,
+    layouts: Sequence[DateLayout] = DATE_LAYOUTS,
+) -> IngestReport:
+    """Add the cleaned records of a folder's new files to an order table.
+
+    Records take the table's columns and types. ``store_no`` fills ``store_id``, ``loaded_at`` is
+    now, and a value that does not fit its type becomes null. The table notes the files that it
+    holds and the rows that were added in the same commit, so no file is loaded twice, and
+    `tillcast.jobs.maintenance.refresh_from_changes` need read nothing else.
+    """
+    stored, version = orders.read(spark), orders.current(spark)
+    listed = listed_exports(spark, folder)
+    if version and "loaded_files" in version.notes:
+        loaded = orders.attached(spark, version, "loaded_files")
+    else:
+        loaded = (stored if "file_id" in stored.columns else listed.limit(0)).select("file_id")
+    loaded, types = loaded.distinct(), dict(stored.dtypes)
+
+    columns = [name for name in types if name not in ("file_id", "store_id", exports.OTHER_COLUMNS)]
+    parts = folder_parts(spark, folder).join(loaded, "file_id", "left_anti")
+    parsed = read_orders(parts, ExportFormat(layouts, columns))
+    refusals = _store_refusals(listed.join(loaded, "file_id", "left_anti"), parsed.files, orders)
+    if parsed.counts["n_files"]:
+        filled = {"store_id": F.col("store_no"), "loaded_at": F.lit(datetime.now().isoformat())}
+        typed = exports.with_types(parsed.records.withColumns(filled), types)
+        lines = typed.select(*map(column_named, types))
+        loaded = loaded.union(parsed.files.where("reason IS NULL").select("file_id"))
+        orders.append(lines, loaded_files=loaded, changes=lines.withColumn("sign", F.lit(1)))
+    stored_rows = parsed.counts["n_records"] - parsed.counts["bad_dates"]
+    return IngestReport(**parsed.counts, stored_rows=stored_rows, **refusals)
+
+
+def read_orders(parts: DataFrame, export_format: ExportFormat = ExportFormat()) -> ParsedExports:
+    """Check, parse and count the parts of exports, all in one pass over their text."""
+    columns = dict.fromkeys([*exports.USUAL_COLUMNS, *export_format.columns])
+    rows = parse_orders(exports.tabulate(parts, list(columns)), export_format.layouts)
+    is_record, counts = F.isnull("_file"), Observation()
+    flags = {"n_files": ~is_record & F.isnull("_file.reason"), "n_records": is_record}
+    flags |= {name: is_record & flag for name, flag in fault_flags().items()}
+    counted = rows.observe(counts, *(F.count_if(flag).alias(name) for name, flag in flags.items()))
+    rows = materialise(counted, "records")
     log.info(
-        "Read %d records: dropped %d for their date, set %d amounts to 0",
-        report.n_records,
-        report.bad_dates,
-        report.bad_amounts,
+        "Read %(n_records)d records from %(n_files)d files:"
+        " dropped %(bad_dates)d for their date, set %(bad_amounts)d amounts to 0",
+        counts.get,
     )
-    return report
-
-
-def read_orders(
-    parts: DataFrame, layouts: Sequence[DateLayout] = DATE_LAYOUTS, allow_empty: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """The parsed records of the loadable files with all their columns, and the refused files."""
-    headers = materialise(exports.check_headers(parts), "headers")
-    refused = exports.refused_files(headers)
-    for file in refused.orderBy("file_name").take(_REFUSALS_LOGGED):
-        log.warning("Refused %s: %s", file.file_name, file.reason)
-    found = exports.joint_columns(headers)
-    if not found and not allow_empty:
-        raise ValueError("None of the exports can be loaded")
-    columns = dict.fromkeys([*USUAL_COLUMNS, *found])
-    return parse_orders(exports.export_records(parts, list(columns)), layouts), refused
+    records = repair_orders(rows.where(is_record).drop("_file"))
+    if export_format.infer_types:
+        records = exports.with_types(records, exports.inferred_types(records))
+    return ParsedExports(records, rows.where(~is_record).select("file_id", "_file.*"), counts.get)
+
+
+def _store_refusals(listed: DataFrame, read: DataFrame, orders: TableLike) -> dict[str, object]:
+    table = as_table(orders).companion(REFUSED)
+    refused = read.where("reason IS NOT NULL").unionByName(exports.unread_files(listed, read))
+    if n_refused := table.replace(refused.hint("rebalance")):
+        log.warning("Refused %d files; the reasons are in %s", n_refused, table)
+    return {"n_refused": n_refused, "refused": table.read(listed.sparkSession)}

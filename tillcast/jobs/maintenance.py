@@ -2,16 +2,20 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.operators.feed import faulty_messages, merge_feed
 from tillcast.operators.keyed import Keys, spread
+from tillcast.operators.ledger import apply_changes
 from tillcast.operators.runs import merge_runs
 from tillcast.operators.series import fill_gaps, monthly_totals
-from tillcast.sources.tables import ParquetTable, TableLike, as_table, read_version
+from tillcast.sources.folders import Folder
+from tillcast.sources.tables import ParquetTable, TableLike, as_table
+from tillcast.sources.versions import Version, VersionedFolder, subfolder_name
 
 log = logging.getLogger(__name__)
 
@@ -22,22 +26,62 @@ def quarantine_feed(feed: DataFrame, quarantine: TableLike) -> int:
 
 
 def upsert_feed(feed: DataFrame, orders: TableLike, target: ParquetTable) -> int:
-    """Store the order table with the feed merged in; ``target`` may be that table itself."""
-    return target.replace(merge_feed(as_table(orders).read(feed.sparkSession), feed))
+    """Store the order table with the feed merged in.
+
+    If ``target`` is that table itself, it notes the changed rows for `refresh_from_changes`.
+    """
+    spark, source = feed.sparkSession, as_table(orders)
+    merge = merge_feed(source.read(spark), feed)
+    notes = {}
+    if isinstance(source, ParquetTable) and (version := source.current(spark)):
+        if "loaded_files" in version.notes:
+            notes["loaded_files"] = source.attached(spark, version, "loaded_files")
+        if source.path == target.path:
+            notes["changes"] = merge.changes
+    return target.replace(merge.rows, **notes)
 
 
 def upsert_runs(runs: DataFrame, current: ParquetTable, keys: Keys) -> int:
     """Merge a batch of forecast runs into the table of current forecasts, creating it if new."""
     version = current.current(runs.sparkSession)
-    stored = read_version(runs.sparkSession, version) if version else None
+    stored = version.read(runs.sparkSession) if version else None
     return current.replace(merge_runs(stored, runs, keys))
 
 
+def refresh_from_changes(
+    spark: SparkSession, orders: TableLike, monthly: ParquetTable, keys: Keys = ()
+) -> str:
+    """Make a table of monthly series equal to a full rebuild from the order table.
+
+    The table notes which version of the orders it covers. If only appends and merges came since,
+    just the rows that they changed are read, and replaced lines are taken back. After anything
+    else, such as a new `ingest_exports`, all lines are. Returns which it was: ``updated``,
+    ``rebuilt`` or ``unchanged``.
+    """
+    source, stored = as_table(orders), monthly.current(spark)
+    latest = source.current(spark) if isinstance(source, ParquetTable) else None
+    covered = stored.notes.get("covers") if stored else None
+    if latest and covered == _coverage(latest, keys):
+        return "unchanged"
+    changes = _changes_since(spark, source, covered, latest, keys) if latest and covered else None
+    if changes is None:
+        lines = latest.read(spark) if latest else source.read(spark)
+        outcome, rows = "rebuilt", apply_changes(None, lines.withColumn("sign", F.lit(1)), keys)
+    else:
+        outcome, rows = "updated", apply_changes(stored.read(spark), changes, keys)
+    monthly.replace(rows, covers=latest and _coverage(latest, keys))
+    log.info("%s was %s", monthly.path, outcome)
+    return outcome
+
+
 def refresh_monthly_series(
     lines: DataFrame, monthly: ParquetTable, keys: Keys = (), loaded_before: datetime | None = None
 ) -> DataFrame:
     """Add the lines loaded since the last refresh to a table of series, creating it if new.
 
+    This is for order tables that only ever grow, and that other systems may write. It cannot take
+    a line back, and so refuses a table into which a feed was merged.
+
     The table notes the load time that it covers in the same commit as its rows, so ``lines`` may
     hold old lines or only new ones and none is counted twice. ``loaded_before`` keeps out a load
     that is still under way; by default all lines present are taken.
@@ -45,10 +89,12 @@ def refresh_monthly_series(
     Returns the table with each row's ``previous_y`` and what this refresh did to it, its
     ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
+    if "loaded_at" not in lines.columns or "origin" in lines.columns:
+        raise ValueError("Load times do not tell how these lines changed; use refresh_from_changes")
     spark, loaded_at = lines.sparkSession, F.col("loaded_at")
     stored = None
     if version := monthly.current(spark):
-        stored = read_version(spark, version).withColumn("previous_y", F.col("y"))
+        stored = version.read(spark).withColumn("previous_y", F.col("y"))
         lines = lines.where(loaded_at > _time(version.notes["loaded_through"]))
     if loaded_before:
         lines = lines.where(loaded_at < _time(loaded_before.isoformat()))
@@ -67,6 +113,24 @@ def refresh_monthly_series(
     return _with_outcome(monthly.read(spark))
 
 
+def _coverage(orders: Version, keys: Keys) -> dict:
+    return {"number": orders.number, "subfolder": subfolder_name(orders.path), "keys": list(keys)}
+
+
+def _changes_since(
+    spark: SparkSession, orders: ParquetTable, covered: dict, latest: Version, keys: Keys
+) -> DataFrame | None:
+    """The signed rows that lead from a covered version to the latest, if all were noted."""
+    numbers = range(covered["number"], latest.number + 1)
+    versions = list(map(VersionedFolder(spark, orders.path).version, numbers))
+    if not versions or _coverage(versions[0], keys) != covered:
+        return None
+    if not all("changes" in v.notes and Folder(spark, v.path).exists() for v in versions[1:]):
+        return None
+    changes = (orders.attached(spark, version, "changes") for version in versions[1:])
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), changes)
+
+
 def _with_outcome(monthly: DataFrame) -> DataFrame:
     outcome = "if(previous_y IS NULL, 'inserted', if(y = previous_y, 'unchanged', 'updated'))"
     return monthly.withColumn("outcome", F.expr(outcome))

@@ -82,11 +82,15 @@ def shortfall_streaks(comparison: DataFrame, keys: Keys = (), min_months: int =
     return streaks.where(F.col("n_months") >= min_months).drop("_streak")
 
 
-def pacing(daily: DataFrame, runs: DataFrame, keys: Keys) -> DataFrame:
-    """Sales by ``day`` against the latest forecast of their month, and the day they reached it."""
+def monthly_targets(runs: DataFrame, keys: Keys) -> DataFrame:
+    """What each series' latest run expects, from the month of its issue onwards."""
+    return latest_run(runs, keys).where(horizon() >= 1).select(*keys, "ds", "yhat")
+
+
+def pacing(daily: DataFrame, targets: DataFrame, keys: Keys) -> DataFrame:
+    """Sales by ``day`` against the `monthly_targets`, and the day on which they reached them."""
     month = [*keys, "ds"]
     running = F.sum("sales").over(Window.partitionBy(*month).orderBy("day")).cast("double")
-    targets = latest_run(runs, keys).where(horizon() >= 1).select(*month, "yhat")
     days = join_on(daily.withColumn("ds", month_start("day")), targets, month)
     sold, target = total("sales"), F.max("yhat")
     return (

@@ -21,9 +21,24 @@ from tillcast.functions.parsing import (
 from tillcast.operators.cleaning import AMOUNT_HEADER, DATE_HEADER, fault_counts
 
 CORE_COLUMNS = ("order_date", "sales")
-# More distinct column names than this means that the files are not order exports.
-MAX_COLUMNS = 2_000
-_NUMERIC_TYPES = {"integer": "bigint", "number": "double"}
+USUAL_COLUMNS = (
+    "row_id",
+    "order_id",
+    "order_date",
+    "store_no",
+    "segment",
+    "category",
+    "sub_category",
+    "product_name",
+    "sales",
+    "quantity",
+    "discount",
+    "note",
+)
+# The map that holds a record's values of all further columns, however many the files have.
+OTHER_COLUMNS = "other_columns"
+_EMPTY = "the file is empty"
+_NUMERIC = {"integer": "bigint", "number": "double"}
 
 
 def check_headers(parts: DataFrame) -> DataFrame:
@@ -34,23 +49,14 @@ def check_headers(parts: DataFrame) -> DataFrame:
 
 def refused_files(headers: DataFrame) -> DataFrame:
     """The files of `check_headers` that cannot be loaded, each with its first ``reason``."""
-    reason = (
-        F.when(F.size("normalised_names") == 0, "the file is empty")
-        .when(~F.col("has_order_date"), f"no column is named '{DATE_HEADER}'")
-        .when(~F.col("has_sales"), f"no column is named '{AMOUNT_HEADER}'")
-        .otherwise("two column names are equal once normalised")
-    )
-    return headers.where("NOT loadable").select("file_id", "file_name", reason.alias("reason"))
+    return headers.where("NOT loadable").select("file_id", "file_name", _refusal().alias("reason"))
 
 
-def joint_columns(headers: DataFrame) -> list[str]:
-    """The normalised names in any loadable header, in the order that files tend to have them."""
-    places = headers.where("loadable").select(F.posexplode("normalised_names"))
-    ordered = places.groupBy("col").agg(F.avg("pos").alias("pos")).orderBy("pos", "col")
-    names = [row["col"] for row in ordered.take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The exports have more than {MAX_COLUMNS} different columns")
-    return names
+def unread_files(listed: DataFrame, read: DataFrame) -> DataFrame:
+    """The listed files that a scan passed over, each with the ``reason``."""
+    is_hidden = F.col("file_name").rlike("^[_.]")
+    reason = F.when(is_hidden, "its name starts with _ or a dot, which hides it").otherwise(_EMPTY)
+    return listed.join(read, "file_id", "left_anti").withColumn("reason", reason)
 
 
 def export_records(parts: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
@@ -58,51 +64,79 @@ def export_records(parts: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> D
 
     A value is null if it is missing, cut off, or not a column of its file.
     """
-    wanted = F.lit(list(columns))
-    places = F.expr("transform(wanted, name -> int(array_position(normalised_names, name)) - 1)")
-    files = _loadable(parts).withColumn("wanted", wanted).withColumn("places", places)
-    records = _with_records(files).select("file_id", "places", _evaluated_once(_values(), "values"))
-    picked = [f"get(values, get(places, {number}))" for number in range(len(columns))]
-    return records.selectExpr("file_id", *picked).toDF("file_id", *_storable_names(columns))
+    return tabulate(parts, columns).where("_file IS NULL").drop("_file", OTHER_COLUMNS)
+
+
+def tabulate(parts: DataFrame, columns: Sequence[str] = USUAL_COLUMNS) -> DataFrame:
+    """Records and the verdicts on their files, from one pass.
+
+    Where ``_file`` is null, a row is one of the `export_records`, with its present values of all
+    further columns in `OTHER_COLUMNS`. Each file also gives one row in which ``_file`` holds its
+    ``file_name`` and, if it is refused, the ``reason``.
+    """
+    if taken := {"", "file_id", "_file", OTHER_COLUMNS}.intersection(columns):
+        raise ValueError(f"Columns named {sorted(taken)} can only be kept in {OTHER_COLUMNS}")
+    numbered = "transform(normalised_names, (name, place) -> struct(name, place))"
+    files = _with_header_checks(parts).withColumn("wanted", F.lit(list(columns))).selectExpr(
+        "*",
+        "transform(wanted, name -> int(array_position(normalised_names, name)) - 1) AS places",
+        f"filter({numbered}, column -> NOT array_contains(wanted, column.name)) AS others",
+    )
+    found = F.when(F.col("loadable"), csv_text.records(F.col("text"))).otherwise(F.array(F.lit("")))
+    records = (
+        files.select("*", F.posexplode(found).alias("number", "record"))
+        .withColumn("is_header", F.expr("starts_file AND number = 0"))
+        .where("loadable OR is_header")
+        .select("*", _evaluated_once(_values(), "values"))
+    )
+    entries = "transform(others, other -> struct(other.name, get(values, other.place) AS value))"
+    present = f"map_from_entries(filter({entries}, entry -> entry.value IS NOT NULL))"
+    verdict = F.struct("file_name", _refusal().alias("reason"))
+    return records.select(
+        "file_id",
+        *(F.expr(f"get(values, get(places, {n}))").alias(name) for n, name in enumerate(columns)),
+        F.expr(f"if(size(others) > 0, {present}, map())").alias(OTHER_COLUMNS),
+        F.when(F.col("is_header"), verdict).alias("_file"),
+    )
 
 
 def column_profile(parts: DataFrame) -> DataFrame:
     """Per column of the loadable files: how often it is there, and the narrowest type it fits."""
     # Header records are kept as rows, so that they count files, even those without records.
-    records = _with_records(_loadable(parts), keep_headers=True)
+    numbered = F.posexplode(csv_text.records(F.col("text"))).alias("number", "record")
+    records = _loadable(parts).select("*", numbered)
+    records = records.withColumn("is_header", F.expr("starts_file AND number = 0"))
     is_record, value = ~F.col("is_header"), F.col("value")
     values = F.when(is_record, _values()).otherwise(F.array())
     pairs = F.arrays_zip(F.col("normalised_names").alias("column_name"), values.alias("value"))
     cells = records.select("is_header", F.inline(pairs)).where("column_name IS NOT NULL")
-    inferred = (
-        F.when(F.count(value) == 0, "empty")
-        .when(F.count(value) == F.count_if(is_integer(value)), "integer")
-        .when(F.count(value) == F.count(parse_amount(value)), "number")
-        .otherwise("text")
-    )
     return cells.groupBy("column_name").agg(
         F.count_if("is_header").alias("n_files"),
         F.count_if(is_record).alias("n_records"),
         F.count(value).alias("n_present"),
-        inferred.alias("inferred_type"),
+        _narrowest_type(value).alias("inferred_type"),
     )
 
 
-def inferred_types(parts: DataFrame) -> dict[str, str]:
-    """The Spark type of each column of `export_records` in which all values are numeric."""
-    profile = column_profile(parts).select("column_name", "inferred_type").take(MAX_COLUMNS)
-    names = _storable_names([name for name, _ in profile])
-    return {
-        name: _NUMERIC_TYPES[kind]
-        for name, (_, kind) in zip(names, profile)
-        if kind in _NUMERIC_TYPES
-    }
+def inferred_types(records: DataFrame) -> dict[str, str]:
+    """The Spark type of each text column in which all values, and at least one, are numbers."""
+    texts = [name for name, kind in records.dtypes if kind == "string"]
+    (kinds,) = records.agg(F.array([_narrowest_type(column_named(name)) for name in texts])).first()
+    return {name: _NUMERIC[kind] for name, kind in zip(texts, kinds) if kind in _NUMERIC}
 
 
 def with_types(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert those text columns for which a type is given."""
+    """Convert the text columns for which a type is given; what does not fit it becomes null."""
+
+    def converted(text: Column, kind: str) -> Column:
+        if kind in ("int", "bigint"):
+            text = F.when(is_integer(text), text)
+        elif kind in ("float", "double"):
+            text = F.when(parse_amount(text).isNotNull(), text)
+        return text.try_cast(kind)
+
     texts = [name for name, kind in records.dtypes if kind == "string" and name in types]
-    return records.withColumns({name: column_named(name).cast(types[name]) for name in texts})
+    return records.withColumns({name: converted(column_named(name), types[name]) for name in texts})
 
 
 def header_spellings(parts: DataFrame) -> DataFrame:
@@ -156,11 +190,22 @@ def _loadable(parts: DataFrame) -> DataFrame:
     return _with_header_checks(parts).where("loadable")
 
 
-def _with_records(parts: DataFrame, keep_headers: bool = False) -> DataFrame:
-    numbered = F.posexplode(csv_text.records(F.col("text"))).alias("number", "record")
-    records = parts.select("*", numbered).drop("text")
-    records = records.withColumn("is_header", F.expr("starts_file AND number = 0"))
-    return records if keep_headers else records.where("NOT is_header")
+def _refusal() -> Column:
+    return (
+        F.when(F.size("normalised_names") == 0, _EMPTY)
+        .when(~F.col("has_order_date"), f"no column is named '{DATE_HEADER}'")
+        .when(~F.col("has_sales"), f"no column is named '{AMOUNT_HEADER}'")
+        .when(F.col("has_collision"), "two column names are equal once normalised")
+    )
+
+
+def _narrowest_type(value: Column) -> Column:
+    return (
+        F.when(F.count(value) == 0, "empty")
+        .when(F.count(value) == F.count_if(is_integer(value)), "integer")
+        .when(F.count(value) == F.count(parse_amount(value)), "number")
+        .otherwise("text")
+    )
 
 
 def _values() -> Column:
@@ -170,14 +215,3 @@ def _values() -> Column:
 def _evaluated_once(value: Column, name: str) -> Column:
     """Name a costly value through a generator, which later filters are not inlined into."""
     return F.explode(F.array(value)).alias(name)
-
-
-def _storable_names(columns: Sequence[str]) -> list[str]:
-    """Append underscores to a name that is empty or would hide the ``file_id`` of the load."""
-    stored = []
-    for name in columns:
-        if name in ("", "file_id"):
-            while name in columns:
-                name += "_"
-        stored.append(name)
-    return stored

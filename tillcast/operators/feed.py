@@ -1,9 +1,12 @@
 """The order feed: raw messages that each state one order line in full, new or corrected."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import is_missing, parse_amount, parse_date
+from tillcast.operators.bloom import split_by_keys
 from tillcast.operators.cleaning import parse_orders, repair_orders
 from tillcast.operators.keyed import latest_per_key
 from tillcast.sources.scratch import materialise
@@ -32,26 +35,43 @@ def faulty_messages(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
+class FeedMerge(NamedTuple):
+    """The merged ``rows``, and as ``changes`` those that left (``sign`` -1) and came (1)."""
+
+    rows: DataFrame
+    changes: DataFrame
+
+
+def merge_feed(stored: DataFrame, feed: DataFrame) -> FeedMerge:
     """Let the latest valid message of each ``row_id`` replace all its stored rows, or add it.
 
     Fed rows keep their message's place in `VERSION_ORDER` and compete again in later merges, so
     replaying a feed, or merging an older one, changes nothing. ``origin`` tells whether a row is
     ``kept`` from the loads, or was ``updated`` or ``inserted`` by the feed.
+
+    Only the stored rows that the feed may concern are joined; all others are passed on unshuffled.
     """
     messages = repair_orders(parse_orders(feed)).withColumn("loaded_at", F.col("sent_at"))
+    if "store_id" not in stored.columns and "store_no" in stored.columns:
+        messages = messages.withColumnRenamed("store_id", "store_no")
+    # A table that was loaded from exports may hold its ids as text.
+    shared = {name: kind for name, kind in stored.dtypes if name in messages.columns}
+    messages = messages.withColumns({name: F.col(name).cast(kind) for name, kind in shared.items()})
     latest = materialise(latest_per_key(messages, ["row_id"], VERSION_ORDER), "messages")
-    if "origin" in stored.columns:
-        fed_before = stored.where("origin != 'kept'").drop("origin")
-        contenders = latest.unionByName(fed_before, allowMissingColumns=True)
-        winners = latest_per_key(contenders, ["row_id"], VERSION_ORDER)
-    else:
-        stored, winners = stored.withColumn("origin", F.lit("kept")), latest
-
-    # Once stored, the corrected ids have a known size. If they are few, the order table is not
-    # shuffled at all; if not, adaptive execution can split a row_id that has very many rows.
-    loaded_ids = stored.where("origin != 'inserted'").select("row_id").distinct()
-    corrected = materialise(loaded_ids.join(winners, "row_id", "left_semi"), "corrected")
-    kept = stored.where("origin = 'kept'").join(corrected, "row_id", "left_anti")
-    fed = winners.join(corrected.withColumn("origin", F.lit("updated")), "row_id", "left")
-    return kept.unionByName(fed.fillna({"origin": "inserted"}), allowMissingColumns=True)
+
+    was_merged = "origin" in stored.columns
+    origin = F.coalesce("origin", F.lit("kept")) if was_merged else F.lit("kept")
+    near, untouched = split_by_keys(stored.withColumn("origin", origin), latest, "row_id")
+    near = materialise(near, "near-rows")
+    replaced, spared = (near.join(latest, "row_id", how) for how in ("left_semi", "left_anti"))
+
+    winners = latest
+    if was_merged:
+        fed_before = replaced.where("origin != 'kept'").select(latest.columns)
+        winners = latest_per_key(latest.union(fed_before), ["row_id"], VERSION_ORDER)
+    loaded = near.where("origin != 'inserted'").select("row_id", F.lit("updated").alias("origin"))
+    fed = winners.join(loaded.distinct(), "row_id", "left").fillna({"origin": "inserted"})
+    return FeedMerge(
+        untouched.unionByName(spared).unionByName(fed, allowMissingColumns=True),
+        replaced.withColumn("sign", F.lit(-1)).unionByName(fed.withColumn("sign", F.lit(1)), True),
+    )

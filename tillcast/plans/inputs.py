@@ -80,4 +80,4 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def scratch_table(spark: SparkSession, name: str) -> ParquetTable:
-    return ParquetTable(scratch_folder(spark, name))
+    return ParquetTable(f"{scratch_folder(spark, name)}/{name}")

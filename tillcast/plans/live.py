@@ -2,14 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.months import month_start
-from tillcast.operators.accuracy import pacing
 from tillcast.operators.exports import loaded_months
 from tillcast.operators.series import amounts_as_doubles
-from tillcast.plans import BY_STORE, inputs
+from tillcast.plans import inputs
 from tillcast.sources.scratch import scratch_folder
 from tillcast.streaming import exports, features, feed
 from tillcast.streaming.runner import files_per_batch, replay
@@ -22,7 +20,8 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, (path, checkpoint) = inputs.export_folder(spark, data_dir), _locations(spark)
     batch_size = files_per_batch(spark, folder)
     exports.watch_exports(spark, folder, path, checkpoint, batch_size=batch_size).awaitTermination()
-    log.info("Refused %d files in all", exports.refused_so_far(spark, folder, path).count())
+    if n_refused := exports.refused_so_far(spark, folder, path).count():
+        log.warning("Refused %d files in all", n_refused)
     return loaded_months(exports.orders_table(path).read(spark))
 
 
@@ -35,15 +34,17 @@ def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's monthly totals per store, with corrected lines counted in their latest form."""
-    totals = _live_totals(spark, data_dir, month_start("order_date"))
+    (path, checkpoint), month = _locations(spark), month_start("order_date")
+    feed.keep_totals(_feed(spark, data_dir), month, path, checkpoint).awaitTermination()
+    totals = feed.totals_table(path).read(spark)
     return totals.selectExpr("store_id", "period AS ds", "n_lines", "double(sales) AS total_sales")
 
 
 def stream_forecast_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sales against each store's forecast for the month, and when it was reached."""
-    daily = _live_totals(spark, data_dir, F.col("order_date").cast("date"))
-    runs = inputs.forecast_runs(spark, data_dir)
-    return pacing(daily.withColumnRenamed("period", "day"), runs, BY_STORE)
+    (path, checkpoint), runs = _locations(spark), inputs.forecast_runs(spark, data_dir)
+    feed.keep_pacing(_feed(spark, data_dir), runs, path, checkpoint).awaitTermination()
+    return feed.read_pacing(spark, path)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,6 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(inputs.order_feed(spark, data_dir))
 
 
-def _live_totals(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
-    path, checkpoint = _locations(spark)
-    feed.keep_totals(_feed(spark, data_dir), period, path, checkpoint).awaitTermination()
-    return feed.totals_table(path).read(spark)
-
-
 def _locations(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_folder(spark, "stream")
     return f"{folder}/table", f"{folder}/checkpoint"

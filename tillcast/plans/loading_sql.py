@@ -58,6 +58,38 @@ SELECT * EXCLUDE (ds), if(row_id IN (SELECT row_id FROM order_lines), 'updated',
 FROM winners
 """
 
+
+def _whole_number(name: str, kind: str) -> str:
+    text = f"trim(value['{name}'], ' ')"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS {kind}), NULL)"
+
+
+LOAD_CORRECT_REFRESH = f"""
+WITH {EXPORTS}, {FEED},
+loaded AS (
+    SELECT row_id, store_id, order_date, sales, quantity, discount FROM order_lines
+    UNION ALL
+    SELECT {_whole_number("row_id", "BIGINT")}, {_whole_number("store_no", "BIGINT")}, order_date,
+        coalesce(amount, 0), {_whole_number("quantity", "INT")},
+        if({valid_amount("value['discount']")} IS NULL, NULL, TRY_CAST(value['discount'] AS DOUBLE))
+    FROM records WHERE order_date IS NOT NULL
+),
+totals AS (
+    SELECT store_id, date_trunc('month', order_date)::DATE AS ds, count(*) AS n_lines,
+        sum(sales) AS y, sum(quantity) AS units, avg(discount) AS mean_discount
+    FROM (FROM loaded ANTI JOIN winners USING (row_id) UNION ALL BY NAME FROM winners)
+    WHERE order_date IS NOT NULL AND sales IS NOT NULL GROUP BY 1, 2
+),
+spine AS (
+    SELECT store_id, unnest(generate_series(min(ds), max(ds), INTERVAL 1 MONTH))::DATE AS ds
+    FROM totals GROUP BY store_id
+)
+SELECT spine.*, coalesce(n_lines, 0) AS n_lines, coalesce(y, 0)::DOUBLE AS y,
+    coalesce(units, 0)::BIGINT AS units, mean_discount
+FROM spine LEFT JOIN totals
+    ON totals.ds = spine.ds AND totals.store_id IS NOT DISTINCT FROM spine.store_id
+"""
+
 DATABASE_LOAD_AND_SCAN = f"""
 WITH {LINES}
 SELECT ds, count(*) AS n_lines, sum(sales)::DOUBLE AS total_sales, min(order_date) AS first_order,

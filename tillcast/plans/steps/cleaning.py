@@ -8,13 +8,14 @@ from tillcast.operators import audits, cleaning, exports
 from tillcast.operators.ordering import sort_evenly
 from tillcast.operators.series import dated_amounts
 from tillcast.plans import inputs
+from tillcast.sources.scratch import materialise
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records and columns of the loadable exports before cleaning, with inferred types."""
-    parts = inputs.export_parts(spark, data_dir)
-    columns = exports.joint_columns(exports.check_headers(inputs.export_headers(spark, data_dir)))
-    return exports.with_types(exports.export_records(parts, columns), exports.inferred_types(parts))
+    rows = exports.tabulate(inputs.export_parts(spark, data_dir))
+    records = materialise(rows.where("_file IS NULL").drop("_file"), "records")
+    return exports.with_types(records, exports.inferred_types(records))
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillcast.database.url"
 OPTION_PREFIX = "spark.tillcast.database.option."
+CONNECTIONS_SETTING = "spark.tillcast.database.connections"
 ROWS_PER_TRIP = 10_000
 LOAD_ATTEMPTS = 3
 LOAD_SLICE = "load_slice"
@@ -25,8 +27,9 @@ class DatabaseTable:
     """A database table. The caller supplies the URL, and credentials as JDBC ``options``.
 
     Reads are split into ``connections`` ranges of the numeric ``split_column``, if one is named,
-    and writes open no more connections than that. Naming `LOAD_SLICE` adds a column for this
-    purpose when loading and hides it when reading; it splits evenly whatever the data.
+    and writes open no more connections than that. Naming `LOAD_SLICE` adds an indexed column for
+    this purpose when loading and hides it when reading; it splits evenly whatever the data. Maps,
+    which JDBC lacks, are stored as JSON text.
 
     JDBC passes times through the JVM's time zone, which moves clock readings around changes of
     daylight saving. Zone-less times are therefore stored as timestamps when the JVM runs in UTC,
@@ -61,8 +64,13 @@ class DatabaseTable:
                 log.warning("Loading %s again: %s", self.name, mismatch)
         return self._load(rows, expected)
 
+    def companion(self, suffix: str) -> "DatabaseTable":
+        return replace(self, name=f"{self.name}_{suffix}", split_column=None)
+
     def _load(self, rows: DataFrame, expected: int) -> int:
         spark = rows.sparkSession
+        maps = [name for name, kind in rows.dtypes if kind.startswith("map")]
+        rows = rows.withColumns({name: F.to_json(name) for name in maps})
         if not _jvm_runs_in_utc(spark):
             times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
             rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
@@ -72,9 +80,25 @@ class DatabaseTable:
         rows.write.format("jdbc").options(**settings).mode("overwrite").save()
         (stored,) = self._ask(spark, "COUNT(*) AS stored_rows")
         verify_row_count(stored, expected)
+        if self.split_column == LOAD_SLICE:
+            self._index_split_column(spark)
         log.info("Stored and verified %d rows in database table %s", stored, self.name)
         return stored
 
+    def _index_split_column(self, spark: SparkSession) -> None:
+        """Let each reading task find its slice without scanning the table."""
+        settings = {name: str(value) for name, value in self._settings(dbtable=self.name).items()}
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap(settings))
+        dialect = self._dialect(spark)
+        index = dialect.quoteIdentifier(f"{self.name.rpartition('.')[2]}_{self.split_column}")
+        column = dialect.quoteIdentifier(self.split_column)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.createStatement().execute(f"CREATE INDEX {index} ON {self.name} ({column})")
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _ranges(self, spark: SparkSession) -> dict[str, object]:
         lowest, highest = self._bounds(spark)
         if lowest is None:
@@ -91,8 +115,7 @@ class DatabaseTable:
             return None, None
         if self.split_column == LOAD_SLICE:
             return 0, self.connections
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(self.split_column)
+        column = self._dialect(spark).quoteIdentifier(self.split_column)
         return self._ask(spark, f"MIN({column}) AS lowest, MAX({column}) AS highest")
 
     def _ask(self, spark: SparkSession, aggregates: str) -> Row:
@@ -107,7 +130,7 @@ class DatabaseTable:
 def configured_table(
     spark: SparkSession, name: str, split_column: str | None = None, embedded_if_unset: bool = False
 ) -> DatabaseTable:
-    """A table in the database that the session's `URL_SETTING` and `OPTION_PREFIX` describe."""
+    """A table in the database that the session's ``spark.tillcast.database.*`` describe."""
     settings = spark.conf.getAll
     if URL_SETTING not in settings and not embedded_if_unset:
         raise ValueError(f"Set {URL_SETTING} to the JDBC URL of the database")
@@ -117,7 +140,8 @@ def configured_table(
         if key.startswith(OPTION_PREFIX)
     }
     url = settings.get(URL_SETTING) or embedded_database_url(spark)
-    return DatabaseTable(url, name, options, split_column)
+    connections = int(settings.get(CONNECTIONS_SETTING, DatabaseTable.connections))
+    return DatabaseTable(url, name, options, split_column, connections)
 
 
 def embedded_database_url(spark: SparkSession) -> str:

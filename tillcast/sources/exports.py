@@ -8,11 +8,11 @@ so that no task has to read or hold it whole.
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import csv_text
@@ -69,38 +69,33 @@ def folder_parts(
 
     A file named ``<number>.csv`` has that number as its ``file_id``, any other a hash of its name.
     """
-    return file_parts(spark, export_sizes(spark, folder), whole_file_bytes, folder)
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"There is no export folder at {folder}")
+    return file_parts(spark, [folder], whole_file_bytes)
 
 
-def export_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The paths of a folder's CSV files, and their sizes in bytes."""
-    exports = Folder(spark, folder)
-    if not exports.exists():
-        raise FileNotFoundError(f"There is no export folder at {folder}")
-    return exports.file_sizes(FILE_PATTERN)
+def listed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` and ``file_name`` of a folder's CSV files, even those that scans skip."""
+    return _identified(Folder(spark, folder).paths(FILE_PATTERN).select(_file_name()))
+
+
+def scanned_exports(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """The CSV files at these paths, with ``length`` and ``content``; none is empty or hidden."""
+    files = _reader(spark).format("binaryFile").load(list(map(literal_path, paths)))
+    return _identified(files.select(_file_name(), "length", "content"))
 
 
 def file_parts(
-    spark: SparkSession,
-    sizes: Mapping[str, int],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    whole_folder: str | None = None,
+    spark: SparkSession, paths: Collection[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The parts of the files with these paths and sizes.
-
-    If they make up a ``whole_folder``, naming it spares Spark looking them up one by one.
-    """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, **STRICT_READING)
-    files = reader.load(list(map(literal_path, [whole_folder] if whole_folder else sizes)))
-    files = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
-    # Scans skip files of no bytes, but they are to be reported as refused.
-    if empty := [{"path": path, "content": b""} for path, size in sizes.items() if size == 0]:
-        files = files.union(spark.createDataFrame(pa.Table.from_pylist(empty)))
-    parts = _whole_files(_identify(files, F.substring_index("path", "/", -1)), F.col("content"))
-    if large := [path for path, size in sizes.items() if size > whole_file_bytes]:
-        chunks = _identify(read_chunks(spark, large, ENCODING), F.col("file_name"))
-        parts = parts.unionByName(mend_records(chunks))
-    return parts
+    """The parts of the `scanned_exports`. A file's size decides how it is read, but no value."""
+    files, is_large = scanned_exports(spark, paths), F.col("length") > whole_file_bytes
+    parts = _whole_files(files.where(~is_large), F.col("content"))
+    if files.where(is_large).count() == 0:
+        return parts
+    lines = _reader(spark).text(list(map(literal_path, paths)), lineSep="\n")
+    chunks = read_chunks(lines.where(F.col("_metadata.file_size") > whole_file_bytes), ENCODING)
+    return parts.unionByName(_identified(mend_records(chunks)))
 
 
 def restore_archive(archive: DataFrame, folder: str) -> int:
@@ -126,6 +121,10 @@ def restore_archive(archive: DataFrame, folder: str) -> int:
     return archive.select("file_id", "csv_bytes").mapInArrow(write_files, "file_id bigint").count()
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=FILE_PATTERN, **STRICT_READING)
+
+
 def _whole_files(files: DataFrame, content: Column) -> DataFrame:
     decoded = files.select("file_id", "file_name", F.decode(content, ENCODING).alias("text"))
     header = csv_text.first_record(F.col("text"))
@@ -139,6 +138,10 @@ def _dealt_out(files: DataFrame) -> DataFrame:
     return dealt.withColumn("starts_file", F.expr("coalesce(part, 0) = 0")).drop("part")
 
 
-def _identify(files: DataFrame, name: Column) -> DataFrame:
-    number = F.regexp_extract(name, r"^(0|-?[1-9]\d*)\.csv\z", 1).try_cast("bigint")
-    return files.withColumns({"file_id": F.coalesce(number, F.xxhash64(name)), "file_name": name})
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    number = F.regexp_extract("file_name", r"^(0|-?[1-9]\d*)\.csv\z", 1).try_cast("bigint")
+    return files.select(F.coalesce(number, F.xxhash64("file_name")).alias("file_id"), "*")

@@ -1,9 +1,9 @@
 """File operations through Hadoop, so that they work wherever Spark reads: local, HDFS or cloud."""
 
 import re
-from collections.abc import Iterator
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Reader options under which an unreadable file is an error, whatever the session's settings.
 STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -18,7 +18,7 @@ class Folder:
     """A folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -34,19 +34,24 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names that match a glob pattern, last first, each fetched only when asked for."""
-        return (entry.getPath().getName() for entry in reversed(self._matches(pattern)))
-
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each file that matches a glob pattern, or of this path if it is a file."""
-        own = self._fs.getFileStatus(self._path)
-        entries = [own] if own.isFile() else self._matches(pattern)
-        return {entry.getPath().toString(): entry.getLen() for entry in entries}
+    def paths(self, pattern: str) -> DataFrame:
+        """The ``path`` of each entry that matches a glob pattern, or this one if it is a file.
+
+        The listing goes from Hadoop to Spark within the JVM, in a few calls however long it is.
+        """
+        jvm, is_file = self._jvm, self._fs.getFileStatus(self._path).isFile()
+        entries = self._fs.listStatus(self._path) if is_file else self._matches(pattern)
+        lists, files = jvm.org.apache.commons.collections4, jvm.org.apache.hadoop.fs.FileUtil
+        paths = lists.IteratorUtils.arrayIterator(files.stat2Paths(entries))
+        as_text = lists.TransformerUtils.stringValueTransformer()
+        texts = lists.CollectionUtils.collect(paths, as_text)
+        encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = self._spark._jsparkSession.createDataset(texts, encoder)
+        return DataFrame(listed, self._spark).toDF("path")
 
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
-        return len(self._matches(pattern))
+        return len(self._matches(pattern) or ())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -56,14 +61,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        pending = self._child(f"{name}.pending")
+        """Create a small, new file that appears whole or not at all."""
+        pending = self._child(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(pending, self._child(name)):
+        if self.has(name) or not self._fs.rename(pending, self._child(name)):
             raise OSError(f"Could not create {name} in {self.uri}")
 
     def create_temporary(self) -> None:
@@ -78,7 +83,7 @@ class Folder:
             self._fs.delete(self._path, True)
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path_class(literal_path(self.uri), pattern)) or ()
+        return self._fs.globStatus(self._path_class(literal_path(self.uri), pattern))
 
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -1,72 +1,82 @@
 """Read large CSV files in parallel although their quoted fields may hold line breaks.
 
 Spark gives such a file to a single task, because a split cannot tell whether it starts inside
-quotes. Here files are read as plain lines in chunks, a summary of each chunk settles where records
-were cut, and only the cut-off ends move between tasks.
+quotes. Here files are read as plain lines in chunks, and only the cut-off ends move between tasks.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from urllib.parse import unquote
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import csv_text
-from tillcast.sources.folders import STRICT_READING, literal_path
 from tillcast.sources.scratch import materialise
 
-_CHUNK = ["file_id", "chunk"]
+_CHUNK = ["file_name", "chunk"]
 
 
-def read_chunks(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """Files as runs of lines: ``file_name``, ``text``, and a ``chunk`` that sorts in file order.
-
-    The chunks are stored, since another scan might split the files elsewhere.
-    """
+def read_chunks(lines: DataFrame, encoding: str) -> DataFrame:
+    """A text scan as runs of lines: ``file_name``, ``text``, and a ``chunk`` in file order."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            rows = zip(*(column.to_pylist() for column in batch.columns))
-            for (name, split), lines in groupby(rows, key=lambda row: row[:2]):
-                text = b"\n".join(row[2] for row in lines).decode(encoding)
-                chunk = {"file_name": unquote(name), "split": split, "batch": number, "text": text}
-                yield pa.RecordBatch.from_pylist([chunk])
-
-    scan = spark.read.options(**STRICT_READING).text(list(map(literal_path, paths)), lineSep="\n")
-    lines = scan.selectExpr("_metadata.file_name", "_metadata.file_block_start", "binary(value)")
-    chunks = lines.mapInArrow(join_lines, "file_name string, split long, batch long, text string")
-    placed = chunks.selectExpr("file_name", "struct(split, batch) AS chunk", "text")
-    return materialise(placed, "export-chunks")
+            bounds = np.append(0, pc.run_end_encode(batch["split"]).run_ends)
+            content = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), b"\n")
+            chunks = batch.drop_columns(["split", "line"]).take(bounds[:-1])
+            yield chunks.append_column("n", [number] * len(chunks)).append_column("bytes", content)
+
+    placed = lines.selectExpr(
+        *(f"_metadata.{name}" for name in ("file_name", "file_size", "file_block_start")),
+        "xxhash64(_metadata.file_name, _metadata.file_block_start) AS split",
+        "binary(value) AS line",
+    )
+    joined = placed.mapInArrow(join_lines, "name string, total long, at long, n long, bytes binary")
+    # The chunks are stored, since another scan might split the files elsewhere.
+    chunks = materialise(
+        joined.selectExpr(
+            "url_decode(replace(name, '+', '%2B')) AS file_name",
+            *("struct(at, n) AS chunk", "total", "length(bytes) + 1 AS size", "bytes"),
+        ),
+        "export-chunks",
+    )
+    # The text reader drops a byte-order mark, which shows in the size and is put back.
+    files = chunks.groupBy("file_name").agg(
+        F.min("chunk").alias("chunk"), F.expr("max(total) > sum(size) AS had_mark")
+    )
+    marked = chunks.join(materialise(files.where("had_mark"), "export-marks"), _CHUNK, "left")
+    content = F.expr("if(had_mark, X'EFBBBF' || bytes, bytes)")
+    return marked.select(*_CHUNK, F.decode(content, encoding).alias("text"))
 
 
 def mend_records(chunks: DataFrame) -> DataFrame:
     """Turn chunks into parts: texts of whole records, each with its file's ``header``."""
     cuts = materialise(_cuts(chunks), "export-cuts")
-    pieces = chunks.join(cuts, _CHUNK).withColumn(
-        "piece", F.expr("coalesce(left(text, remainder), text)")
-    )
-    endings = pieces.groupBy("file_id", F.col("owner").alias("chunk")).agg(
-        F.expr("array_join(sort_array(collect_list(struct(chunk, piece))).piece, '\n') AS ending")
+    piece = "if(inside, struct(chunk, coalesce(left(text, remainder), text) AS piece), NULL)"
+    endings = chunks.join(cuts, _CHUNK).groupBy("file_name", F.col("owner").alias("chunk")).agg(
+        F.expr(f"array_join(sort_array(collect_list({piece})).piece, '\n') AS ending"),
+        F.max(F.when(~F.col("inside"), csv_text.first_record(F.col("text")))).alias("head"),
     )
     repairs = materialise(cuts.join(endings, _CHUNK, "full"), "export-repairs")
-    own_text = F.expr("if(owner IS NULL, text, substr(text, remainder + 1))")
+    ending = F.nullif("ending", F.lit(""))
+    header = csv_text.first_record(F.concat_ws("\n", "head", ending)).alias("header")
+    own_text = F.expr("if(inside, substr(text, remainder + 1), text)")
     parts = chunks.join(repairs, _CHUNK, "left").select(
-        *_CHUNK, "file_name", F.concat_ws("\n", own_text, "ending").alias("text")
-    )
-    headers = materialise(parts.groupBy("file_id").agg(_opening()), "export-headers")
-    return parts.join(headers, "file_id").selectExpr(
-        "file_id", "file_name", "text", "opening.header", "chunk = opening.chunk AS starts_file"
+        "file_name",
+        F.concat_ws("\n", own_text, ending).alias("text"),
+        F.isnotnull("head").alias("starts_file"),
     )
+    return parts.join(repairs.where("head IS NOT NULL").select("file_name", header), "file_name")
 
 
 def _cuts(chunks: DataFrame) -> DataFrame:
-    """The chunks that begin inside a quoted field, with the ``owner`` chunk of that record.
+    """The chunk with each file's header, and those that begin ``inside`` a quoted field.
 
-    ``remainder`` is how much of the chunk belongs to the record, null if all of it. Each chunk is
-    examined alone under both assumptions about its start. Either it ends the same way under both,
-    which settles the state, or it keeps or flips the state; a running count does the rest.
+    The record began in the chunk ``owner``, and ``remainder`` is how much of this one belongs to
+    it, null if all. Each chunk is examined alone under both assumptions about its start. Either it
+    ends alike under both, which settles the state, or it keeps or flips the state.
     """
     text = F.col("text")
     cases = chunks.select(
@@ -74,22 +84,18 @@ def _cuts(chunks: DataFrame) -> DataFrame:
         csv_text.ends_in_quotes(text, starts_in_quotes=False).cast("int").alias("if_outside"),
         csv_text.ends_in_quotes(text, starts_in_quotes=True).cast("int").alias("if_inside"),
         csv_text.record_remainder_length(text).alias("remainder"),
+        text.rlike(r"[^\r\n]").alias("has_text"),
     )
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
+    in_file = Window.partitionBy("file_name").orderBy("chunk")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
     settled = F.last(F.when(if_outside == if_inside, if_outside - flips), True).over(before)
-    ends_a_record = ~F.col("inside") | F.col("remainder").isNotNull()
+    began = F.last(F.expr("if(NOT inside OR remainder IS NOT NULL, chunk, NULL)"), True)
     return (
         cases.withColumn("flips", F.count_if(if_outside > if_inside).over(before))
         .withColumn("inside", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
-        .withColumn("owner", F.last(F.when(ends_a_record, F.col("chunk")), True).over(before))
-        .where("inside")
-        .select(*_CHUNK, "owner", "remainder")
+        .withColumn("opens", F.col("has_text") & (F.count_if("has_text").over(before) == 0))
+        .withColumn("owner", F.when(F.col("inside"), began.over(before)).otherwise(F.col("chunk")))
+        .where("inside OR opens")
+        .select(*_CHUNK, "inside", "owner", "remainder")
     )
-
-
-def _opening() -> Column:
-    """Of a file's parts, the earliest that has a record, together with that record."""
-    header = csv_text.first_record(F.col("text"))
-    return F.min(F.struct(header.isNull(), "chunk", header.alias("header"))).alias("opening")

@@ -7,13 +7,14 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.sources.folders import Folder, literal_path
-from tillcast.sources.versions import Version, VersionedFolder
+from tillcast.sources.versions import Version, VersionedFolder, subfolder_name
 
 log = logging.getLogger(__name__)
 
+_APPENDS_PER_MERGE = 64
+
 
 class RowCountMismatch(RuntimeError):
     """A table does not hold as many rows as were written to it."""
@@ -28,6 +29,9 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Store exactly these rows, verify their number by reading back, and return it."""
 
+    def companion(self, suffix: str) -> "Table":
+        """The table beside this one whose name ends in ``_suffix``."""
+
 
 TableLike = Table | str | os.PathLike
 
@@ -56,33 +60,57 @@ class ParquetTable:
     def read(self, spark: SparkSession) -> DataFrame:
         versions = VersionedFolder(spark, self.path)
         if version := versions.current():
-            return read_version(spark, version)
+            return version.read(spark)
         if not Folder(spark, self.path).exists() or versions.has_only_versions():
             raise FileNotFoundError(f"There is no finished table at {self.path}")
         reader = spark.read.schema(self.schema) if self.schema else spark.read
         return reader.parquet(literal_path(self.path))
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
-        """Replace the rows; ``notes`` about them are committed in the same atomic step."""
-        spark = rows.sparkSession
-        versions = VersionedFolder(spark, self.path)
+        """Replace the rows; ``notes`` about them are committed in the same atomic step.
+
+        A note may itself be a DataFrame, which `attached` reads back.
+        """
+        return self._write(rows, VersionedFolder(rows.sparkSession, self.path).draft(), notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> int:
+        """Like `replace`, but add rows of the same columns to those of an earlier write.
+
+        Now and then the rows of earlier appends are rewritten with them, and counted with them.
+        """
+        versions = VersionedFolder(rows.sparkSession, self.path)
+        if not (last := versions.current()):
+            return self.replace(self.read(rows.sparkSession).unionByName(rows), **notes)
         draft = versions.draft()
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(draft)
+        folders, absorbed = last.extended_by(draft, _APPENDS_PER_MERGE)
+        rows = last.read(rows.sparkSession, absorbed).unionByName(rows)
+        return self._write(rows, draft, notes | {"folders": folders})
+
+    def attached(self, spark: SparkSession, version: Version, name: str) -> DataFrame:
+        """The rows of a note that was given as a DataFrame."""
+        note = version.notes[name]
+        return version._replace(notes=note).read(spark, [note["subfolder"]])
+
+    def companion(self, suffix: str) -> "ParquetTable":
+        return ParquetTable(f"{self.path.rstrip('/')}_{suffix}")
+
+    def _write(self, rows: DataFrame, draft: str, notes: dict[str, Any]) -> int:
+        spark, observed = rows.sparkSession, Observation()
+        rows.observe(observed, F.count("*").alias("rows")).write.parquet(draft)
         stored = spark.read.schema(rows.schema).parquet(literal_path(draft)).count()
-        verify_row_count(stored, written.get["rows"])
-        versions.commit(draft, schema=rows.schema.jsonValue(), rows=stored, **notes)
+        verify_row_count(stored, written := observed.get["rows"])
+        for name, note in notes.items():
+            if isinstance(note, DataFrame):
+                note.write.parquet(f"{draft}/_notes/{name}")
+                subfolder = f"{subfolder_name(draft)}/_notes/{name}"
+                notes[name] = {"subfolder": subfolder, "schema": note.schema.jsonValue()}
+        VersionedFolder(spark, self.path).commit(draft, schema=rows.schema.jsonValue(), **notes)
         if self.view:
-            source = draft.replace("`", "``")
+            source = f"{literal_path(self.path)}/{{{','.join(self.current(spark).folders)}}}"
+            source = source.replace("`", "``")
             spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT * FROM parquet.`{source}`")
-        log.info("Stored and verified %d rows in %s", stored, self.path)
-        return stored
-
-
-def read_version(spark: SparkSession, version: Version) -> DataFrame:
-    """The rows of one version of a `ParquetTable`."""
-    schema = StructType.fromJson(version.notes["schema"])
-    return spark.read.schema(schema).parquet(literal_path(version.path))
+        log.info("Stored and verified %d rows in %s", written, self.path)
+        return written
 
 
 def verify_row_count(stored: int, written: int) -> None:

@@ -1,28 +1,60 @@
-"""All-or-nothing replacement of a folder's content.
+"""All-or-nothing changes to a folder's content.
 
-Every write goes to a new numbered subfolder, which counts only once a marker file is put into it.
-Readers take the newest marked one. A stop at any moment therefore leaves the old content or the
+Every write goes to a new subfolder, which counts only once the next numbered marker names it.
+Readers follow the highest marker. A stop at any moment therefore leaves the old content or the
 new, readers of the old are undisturbed, and nothing is ever deleted.
 """
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.sources.folders import Folder
+from tillcast.sources.folders import Folder, literal_path
 
-_MARKER = "_COMMITTED.json"
 _PATTERN = "version-[0-9]*-*"
 
 
 class Version(NamedTuple):
-    """A finished subfolder, and the notes that were committed together with its data."""
+    """A finished write, and the notes that were committed together with its data."""
 
+    number: int
     path: str
     notes: dict[str, Any]
 
+    @property
+    def folders(self) -> dict[str, int]:
+        """The subfolders that make up the content, each with the number of writes that it holds."""
+        return self.notes.get("folders", {subfolder_name(self.path): 1})
+
+    def read(self, spark: SparkSession, patterns: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a version that noted its ``schema``, or those of some of its subfolders."""
+        root = literal_path(self.path.rpartition("/")[0])
+        paths = [f"{root}/{name}" for name in (self.folders if patterns is None else patterns)]
+        return spark.read.schema(StructType.fromJson(self.notes["schema"])).parquet(*paths)
+
+    def extended_by(self, draft: str, fan_in: int) -> tuple[dict[str, int], list[str]]:
+        """The `folders` once a draft adds to this version, and those that the draft must absorb.
+
+        Folders merge as the digits of a counter carry. There are then never more than ``fan_in``
+        for each order of size, and a row is rewritten once for each.
+        """
+        writes, size = sum(self.folders.values()) + 1, 1
+        while writes % (size * fan_in) == 0:
+            size *= fan_in
+        kept = {name: held for name, held in self.folders.items() if held >= size}
+        return kept | {subfolder_name(draft): size}, sorted(self.folders.keys() - kept)
+
+
+def subfolder_name(path: str) -> str:
+    """The last part of the path of a draft or a version, which no other has."""
+    return path.rpartition("/")[2]
+
 
 class VersionedFolder:
     """A folder with one writer at a time and any number of readers."""
@@ -33,21 +65,24 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
-        for name in self._folder.names_descending(_PATTERN):
-            if self._folder.has(f"{name}/{_MARKER}"):
-                notes = json.loads(self._folder.read_text(f"{name}/{_MARKER}"))
-                return Version(f"{self._path}/{name}", notes)
-        return None
+        return self.version(number) if (number := self._last_number()) else None
 
-    def superseded(self) -> list[str]:
-        """The older subfolders that the current version does not list among its ``folders``.
+    def version(self, number: int) -> Version:
+        """A finished version. They are numbered from 1, without gaps."""
+        marker = json.loads(self._folder.read_text(_marker(number)))
+        return Version(number, f"{self._path}/{marker['subfolder']}", marker["notes"])
 
-        They can be expired once no running query reads them any more.
+    def superseded(self) -> DataFrame:
+        """The ``path`` of each older subfolder that the notes of the current version do not name.
+
+        They can be expired once no running query reads them any more. The markers must stay.
         """
-        if not (current := self.current()):
-            return []
-        older = set(self._folder.names_descending(_PATTERN)) - set(current.notes.get("folders", ()))
-        return sorted(path for name in older if (path := f"{self._path}/{name}") < current.path)
+        current, subfolders = self.current(), self._folder.paths(_PATTERN)
+        if current is None:
+            return subfolders.limit(0)
+        name = F.substring_index("path", "/", -1)
+        is_named = F.lit(json.dumps(current.notes)).contains(name)
+        return subfolders.where((name < subfolder_name(current.path)) & ~is_named)
 
     def has_only_versions(self) -> bool:
         """Whether the folder has versions, finished or not, and no other content."""
@@ -55,10 +90,25 @@ class VersionedFolder:
 
     def draft(self) -> str:
         """The path for the next version, which no earlier attempt has used."""
-        last = next(self._folder.names_descending(_PATTERN), None)
-        number = int(last.split("-")[1]) + 1 if last else 1
-        return f"{self._path}/version-{number:010d}-{uuid.uuid4().hex[:8]}"
+        return f"{self._path}/version-{self._last_number() + 1:010d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, draft: str, **notes: Any) -> None:
-        """Make a fully written draft the current version."""
-        self._folder.create_text(f"{draft.rpartition('/')[2]}/{_MARKER}", json.dumps(notes))
+        """Make a fully written draft the current version; raises if another writer came first."""
+        name = subfolder_name(draft)
+        content = json.dumps({"subfolder": name, "notes": notes})
+        self._folder.create_text(_marker(int(name.split("-")[1])), content)
+
+    def _last_number(self) -> int:
+        """Found by doubling and halving, since listing would take longer with every version."""
+
+        def is_absent(number: int) -> bool:
+            return not self._folder.has(_marker(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+
+def _marker(number: int) -> str:
+    return f"_versions/{number:010d}.json"

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.folders import literal_path
+from tillcast.operators.keyed import join_on
+from tillcast.session import task_count
 from tillcast.sources.versions import Version, VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -19,30 +22,39 @@ class BatchLog:
     A batch's id is committed together with its rows, so a batch that is replayed after a stop is
     recognised and skipped. Without ``combine`` the table is all rows added. With it, the rows are
     changes, such as increments or newer values, which ``combine`` folds when the table is read.
-    Every ``compact_every`` batches the folded rows are stored, which keeps reading cheap.
+    Every ``compact_every`` folders of one size are merged, which keeps their number small.
+
+    With a ``key``, rows are stored in as many hash buckets as the stream had tasks when it began.
     """
 
     path: str
-    schema: str
+    schema: str | StructType
     combine: Transform | None = None
-    compact_every: int = 32
+    key: str | None = None
+    compact_every: int = 16
 
-    def read(self, spark: SparkSession, narrow: Transform | None = None) -> DataFrame:
-        """The table, which is empty before the first batch; ``narrow`` filters ahead of folding."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table, which is empty before the first batch."""
         version = VersionedFolder(spark, self.path).current()
-        if version:
-            rows = self._logged_rows(spark, version)
-        else:
-            rows = spark.createDataFrame([], self.schema).limit(0)
-        rows = narrow(rows) if narrow else rows
-        return self.combine(rows) if self.combine else rows
+        return self._folded(self._rows(spark, version, version.folders if version else ()))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of ``wanted``, reading only their buckets and range of keys."""
+        spark, key = wanted.sparkSession, F.col(self.key)
+        if not (version := VersionedFolder(spark, self.path).current()):
+            return self.read(spark)
+        touched = F.collect_set(self._bucket(version.notes["buckets"]))
+        buckets, lowest, highest = wanted.agg(touched, F.min(key), F.max(key)).first()
+        is_near = F.col("bucket").isin(buckets) & (key.between(lowest, highest) | key.isNull())
+        rows = self._rows(spark, version, version.folders).where(is_near)
+        return self._folded(join_on(rows, wanted.select(key), [self.key], "left_semi"))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless that batch is stored already. New columns are allowed."""
         spark = rows.sparkSession
         versions = VersionedFolder(spark, self.path)
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        folders, fields = [], {}
+        draft, notes = versions.draft(), {"buckets": task_count(spark)}
         if last := versions.current():
             if stream != last.notes["stream"]:
                 raise RuntimeError(f"{self.path} belongs to a stream with another checkpoint")
@@ -52,18 +64,34 @@ class BatchLog:
                 # Stateful operators save their state only when their output is consumed.
                 rows.write.format("noop").mode("append").save()
                 return
-            folders = last.notes["folders"]
-            fields = {field.name: field for field in StructType.fromJson(last.notes["schema"])}
-        if self.combine and len(folders) >= self.compact_every:
-            rows, folders = self.combine(self._logged_rows(spark, last).unionByName(rows)), []
-        draft = versions.draft()
-        rows.write.parquet(draft)
-        schema = StructType([*fields.values(), *(f for f in rows.schema if f.name not in fields)])
-        folders = [*folders, draft.rpartition("/")[2]]
-        versions.commit(
-            draft, stream=stream, batch_id=batch_id, folders=folders, schema=schema.jsonValue()
-        )
+            folders, absorbed = last.extended_by(draft, self.compact_every)
+            notes = {"buckets": last.notes["buckets"], "folders": folders}
+            earlier = self._rows(spark, last, absorbed).drop("bucket")
+            rows = earlier.unionByName(rows, allowMissingColumns=True)
+            rows = self._folded(rows) if absorbed else rows
+        if self.key:
+            dealt = rows.withColumn("bucket", self._bucket(notes["buckets"]))
+            dealt = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key)
+            dealt.write.partitionBy("bucket").parquet(draft)
+        else:
+            rows.write.parquet(draft)
+        schema = rows.schema.jsonValue()
+        versions.commit(draft, stream=stream, batch_id=batch_id, schema=schema, **notes)
+
+    def _rows(self, spark: SparkSession, version: Version | None, folders) -> DataFrame:
+        if version is None:
+            return spark.createDataFrame([], self.schema).limit(0)
+        if not self.key:
+            return version.read(spark, folders)
+        # Spark finds partitions only below one folder at a time.
+        schema = StructType.fromJson(version.notes["schema"]).add("bucket", "integer")
+        bucketed = version._replace(notes={"schema": schema.jsonValue()})
+        parts = (bucketed.read(spark, [folder]) for folder in folders)
+        return reduce(DataFrame.union, parts, spark.createDataFrame([], schema).limit(0))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop("bucket") if self.key else rows
+        return self.combine(rows) if self.combine else rows
 
-    def _logged_rows(self, spark: SparkSession, version: Version) -> DataFrame:
-        paths = [literal_path(f"{self.path}/{folder}") for folder in version.notes["folders"]]
-        return spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*paths)
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(self.key), buckets)

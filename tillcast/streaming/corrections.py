@@ -1,69 +1,54 @@
 """Turn a stream of line versions into additions and retractions.
 
 Spark's built-in stateful operators can tell the newest version of a line, but not the one that it
-replaces. Here the state store remembers each line's current version, so the work of a batch grows
-with the batch and not with all lines seen before.
+replaces. Here a table holds the version in force of every line. A batch looks up only its own
+lines in it, and adds only the versions that come into force.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.operators.feed import VERSION_ORDER
-from tillcast.streaming.repeats import thin_out
-
-# This many consecutive ids share an entry of the state store. That bounds an entry's size, and
-# spreads the cost of a call into Python over many lines.
-IDS_PER_ENTRY = 8192
-
-_STATE = {"row_id": "bigint", "sent_at": "bigint", "delivery_id": "bigint", "content": "string"}
-
-
-def line_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of cleaned messages, with ``sign`` 1 when they come into force, then -1.
-
-    A message is in force while it is the last of its ``row_id`` by ``sent_at`` and
-    ``delivery_id``. Redeliveries and messages that arrive already outdated give no rows.
+from tillcast.operators.keyed import latest_per_key
+from tillcast.sources.scratch import materialise, short_lived_scratch
+from tillcast.streaming.batch_log import BatchLog
+
+
+def for_each_change(
+    messages: DataFrame,
+    columns: Sequence[str],
+    state_path: str,
+    apply: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """Pass each batch's changes, and its id, to a function that may see a batch more than once.
+
+    The changes are the given columns of cleaned messages, with ``sign`` 1 when they come into force
+    and -1 when they are replaced. A message is in force while it is the last of its ``row_id`` in
+    `VERSION_ORDER`. Redeliveries and messages that arrive already outdated give no rows.
     """
-    # Python sees the content only as opaque text, so nulls and exact amounts pass unharmed.
-    versions = messages.select(
-        "row_id",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at) AS sent_at"),
-        "delivery_id",
-        F.to_json(F.struct(*columns)).alias("content"),
-    )
-    changes = (
-        thin_out(versions, "row_id", VERSION_ORDER)
-        .withColumn("entry", F.expr(f"row_id DIV {IDS_PER_ENTRY}"))
-        .groupBy("entry")
-        .applyInPandasWithState(
-            _advance,
-            outputStructType="content string, sign int",
-            stateStructType=", ".join(f"{name} array<{kind}>" for name, kind in _STATE.items()),
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    content = F.from_json("content", messages.select(*columns).schema)
-    return changes.select(content.alias("content"), "sign").select("content.*", "sign")
-
-
-def _advance(
-    entry: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update one entry of the state store. A version is a tuple of the `_STATE` columns."""
-    known = {version[0]: version for version in zip(*state.get)} if state.exists else {}
-    newer = {}
-    for versions in arrivals:
-        for version in zip(*(versions[name].tolist() for name in _STATE)):
-            row_id = version[0]
-            if version > newer.get(row_id, known.get(row_id, ())):
-                newer[row_id] = version
-    if newer:
-        state.update(tuple(map(list, zip(*(known | newer).values()))))
-        added = [(version[-1], 1) for version in newer.values()]
-        retracted = [(known[row_id][-1], -1) for row_id in newer if row_id in known]
-        yield pd.DataFrame(added + retracted, columns=["content", "sign"])
+    versions = messages.select("row_id", *VERSION_ORDER, *columns)
+    in_force = BatchLog(state_path, versions.schema, _latest, key="row_id")
+    version = F.struct(*VERSION_ORDER, *columns)
+
+    @short_lived_scratch()
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialise(_latest(batch), "arrivals")
+        known = in_force.read_matching(arrived).select("row_id", version.alias("old"))
+        pairs = arrived.select("row_id", version.alias("new")).join(known, "row_id", "left")
+        newer = pairs.where("old IS NULL OR new > old").persist()
+        try:
+            signed = newer.selectExpr("stack(2, 1, new, -1, old) AS (sign, line)")
+            apply(signed.where("line IS NOT NULL").select("sign", "line.*"), batch_id)
+            # The state moves last, so that a batch that was cut short finds the same changes again.
+            in_force.add(newer.select("row_id", "new.*"), batch_id)
+        finally:
+            newer.unpersist()
+
+    return versions.writeStream.foreachBatch(absorb)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["row_id"], VERSION_ORDER)

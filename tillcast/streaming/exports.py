@@ -1,19 +1,22 @@
 """Load CSV exports as they arrive in a folder, by the same rules as the batch load."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.parsing import AMOUNT_TYPE
-from tillcast.jobs.ingest import USUAL_COLUMNS, read_orders
-from tillcast.operators.cleaning import repair_orders
-from tillcast.operators.exports import check_headers, refused_files
+from tillcast.jobs.ingest import ExportFormat, read_orders
+from tillcast.operators.exports import OTHER_COLUMNS, USUAL_COLUMNS, unread_files, with_types
 from tillcast.session import task_count
-from tillcast.sources.exports import FILE_PATTERN, export_sizes, file_parts
+from tillcast.sources.exports import FILE_PATTERN, file_parts, listed_exports, scanned_exports
 from tillcast.sources.folders import literal_path
 from tillcast.sources.scratch import short_lived_scratch
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.runner import MAX_FILES_PER_BATCH, file_reader, start
 
+# A stream cannot see all values before it stores the first, so its numeric columns are fixed.
+_NUMERIC_COLUMNS = {"quantity": "bigint", "discount": "double"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -22,7 +25,8 @@ def orders_table(path: str) -> BatchLog:
     """The cleaned records of all files loaded so far."""
     parsed = {"order_date": "timestamp_ntz", "sales": AMOUNT_TYPE}
     columns = ", ".join(f"{name} {parsed.get(name, 'string')}" for name in USUAL_COLUMNS)
-    return BatchLog(f"{path}/orders", f"file_id bigint, {columns}")
+    others = f"{OTHER_COLUMNS} map<string, string>"
+    return BatchLog(f"{path}/orders", f"file_id bigint, {columns}, {others}")
 
 
 def watch_exports(
@@ -32,35 +36,39 @@ def watch_exports(
     checkpoint: str,
     every: str | None = None,
     batch_size: int = MAX_FILES_PER_BATCH,
+    export_format: ExportFormat = ExportFormat(),
 ) -> StreamingQuery:
     """Append each file's records once to the `orders_table` at ``path``.
 
     Files must be moved into the folder complete. The stream itself carries only their paths, so
-    that a batch can read a large file in pieces.
+    that a batch can read a large file in pieces. Here ``infer_types`` stores the quantity and the
+    discount as numbers, with null for a value that is none.
     """
+    types = _NUMERIC_COLUMNS if export_format.infer_types else {}
+    as_text = replace(export_format, infer_types=False)
 
     @short_lived_scratch()
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        # Keyed by path, since Spark repeats a batch's files if a name looks like a pattern.
-        if sizes := dict(arrivals.collect()):
+        # A set, since Spark repeats a batch's files if a name looks like a pattern.
+        if paths := {file.path for file in arrivals.collect()}:
             session = arrivals.sparkSession
             # This is the stream's own session, which would look up each path in a task of its own.
             session.conf.set(_LISTING_TASKS, str(task_count(session)))
-            parsed, refused = read_orders(file_parts(session, sizes))
-            _refusals(path).add(refused.coalesce(1), batch_id)
-            orders_table(path).add(repair_orders(parsed), batch_id)
+            records, files, _ = read_orders(file_parts(session, paths), as_text)
+            _refusals(path).add(files.where("reason IS NOT NULL").hint("rebalance"), batch_id)
+            orders_table(path).add(with_types(records, types), batch_id)
 
     reader = file_reader(spark, _FILE_SCHEMA, batch_size).option("pathGlobFilter", FILE_PATTERN)
     arriving = reader.format("binaryFile").load(literal_path(folder))
-    writer = arriving.select("path", "length").writeStream.foreachBatch(load)
+    writer = arriving.select("path").writeStream.foreachBatch(load)
     return start(spark, writer, checkpoint, every)
 
 
 def refused_so_far(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """The watched folder's files that were not loaded, each with its reason."""
-    # A stream never delivers a file of no bytes, so these are looked up here.
-    empty = {file: size for file, size in export_sizes(spark, folder).items() if size == 0}
-    return _refusals(path).read(spark).union(refused_files(check_headers(file_parts(spark, empty))))
+    # A stream never delivers an empty or a hidden file, so these are looked up here.
+    unread = unread_files(listed_exports(spark, folder), scanned_exports(spark, [folder]))
+    return _refusals(path).read(spark).unionByName(unread)
 
 
 def _refusals(path: str) -> BatchLog:

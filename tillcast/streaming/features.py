@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.operators.features import lag_features, rolling_mean
-from tillcast.operators.keyed import join_on, month_order
+from tillcast.operators.keyed import month_order
 from tillcast.operators.series import fill_gaps, monthly_totals
 from tillcast.streaming.batch_log import BatchLog
 from tillcast.streaming.runner import start
@@ -25,7 +25,7 @@ def features_table(path: str) -> BatchLog:
 
     features = ", ".join(f"{name} double" for name in FEATURES)
     schema = f"store_id bigint, ds date, y {TOTAL_TYPE}, {features}, batch_id bigint"
-    return BatchLog(path, schema, newest)
+    return BatchLog(path, schema, newest, key="store_id")
 
 
 def keep_features(
@@ -33,18 +33,15 @@ def keep_features(
 ) -> StreamingQuery:
     """Update a `features_table` after every batch of lines, however late they are.
 
-    The table is its own state: a batch adds its monthly totals to those of the stores it touches,
-    and writes these stores' rows anew from the earliest month that changed.
+    The table is its own state. A batch reads the buckets of the stores that it touches, adds its
+    monthly totals to theirs, and writes their rows anew from the earliest month that changed.
     """
     table = features_table(path)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         arrived = monthly_totals(batch, _KEYS).persist()
         try:
-            touched = table.read(
-                batch.sparkSession, narrow=lambda rows: join_on(rows, arrived, _KEYS, "left_semi")
-            )
-            changed = _changed_rows(touched, arrived)
+            changed = _changed_rows(table.read_matching(arrived), arrived)
             table.add(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         finally:
             arrived.unpersist()

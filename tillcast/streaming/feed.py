@@ -1,18 +1,25 @@
 """Streaming jobs on the order feed. None sets a watermark, since no message is ever too late."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.functions.aggregates import TOTAL_TYPE
 from tillcast.functions.months import month_start
+from tillcast.operators.accuracy import monthly_targets, pacing
 from tillcast.operators.cleaning import fault_flags, parse_orders
 from tillcast.operators.feed import clean_feed
+from tillcast.operators.keyed import latest_per_key
+from tillcast.sources.scratch import materialise
 from tillcast.streaming.batch_log import BatchLog
-from tillcast.streaming.corrections import line_changes
+from tillcast.streaming.corrections import for_each_change
 from tillcast.streaming.repeats import first_deliveries
 from tillcast.streaming.runner import start
 
+_STORE = ["store_id"]
+_STORE_MONTH = [*_STORE, "ds"]
 _QUALITY_COUNTS = ("n_rows", "n_deliveries", "bad_dates", "bad_amounts", "back_dated")
 
 
@@ -25,16 +32,10 @@ def store_clean_feed(
     return start(feed.sparkSession, writer, checkpoint, every)
 
 
-def totals_table(path: str) -> BatchLog:
+def totals_table(path: str, key: str | None = None) -> BatchLog:
     """``n_lines`` and ``sales`` per store and ``period``; one that lost all lines has no row."""
-
-    def add_up(changes: DataFrame) -> DataFrame:
-        sales = F.sum("sales").cast(TOTAL_TYPE).alias("sales")
-        sums = changes.groupBy("store_id", "period").agg(F.sum("n_lines").alias("n_lines"), sales)
-        return sums.where("n_lines != 0 OR sales != 0")
-
     schema = f"store_id bigint, period date, n_lines bigint, sales {TOTAL_TYPE}"
-    return BatchLog(path, schema, add_up)
+    return BatchLog(path, schema, _add_up, key)
 
 
 def keep_totals(
@@ -44,14 +45,35 @@ def keep_totals(
 
     A correction takes the line's old amount out of its old store and period.
     """
-    table = totals_table(path)
-    dated = clean_feed(feed).withColumn("period", period)
-    changes = line_changes(dated, ["store_id", "period", "sales"]).selectExpr(
-        "store_id", "period", "sign AS n_lines", "sign * sales AS sales"
-    )
-    writer = changes.writeStream.foreachBatch(
-        lambda batch, batch_id: table.add(table.combine(batch), batch_id)
-    )
+    writer = _for_each_increment(feed, period, path, totals_table(path).add)
+    return start(feed.sparkSession, writer, checkpoint, every)
+
+
+def read_pacing(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `keep_pacing` keeps, as of its last batch."""
+    return _pacing_log(path).read(spark).where("sales_to_date IS NOT NULL").drop("batch_id")
+
+
+def keep_pacing(
+    feed: DataFrame, runs: DataFrame, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """After every batch, set the store months that it changed against their forecasts again.
+
+    The forecasts are those of each store's latest run at the time when the stream is started.
+    """
+    targets = materialise(monthly_targets(runs, _STORE), "targets")
+    daily, paced = totals_table(f"{path}/_days", "store_id"), _pacing_log(path)
+
+    def update(increments: DataFrame, batch_id: int) -> None:
+        daily.add(increments, batch_id)
+        touched = increments.select(*_STORE, month_start("period").alias("ds"))
+        months = targets.join(touched, _STORE_MONTH, "left_semi")
+        days = daily.read_matching(increments).withColumnRenamed("period", "day")
+        # A month that lost its last line gets a row without figures, which hides its older ones.
+        rows = months.select(_STORE_MONTH).join(pacing(days, months, _STORE), _STORE_MONTH, "left")
+        paced.add(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    writer = _for_each_increment(feed, F.col("order_date").cast("date"), path, update)
     return start(feed.sparkSession, writer, checkpoint, every)
 
 
@@ -83,3 +105,28 @@ def monitor_quality(
         lambda batch, batch_id: table.add(table.combine(batch), batch_id)
     )
     return start(feed.sparkSession, writer, checkpoint, every)
+
+
+def _for_each_increment(
+    feed: DataFrame, period: Column, path: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Pass on what each batch adds to a `totals_table`."""
+
+    def add_up_and_apply(changes: DataFrame, batch_id: int) -> None:
+        signed = changes.withColumns({"n_lines": F.col("sign"), "sales": F.expr("sign * sales")})
+        apply(_add_up(signed), batch_id)
+
+    dated, columns = clean_feed(feed).withColumn("period", period), ["store_id", "period", "sales"]
+    return for_each_change(dated, columns, f"{path}/_lines", add_up_and_apply)
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    sales = F.sum("sales").cast(TOTAL_TYPE).alias("sales")
+    sums = changes.groupBy("store_id", "period").agg(F.sum("n_lines").alias("n_lines"), sales)
+    return sums.where("n_lines != 0 OR sales != 0")
+
+
+def _pacing_log(path: str) -> BatchLog:
+    figures = "sales_to_date double, yhat double, attainment double, reached_on date"
+    schema = f"store_id bigint, ds date, {figures}, batch_id bigint"
+    return BatchLog(path, schema, lambda rows: latest_per_key(rows, _STORE_MONTH, ["batch_id"]))

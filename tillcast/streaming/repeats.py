@@ -1,7 +1,5 @@
 """Remove repeats from a stream without letting one much-repeated id swamp a task."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,16 +10,14 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return thin_out(messages, "delivery_id").dropDuplicates(["delivery_id"])
 
 
-def thin_out(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """Within every few thousand rows, keep only the last in ``order`` for each non-null id.
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Within every few thousand rows, keep only the first for each non-null id.
 
     Unlike aggregations, Spark's other stateful operators shuffle all their input by key. This
     step gives them the reduction before the shuffle that they lack.
     """
 
-    def keep_last(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if order:
-            batch = batch.sort_by([(name, "descending") for name in order])
+    def keep_first(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return rows.mapInArrow(lambda batches: map(keep_last, batches), rows.schema)
+    return rows.mapInArrow(lambda batches: map(keep_first, batches), rows.schema)

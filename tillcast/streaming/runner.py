@@ -2,14 +2,12 @@
 
 import math
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillcast.session import SHUFFLE_PARTITIONS, task_count
+from tillcast.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from tillcast.sources.folders import Folder
 from tillcast.sources.scratch import scratch_folder
 
@@ -73,20 +71,7 @@ def start(
     what has arrived and then ends, as a scheduled job would.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    settings = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
     # A stream copies the session's settings when it starts.
-    with _defaults(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+    with _SETTINGS_LOCK, default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply for a moment those settings that the session has not chosen itself."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
