@@ -8,6 +8,7 @@ import pytest
 from tests.awkward_tables import order_exports
 from tillcast.cli import main
 from tillcast.jobs.dashboard import read_dashboard
+from tillcast.operators.series import monthly_series
 from tillcast.sources import database, warehouse
 from tillcast.sources.tables import ParquetTable
 
@@ -23,21 +24,54 @@ def test_each_stage_runs_alone_through_a_database(spark, tmp_path, configure, ca
     run("features", "db:orders", tmp_path / "features")
     run("train", "db:orders:store_no", tmp_path / "models", "--fourier-order", 2)
     run("publish", "db:orders", tmp_path / "models", "db:serving", "--width", 0.8)
-    run("dashboard", "db:serving", tmp_path / "pages")
+    run("dashboard", "db:serving", tmp_path / "pages", "--width", 0.8)
 
-    assert "Scored 1 of 1 series on their test months: MAE" in caplog.text
+    assert "Over 12 test months: MAE" in caplog.text
     assert ParquetTable(str(tmp_path / "features")).read(spark).count() == 28
     serving = database.configured_table(spark, "serving").read(spark)
     assert serving.columns[:2] == ["Date", "Forecasted_Sales"] and serving.count() == 52
     pages = read_dashboard(spark, tmp_path / "pages")
     assert pages["summary/headline"].first().forecast_months == 40
-    assert pages["forecast/months"].where("yhat BETWEEN yhat_lower AND yhat_upper").count() == 40
-
-
-def test_exports_may_put_the_day_first(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text("Order Date,Sales\n13/2/2015,1\n")
-    run("ingest", tmp_path / "sales.csv", tmp_path / "orders", "--day-first")
-    assert ParquetTable(str(tmp_path / "orders")).read(spark).first().order_date.month == 2
+    bounds = pages["forecast/months"].join(serving, serving.Date == pages["forecast/months"].ds)
+    assert bounds.where("abs(lower_80 - Forecast_Lower_Bound) < 1e-6").count() == 40
+
+
+def test_every_way_of_loading_takes_the_format_of_the_exports(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "sales.csv").write_text("Order Date,Sales,Quantity,City\n13/2/2015,1,3,A\n")
+    flags = ("--day-first", "--infer-types", "--columns", "city")
+    run("ingest", tmp_path / "in", tmp_path / "first", *flags)
+    run("run", *(tmp_path / name for name in ("in", "second", "models", "serving")), *flags)
+    run("watch", "exports", *(tmp_path / name for name in ("in", "third", "checkpoint")), *flags)
+    for table in ("first", "second", "third/orders"):
+        line = ParquetTable(str(tmp_path / table)).read(spark).first()
+        assert (line.order_date.month, line.quantity, line.city) == (2, 3, "A")
+
+
+def test_the_series_follow_loads_and_corrections(spark, awkward_dir, tmp_path):
+    orders, monthly, by_store = tmp_path / "orders", tmp_path / "monthly", ("--keys", "store_no")
+    (tmp_path / "1.csv").write_bytes(order_exports()[0]["csv_bytes"])
+    (tmp_path / "2.csv").write_text("Order Date,Sales,Store No.,Row ID\n1/2/2010,4,1,1\n")
+    for step in (
+        ("ingest", tmp_path / "1.csv", orders),
+        ("append", tmp_path, orders),
+        ("upsert", warehouse.path(awkward_dir, "order_feed"), orders, orders),
+    ):
+        run(*step)
+        run("refresh-series", orders, monthly, *by_store)
+        lines, series = (ParquetTable(str(path)).read(spark) for path in (orders, monthly))
+        rebuilt = monthly_series(lines, ["store_no"])
+        assert set(series.select(rebuilt.columns).collect()) == set(rebuilt.collect())
+    run("train", monthly, tmp_path / "models", *by_store)
+
+
+def test_publishing_learns_the_regressors_from_the_model_store(spark, awkward_dir, tmp_path):
+    orders, models = warehouse.path(awkward_dir, "order_lines"), tmp_path / "models"
+    added = ("--regressor", "days", "day(last_day(ds))", "--cycle", "slow", 900, 1)
+    run("train", orders, models, *added)
+    run("publish", orders, models, tmp_path / "serving")
+    published = ParquetTable(str(tmp_path / "serving")).read(spark)
+    assert published.where("Type = 'Forecast' AND Forecasted_Sales IS NOT NULL").count() == 12
 
 
 def test_whole_runs_by_store(spark, tmp_path, capsys):

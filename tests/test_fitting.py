@@ -10,7 +10,7 @@ from tests import by_hand
 from tests.building import STORE, frame, month, series_of
 from tillcast.models import solver
 from tillcast.models.design import training_split
-from tillcast.models.evaluation import holdout_report, rolling_origins, tune_changepoint_prior
+from tillcast.models.evaluation import holdout_predictions, holdout_report, rolling_origins, tune_changepoint_prior
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
 from tillcast.models.spec import ModelSpec
@@ -79,7 +79,8 @@ def test_no_single_parameter_can_improve_a_fit(by_store):
 
 def test_a_seasonal_signal_is_recovered(spark, models):
     split = training_split(series_of(spark, EDGE_SERIES), STORE)
-    report = holdout_report(split, models, predict(models, STORE), STORE)
+    tested = holdout_predictions(split, predict(models, STORE), STORE)
+    report = holdout_report(tested, models, STORE)
     scores = {row.store_id: row for row in report.collect()}
     # The noise alone accounts for an error of 8, and repeating last year is off by about 120.
     assert scores[10].mae < 20

@@ -33,7 +33,7 @@ def test_shared_errors_are_recovered(spark):
 
 def test_totals_match_the_full_covariance_matrix(spark):
     series, past = simulated_past(spark, stores=5, years=4, deviations=(0.5, 1.0, 0.7, 1.5))
-    cells = [(store, i, 5.0 + store + i % 4) for store in range(5) for i in range(48, 60 - store)]
+    cells = [(store, i, 5.0 + store + i % 4) for store in range(5) for i in range(48, 60)]
     coming = [issued(store, month(48), month(i), 100 * sd, Z * sd) for store, i, sd in cells]
     too_far = issued(0, month(48), month(60), 1e9, None)
     runs = frame(spark, "forecast_runs", [*past, *coming, too_far])
@@ -46,7 +46,7 @@ def test_totals_match_the_full_covariance_matrix(spark):
         store, ds, sd = np.array(own).T
         sharing = [1, store[:, None] == store, ds[:, None] == ds, np.eye(len(own))]
         deviation = float(np.sqrt(sd @ sum(map(np.multiply, shares, sharing)) @ sd))
-        total, sizes = float(100 * sd.sum()), (len(set(store)), len(own))
+        total, sizes = float(100 * sd.sum()), (len(set(store)), 0, 0.0)
         bounds = (total - Z * deviation, total + Z * deviation)
         expected.append((level, region, month(48), month(59), *sizes, total, deviation, *bounds))
     assert_same_rows(intervals.next_year_totals(series, runs, stores).collect(), expected)
@@ -56,12 +56,32 @@ def test_without_a_past_errors_are_independent_and_missing_bands_are_borrowed(sp
     reaches = [3 * Z, None, 5 * Z]
     runs = [issued(1, month(2), month(2 + i), 10.0, reach) for i, reach in enumerate(reaches)]
     runs = frame(spark, "forecast_runs", [*runs, issued(2, month(2), month(2), -7.0, None)])
-    series, stores = series_of(spark, {1: [1, 2]}), frame(spark, "stores", [])
+    series, stores = series_of(spark, {3: [0, 0]}), frame(spark, "stores", [])
     totals = intervals.next_year_totals(series, runs, stores)
     company = totals.where("level = 'company'").first()
     assert (company.total_forecast, company.total_sd**2) == pytest.approx((23, 9 + 16 + 25 + 49))
 
 
+def test_every_trading_store_adds_twelve_months(spark):
+    without_run, stale, closed = [10] * 12 + [13] * 12, [50] * 12 + [54] * 12, [99] * 15
+    series = series_of(spark, {1: without_run, 2: stale, 3: closed, 4: [0] * 22 + [6, 8]})
+    runs = [issued(2, month(15), month(i), 100.0, 0) for i in range(24, 27)]
+    names = [(1, "no run"), (2, "stale"), (3, "closed"), (4, "young")]
+    totals = intervals.next_year_totals(
+        series.where("y > 0"),
+        frame(spark, "forecast_runs", runs),
+        frame(spark, "store_id bigint, sales_region string", names),
+    )
+    figures = ["sales_region", "filled_months", "filled_share", "total_forecast"]
+    figures.append("pow(total_sd, 2)")
+    expected = [
+        ("no run", 12, 1.0, 12 * 13.0, 12 * 3.0**2),
+        ("stale", 9, 9 * 54 / (300 + 9 * 54), 300 + 9 * 54.0, 3 * 100.0**2 + 9 * 4**2),
+        ("young", 12, 1.0, 12 * 7.0, 12 * 2.0),
+    ]
+    assert_same_rows(totals.where("level = 'region'").selectExpr(*figures).collect(), expected)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_regions_add_up_and_their_risks_partly_cancel(spark, request, tables):
     rows = annual_total_intervals(spark, request.getfixturevalue(tables)).orderBy("level").collect()

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 import pytest
 
-from tests.building import STORE, frame, line, message, month
+from tests.building import STORE, frame, line, lines_for, message, model, month
 from tillcast.jobs import dashboard, maintenance, publishing, training
 from tillcast.jobs.features import build_features
+from tillcast.jobs.ingest import append_exports
+from tillcast.jobs.reporting import report_fits
 from tillcast.models.spec import ModelSpec
 from tillcast.models.store import load_models, usable_models
 from tillcast.operators.series import monthly_series
@@ -57,6 +60,29 @@ def test_a_whole_run_survives_dates_centuries_apart(spark, new_table, tmp_path):
     assert run.training.scores().first().status == "ok"
 
 
+def test_jobs_return_their_figures_at_any_log_level(spark, new_table, caplog):
+    caplog.set_level("ERROR", "tillcast")
+    orders, totals = new_table("orders"), {1: [100 + i * i % 17 for i in range(50)], 2: [5] * 20}
+    orders.replace(frame(spark, "order_lines", lines_for(totals)))
+    periods = (2, 70, 46, 26, "2015-01-01", "2017-02-01", 20, "2015-01-01", "2018-02-01")
+    assert build_features(spark, orders, STORE).report == periods
+
+    run = training.train_models(spark, orders, new_table("models"), STORE)
+    assert (run.periods, run.fits) == (periods, (1, 0, 0, 1))
+    assert run.seasonalities == [("yearly", 365.25, 10)]
+    pooled = training.evaluate_pooled_regression(spark, orders, STORE)
+    for tested, report in ((run.months().where("split = 'test'"), run.errors), pooled):
+        errors = np.array([row.y - row.yhat for row in tested.collect()])
+        mse = np.mean(errors**2)
+        assert report == pytest.approx((len(errors), np.abs(errors).mean(), mse, mse**0.5))
+
+
+def test_fits_that_went_wrong_are_counted_in_a_warning(spark, caplog):
+    rows = [model(1), model(2, converged=False), {"store_id": 3, "status": "failed"}]
+    assert report_fits(frame(spark, "saved_models", rows)) == (2, 1, 1, 0)
+    assert [record.levelname for record in caplog.records] == ["WARNING"]
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, new_table, tmp_path):
     tables = [new_table(name) for name in ("orders", "models", "serving")]
     with pytest.raises(FileNotFoundError):
@@ -146,6 +172,34 @@ def test_a_refresh_needs_only_new_lines_and_counts_none_twice(
     assert Counter(stored) == Counter(monthly_series(lines, STORE).collect())
 
 
+def test_a_refresh_takes_back_what_a_merge_replaced(spark, new_table, tmp_path, stop_at_commit):
+    orders, monthly, rebuilt = (new_table(name) for name in ("orders", "monthly", "rebuilt"))
+    lines = [line(1, 1, month(0), 5, discount=0.1)] * 2 + [line(2, 1, month(3), 6)]
+    lines += [line(3, 2, month(0), 7), line(4, 9, month(1), 1)]
+    orders.replace(frame(spark, "order_lines", lines))
+    (tmp_path / "1.csv").write_text(
+        "Row ID,Order Date,Store No.,Sales,Quantity,Discount\n"
+        "5,2/1/2014,1,2,3,0.5\n,2/1/2014,x,2,y,\n"
+    )
+    moved = [message(i, "2000-01-01", i, "6/1/2014", "10", store_id=1) for i in (1, 3, 8)]
+
+    def refresh(table=monthly) -> str:
+        return maintenance.refresh_from_changes(spark, orders, table, STORE)
+
+    assert [refresh(), refresh()] == ["rebuilt", "unchanged"]
+    for added in (2, 0):
+        assert append_exports(spark, str(tmp_path), orders).stored_rows == added
+        maintenance.upsert_feed(frame(spark, "order_feed", moved), orders, orders)
+        with stop_at_commit(1):
+            refresh()
+        assert refresh() == "updated"
+    assert refresh(rebuilt) == "rebuilt" and content(spark, monthly) == content(spark, rebuilt)
+    first_store = monthly.read(spark).where("store_id IN (1, 2)").orderBy("ds").collect()
+    assert [(row.y, row.units) for row in first_store] == [(2, 3), (0, 0), (6, 0), (0, 0), (30, 0)]
+    with pytest.raises(ValueError, match="refresh_from_changes"):
+        maintenance.refresh_monthly_series(orders.read(spark), new_table("by time"), STORE)
+
+
 def test_stored_series_can_stand_in_for_the_order_table(spark, given, new_table):
     orders, monthly = given("order_lines"), new_table("monthly")
     maintenance.refresh_monthly_series(orders.read(spark), monthly, STORE)
@@ -192,3 +246,5 @@ def test_dashboard_pages_are_replaced_together(spark, given, new_table, tmp_path
     dashboard.refresh_from_serving(spark, serving, folder)
     published = serving.read(spark).groupBy().sum("Forecasted_Sales").first()[0]
     assert totals() == pytest.approx([published] * 2)
+    dashboard.refresh_forecast_page(spark, given("forecast_runs"), folder)
+    assert totals() == pytest.approx([published, before[1]])

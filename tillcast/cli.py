@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillcast.functions.months import month_start
-from tillcast.functions.parsing import DATE_LAYOUTS, DAY_FIRST, ISO
-from tillcast.jobs import dashboard, extracts, maintenance, publishing, training
+from tillcast.functions.parsing import DATE_LAYOUTS, DAY_FIRST, ISO, DateLayout
+from tillcast.jobs import dashboard, extracts, forecasting, maintenance, publishing, training
 from tillcast.jobs.features import build_features
-from tillcast.jobs.ingest import ingest_exports
+from tillcast.jobs.ingest import ExportFormat, append_exports, ingest_exports
 from tillcast.models.spec import DEFAULT_SPEC, INTERVAL_WIDTH, PUBLISHED_MONTHS, ModelSpec
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS
 from tillcast.plans.catalogue import all_plans
@@ -31,9 +31,11 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
 
 # The arguments that name a table.
-_TABLES = "orders models serving runs feed source target quarantine output".split()
-_STREAMS = ("exports", "feed", "totals", "quality", "features")
-_SPEC = ("--changepoint-prior-scale", "--fourier-order")
+_TABLES = "orders models serving runs feed source target quarantine plan output".split()
+_STREAMS = ("exports", "feed", "totals", "pacing", "quality", "features")
+_SPEC = ("--changepoint-prior-scale", "--fourier-order", "--cycle", "--regressor", "--measure")
+_FORMAT = ("--infer-types", "--day-first", "--columns")
+_NAMED_SQL = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "SQL")}
 _ARGUMENTS = {
     "folder": {"help": "folder of input files"},
     "orders": {"help": "the order table"},
@@ -52,6 +54,18 @@ _ARGUMENTS = {
     "--keys": {"nargs": "*", "default": [], "help": "columns that identify a series"},
     "--infer-types": {"action": "store_true", "help": "store numeric columns as numbers"},
     "--day-first": {"action": "store_true", "help": "read 4/3/2021 as the 4th of March"},
+    "--columns": {"nargs": "*", "default": [], "help": "unusual columns to store by themselves"},
+    "--by-load-time": {"action": "store_true", "help": "for a table that only grows"},
+    "--cycle": {
+        **_NAMED_SQL,
+        "nargs": 3,
+        "metavar": ("NAME", "DAYS", "ORDER"),
+        "help": "add a seasonality",
+    },
+    "--regressor": {**_NAMED_SQL, "help": "add a regressor, such as: days 'day(last_day(ds))'"},
+    "--measure": {**_NAMED_SQL, "help": "add one from the lines, such as: offers 'avg(discount)'"},
+    "--plan": {"help": "table of the models' measures for the coming months"},
+    "--runs": {"help": "table of issued forecasts, for pacing"},
     "--test-months": {"type": int, "default": TEST_MONTHS},
     "--warmup-months": {"type": int, "default": WARMUP_MONTHS},
     "--changepoint-prior-scale": {"type": float, "default": DEFAULT_SPEC.changepoint_prior_scale},
@@ -73,11 +87,16 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("ingest", "folder", "orders", "--infer-types", "--day-first")
+@_command("ingest", "folder", "orders", *_FORMAT)
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Replace the order table with a folder's cleaned CSV exports."""
-    layouts = (DAY_FIRST, ISO) if args.day_first else DATE_LAYOUTS
-    ingest_exports(spark, args.folder, args.orders, args.infer_types, layouts)
+    ingest_exports(spark, args.folder, args.orders, _export_format(args))
+
+
+@_command("append", "folder", "path", "--day-first")
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Add a folder's new CSV exports to a Parquet order table."""
+    append_exports(spark, args.folder, ParquetTable(args.path), _layouts(args))
 
 
 @_command("features", "orders", "target", "--keys", "--test-months")
@@ -100,18 +119,26 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
     training.retrain_stale(spark, *tables, args.keys, _spec(args)).groupBy("action").count().show()
 
 
-@_command("publish", "orders", "models", "serving", "--keys", "--months-ahead", "--width")
+@_command("publish", "orders", "models", "serving", "--keys", "--months-ahead", "--width", "--plan")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Replace the serving table from the saved models."""
     tables = (args.models, args.orders, args.serving)
-    publishing.publish_forecast(spark, *tables, args.keys, args.months_ahead, args.width)
+    plan = args.plan and args.plan.read(spark)
+    publishing.publish_forecast(spark, *tables, args.keys, args.months_ahead, args.width, plan)
+
 
+@_command("products", "orders", "target")
+def _products(spark: SparkSession, args: Arguments) -> None:
+    """Forecast next year for every product in every store."""
+    forecasting.forecast_products(spark, args.orders, args.target)
 
-@_command("run", "folder", "orders", "models", "serving", "--keys", *_SPEC)
+
+@_command("run", "folder", "orders", "models", "serving", "--keys", *_SPEC, *_FORMAT)
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Ingest, train and publish in one go."""
     tables = (args.orders, args.models, args.serving)
-    publishing.forecast_from_exports(spark, args.folder, *tables, args.keys, _spec(args))
+    settings = (args.keys, _spec(args), _export_format(args))
+    publishing.forecast_from_exports(spark, args.folder, *tables, *settings)
 
 
 @_command("resume", "orders", "run_folder", "path", "--keys", *_SPEC)
@@ -121,10 +148,10 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
     publishing.run_or_resume(spark, args.orders, args.run_folder, serving, args.keys, _spec(args))
 
 
-@_command("dashboard", "serving", "path")
+@_command("dashboard", "serving", "path", "--width")
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Refresh the dashboard's pages from a serving table."""
-    dashboard.refresh_from_serving(spark, args.serving, args.path)
+    dashboard.refresh_from_serving(spark, args.serving, args.path, args.width)
 
 
 @_command("dashboard-from-runs", "orders", "runs", "path")
@@ -133,6 +160,12 @@ def _dashboard_from_runs(spark: SparkSession, args: Arguments) -> None:
     dashboard.refresh_dashboard(spark, args.orders, args.runs, args.path)
 
 
+@_command("forecast-page", "runs", "path")
+def _forecast_page(spark: SparkSession, args: Arguments) -> None:
+    """Refresh only the dashboard's forecast page from the stores' latest issued forecasts."""
+    dashboard.refresh_forecast_page(spark, args.runs, args.path)
+
+
 @_command("upsert", "feed", "orders", "path", "--quarantine")
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge feed messages into the order table."""
@@ -142,10 +175,14 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     maintenance.upsert_feed(messages, args.orders, ParquetTable(args.path))
 
 
-@_command("refresh-series", "orders", "path", "--keys")
+@_command("refresh-series", "orders", "path", "--keys", "--by-load-time")
 def _refresh_series(spark: SparkSession, args: Arguments) -> None:
-    """Add newly loaded lines to a table of monthly series."""
-    maintenance.refresh_monthly_series(args.orders.read(spark), ParquetTable(args.path), args.keys)
+    """Bring a table of monthly series up to date with the order table."""
+    monthly = ParquetTable(args.path)
+    if args.by_load_time:
+        maintenance.refresh_monthly_series(args.orders.read(spark), monthly, args.keys)
+    else:
+        maintenance.refresh_from_changes(spark, args.orders, monthly, args.keys)
 
 
 @_command("merge-runs", "runs", "path")
@@ -166,18 +203,22 @@ def _copy(spark: SparkSession, args: Arguments) -> None:
     extracts.copy_table(spark, args.source, args.target)
 
 
-@_command("watch", "stream", "folder", "path", "checkpoint", "--every")
+@_command("watch", "stream", "folder", "path", "checkpoint", "--every", "--runs", *_FORMAT)
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     sink = (args.path, args.checkpoint, args.every)
     if args.stream == "exports":
-        query = watch_exports(spark, args.folder, *sink)
+        query = watch_exports(spark, args.folder, *sink, export_format=_export_format(args))
     elif args.stream == "features":
         query = keep_features(watch_folder(spark, args.folder, SCHEMAS["order_lines"]), *sink)
     else:
         messages = watch_folder(spark, args.folder, SCHEMAS["order_feed"])
         if args.stream == "totals":
             query = feed.keep_totals(messages, month_start("order_date"), *sink)
+        elif args.stream == "pacing":
+            if not args.runs:
+                raise ValueError("Pacing needs the issued forecasts; name their table with --runs")
+            query = feed.keep_pacing(messages, args.runs.read(spark), *sink)
         elif args.stream == "quality":
             query = feed.monitor_quality(messages, *sink)
         else:
@@ -229,4 +270,15 @@ def _table(spark: SparkSession, location: str) -> Table:
 
 
 def _spec(args: Arguments) -> ModelSpec:
-    return ModelSpec(args.changepoint_prior_scale, fourier_order=args.fourier_order)
+    spec = ModelSpec(args.changepoint_prior_scale, fourier_order=args.fourier_order)
+    for name, days, order in args.cycle:
+        spec = spec.with_cycle(name, float(days), int(order))
+    return spec.with_regressors(**dict(args.regressor)).with_measures(**dict(args.measure))
+
+
+def _export_format(args: Arguments) -> ExportFormat:
+    return ExportFormat(_layouts(args), args.columns, args.infer_types)
+
+
+def _layouts(args: Arguments) -> Sequence[DateLayout]:
+    return (DAY_FIRST, ISO) if args.day_first else DATE_LAYOUTS

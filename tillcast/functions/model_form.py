@@ -8,6 +8,8 @@ They apply to rows that hold a month ``ds`` and the columns of a model table::
     extra  = the remaining beta times the standardised regressors: year, month and quarter
     yhat   = trend * (1 + yearly + extra)
 
+Further cycles have the form of ``yearly``, take the next beta, and join the sum in brackets.
+
 The form follows Taylor and Letham, "Forecasting at Scale", The American Statistician 72(1), 2018.
 """
 
@@ -34,6 +36,12 @@ def fourier_terms(angle: str, order: int) -> list[str]:
     return [f"{wave}({j} * {angle})" for j in range(1, order + 1) for wave in ("sin", "cos")]
 
 
+def own_fourier_terms(angle: str) -> str:
+    """Like `fourier_terms`, as an array as long as the model in the row has yearly coefficients."""
+    pair = f"array(sin(j * {angle}), cos(j * {angle}))"
+    return f"flatten(transform(sequence(1, {_ORDER}), j -> {pair}))"
+
+
 def standardised(regressors: Mapping[str, str]) -> dict[str, str]:
     """The given regressors of ``ds``, scaled by the training statistics in the row."""
     return {
@@ -61,10 +69,17 @@ def yearly_effect(angle: str, weights: str = SEASON_WEIGHTS) -> str:
     return _sum_of(harmonic, f"int(size({weights}) / 2)", usual=10)
 
 
-def regressor_effect(regressors: Mapping[str, str]) -> str:
-    """The joint effect of the regressors as a fraction of the trend."""
-    values = enumerate(standardised(regressors).values())
-    return " + ".join(["0D", *(f"get(beta, 2 * {_ORDER} + {r}) * {value}" for r, value in values)])
+def further_cycle(place: int, order: int) -> str:
+    """The effect of the seasonality at a place after the first, as a fraction of the trend."""
+    before = " + ".join(f"2 * get(seasonalities, {n}).fourier_order" for n in range(place))
+    waves = fourier_terms(season_angle(f"get(seasonalities, {place}).period"), order)
+    return " + ".join(f"get(beta, {before} + {n}) * {wave}" for n, wave in enumerate(waves))
+
+
+def regressor_effects(regressors: Mapping[str, str]) -> list[str]:
+    """The effect of each regressor as a fraction of the trend; their coefficients come last."""
+    values = enumerate(standardised(regressors).values(), -len(regressors))
+    return [f"get(beta, size(beta) + {place}) * {value}" for place, value in values]
 
 
 def forecast_deviation(t: str, factor: str) -> str:

@@ -1,5 +1,8 @@
 """Calendar arithmetic on months. Nothing here depends on the session time zone."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +46,17 @@ def calendar_fields(day: Column | str) -> dict[str, Column]:
         "month_name": month_name(day),
         "day_of_month": F.dayofmonth(day),
     }
+
+
+class Step(NamedTuple):
+    """The distance between the rows of a series: its SQL for moving on and its NumPy unit."""
+
+    advance: str
+    between: Callable[[Column | str, Column | str], Column]
+    unit: str
+
+
+STEPS = {
+    "month": Step("add_months", months_from, "M"),
+    "day": Step("date_add", lambda start, end: F.datediff(end, start), "D"),
+}

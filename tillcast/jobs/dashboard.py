@@ -7,57 +7,51 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs.features import stored_totals
+from tillcast.jobs.features import stored_series
+from tillcast.models.spec import INTERVAL_WIDTH
 from tillcast.operators import measures
-from tillcast.operators.runs import latest_run
-from tillcast.operators.series import fill_gaps
+from tillcast.operators.runs import combined_forecast, latest_run
 from tillcast.operators.serving import from_serving
 from tillcast.sources.folders import literal_path
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike, as_table
-from tillcast.sources.versions import VersionedFolder
+from tillcast.sources.versions import VersionedFolder, subfolder_name
 
 log = logging.getLogger(__name__)
 
+FORECAST_PAGE = "forecast/months"
+
 
 def refresh_dashboard(
     spark: SparkSession, orders: TableLike, forecast_runs: TableLike, folder: str
 ) -> None:
     """Replace all pages at once, from a single reading of the orders and the stores' forecasts."""
-    latest = latest_run(as_table(forecast_runs).read(spark), ["store_id"])
-    forecast = latest.groupBy("ds").agg(F.sum("yhat").alias("yhat"), F.sum("trend").alias("trend"))
-    write_pages(measures.compare(fill_gaps(stored_totals(spark, orders)), forecast), folder)
+    series = stored_series(spark, orders)
+    write_pages(measures.compare(series, _company_forecast(spark, forecast_runs)), folder)
+
 
+def refresh_forecast_page(spark: SparkSession, forecast_runs: TableLike, folder: str) -> None:
+    """Replace only the forecast page, which needs no orders; the other pages stay as they are."""
+    current = VersionedFolder(spark, folder).current()
+    others = current.notes["datasets"] if current else {}
+    _commit(spark, folder, {FORECAST_PAGE: _company_forecast(spark, forecast_runs)}, others)
 
-def refresh_from_serving(spark: SparkSession, serving: TableLike, folder: str) -> None:
-    """Replace all pages from a published table.
 
-    Several series are added up, and then have no bounds or yearly effect, since those do not add.
-    """
-    sums = [F.sum(name).alias(name) for name in ("y", "yhat", "trend")]
-    if_alone = [
-        F.when(F.count("yhat") == 1, F.max(name)).alias(name)
-        for name in ("yhat_lower", "yhat_upper", "yearly")
-    ]
-    months = from_serving(as_table(serving).read(spark)).groupBy("ds").agg(*sums, *if_alone)
-    write_pages(months, folder)
+def refresh_from_serving(
+    spark: SparkSession, serving: TableLike, folder: str, width: float = INTERVAL_WIDTH
+) -> None:
+    """Replace all pages from the sum of the series in a table that was published at ``width``."""
+    months = from_serving(as_table(serving).read(spark))
+    forecast = combined_forecast(months.where("yhat IS NOT NULL"), width)
+    actuals = months.where("y IS NOT NULL").groupBy("ds").agg(F.sum("y").alias("y"))
+    write_pages(measures.compare(actuals, forecast), folder)
 
 
 def write_pages(comparison: DataFrame, folder: str) -> None:
     """Store the `page_datasets` of the company's comparison as one new version of the folder."""
     # There is one row per month, which a single task turns into each page without a shuffle.
     datasets = page_datasets(materialise(comparison, "company-months").coalesce(1))
-    versions = VersionedFolder(comparison.sparkSession, folder)
-    draft = versions.draft()
-
-    @inheritable_thread_target(comparison.sparkSession)
-    def write(name: str) -> None:
-        datasets[name].write.parquet(f"{draft}/{name}")
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(write, datasets))
-    versions.commit(draft, schemas={name: rows.schema.toDDL() for name, rows in datasets.items()})
-    log.info("Refreshed %s in %s", ", ".join(datasets), folder)
+    _commit(comparison.sparkSession, folder, datasets, {})
 
 
 def page_datasets(comparison: DataFrame) -> dict[str, DataFrame]:
@@ -70,7 +64,7 @@ def page_datasets(comparison: DataFrame) -> dict[str, DataFrame]:
     return {
         "summary/headline": measures.headline_figures(comparison).withColumns(after_actuals),
         "summary/monthly_line": measures.continuous_line(comparison),
-        "forecast/months": comparison.where("yhat IS NOT NULL").drop("y"),
+        FORECAST_PAGE: comparison.where("yhat IS NOT NULL").drop("y"),
         "seasonal/year_grid": measures.year_grid(comparison),
         "seasonal/month_shares": measures.calendar_month_shares(comparison),
         "variance/months": measures.ranked_variances(comparison),
@@ -83,6 +77,26 @@ def read_dashboard(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     if version is None:
         raise FileNotFoundError(f"There is no finished dashboard at {folder}")
     return {
-        name: spark.read.schema(schema).parquet(literal_path(f"{version.path}/{name}"))
-        for name, schema in version.notes["schemas"].items()
+        name: spark.read.schema(schema).parquet(literal_path(f"{folder}/{subfolder}/{name}"))
+        for name, (subfolder, schema) in version.notes["datasets"].items()
     }
+
+
+def _company_forecast(spark: SparkSession, forecast_runs: TableLike) -> DataFrame:
+    return combined_forecast(latest_run(as_table(forecast_runs).read(spark), ["store_id"]))
+
+
+def _commit(spark: SparkSession, folder: str, datasets: dict[str, DataFrame], kept: dict) -> None:
+    """Write datasets side by side, and make them and those ``kept`` the current version."""
+    versions = VersionedFolder(spark, folder)
+    draft = versions.draft()
+
+    @inheritable_thread_target(spark)
+    def write(name: str) -> tuple[str, str]:
+        datasets[name].write.parquet(f"{draft}/{name}")
+        return subfolder_name(draft), datasets[name].schema.toDDL()
+
+    with ThreadPoolExecutor() as pool:
+        written = dict(zip(datasets, pool.map(write, datasets)))
+    versions.commit(draft, datasets=kept | written)
+    log.info("Refreshed %s in %s", ", ".join(datasets), folder)

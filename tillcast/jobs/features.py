@@ -1,13 +1,12 @@
 """Turn the stored order table into monthly series and into training and test sets."""
 
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs.reporting import log_figures
+from tillcast.jobs.reporting import SplitReport, report_split
+from tillcast.models.spec import DEFAULT_SPEC, ModelSpec
 from tillcast.operators.cleaning import require_columns
 from tillcast.operators.features import (
     TEST_MONTHS,
@@ -20,8 +19,6 @@ from tillcast.operators.series import fill_gaps, monthly_totals, roll_up
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import TableLike, as_table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -30,6 +27,7 @@ class FeatureSet:
     totals: DataFrame
     keys: Keys
     test_months: int
+    report: SplitReport
 
     def table(self) -> DataFrame:
         """All months after warm-up, with target, features, descriptive fields and ``split``."""
@@ -55,31 +53,32 @@ class FeatureSet:
 def build_features(
     spark: SparkSession, orders: TableLike, keys: Keys = (), test_months: int = TEST_MONTHS
 ) -> FeatureSet:
-    """Derive the features of every series in the order table, and log how its months divide."""
+    """Derive the features of every series in the order table, and report how its months divide."""
     totals = materialise(stored_totals(spark, orders, keys), "monthly-totals")
-    features = FeatureSet(totals, keys, test_months)
-    log_split(features.audit)
-    return features
+    report = report_split(split_audit(totals, keys, test_months))
+    return FeatureSet(totals, keys, test_months, report)
 
 
-def stored_totals(spark: SparkSession, orders: TableLike, keys: Keys = ()) -> DataFrame:
+def stored_totals(
+    spark: SparkSession, orders: TableLike, keys: Keys = (), spec: ModelSpec = DEFAULT_SPEC
+) -> DataFrame:
     """The monthly totals of an order table; raises if it is absent or lacks a needed column.
 
-    A table of monthly series, such as `tillcast.jobs.maintenance.refresh_monthly_series` keeps, can
-    stand in for the order table, which spares a job from reading all lines again.
+    A table of monthly series, such as `tillcast.jobs.maintenance.refresh_from_changes` keeps, can
+    stand in for the order table, which spares a job from reading all lines again. It cannot give
+    the measures of a ``spec``, which are 0 in a month without values.
     """
+    if spec.step != "month":
+        raise ValueError("This job works on months; daily models are for train_on_series")
     rows = as_table(orders).read(spark)
-    if "order_date" not in rows.columns and {"ds", "y"} <= set(rows.columns):
+    if "order_date" not in rows.columns and {"ds", "y"} <= set(rows.columns) and not spec.measures:
         return roll_up(require_columns(rows, keys), keys)
-    return monthly_totals(require_columns(rows, [*keys, "order_date", "sales"]), keys)
-
-
-def log_split(audit: Callable[[], DataFrame]) -> None:
-    """Log one line on how the months of all series divide into warm-up, training and test."""
-    log_figures(
-        log,
-        "{count(*)} series with {sum(n_months)} months, {sum(n_train + n_test)} after warm-up:"
-        " {sum(n_train)} for training ({min(train_start)} to {max(train_end)}),"
-        " {sum(n_test)} for testing ({min(test_start)} to {max(test_end)})",
-        audit,
-    )
+    measures = {name: F.zeroifnull(F.expr(value)) for name, value in spec.measures.items()}
+    return monthly_totals(require_columns(rows, [*keys, "order_date", "sales"]), keys, **measures)
+
+
+def stored_series(
+    spark: SparkSession, orders: TableLike, keys: Keys = (), spec: ModelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The gap-free series of an order table, with the measures that a model needs."""
+    return fill_gaps(stored_totals(spark, orders, keys, spec), keys, ("y", *spec.measures))

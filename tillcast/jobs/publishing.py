@@ -1,23 +1,25 @@
 """Publish the actual-versus-forecast table, alone or as the last stage of a whole run."""
 
 import logging
-from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.jobs.features import stored_totals
-from tillcast.jobs.ingest import IngestReport, ingest_exports
-from tillcast.jobs.reporting import log_figures
+from tillcast.jobs.features import stored_series
+from tillcast.jobs.ingest import ExportFormat, IngestReport, ingest_exports
+from tillcast.jobs.reporting import report_fits
 from tillcast.jobs.training import TrainingRun, train_models
 from tillcast.models.design import training_split
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
 from tillcast.models.spec import DEFAULT_SPEC, INTERVAL_WIDTH, PUBLISHED_MONTHS, ModelSpec
-from tillcast.models.store import MODEL_COLUMNS, load_models, verdict
-from tillcast.operators.keyed import Keys
-from tillcast.operators.series import fill_gaps
+from tillcast.models.store import load_models, model_table, saved_spec, verdict
+from tillcast.operators.cleaning import require_columns
+from tillcast.operators.keyed import Keys, side_by_side
+from tillcast.operators.series import amounts_as_doubles, continued_by
 from tillcast.operators.serving import serving_rows
+from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import ParquetTable, TableLike, as_table
 
 log = logging.getLogger(__name__)
@@ -33,18 +35,34 @@ def publish_forecast(
     keys: Keys = (),
     months_ahead: int = PUBLISHED_MONTHS,
     width: float = INTERVAL_WIDTH,
-    spec: ModelSpec = DEFAULT_SPEC,
+    plan: DataFrame | None = None,
+    in_detail: bool = False,
 ) -> int:
     """Replace the serving table from the saved models and today's actuals; return its row count.
 
-    A series without a usable model is published with its actuals alone.
+    The model store tells which cycles and regressors its models have. Measures from the data come
+    from the order table as far as it goes, and then from ``plan``, which must have them per series
+    and month ``ds``. A series without a usable model is published with its actuals alone.
+
+    The table has the dashboard's columns, or ``in_detail`` the predicted months with their measures
+    and every part of the prediction.
     """
     models = load_models(spark, model_store, keys)
-    message = "{count_if(verdict = 'usable')} of {count(*)} saved models are usable"
-    log_figures(log, message, lambda: models.select(verdict(spec).alias("verdict")))
-    forecast = predict(models, keys, months_ahead, width=width, spec=spec)
-    series = fill_gaps(stored_totals(spark, orders, keys), keys)
-    return as_table(serving).replace(serving_rows(series, forecast, keys))
+    spec = saved_spec(models)
+    counts = models.agg(F.count_if(verdict(spec) == "usable"), F.count("*")).first()
+    log.info("%d of %d saved models are usable", *counts)
+    series, inputs = stored_series(spark, orders, keys, spec), None
+    if spec.measures and plan is not None:
+        series = materialise(series, "series")
+        planned = require_columns(plan, [*keys, "ds", *spec.measures])
+        inputs = continued_by(series, planned.select(*keys, "ds", *spec.measures), keys)
+    details = [*spec.measures, "effects"] if in_detail else []
+    forecast = predict(models, keys, months_ahead, True, width, details, spec, inputs)
+    if not in_detail:
+        return as_table(serving).replace(serving_rows(series, forecast, keys))
+    actuals = amounts_as_doubles(series.select(*keys, "ds", "y"), ["y"])
+    months = side_by_side(actuals, forecast, keys).where("trend IS NOT NULL")
+    return as_table(serving).replace(months)
 
 
 class WholeRun(NamedTuple):
@@ -63,13 +81,14 @@ def forecast_from_exports(
     serving: TableLike,
     keys: Keys = (),
     spec: ModelSpec = DEFAULT_SPEC,
+    export_format: ExportFormat = ExportFormat(),
     allow_empty: bool = False,
 ) -> WholeRun:
     """Load, train and publish in order. A stage that fails raises, and later ones do not start."""
     return WholeRun(
-        ingest_exports(spark, folder, orders, allow_empty=allow_empty),
+        ingest_exports(spark, folder, orders, export_format, allow_empty),
         train_models(spark, orders, model_store, keys, spec),
-        publish_forecast(spark, model_store, orders, serving, keys, spec=spec),
+        publish_forecast(spark, model_store, orders, serving, keys),
     )
 
 
@@ -91,15 +110,16 @@ def run_or_resume(
     series, models = (ParquetTable(f"{run_folder}/{stage}") for stage in STAGES[:2])
 
     def build_series() -> DataFrame:
-        return fill_gaps(stored_totals(spark, orders, keys), keys)
+        return stored_series(spark, orders, keys, spec)
 
     def train() -> DataFrame:
         fitted = fit_models(training_split(series.read(spark), keys), keys, spec)
-        return fitted.select(*keys, *MODEL_COLUMNS)
+        return model_table(fitted, keys, spec)
 
     def publish() -> DataFrame:
-        forecast = predict(load_models(spark, models, keys), keys, spec=spec)
-        return serving_rows(series.read(spark), forecast, keys)
+        saved = load_models(spark, models, keys)
+        report_fits(saved)
+        return serving_rows(series.read(spark), predict(saved, keys, spec=spec), keys)
 
     work = dict(zip(STAGES, [(series, build_series), (models, train), (serving, publish)]))
     computed = []
@@ -113,5 +133,5 @@ def run_or_resume(
         else:
             table.replace(compute(), made_from=made_from)
             computed.append(stage)
-        made_from = {"previous_stage": table.current(spark).path, "spec": asdict(spec)}
+        made_from = {"previous_stage": table.current(spark).path, "spec": repr(spec)}
     return computed

@@ -1,19 +1,73 @@
-"""Summary figures for a job's log."""
+"""The summary figures that jobs return. They are computed, and logged, at every log level."""
 
 import logging
-import re
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_FIGURE = re.compile(r"\{(.+?)\}")
+from tillcast.functions.aggregates import error_metrics
 
+log = logging.getLogger(__name__)
 
-def log_figures(log: logging.Logger, message: str, rows: Callable[[], DataFrame]) -> None:
-    """Log a message in which every ``{SQL expression}`` is replaced by its one value for the rows.
 
-    This takes a Spark job, so the rows are asked for only if the message will be shown.
-    """
-    if log.isEnabledFor(logging.INFO):
-        figures = rows().selectExpr(*_FIGURE.findall(message)).first()
-        log.info(_FIGURE.sub("%s", message), *figures)
+class SplitReport(NamedTuple):
+    """How the months of all series divide. Dates are ISO text, or None for an empty period."""
+
+    n_series: int
+    n_months: int
+    n_after_warmup: int
+    n_train: int
+    train_start: str | None
+    train_end: str | None
+    n_test: int
+    test_start: str | None
+    test_end: str | None
+
+
+class FitReport(NamedTuple):
+    """How fitting went. A fit that ran out of steps is used, and counted as not converged."""
+
+    n_fitted: int
+    n_not_converged: int
+    n_failed: int
+    n_too_short: int
+
+
+class ErrorReport(NamedTuple):
+    """The errors over all test months that have a prediction; None if there are none."""
+
+    n_months: int
+    mae: float | None
+    mse: float | None
+    rmse: float | None
+
+
+def report_split(audit: DataFrame) -> SplitReport:
+    """Sum up a `tillcast.operators.features.split_audit`."""
+    figures = ["count(*)", "zeroifnull(sum(n_months))", "zeroifnull(sum(n_train + n_test))"]
+    for half in ("train", "test"):
+        figures += [f"zeroifnull(sum(n_{half}))", f"min({half}_start)", f"max({half}_end)"]
+    report = SplitReport(*audit.selectExpr(*figures).first())
+    log.info(
+        "%d series with %d months, %d after warm-up:"
+        " %d for training (%s to %s), %d for testing (%s to %s)",
+        *report,
+    )
+    return report
+
+
+def report_fits(models: DataFrame) -> FitReport:
+    """Count the outcomes in a stored table of models."""
+    outcomes = ["status = 'ok'", "NOT converged", "status = 'failed'", "status = 'too_short'"]
+    report = FitReport(*models.selectExpr(*(f"count_if({test})" for test in outcomes)).first())
+    level = logging.WARNING if report.n_failed or report.n_not_converged else logging.INFO
+    log.log(level, "Fitted %d models; %d did not converge, %d failed, %d were too short", *report)
+    return report
+
+
+def report_errors(predictions: DataFrame) -> ErrorReport:
+    """Score rows that hold the actual ``y`` and the prediction ``yhat`` of a test month."""
+    report = ErrorReport(*predictions.agg(F.count("yhat"), *error_metrics()).first())
+    log.info("Over %d test months: MAE %s, MSE %s, RMSE %s", *report)
+    return report

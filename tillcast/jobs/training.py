@@ -2,19 +2,28 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.months import months_from
-from tillcast.jobs.features import log_split, stored_totals
-from tillcast.jobs.reporting import log_figures
+from tillcast.jobs.features import stored_series, stored_totals
+from tillcast.jobs.reporting import (
+    ErrorReport,
+    FitReport,
+    SplitReport,
+    report_errors,
+    report_fits,
+    report_split,
+)
+from tillcast.models import pooled
 from tillcast.models.design import training_split
-from tillcast.models.evaluation import fitted_months, holdout_report
+from tillcast.models.evaluation import fitted_months, holdout_predictions, holdout_report
 from tillcast.models.fitting import fit_models
-from tillcast.models.scoring import predict
-from tillcast.models.spec import DEFAULT_SPEC, ModelSpec
-from tillcast.models.store import load_models, save_models, usable_models
+from tillcast.models.scoring import predict, seasonality_settings
+from tillcast.models.spec import DEFAULT_SPEC, Cycle, ModelSpec
+from tillcast.models.store import load_models, save_models, saved_spec, usable_models
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, split_audit
 from tillcast.operators.keyed import Keys, spread, whole_series
 from tillcast.operators.series import fill_gaps
@@ -27,26 +36,45 @@ log = logging.getLogger(__name__)
 STALE_MONTHS = 3
 
 
+class SavedModels(NamedTuple):
+    """Models as read back from their store, how fitting went, and the seasonalities they have."""
+
+    models: DataFrame
+    fits: FitReport
+    seasonalities: list[Cycle]
+
+
+class PooledRun(NamedTuple):
+    """The test ``predictions`` of a model that all series share, and their ``errors``."""
+
+    predictions: DataFrame
+    errors: ErrorReport
+
+
 @dataclass(frozen=True)
 class TrainingRun:
-    """The ``models`` as read back from the store, and the ``split`` series they were fitted to."""
+    """What `train_models` did, with the ``split`` series and the stored ``tested`` months."""
 
     models: DataFrame
+    fits: FitReport
+    seasonalities: list[Cycle]
+    periods: SplitReport
+    errors: ErrorReport
     split: DataFrame
+    tested: DataFrame
     keys: Keys
     spec: ModelSpec
     test_months: int
 
     def scores(self) -> DataFrame:
         """One row per series with its test predictions and their errors."""
-        return holdout_report(self.split, self.models, self._forecast(False), self.keys)
+        return holdout_report(self.tested, self.models, self.keys)
 
     def months(self) -> DataFrame:
         """Every training and test month with its actual, forecast, bounds and components."""
-        return fitted_months(self.split, self._forecast(True), self.keys)
-
-    def _forecast(self, with_history: bool) -> DataFrame:
-        return predict(self.models, self.keys, self.test_months, with_history, spec=self.spec)
+        given = {"spec": self.spec, "inputs": self.split}
+        forecast = predict(self.models, self.keys, self.test_months, **given)
+        return fitted_months(self.split, forecast, self.keys)
 
 
 def train_models(
@@ -63,20 +91,35 @@ def train_models(
     Scores come from the models as read back, so they are those of what will be published. The
     models are not refitted on the test months; pass ``test_months=0`` to train on everything.
     """
-    totals = materialise(stored_totals(spark, orders, keys), "monthly-totals")
-    log_split(lambda: split_audit(totals, keys, test_months, warmup_months))
-    log.info("Fitting with %s", spec)
-    split = training_split(fill_gaps(totals, keys), keys, test_months, warmup_months)
-    save_models(fit_models(split, keys, spec), model_store, keys)
-
-    run = TrainingRun(load_models(spark, model_store, keys), split, keys, spec, test_months)
-    log_figures(
-        log,
-        "Scored {count(mae)} of {count(*)} series on their test months:"
-        " MAE {avg(mae)}, MSE {avg(mse)}, RMSE {sqrt(avg(mse))}",
-        run.scores,
-    )
-    return run
+    totals = materialise(stored_totals(spark, orders, keys, spec), "monthly-totals")
+    periods = report_split(split_audit(totals, keys, test_months, warmup_months))
+    series = fill_gaps(totals, keys, ("y", *spec.measures))
+    split = training_split(series, keys, test_months, warmup_months)
+    saved = train_on_series(split, model_store, keys, spec)
+    forecast = predict(saved.models, keys, test_months, False, spec=spec, inputs=split)
+    tested = holdout_predictions(split, forecast.select(*keys, "ds", "yhat"), keys)
+    tested = materialise(tested, "test-months")
+    errors = report_errors(tested)
+    return TrainingRun(*saved, periods, errors, split, tested, keys, spec, test_months)
+
+
+def train_on_series(
+    series: DataFrame, model_store: TableLike, keys: Keys = (), spec: ModelSpec = DEFAULT_SPEC
+) -> SavedModels:
+    """Replace the model store with models of gap-free series: of all rows, or by ``split``."""
+    split = series if "split" in series.columns else series.withColumn("split", F.lit("train"))
+    save_models(fit_models(split, keys, spec), model_store, keys, spec)
+    models = load_models(series.sparkSession, model_store, keys)
+    settings = seasonality_settings(models).select(*Cycle._fields).distinct()
+    seasonalities = sorted(Cycle(*row) for row in settings.collect())
+    log.info("The saved models have the seasonalities %s", seasonalities)
+    return SavedModels(models, report_fits(models), seasonalities)
+
+
+def evaluate_pooled_regression(spark: SparkSession, orders: TableLike, keys: Keys) -> PooledRun:
+    """Fit one linear model to the features of all series, and score it one step ahead."""
+    predictions = pooled.one_step_predictions(stored_series(spark, orders, keys), keys)
+    return PooledRun(predictions, report_errors(predictions))
 
 
 def retrain_stale(
@@ -94,11 +137,14 @@ def retrain_stale(
     ``replaced`` or ``kept``. A series that cannot be fitted keeps whatever row it had.
     """
     saved = load_models(spark, model_store, keys)
-    split = training_split(fill_gaps(stored_totals(spark, orders, keys), keys), keys)
+    if saved_spec(saved).definition != spec.definition:
+        raise ValueError("The saved models have other cycles or regressors; train all of them anew")
+    split = training_split(stored_series(spark, orders, keys, spec), keys)
     stale = _stale_series(split, usable_models(saved, spec), keys, stale_months)
-    refitted = fit_models(stale, keys, spec)
+    refitted = materialise(fit_models(stale, keys, spec), "refitted-models")
+    report_fits(refitted)
     merged = materialise(_merge(saved, refitted.where("status = 'ok'"), keys), "merged-models")
-    save_models(merged, target, keys)
+    save_models(merged, target, keys, spec)
     shown = ("action", "status", "n_train", "train_start", "train_end", "train_rmse")
     return merged.select(*keys, *shown)
 

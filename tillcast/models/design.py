@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import model_form
-from tillcast.functions.aggregates import in_month_order
-from tillcast.functions.months import months_from
+from tillcast.functions.months import STEPS
 from tillcast.models.spec import DEFAULT_SPEC, MIN_TRAINING_MONTHS, ModelSpec
 from tillcast.operators.features import TEST_MONTHS, WARMUP_MONTHS, split_label
 from tillcast.operators.keyed import Keys, spread
@@ -34,32 +33,33 @@ def training_windows(
     ``history`` lists the training totals in month order, and ``regressor_values`` has such a list
     for each regressor. Period and parameters are null for a series with too few training months.
     """
+    inputs = [f"double({value}) AS x{r}" for r, value in enumerate(spec.regressors.values())]
+    row = f"struct({', '.join(['ds', 'double(y) AS y', *inputs])})"
     months = split.select(
         *keys,
         F.expr("if(split = 'train', ds, NULL) AS ds"),
-        F.expr("if(split = 'train', double(y), NULL) AS y"),
+        F.expr(f"if(split = 'train', {row}, NULL) AS _row"),
     )
     summary = {
         "train_start": "min(ds)",
         "train_end": "max(ds)",
-        "y_scale": "coalesce(nullif(max(abs(y)), 0), 1)",
+        "y_scale": "coalesce(nullif(max(abs(_row.y)), 0), 1)",
     }
     has_gaps = F.raise_error("Training months must be consecutive; fill the series' gaps first")
     windows = months.groupBy(*keys).agg(
-        F.when(months_from(F.min("ds"), F.max("ds")) + 1 != F.count("ds"), has_gaps)
+        F.when(STEPS[spec.step].between(F.min("ds"), F.max("ds")) + 1 != F.count("ds"), has_gaps)
         .otherwise(F.count("ds").cast("int"))
         .alias("n_train"),
         *(
             F.expr(f"if(count(ds) >= {MIN_TRAINING_MONTHS}, {value}, NULL) AS {name}")
             for name, value in summary.items()
         ),
-        in_month_order(F.col("y")).alias("history"),
+        F.sort_array(F.collect_list("_row")).alias("_rows"),
     )
-    columns = {
-        "changepoints": _changepoints(spec.max_changepoints),
-        "regressor_values": _regressor_values(spec),
-    }
-    return windows.withColumns(columns).withColumn("regressors", _regressor_statistics(spec))
+    values = F.array(*(f"_rows.x{r}" for r in range(len(inputs)))).cast("array<array<double>>")
+    columns = {"history": F.col("_rows.y"), "changepoints": _changepoints(spec)}
+    windows = windows.withColumns(columns | {"regressor_values": values}).drop("_rows")
+    return windows.withColumn("regressors", _regressor_statistics(spec))
 
 
 def trend_columns(windows: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -79,10 +79,17 @@ def trend_columns(windows: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
-def extend_months(windows: DataFrame, months_ahead: int, with_history: bool = True) -> DataFrame:
-    """Repeat each training window or model for the months ``ds`` that it is to predict."""
-    first = "train_start" if with_history else F.add_months("train_end", 1)
-    months = expand_months(windows, first, F.add_months("train_end", months_ahead))
+def predicted_span(ahead: int, with_history: bool, step: str) -> tuple[Column, Column]:
+    """The first and the last ``ds`` that a model is to predict."""
+    after, last = (F.expr(f"{STEPS[step].advance}(train_end, {n:d})") for n in (1, ahead))
+    return F.col("train_start") if with_history else after, last
+
+
+def extend_months(
+    windows: DataFrame, months_ahead: int, with_history: bool = True, step: str = "month"
+) -> DataFrame:
+    """Repeat each training window or model for the months, or days, that it is to predict."""
+    months = expand_months(windows, *predicted_span(months_ahead, with_history, step), step)
     return months.withColumn("is_future", F.expr("ds > train_end"))
 
 
@@ -106,34 +113,33 @@ def effect_columns(
     return phased.withColumns(columns).select(*keys, "ds", "is_future", *columns)
 
 
-def _regressor_values(spec: ModelSpec) -> Column:
-    months = "transform(sequence(0, n_train - 1), row -> add_months(train_start, row))"
-    lists = (f"transform({months}, ds -> double({value}))" for value in spec.regressors.values())
-    return F.expr(f"array({', '.join(lists)})").cast("array<array<double>>")
-
-
 def _regressor_statistics(spec: ModelSpec) -> Column:
-    """Mean and sample deviation (1 if constant), summed in month order so that they never vary."""
+    """Mean and sample deviation, summed in month order so that they never vary.
+
+    A regressor that is constant, but for rounding errors, gets the deviation 1.
+    """
     names = f"CAST(array({', '.join(map(repr, spec.regressors))}) AS array<string>)"
     mean = f"{model_form.array_sum('xs')} / n_train"
     squares = model_form.array_sum("transform(r.xs, x -> (x - r.mean) * (x - r.mean))")
+    is_constant = "array_max(r.xs) - array_min(r.xs) <= 1e-12 * abs(r.mean)"
     return F.expr(f"""
         CASE WHEN train_start IS NOT NULL THEN transform(
             zip_with({names}, regressor_values, (name, xs) -> struct(name, xs, {mean} AS mean)),
             r -> struct(
                 r.name AS name,
                 r.mean AS mean,
-                if(array_min(r.xs) = array_max(r.xs), 1D, sqrt({squares} / (n_train - 1))) AS std
+                if({is_constant}, 1D, sqrt({squares} / (n_train - 1))) AS std
             )
         ) END
     """)
 
 
-def _changepoints(most: int) -> Column:
+def _changepoints(spec: ModelSpec) -> Column:
     """Scaled times of evenly spaced months in the first four fifths of the training period."""
     last_row = "(4 * n_train DIV 5 - 1)"
-    count = f"least({last_row}, {most:d})"
-    time = model_form.scaled_time(f"add_months(train_start, int(rint(j * {last_row} / {count})))")
+    count = f"least({last_row}, {spec.max_changepoints:d})"
+    row = f"int(rint(j * {last_row} / {count}))"
+    time = model_form.scaled_time(f"{STEPS[spec.step].advance}(train_start, {row})")
     return F.expr(
         f"CASE WHEN {count} > 0 THEN transform(sequence(1, {count}), j -> {time})"
         " WHEN train_start IS NOT NULL THEN array() END"

@@ -34,11 +34,8 @@ def holdout_predictions(split: DataFrame, forecast: DataFrame, keys: Keys = ())
     return side_by_side(actuals, forecast, keys).where("y IS NOT NULL")
 
 
-def holdout_report(
-    split: DataFrame, models: DataFrame, forecast: DataFrame, keys: Keys = ()
-) -> DataFrame:
-    """One row per series, fitted or not, with its test predictions and their errors."""
-    months = holdout_predictions(split, forecast, keys)
+def holdout_report(months: DataFrame, models: DataFrame, keys: Keys = ()) -> DataFrame:
+    """One row per series, fitted or not, with its `holdout_predictions` and their errors."""
     rows = months.unionByName(models.select(*keys, "status", "n_train"), allowMissingColumns=True)
     return rows.groupBy(*keys).agg(
         F.max("status").alias("status"),

@@ -5,13 +5,14 @@ kilobytes cross into Python, where series of similar length are solved together
 """
 
 from collections.abc import Iterator
+from datetime import date
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.months import month_number
+from tillcast.functions.months import STEPS
 from tillcast.models import solver
 from tillcast.models.design import training_windows
 from tillcast.models.spec import DEFAULT_SPEC, MIN_TRAINING_MONTHS, ModelSpec
@@ -59,19 +60,22 @@ def fit_models(
         "history",
         "y_scale",
         "changepoints",
-        month_number("train_start").alias("first_month"),
+        STEPS[spec.step].between(F.lit(date(1970, 1, 1)), "train_start").alias("first_step"),
         F.flatten("regressor_values").alias("regressor_values"),
         F.col("regressors.mean").alias("means"),
         F.col("regressors.std").alias("deviations"),
         changepoint_prior_scale.cast("double").alias("prior_scale"),
     )
-    season = F.struct(
-        F.lit(spec.season_name).alias("name"),
-        F.lit(float(spec.period)).alias("period"),
-        F.lit(spec.fourier_order).alias("fourier_order"),
-        F.lit(float(spec.season_prior_scale)).alias("prior_scale"),
-        F.lit("multiplicative").alias("mode"),
-    )
+    seasons = [
+        F.struct(
+            F.lit(name).alias("name"),
+            F.lit(float(period)).alias("period"),
+            F.lit(order).alias("fourier_order"),
+            F.lit(float(spec.season_prior_scale)).alias("prior_scale"),
+            F.lit("multiplicative").alias("mode"),
+        )
+        for name, period, order in spec.seasonalities
+    ]
     status = (
         F.when(F.col("n_train") < MIN_TRAINING_MONTHS, "too_short")
         .when(F.isnull("objective"), "failed")
@@ -83,7 +87,7 @@ def fit_models(
         .withColumn("_fit", fit.asNondeterministic()(window))
         .select("*", "_fit.*")
         .withColumn("status", status)
-        .withColumn("seasonalities", F.when(F.col("status") == "ok", F.array(season)))
+        .withColumn("seasonalities", F.when(F.col("status") == "ok", F.array(seasons)))
         .select(*keys, *MODEL_COLUMNS, "objective", "train_rmse")
     )
 
@@ -123,15 +127,20 @@ def _fit_stack(stack: pd.DataFrame, length: int, spec: ModelSpec) -> Iterator[tu
 def _problem(stack: pd.DataFrame, length: int, spec: ModelSpec) -> solver.Problem:
     """The matrices of `tillcast.functions.model_form`, with axes series, month and column."""
     n = stack["n_train"].to_numpy("int64")
-    months = stack["first_month"].to_numpy("int64")[:, None] + np.arange(length)
-    days = months.astype("datetime64[M]").astype("datetime64[D]").astype(float)[..., None]
+    steps = stack["first_step"].to_numpy("int64")[:, None] + np.arange(length)
+    dates = steps.astype(f"datetime64[{STEPS[spec.step].unit}]")
+    days = dates.astype("datetime64[D]").astype(float)[..., None]
     elapsed = days - days[:, :1]
     t = elapsed / elapsed[np.arange(len(n)), n - 1][:, None]
     changepoints = _padded(stack["changepoints"], spec.max_changepoints, np.inf)
     trend = np.concatenate([t, np.ones_like(t), np.maximum(t - changepoints[:, None], 0)], axis=2)
     trend[np.arange(length) >= n[:, None]] = 0
 
-    angles = 2 * np.pi * days / spec.period * np.arange(1, spec.fourier_order + 1)
+    cycles = [
+        2 * np.pi * days / period * np.arange(1, order + 1)
+        for _, period, order in spec.seasonalities
+    ]
+    angles = np.concatenate(cycles, axis=2)
     waves = np.stack([np.sin(angles), np.cos(angles)], axis=3).reshape(len(n), length, -1)
     values = np.zeros((len(n), length, len(spec.regressors)))
     for own, months_trained, flat in zip(values, n, stack["regressor_values"]):
@@ -139,7 +148,7 @@ def _problem(stack: pd.DataFrame, length: int, spec: ModelSpec) -> solver.Proble
     means, deviations = (np.stack(stack[name].values)[:, None] for name in ("means", "deviations"))
     effects = np.concatenate([waves, (values - means) / deviations], axis=2)
 
-    widths = [2, spec.max_changepoints, 2 * spec.fourier_order, len(spec.regressors)]
+    widths = [2, spec.max_changepoints, waves.shape[2], len(spec.regressors)]
     scales = [spec.trend_prior_scale, np.inf, spec.season_prior_scale, spec.regressor_prior_scale]
     ridge = np.tile(np.repeat(scales, widths) ** -2.0, (len(n), 1))
     lasso = np.repeat([0, 1, 0, 0], widths) / stack["prior_scale"].to_numpy()[:, None]

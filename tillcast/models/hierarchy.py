@@ -31,13 +31,17 @@ def node_series(store_totals: DataFrame, stores: DataFrame) -> DataFrame:
     return fill_gaps(totals, NODE, through=last_month)
 
 
-def base_forecasts(
-    series: DataFrame, spec: ModelSpec = DEFAULT_SPEC, months_ahead: int = 12
-) -> DataFrame:
-    """Each node's own forecast ``base_yhat``, made without regard to the other nodes."""
+def node_models(series: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """A model of the whole history of each node that has enough of it."""
     is_long = F.col("n_months") >= MIN_FITTED_MONTHS
     training = with_extent(series, NODE).where(is_long).withColumn("split", F.lit("train"))
-    models = fit_models(training, NODE, spec)
+    return fit_models(training, NODE, spec)
+
+
+def base_forecasts(
+    series: DataFrame, models: DataFrame, spec: ModelSpec = DEFAULT_SPEC, months_ahead: int = 12
+) -> DataFrame:
+    """Each node's own forecast ``base_yhat``: from its model if it has one, or else its mean."""
     fitted = predict(models, NODE, months_ahead, with_history=False, spec=spec)
     means = expand_months(
         series_extent(series, NODE, mean=mean_amount("y")),

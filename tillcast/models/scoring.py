@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import model_form
-from tillcast.models.design import extend_months
+from tillcast.models.design import extend_months, predicted_span
 from tillcast.models.spec import DEFAULT_SPEC, INTERVAL_WIDTH, PUBLISHED_MONTHS, ModelSpec
 from tillcast.models.store import usable_models
+from tillcast.operators.cleaning import require_columns
 from tillcast.operators.keyed import Keys, spread
 
 FORECAST_COLUMNS = ("yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "extra")
@@ -20,15 +21,30 @@ def predict(
     width: float = INTERVAL_WIDTH,
     keep: Keys = (),
     spec: ModelSpec = DEFAULT_SPEC,
+    inputs: DataFrame | None = None,
 ) -> DataFrame:
     """The forecast of every usable model for its training months and ``months_ahead`` more.
 
     Models are dealt out by key before they are expanded to months, so the forecast comes out
-    partitioned like a series without being shuffled itself. ``keep`` names columns of the models to
-    carry along. Of ``spec`` only the regressors matter; all else is stored in the models.
+    partitioned like a series without being shuffled itself. ``keep`` names further columns of
+    `score` or of the models. Of ``spec`` only the definition matters; all else is in the models.
+
+    Models with measures need ``inputs``, which gives those per series and month. They predict only
+    the months that it has.
     """
-    months = extend_months(spread(usable_models(models, spec), keys), months_ahead, with_history)
-    return score(months, width, spec).select(*keys, "ds", "is_future", *FORECAST_COLUMNS, *keep)
+    models = spread(usable_models(models, spec), keys)
+    if not spec.measures:
+        months = extend_months(models, months_ahead, with_history, spec.step)
+    elif inputs is None:
+        raise ValueError(f"The models need {list(spec.measures)} for the months to predict")
+    else:
+        given = require_columns(inputs, spec.measures).select(*keys, "ds", *spec.measures)
+        months = _with_inputs(models, given, keys).withColumn("is_future", F.expr("ds > train_end"))
+        first, last = predicted_span(months_ahead, with_history, spec.step)
+        months = months.where(F.col("ds").between(first, last))
+    cycles = [cycle.name for cycle in spec.cycles]
+    scored = score(months, width, spec)
+    return scored.select(*keys, "ds", "is_future", *FORECAST_COLUMNS, *cycles, *keep)
 
 
 def score(
@@ -36,10 +52,17 @@ def score(
 ) -> DataFrame:
     """Add `FORECAST_COLUMNS` to rows that hold a month ``ds`` and a usable model, or no model.
 
-    The bounds are a normal approximation and involve no simulation, so they are the same in every
-    run. Nothing is clipped at zero.
+    Each further cycle gets a column of its name, and ``effects`` lists the parts of ``extra``. The
+    bounds are a normal approximation and involve no simulation, so they are the same in every run.
+    Nothing is clipped at zero.
     """
-    deviation = model_form.forecast_deviation("_t", "1 + yearly + extra")
+    cycles = {
+        name: model_form.further_cycle(place, order)
+        for place, (name, _, order) in enumerate(spec.cycles, 1)
+    }
+    effects = model_form.regressor_effects(spec.regressors)
+    factor = " + ".join(["1 + yearly", *cycles, "extra"])
+    deviation = model_form.forecast_deviation("_t", factor)
     return (
         months.selectExpr(
             "*",
@@ -51,11 +74,13 @@ def score(
             "*",
             f"{model_form.trend('_t')} AS trend",
             f"{model_form.yearly_effect('_angle', '_weights')} AS yearly",
-            f"{model_form.regressor_effect(spec.regressors)} AS extra",
+            *(f"{effect} AS {name}" for name, effect in cycles.items()),
+            f"{' + '.join(['0D', *effects])} AS extra",
+            f"CAST(array({', '.join(effects)}) AS array<double>) AS effects",
         )
         .selectExpr(
             "*",
-            "trend * (1 + yearly + extra) AS yhat",
+            f"trend * ({factor}) AS yhat",
             f"{model_form.band_multiplier(width)}D * {deviation} AS _reach",
         )
         .selectExpr(
@@ -90,3 +115,9 @@ def summarise_models(models: DataFrame, keys: Keys = ()) -> DataFrame:
             "array_max(_effects) - array_min(_effects) AS yearly_swing",
         )
     )
+
+
+def _with_inputs(models: DataFrame, inputs: DataFrame, keys: Keys) -> DataFrame:
+    """Join on the series alone, so that a model is shuffled once and not once for every month."""
+    series = F.struct(F.lit(0), *keys).alias("_series")
+    return models.select(series, "*").join(inputs.select(series, "*").drop(*keys), "_series")

@@ -1,11 +1,11 @@
 """Settings of the trend-and-season model."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import NamedTuple, Self
 
-from tillcast.functions.model_form import fourier_terms, season_angle
-from tillcast.functions.months import CALENDAR_REGRESSORS
+from tillcast.functions.months import CALENDAR_REGRESSORS, STEPS
 
 # The share of outcomes that published bounds are meant to hold.
 INTERVAL_WIDTH = 0.95
@@ -13,6 +13,15 @@ INTERVAL_WIDTH = 0.95
 PUBLISHED_MONTHS = 24
 # A line needs two points.
 MIN_TRAINING_MONTHS = 2
+_DEFINING = ("regressors", "measures", "cycles", "step")
+
+
+class Cycle(NamedTuple):
+    """A seasonality: its name, its length in days, and its number of harmonics."""
+
+    name: str
+    period: float
+    fourier_order: int
 
 
 @dataclass(frozen=True)
@@ -22,8 +31,9 @@ class ModelSpec:
     The defaults are a linear trend with sparse changes of slope, multiplied by a yearly cycle of
     ten harmonics and by the effects of year, month and quarter.
 
-    ``regressors`` maps names to numeric SQL expressions of the month ``ds``. A model stores only
-    their names, so it can be used only with a spec that has the same ones.
+    ``cycles`` are further seasonalities, each predicted in a column of its name. ``regressors``
+    maps names to numeric SQL expressions of ``ds`` and of the ``measures``, which are SQL
+    aggregates over a month's order lines. ``step`` is ``month`` or ``day``.
     """
 
     changepoint_prior_scale: float = 0.05
@@ -37,6 +47,9 @@ class ModelSpec:
     regressors: Mapping[str, str] = field(
         default_factory=lambda: {name: f"{name}(ds)" for name in CALENDAR_REGRESSORS}
     )
+    measures: Mapping[str, str] = field(default_factory=dict)
+    cycles: tuple[Cycle, ...] = ()
+    step: str = "month"
 
     def __post_init__(self):
         scales = [name for name in vars(self) if name.endswith("_scale")]
@@ -45,17 +58,42 @@ class ModelSpec:
                 raise ValueError(f"{name} must be positive, not {getattr(self, name)}")
         if self.max_changepoints < 0:
             raise ValueError("max_changepoints must not be negative")
-        if not all(name.isidentifier() for name in self.regressors):
-            raise ValueError(f"Regressor names must be identifiers: {list(self.regressors)}")
+        if not all(cycle.period > 0 and cycle.fourier_order > 0 for cycle in self.cycles):
+            raise ValueError(f"Periods and orders must be positive: {self.cycles}")
+        if self.step not in STEPS:
+            raise ValueError(f"step must be one of {list(STEPS)}, not {self.step}")
+        names = [*self.regressors, *self.measures, *(cycle.name for cycle in self.cycles)]
+        if not all(name.isidentifier() for name in names):
+            raise ValueError(f"Names must be identifiers: {names}")
+
+    @property
+    def seasonalities(self) -> tuple[Cycle, ...]:
+        """All cycles in the order of their coefficients, the yearly one first."""
+        return Cycle(self.season_name, self.period, self.fourier_order), *self.cycles
+
+    @property
+    def definition(self) -> str:
+        """As JSON, everything that prediction needs and that a model's numbers do not tell."""
+        return json.dumps({name: getattr(self, name) for name in _DEFINING})
+
+    @classmethod
+    def from_definition(cls, definition: str) -> Self:
+        """A spec with which to predict from the models that have this `definition`."""
+        parts = json.loads(definition)
+        return cls(**parts | {"cycles": tuple(Cycle(*cycle) for cycle in parts["cycles"])})
 
     def with_regressors(self, **expressions: str) -> Self:
         """This spec with further regressors, such as ``days="day(last_day(ds))"``."""
         return replace(self, regressors={**self.regressors, **expressions})
 
+    def with_measures(self, **aggregates: str) -> Self:
+        """This spec with regressors from the data, such as ``mean_discount="avg(discount)"``."""
+        measured = replace(self, measures={**self.measures, **aggregates})
+        return measured.with_regressors(**{name: name for name in aggregates})
+
     def with_cycle(self, name: str, period: float, order: int) -> Self:
-        """This spec with another cycle of ``period`` days, whose effect is part of ``extra``."""
-        terms = enumerate(fourier_terms(season_angle(period), order), 1)
-        return self.with_regressors(**{f"{name}_{number}": term for number, term in terms})
+        """This spec with another seasonality, of ``period`` days."""
+        return replace(self, cycles=(*self.cycles, Cycle(name, period, order)))
 
 
 DEFAULT_SPEC = ModelSpec()

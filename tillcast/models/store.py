@@ -35,15 +35,38 @@ _LISTS = (
 )
 
 
-def save_models(models: DataFrame, store: TableLike, keys: Keys = ()) -> int:
+def model_table(models: DataFrame, keys: Keys = (), spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The rows to store. Models of other than the usual form carry their ``definition``."""
+    rows = models.select(*keys, *MODEL_COLUMNS)
+    if spec.definition == DEFAULT_SPEC.definition:
+        return rows
+    return rows.withColumn("definition", F.lit(spec.definition))
+
+
+def save_models(
+    models: DataFrame, store: TableLike, keys: Keys = (), spec: ModelSpec = DEFAULT_SPEC
+) -> int:
     """Replace the model store, and return how many series it holds."""
-    return as_table(store).replace(models.select(*keys, *MODEL_COLUMNS))
+    return as_table(store).replace(model_table(models, keys, spec))
+
+
+def saved_spec(models: DataFrame, if_empty: ModelSpec = DEFAULT_SPEC) -> ModelSpec:
+    """The spec with which to predict from loaded models.
+
+    A definition holds SQL that will be run, so a model store deserves the same care as code.
+    """
+    if "definition" not in models.columns:
+        return DEFAULT_SPEC
+    first, last = models.agg(F.min("definition"), F.max("definition")).first()
+    if first != last:
+        raise ValueError("The model store holds models of different definitions")
+    return ModelSpec.from_definition(first) if first else if_empty
 
 
 def load_models(spark: SparkSession, store: TableLike, keys: Keys = ()) -> DataFrame:
     """Read the model store; raise if it is absent, or is not a model table for these keys."""
     models = as_table(store).read(spark)
-    found = dict(models.dtypes)
+    found = dict(models.drop("definition").dtypes)
     faults = [f"{name} is missing" for name in (*keys, *MODEL_COLUMNS) if name not in found]
     for name, kind in found.items():
         if name not in (*keys, *MODEL_COLUMNS):
@@ -59,25 +82,26 @@ def verdict(spec: ModelSpec = DEFAULT_SPEC) -> Column:
     """``usable``, or else the first thing that is wrong with a row of the model store."""
     nulls = [f"{name} IS NULL" for name in MODEL_COLUMNS]
     nulls += [f"exists({values}, entry -> entry IS NULL)" for values in _LISTS]
-    season, regressors = "get(seasonalities, 0)", ", ".join(map(repr, spec.regressors))
+    cycles, regressors = len(spec.seasonalities), ", ".join(map(repr, spec.regressors))
+    waves = " + ".join(f"2L * get(seasonalities, {n}).fourier_order" for n in range(cycles))
     return F.expr(f"""
         CASE
             WHEN status IS DISTINCT FROM 'ok' THEN 'not_fitted'
             WHEN {" OR ".join(nulls)} THEN 'null_parameter'
             WHEN train_end <= train_start THEN 'bad_period'
-            WHEN size(seasonalities) != 1 OR {season}.period <= 0 OR {season}.fourier_order <= 0
-                THEN 'bad_seasonality'
+            WHEN size(seasonalities) != {cycles} OR array_min(seasonalities.period) <= 0
+                OR array_min(seasonalities.fourier_order) <= 0 THEN 'bad_seasonality'
             WHEN regressors.name != array({regressors}) OR array_min(regressors.std) <= 0
                 THEN 'bad_regressors'
             WHEN size(delta) != size(changepoints)
-                OR size(beta) != 2L * {season}.fourier_order + size(regressors) THEN 'bad_length'
+                OR size(beta) != {waves} + size(regressors) THEN 'bad_length'
             ELSE 'usable'
         END
     """)
 
 
 def usable_models(models: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The models that can predict, given the regressors of ``spec``."""
+    """The models that can predict, given the cycles and regressors of ``spec``."""
     return models.where(verdict(spec) == "usable")
 
 

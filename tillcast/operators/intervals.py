@@ -12,14 +12,18 @@ from tillcast.functions.model_form import band_multiplier
 from tillcast.functions.months import months_from
 from tillcast.operators.accuracy import outcomes
 from tillcast.operators.dimensions import with_region
-from tillcast.operators.keyed import Keys, side_by_side, whole_series
+from tillcast.operators.keyed import Keys, month_order, side_by_side, whole_series
 from tillcast.operators.measures import sales_variance
 from tillcast.operators.ordering import exact_quantile
 from tillcast.operators.runs import half_width, horizon, latest_run
+from tillcast.operators.series import amounts_as_doubles, expand_months, fill_gaps, with_extent
 from tillcast.sources.scratch import materialise
 
 # The share of outcomes that the bounds of issued runs are meant to hold.
 ISSUED_BAND = Fraction(95, 100)
+# A store counts as trading if it has lines in any of the company's last so many months.
+TRADING_MONTHS = 3
+_STORE = ("store_id",)
 
 
 def calibrate_bands(
@@ -106,30 +110,41 @@ def next_year_totals(
     """Bounds on the total of the twelve months after the last actual, by region and company.
 
     Adding monthly bounds would assume that all errors point the same way, and adding variances
-    that none are related; `error_shares` places the total between the two. A month without a band
-    borrows its store's mean one, or failing that is as uncertain as it is large. ``n_stores`` and
-    ``store_months`` show how much of the year the latest runs cover.
+    that none are related; `error_shares` places the total between the two.
+
+    Every store that is trading, or whose latest run reaches into the year, adds all twelve months.
+    Those without an issued forecast are the ``filled_months``, and make up the ``filled_share`` of
+    the total; see `_stand_ins`. An issued month without a band borrows its store's mean one, or
+    failing that is as uncertain as it is large.
     """
     series = materialise(series, "series")
     shares = error_shares(series, runs)
     last_month = F.lit(series.agg(F.max("ds")).first()[0]).cast("date")
     stated = _stated_deviation()
-    deviation = F.coalesce(stated, F.avg(stated).over(whole_series(["store_id"])), F.abs("yhat"))
-    cells = (
-        latest_run(runs, ["store_id"])
-        .withColumn("sd", deviation)
+    deviation = F.coalesce(stated, F.avg(stated).over(whole_series(_STORE)), F.abs("yhat"))
+    issued = (
+        latest_run(runs, _STORE)
+        .select(*_STORE, "ds", "yhat", deviation.alias("sd"))
         .where(months_from(last_month, "ds").between(1, 12))
     )
+    cells = side_by_side(issued, _stand_ins(series, last_month), _STORE).selectExpr(
+        *_STORE,
+        "ds",
+        "yhat IS NOT NULL AS is_issued",
+        "coalesce(yhat, stand_in) AS yhat",
+        "coalesce(sd, stand_in_sd) AS sd",
+    )
     levels = F.array(
         F.struct(F.lit("region").alias("level"), F.col("sales_region")),
         F.struct(F.lit("company").alias("level"), F.lit(None).alias("sales_region")),
     )
     node = ["level", "sales_region"]
-    members = with_region(cells, stores).select(F.inline(levels), "store_id", "ds", "yhat", "sd")
+    members = with_region(cells, stores).select(F.inline(levels), *cells.columns)
     by_store_or_month = [[*node, "store_id"], [*node, "ds"]]
     margins = members.groupingSets(by_store_or_month, *node, "store_id", "ds").agg(
         (F.grouping("ds") == 1).alias("by_store"),
-        F.count("*").alias("cells"),
+        F.count_if("is_issued").alias("issued_months"),
+        F.expr("sum(if(is_issued, 0, yhat)) AS filled"),
         F.sum("yhat").alias("yhat"),
         F.sum("sd").alias("sd"),
         F.sum(F.pow("sd", 2)).alias("own"),
@@ -145,7 +160,8 @@ def next_year_totals(
         F.add_months(last_month, 1).alias("first_month"),
         F.add_months(last_month, 12).alias("last_month"),
         F.count_if(by_store).alias("n_stores"),
-        F.sum(F.when(by_store, F.col("cells"))).alias("store_months"),
+        F.sum(F.when(by_store, 12 - F.col("issued_months"))).alias("filled_months"),
+        F.try_divide(F.sum("filled"), F.sum("yhat")).alias("filled_share"),
         total_where(by_store, "yhat").alias("total_forecast"),
         F.sqrt(variance).alias("total_sd"),
     )
@@ -153,5 +169,26 @@ def next_year_totals(
     return totals.withColumns({"total_lower": middle - reach, "total_upper": middle + reach})
 
 
+def _stand_ins(series: DataFrame, last_month: Column) -> DataFrame:
+    """For each trading store and month of next year, what to expect if no forecast was issued.
+
+    That is the same month of last year, or the store's mean if it had not opened then. Its
+    deviation is the error that repeating a year last had, or else the spread of the store's months,
+    or else as large as the amount. Of a store that has stopped trading, nothing is expected.
+    """
+    ended = with_extent(amounts_as_doubles(series, ["y"]), _STORE)
+    trading = ended.where(months_from("last_month", last_month) < TRADING_MONTHS)
+    months = fill_gaps(trading.select(*_STORE, "ds", "y"), _STORE, through=last_month)
+    compared = months.withColumn("change", F.col("y") - F.lag("y", 12).over(month_order(_STORE)))
+    stores = compared.where(months_from("ds", last_month) < 12).groupBy(*_STORE).agg(
+        F.expr("map_from_entries(collect_list(struct(month(ds), y))) AS last_year"),
+        F.expr("avg(y) AS mean"),
+        F.expr("coalesce(sqrt(avg(change * change)), stddev(y), abs(avg(y))) AS stand_in_sd"),
+    )
+    year = expand_months(stores, F.add_months(last_month, 1), F.add_months(last_month, 12))
+    expected = "coalesce(last_year[month(ds)], mean) AS stand_in"
+    return year.selectExpr(*_STORE, "ds", expected, "stand_in_sd")
+
+
 def _stated_deviation() -> Column:
     return half_width() / band_multiplier(float(ISSUED_BAND))

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.model_form import band_multiplier
 from tillcast.functions.months import months_from
 from tillcast.operators.keyed import Keys
 
 RUN_VALUES = ("yhat", "yhat_lower", "yhat_upper", "trend", "yearly")
+# A fraction of a trend that rounds to no cent means nothing.
+_LEAST_TREND = 0.005
 
 
 def horizon() -> Column:
@@ -34,6 +37,26 @@ def standing_forecasts(runs: DataFrame, keys: Keys) -> DataFrame:
     return _newest(runs.where(horizon() >= 1), [*keys, "ds"])
 
 
+def combined_forecast(forecasts: DataFrame, given_width: float = 0.95) -> DataFrame:
+    """The forecasts of all series added up by month, with their yearly effect and an 80% band.
+
+    ``yearly`` stays a fraction of the trend. Errors count as independent between series, and one
+    without bounds, which are taken to have the ``given_width``, gets the others' mean variance.
+    """
+    deviation = F.expr("yhat_upper - yhat_lower") / (2 * band_multiplier(given_width))
+    trend = F.sum("trend")
+    months = forecasts.groupBy("ds").agg(
+        F.count("*").alias("n_stores"),
+        F.count(deviation).alias("n_banded"),
+        F.sum("yhat").alias("yhat"),
+        trend.alias("trend"),
+        F.when(F.abs(trend) >= _LEAST_TREND, F.expr("sum(trend * yearly)") / trend).alias("yearly"),
+        F.sqrt(F.count("*") * F.avg(deviation * deviation)).alias("sd"),
+    )
+    middle, reach = F.col("yhat"), band_multiplier(0.8) * F.col("sd")
+    return months.withColumns({"lower_80": middle - reach, "upper_80": middle + reach})
+
+
 def revisions(runs: DataFrame, keys: Keys) -> DataFrame:
     """The versions of each month's forecast, when each held, and how it moved from the last."""
     versions = Window.partitionBy(*keys, "ds").orderBy("issued_on")

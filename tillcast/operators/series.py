@@ -1,6 +1,6 @@
 """Roll order lines up to monthly series.
 
-`monthly_totals` is the only step here that sees order lines. It sums before it shuffles, so a
+Only `monthly_totals` and `daily_totals` see order lines. They sum before they shuffle, so a
 store with a third of all lines sends as little as any other; all later steps see one row per
 series and month.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import TOTAL_TYPE, sum_amounts
-from tillcast.functions.months import month_start, months_from
+from tillcast.functions.months import STEPS, month_start, months_from
 from tillcast.operators.keyed import Keys, month_order, spread, whole_series
 
 
@@ -25,22 +25,33 @@ def monthly_totals(lines: DataFrame, keys: Keys = (), **measures: Column) -> Dat
     return months.agg(sum_amounts("sales").alias("y"), *named)
 
 
+def daily_totals(lines: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Total sales ``y`` per series and day ``ds`` that has lines."""
+    days = dated_amounts(lines).groupBy(*keys, F.col("order_date").cast("date").alias("ds"))
+    return days.agg(sum_amounts("sales").alias("y"))
+
+
 def roll_up(totals: DataFrame, keys: Keys = ()) -> DataFrame:
     """Add monthly totals up to one per series and month, for series identified by ``keys``."""
     return totals.groupBy(*keys, "ds").agg(F.sum("y").cast(TOTAL_TYPE).alias("y"))
 
 
 def fill_gaps(
-    totals: DataFrame, keys: Keys = (), zero: Keys = ("y",), through: Column | None = None
+    totals: DataFrame,
+    keys: Keys = (),
+    zero: Keys = ("y",),
+    through: Column | None = None,
+    step: str = "month",
 ) -> DataFrame:
-    """Add the empty months between a series' first and its last, or the month ``through``.
+    """Add the empty months, or days, between a series' first and its last, or ``through``.
 
     In added months the columns named in ``zero`` are 0 and all other measures are null.
     """
-    after_last = F.add_months("ds" if through is None else through, 1)
+    advance, between, _ = STEPS[step]
+    after_last = F.call_function(advance, "ds" if through is None else through, F.lit(1))
     following = F.coalesce(F.lead("ds").over(month_order(keys)), after_last)
     spans = spread(totals, keys).withColumn("_next", following)
-    offsets = F.sequence(F.lit(0), months_from("ds", "_next") - 1)
+    offsets = F.sequence(F.lit(0), between("ds", "_next") - 1)
     observed = F.col("_offset") == 0
     measures = [
         F.when(observed, F.col(name)).otherwise(0 if name in zero else None).alias(name)
@@ -48,7 +59,7 @@ def fill_gaps(
         if name not in (*keys, "ds")
     ]
     months = spans.withColumn("_offset", F.explode(offsets))
-    return months.select(*keys, F.add_months("ds", "_offset").alias("ds"), *measures)
+    return months.select(*keys, F.expr(f"{advance}(ds, _offset) AS ds"), *measures)
 
 
 def monthly_series(lines: DataFrame, keys: Keys = (), **measures: Column) -> DataFrame:
@@ -56,12 +67,28 @@ def monthly_series(lines: DataFrame, keys: Keys = (), **measures: Column) -> Dat
     return fill_gaps(monthly_totals(lines, keys, **measures), keys, zero=("y", *measures))
 
 
-def expand_months(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
-    """Repeat each row for every month ``ds`` from ``first`` to ``last``; none if that is empty."""
-    length = months_from(first, last)
+def expand_months(
+    rows: DataFrame, first: Column | str, last: Column | str, step: str = "month"
+) -> DataFrame:
+    """Repeat each row for every month, or day, ``ds`` from ``first`` to ``last``, if any."""
+    advance, between, _ = STEPS[step]
+    length = between(first, last)
     offsets = F.when(length >= 0, F.sequence(F.lit(0), length))
     months = rows.withColumn("_offset", F.explode(offsets))
-    return months.withColumn("ds", F.add_months(first, "_offset")).drop("_offset")
+    return months.withColumn("ds", F.call_function(advance, first, "_offset")).drop("_offset")
+
+
+def repeat_last_year(series: DataFrame, keys: Keys = ()) -> DataFrame:
+    """The simplest plan: each series' last twelve months again, without their sales."""
+    ahead = last_months(series, keys, 12).withColumn("ds", F.add_months("ds", 12))
+    return ahead.drop("y", "seq")
+
+
+def continued_by(series: DataFrame, plan: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Each series followed by the months of a plan that come after its last, with a null ``y``."""
+    both = series.unionByName(plan, allowMissingColumns=True)
+    last = F.max(F.expr("if(y IS NULL, NULL, ds)")).over(whole_series(keys))
+    return both.withColumn("_last", last).where("y IS NOT NULL OR ds > _last").drop("_last")
 
 
 def series_extent(totals: DataFrame, keys: Keys = (), **measures: Column) -> DataFrame:

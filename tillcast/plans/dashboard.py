@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.jobs.dashboard import read_dashboard, refresh_dashboard
+from tillcast.jobs.dashboard import (
+    FORECAST_PAGE,
+    read_dashboard,
+    refresh_dashboard,
+    refresh_forecast_page,
+)
 from tillcast.operators import measures
 from tillcast.plans import BY_STORE, inputs
 from tillcast.sources import warehouse
@@ -24,6 +29,13 @@ def company_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def company_forecast_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's monthly forecast with trend, yearly effect and 80% band, as stored anew."""
+    folder = scratch_folder(spark, "dashboard")
+    refresh_forecast_page(spark, warehouse.table(data_dir, "forecast_runs"), folder)
+    return read_dashboard(spark, folder)[FORECAST_PAGE]
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's total actual sales, total forecast and forecast year-over-year growth."""
     totals = ("total_actual_sales", "total_forecast_sales")

@@ -17,6 +17,18 @@ SELECT total_actual_sales, total_forecast_sales, average_monthly_forecast, headl
 FROM (SELECT {FIGURES} FROM compared)
 """
 
+COMPANY_FORECAST_PAGE = f"""
+WITH {RUNS}
+SELECT *, yhat - 1.281552 * sd AS lower_80, yhat + 1.281552 * sd AS upper_80
+FROM (
+    SELECT ds, count(*) AS n_stores, count(yhat_upper - yhat_lower) AS n_banded,
+        sum(yhat) AS yhat, sum(trend) AS trend,
+        if(abs(sum(trend)) < 0.005, NULL, sum(trend * yearly) / sum(trend)) AS yearly,
+        sqrt(count(*) * avg(((yhat_upper - yhat_lower) / (2 * 1.959964)) ^ 2)) AS sd
+    FROM latest GROUP BY ds
+)
+"""
+
 EXECUTIVE_SUMMARY = f"""{COMPARED}
 SELECT store_id, total_actual_sales, total_forecast_sales, last_actual_month, yoy_growth_forecast
 FROM figures

@@ -1,24 +1,32 @@
 """New forecasts: whole runs of the fitted model, and the methods that rival or complete it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.aggregates import error_metrics
-from tillcast.jobs.publishing import forecast_from_exports, run_or_resume
-from tillcast.jobs.reporting import log_figures
-from tillcast.models import baselines, clustering, hierarchy, pooled
+from tillcast.jobs import forecasting
+from tillcast.jobs.publishing import forecast_from_exports, publish_forecast, run_or_resume
+from tillcast.jobs.training import evaluate_pooled_regression, train_models
+from tillcast.models import baselines, clustering, pooled
 from tillcast.models.design import training_split
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
+from tillcast.models.spec import DEFAULT_SPEC
 from tillcast.operators.dimensions import with_region
 from tillcast.operators.keyed import side_by_side
-from tillcast.operators.series import amounts_as_doubles, fill_gaps, roll_up
+from tillcast.operators.series import (
+    amounts_as_doubles,
+    daily_totals,
+    fill_gaps,
+    repeat_last_year,
+    roll_up,
+)
 from tillcast.plans import BY_STORE, inputs
 from tillcast.sources import warehouse
 from tillcast.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
+# The usual model, which also knows each month's length, number of orders and mean discount.
+PLANNING_SPEC = DEFAULT_SPEC.with_regressors(days="day(last_day(ds))").with_measures(
+    n_orders="count(DISTINCT order_id)", mean_discount="avg(discount)"
+)
 
 
 def company_forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,34 @@ def resumable_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read(spark)
 
 
+def planned_forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's forecast from its orders and discounts, if next year's are like the last's."""
+    orders = warehouse.table(data_dir, "order_lines")
+    models, serving = (inputs.scratch_table(spark, name) for name in ("models", "serving"))
+    run = train_models(spark, orders, models, BY_STORE, PLANNING_SPEC)
+    plan = repeat_last_year(run.split, BY_STORE).select(*BY_STORE, "ds", *PLANNING_SPEC.measures)
+    publish_forecast(spark, models, orders, serving, BY_STORE, plan=plan, in_detail=True)
+    # An empty model store has no definition, so its table would lack the measures.
+    published = serving.read(spark).unionByName(plan.limit(0), allowMissingColumns=True)
+    parts = ("trend", "yearly", "effects", "yhat")
+    return published.select(*BY_STORE, "ds", "y", *PLANNING_SPEC.measures, *parts)
+
+
+def daily_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's daily sales a year ahead, with the yearly and the weekly cycle apart."""
+    keys, by_store = ["sales_region"], daily_totals(inputs.order_lines(spark, data_dir), BY_STORE)
+    totals = roll_up(with_region(by_store, inputs.stores(spark, data_dir)), keys)
+    days = forecasting.forecast_days(totals, inputs.scratch_table(spark, "models"), keys).rows
+    parts = ("trend", "yearly", "weekly", "yhat", "yhat_lower", "yhat_upper")
+    return days.select(*keys, "ds", "y", *parts)
+
+
+def store_product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year for each product in each store: by a model if it sells often, else by a rate."""
+    orders, target = warehouse.table(data_dir, "order_lines"), inputs.scratch_table(spark, "items")
+    return forecasting.forecast_products(spark, orders, target).rows
+
+
 def region_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two years' forecast per region and product category, fitted on the full history."""
     keys = ("sales_region", "category")
@@ -53,7 +89,7 @@ def region_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year for stores, regions and the company, adjusted so that the levels add up."""
     totals, stores = inputs.store_totals(spark, data_dir), inputs.stores(spark, data_dir)
-    return hierarchy.reconcile(hierarchy.base_forecasts(hierarchy.node_series(totals, stores)))
+    return forecasting.forecast_hierarchy(totals, stores).rows
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +115,8 @@ def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's test months, predicted one step ahead by one linear model of all stores."""
-    predictions = pooled.one_step_predictions(inputs.store_series(spark, data_dir), BY_STORE)
-    message = "Over all test months: MAE {mae}, MSE {mse}, RMSE {rmse}"
-    log_figures(log, message, lambda: predictions.agg(*error_metrics()))
-    return predictions
+    orders = warehouse.table(data_dir, "order_lines")
+    return evaluate_pooled_regression(spark, orders, BY_STORE).predictions
 
 
 def pooled_multistep_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

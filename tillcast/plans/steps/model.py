@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions import model_form
 from tillcast.functions.aggregates import error_metrics
 from tillcast.jobs.training import train_models
 from tillcast.models import design, evaluation, scoring, store
@@ -23,8 +24,9 @@ def standardized_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fourier_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty yearly sine and cosine terms of each saved model's months."""
-    return _effects(spark, data_dir, "fourier")
+    """The yearly sine and cosine terms of each saved model's months, one per coefficient."""
+    phased = _frame(spark, data_dir).selectExpr("*", f"{model_form.season_angle()} AS angle")
+    return phased.selectExpr(*BY_STORE, "ds", f"{model_form.own_fourier_terms('angle')} AS fourier")
 
 
 def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +100,12 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _error(spark, data_dir, "rmse")
 
 
+def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return design.extend_months(store.usable_models(model_load(spark, data_dir)), PUBLISHED_MONTHS)
+
+
 def _effects(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    frame = design.extend_months(store.usable_models(model_load(spark, data_dir)), PUBLISHED_MONTHS)
-    return design.effect_columns(frame, BY_STORE).select(*BY_STORE, "ds", *names)
+    return design.effect_columns(_frame(spark, data_dir), BY_STORE).select(*BY_STORE, "ds", *names)
 
 
 def _forecast(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from tillcast.plans.inputs_sql import ERRORS, MODELS, STORE_SERIES, predictions
 from tillcast.plans.series_sql import CALENDAR
-from tillcast.plans.training_sql import FOURIER
 
 
 def _predicted(columns: str) -> str:
@@ -11,7 +10,9 @@ def _predicted(columns: str) -> str:
 
 FUTURE_FRAME = _predicted(f"is_future, {CALENDAR}")
 STANDARDIZED_REGRESSORS = _predicted("year_z, month_z, quarter_z")
-FOURIER_SEASONALITY = _predicted(f"{FOURIER} AS fourier")
+FOURIER_SEASONALITY = _predicted(
+    "flatten([[sin(j * a), cos(j * a)] FOR j IN generate_series(1, harmonics)]) AS fourier"
+)
 FORECAST_PREDICT = _predicted("yhat")
 FORECAST_INTERVALS = _predicted("yhat_lower, yhat_upper")
 FORECAST_COMPONENTS = _predicted("trend, yearly, extra")
