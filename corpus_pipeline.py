@@ -21,7 +21,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents; each reads the Parquet that the one before wrote."""
+    """Apply the stages to a folder's documents; each reads the Parquet that the last one wrote."""
     docs = warehouse.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
