@@ -37,14 +37,12 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     """A stored table of all nodes over the records of `read_archive`.
 
     A node has a ``level``, ``file``, first ``offset``, ``length`` and ``sha256``. Those of level 0
-    are the records, with their ``record_id`` and ``url``. No group is larger than a node's children.
+    are the records, with their ``record_id`` and ``url``. No group exceeds one node's children.
     """
     nodes = [settle(records.select(*_PLACE, "length", "sha256", "record_id", "url"), "leaves")]
     for level in range(1, ROOT + 1):
         children = F.sort_array(F.collect_list(F.struct("offset", "length", "sha256")))
-        spelled = F.transform(
-            children, lambda child: F.concat_ws(" ", child.offset, child.length, F.hex(child.sha256))
-        )
+        spelled = F.transform(children, _spelled)
         parents = nodes[-1].groupBy("file", _range_start(level).alias("start")).agg(
             F.sum("length").alias("length"),
             F.unhex(F.sha2(F.concat_ws("\n", F.lit(level), spelled), 256)).alias("sha256"),
@@ -62,7 +60,8 @@ def audit_replica(original: DataFrame, replica: DataFrame) -> Audit:
     mismatches, parents = [], None
     for level in range(ROOT, -1, -1):
         expected, found = (_children(trees, level, parents) for trees in (original, replica))
-        found = found.select(*_PLACE, F.struct("length", "sha256", "record_id", "url").alias("found"))
+        details = F.struct("length", "sha256", "record_id", "url")
+        found = found.select(*_PLACE, details.alias("found"))
         differing = expected.join(found, _PLACE, "full").where("NOT sha256 <=> found.sha256")
         parents = settle(differing, "mismatches")
         mismatches.append(parents.select(F.lit(level).alias("level"), *_PLACE))
@@ -76,6 +75,10 @@ def record_report(original: DataFrame, audit: Audit) -> DataFrame:
     return intact.unionByName(audit.faults)
 
 
+def _spelled(child: Column) -> Column:
+    return F.concat_ws(" ", child["offset"], child["length"], F.hex(child["sha256"]))
+
+
 def _range_start(level: int) -> Column:
     return F.shiftleft(F.shiftright("offset", RANGE_BITS[level]), RANGE_BITS[level])
 

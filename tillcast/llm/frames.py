@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.session import task_count
+from tillcast.session import default_settings, task_count
 from tillcast.sources.scratch import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,12 +44,8 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with default_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

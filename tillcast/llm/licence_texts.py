@@ -103,7 +103,10 @@ https://mozilla.org/MPL/2.0/."""
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of an identifier and one of its wordings."""
     names = _NAMES | {
-        f"CC-{short}-4.0": (f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License")
+        f"CC-{short}-4.0": (
+            f"CC {short} 4.0",
+            f"a Creative Commons {full} 4.0 International License",
+        )
         for short, full in _CREATIVE_COMMONS.items()
     }
     notices = [

@@ -38,7 +38,7 @@ def find_licences(
 
     ``templates`` are pairs of an identifier and a wording, by default `standard_templates`. A
     passage is any run of whole sentences or lines, anywhere in the text. It matches a wording if
-    their sets of word bigrams reach ``min_dice``, whatever their case and punctuation. Of passages
+    their word bigrams reach ``min_dice``, whatever their case and punctuation. Of passages
     that overlap, the one with the most evidence stands; a tie goes to the first identifier.
 
     A null or empty text states none. The result depends on nothing but the text.
@@ -68,7 +68,7 @@ class _Sentence(NamedTuple):
 class LicenceMatcher:
     """Compares passages only with the wordings that their size leaves possible.
 
-    For a Dice coefficient of ``d``, the smaller of two sets must have ``d / (2 - d)`` times the
+    For a Dice coefficient of ``d``, the smaller of two bags must have ``d / (2 - d)`` times the
     size of the larger, and so must their overlap. Most texts share too few bigrams with any wording
     for that, and are never cut into passages.
     """
@@ -78,12 +78,13 @@ class LicenceMatcher:
             raise ValueError("min_dice must lie above 0 and not above 1")
         self._min_dice, self._size_ratio = min_dice, min_dice / (2 - min_dice) - _ROUNDING
         self._templates = [
-            (licence, frozenset(pairwise(words := normal_words(wording.encode()))), len(words))
+            (licence, Counter(pairwise(normal_words(wording.encode()))))
             for licence, wording in templates
         ]
+        self._sizes = [bigrams.total() for _, bigrams in self._templates]
         self._users = defaultdict(list)
-        for number, (_, bigrams, _) in enumerate(self._templates):
-            for bigram in bigrams:
+        for number, (_, bigrams) in enumerate(self._templates):
+            for bigram in bigrams.elements():
                 self._users[bigram].append(number)
         self._known = frozenset(self._users)
 
@@ -108,22 +109,24 @@ class LicenceMatcher:
         """The wordings of which the text, taken whole, holds enough bigrams."""
         shared = self._known.intersection(pairwise(normal_words(text)))
         overlaps = Counter(chain.from_iterable(map(self._users.get, shared)))
-        return [n for n in overlaps if overlaps[n] >= self._size_ratio * len(self._templates[n][1])]
+        return [n for n, size in overlaps.items() if size >= self._size_ratio * self._sizes[n]]
 
     def _passages(self, sentences: list[_Sentence], number: int) -> Iterator[tuple[int, Match]]:
         """The passages that match one wording, each after its differing less its shared bigrams."""
-        licence, wanted, n_words = self._templates[number]
+        (licence, wanted), wanted_size = self._templates[number], self._sizes[number]
         for first, opening in enumerate(sentences):
-            seen, shared, length, previous = set(), 0, 0, []
-            for sentence in sentences[first : first + n_words]:
-                fresh = set(pairwise(previous + sentence.words)) - seen
-                seen |= fresh
-                shared += len(fresh & wanted)
-                length, previous = length + len(sentence.words), sentence.words[-1:]
-                # What does not belong to the wording bounds the size that the passage would need.
-                least_size = len(wanted) + len(seen) - shared
-                if self._size_ratio * max(least_size / len(wanted), (length - 1) / n_words) > 1:
+            seen, size, shared, previous = Counter(), 0, 0, []
+            for last in range(first, len(sentences)):
+                _, end, words = sentences[last]
+                if self._size_ratio * (size + len(words) - 1) > wanted_size:
                     break
-                if (dice := 2 * shared / (len(seen) + len(wanted))) >= self._min_dice:
-                    match = Match(licence, dice, opening.start, sentence.end - opening.start)
-                    yield len(seen) + len(wanted) - 3 * shared, match
+                for bigram in pairwise(previous + words):
+                    seen[bigram] += 1
+                    size, shared = size + 1, shared + (seen[bigram] <= wanted[bigram])
+                # Even with the whole wording in it, the passage would now be too large.
+                if self._size_ratio * (wanted_size + size - shared) > wanted_size:
+                    break
+                if (dice := 2 * shared / (size + wanted_size)) >= self._min_dice:
+                    match = Match(licence, dice, opening.start, end - opening.start)
+                    yield size + wanted_size - 3 * shared, match
+                previous = words[-1:]

@@ -140,13 +140,14 @@ def _thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
     """
     keys, ticket = ["source", "budget"], F.col("ticket")
     before = F.sum("size").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("size")
+    tickets = measured.select("source", "size", ticket)
     boundary = targets.select(*keys, "wanted", F.lit(0).cast("long").alias("bucket"))
     for shift in range(_TICKET_BITS, 0, -_BUCKET_BITS):
-        placed = measured.select("source", "size", ticket, F.shiftright(ticket, shift).alias("bucket"))
+        placed = tickets.withColumn("bucket", F.shiftright(ticket, shift))
         histogram = (
             join_on(placed, boundary.select(*keys, "wanted", "bucket"), ["source", "bucket"])
             .groupBy(*keys, "wanted", F.shiftright(ticket, shift - _BUCKET_BITS).alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min(ticket).alias("low"), F.max(ticket).alias("high"))
+            .agg(*map(F.expr, ["sum(size) AS size", "min(ticket) AS low", "max(ticket) AS high"]))
         )
         within = histogram.withColumn("wanted", F.col("wanted") - before)
         boundary = settle(within.where("wanted >= 0 AND wanted < size"), "boundary")

@@ -54,8 +54,8 @@ def find_near_vectors(
         graph = descend(seed_graph(points, settings, attempt, graph), points, settings)
         roots = connected_components(graph.where("cosine IS NULL").select("node", "other"))
         counts = _link_counts(graph, points, roots, settings)
-        shares = true_links.join(counts, "node", "left").selectExpr("zeroifnull(links) / true_links")
-        recall = shares.toDF("share").agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+        audited = true_links.join(counts, "node", "left")
+        (recall,) = audited.selectExpr("coalesce(avg(zeroifnull(links) / true_links), 1)").first()
         if recall >= settings.min_recall:
             break
     else:
@@ -85,8 +85,8 @@ def _distinct_points(
     )
     keys = ["space", "vector"]
     distinct = given.where("is_usable").groupBy(*keys).agg(F.count("*").alias("copies"))
-    numbered = distinct.sortWithinPartitions(*keys).withColumn("node", F.monotonically_increasing_id())
-    points = settle(numbered, "points")
+    ordered = distinct.sortWithinPartitions(keys)
+    points = settle(ordered.withColumn("node", F.monotonically_increasing_id()), "points")
     usable = given.where("is_usable").join(points, keys).select("id", "node", "copies")
     unusable = given.where("NOT is_usable").selectExpr("id", "~monotonically_increasing_id()", "1L")
     return settle(usable.union(unusable), "vector-rows"), points

@@ -63,7 +63,8 @@ def seed_graph(
     bucket = partial(hyperplane_buckets, tables=tables, bits=bits, seed=seed)
     buckets = points.mapInArrow(bucket, "node long, bucket long")
     sized = with_group_total(buckets, "bucket", "node", "size", F.sum, F.lit(1))
-    part = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), F.ceil(sized.size / settings.cell_rows))
+    parts = F.ceil(F.col("size") / settings.cell_rows)
+    part = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), parts)
     members = sized.select("node", F.xxhash64("bucket", part).alias("cell"))
     return _local_join(members, points.withColumn("floor", F.lit(HAS_ROOM)), graph, settings)
 
@@ -72,7 +73,8 @@ def descend(graph: DataFrame, points: DataFrame, settings: DescentSettings) -> D
     """Introduce each node's neighbours to each other, until that brings no further links."""
     links = links_of(graph, settings).count()
     for _ in range(settings.max_steps):
-        floors = graph.where("cosine IS NOT NULL").groupBy("node").agg(F.max("floor").alias("floor"))
+        entries = graph.where("cosine IS NOT NULL")
+        floors = entries.groupBy("node").agg(F.max("floor").alias("floor"))
         floored = points.join(floors, "node", "left").fillna({"floor": HAS_ROOM})
         members = _neighbourhoods(graph, settings)
         graph = _local_join(members, settle(floored, "floors"), graph, settings)

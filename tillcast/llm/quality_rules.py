@@ -22,6 +22,8 @@ BUCKET_BITS = 18
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_BROADCAST_IDS = 2_000_000
+# Added to the seen and to the expected count, so that an n-gram's absence by chance says little.
+SMOOTHING = 3
 _NGRAMS_AT_ONCE = 1 << 20
 _REPEAT_WINDOW = 3
 _SYMBOLS = b"#*$%&|<>"
@@ -44,9 +46,9 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per hash bucket, the log of its share of trusted n-grams over its share of all n-grams.
 
-    One pass counts every n-gram of every document. Both shares are smoothed by one trusted
-    n-gram, so with nothing trusted every ratio is 0. Null ids are never trusted, and an id that is
-    listed twice counts once. The ids are broadcast only up to `MAX_BROADCAST_IDS`.
+    One pass counts every n-gram of every document. With nothing trusted, every ratio is 0. Null ids
+    are never trusted, and an id that is listed twice counts once. Up to `MAX_BROADCAST_IDS` ids are
+    broadcast, and more are joined by a shuffle.
     """
     trusted = trusted_ids.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()
     if trusted.count() <= MAX_BROADCAST_IDS:
@@ -55,7 +57,8 @@ def fit_log_ratios(
     marked = texts.join(trusted, "id", "left").fillna({"trusted": 0}).drop("id")
     other, target = sum_counts(marked, _count_ngrams, (2, 1 << BUCKET_BITS))
     raw = other + target
-    return np.log((target + 1) / (raw * (target.sum() / max(raw.sum(), 1)) + 1))
+    expected = raw * (target.sum() / max(raw.sum(), 1))
+    return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
 def apply_quality_rules(

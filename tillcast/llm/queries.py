@@ -16,7 +16,7 @@ from tillcast.sources import warehouse
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.98 within its label, its group, and the audited recall."""
+    """Each vector's links at a cosine of 0.98 in its label, its group, and the audited recall."""
     found = find_near_vectors(warehouse.read(spark, data_dir, "embeddings"))
     return found.members.withColumn("audited_recall", F.lit(found.recall))
 

@@ -68,7 +68,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 400) -> DataFrame:
                 F.concat_ws("/", *words),
                 F.concat(F.lit("${"), F.upper(F.concat_ws("_", *words[:2])), F.lit("}")),
                 F.upper(F.regexp_replace(letters, "[0-9]", "")).substr(1, 17),
-                F.repeat(_pick("filler", "x", "X", "*", "0"), size),
+                F.repeat(_pick("filler", "x", "X", "*", "0"), _pick("fill", 8, 12, 16, 32, 40)),
                 words[0],
             ),
         }

@@ -37,7 +37,7 @@ def train_secret_forest(
     """
     sample = (
         findings.where(F.col("is_secret").isNotNull())
-        .select(*(as_text(name).alias(name) for name in _FINDING), F.col("is_secret").cast("double"))
+        .select(*(as_text(name).alias(name) for name in _FINDING), F.col("is_secret").cast("int"))
         .orderBy(F.xxhash64(*_FINDING, "is_secret"))
         .limit(max_findings)
     )
@@ -62,7 +62,7 @@ def scan_secrets(
     """Add ``n_candidates``, ``secrets`` and ``masked``, replacing any columns of those names.
 
     ``secrets`` lists the candidates that reach ``min_score``, each with its ``start`` (in
-    characters, from 0), ``length`` and ``score``. ``masked`` is the text with `MASK` in their place.
+    characters, from 0), ``length`` and ``score``. ``masked`` is the text with `MASK` for each.
     A null text has no secrets and stays null, and a null path says nothing. Each row is judged by
     its own whole text and path alone.
     """
@@ -111,7 +111,8 @@ def mask_secrets(
     row, masked = F.col("row"), F.col("masked")
     if length_col:
         is_changed = masked != F.col("text")
-        row = row.withField(length_col, F.when(is_changed, F.length(masked)).otherwise(row[length_col]))
+        length = F.when(is_changed, F.length(masked)).otherwise(row[length_col])
+        row = row.withField(length_col, length)
     scanned = scan_secrets(wrapped, forest, min_score, path_col="path")
     return scanned.select(row.withField(text_col, masked).alias("row")).select("row.*")
 

@@ -5,7 +5,6 @@ last return the columns that they were given, whatever those are named. No rows
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.llm import recipe
 from tillcast.llm.mixing import apply_mix, measure
@@ -20,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group; texts without words are one group."""
+    """Keep the row with the smallest id of each SimHash group; texts without words form one."""
     return drop_near_copies(docs)
 
 

@@ -37,7 +37,8 @@ def hyperplane_buckets(
             planes = np.random.default_rng(seed).normal(size=(tables, vectors.shape[1], bits))
             codes = (vectors @ planes > 0) @ (1 << np.arange(bits))
             buckets = (codes * tables + np.arange(tables)[:, None]) ^ space
-            yield pa.record_batch({"node": np.tile(some["node"], tables), "bucket": buckets.ravel()})
+            nodes = np.tile(some["node"], tables)
+            yield pa.record_batch({"node": nodes, "bucket": buckets.ravel()})
 
 
 def propose_neighbours(
