@@ -9,18 +9,16 @@ import numpy as np
 from tillcast.llm.arrays import ranges, run_bounds
 
 
-def occurrences(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the total weight of all positions where the same ``length`` bytes start.
+def window_classes(data: np.ndarray, length: int) -> np.ndarray:
+    """A number for each position, equal exactly where the same ``length`` bytes start.
 
-    The data is read as a ring. It needs no separators: a position from which the bytes would run
-    past the end of their document is simply given no weight.
+    The data is read as a ring. It needs no separators, as long as the caller disregards the
+    positions from which those bytes would run past the end of a document.
     """
     order = sort_rotations(data, length)
-    prefixes = common_prefixes(data[order - 1], length)
-    firsts = np.flatnonzero(prefixes < length)
-    totals = np.empty_like(weights)
-    totals[order] = np.add.reduceat(weights[order], firsts).repeat(np.diff(firsts, append=len(data)))
-    return totals
+    classes = np.empty(len(data), np.int64)
+    classes[order] = np.cumsum(common_prefixes(data[order - 1], length) < length)
+    return classes
 
 
 def sort_rotations(data: np.ndarray, depth: int) -> np.ndarray:

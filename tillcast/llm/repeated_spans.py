@@ -5,34 +5,28 @@ whose anchor occurs once is unique, and the others can be dealt out by anchor to
 independent Burrows-Wheeler indexes without parting any two that are equal.
 """
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.anchors import MAX_WINDOW_BYTES, anchored_stretches
-from tillcast.llm.arrays import ranges, run_bounds
-from tillcast.llm.burrows_wheeler import occurrences
+from tillcast.llm.excerpts import EXCERPT, PARCEL, REPEAT, cut_excerpts, index_cells, match_parcels
 from tillcast.llm.frames import as_bytes, let, map_cells, settle
 
 # An anchor with no more text than this joins the cell of the place where it first occurs.
 _LIGHT_ANCHOR_BYTES = 16_384
 _NEIGHBOURHOOD_BYTES = 4_096
-# Small cells are indexed together, up to a size that stays in the processor's cache.
-_BLOCK_BYTES = 131_072
-_SPAN = "array<struct<start: long, end: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 def remove_repeated_spans(
     docs: DataFrame,
     min_length: int = 200,
-    max_cell_bytes: int = 1 << 20,
+    cell_bytes: int = 1 << 18,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -43,8 +37,8 @@ def remove_repeated_spans(
     removed ``spans`` (``start`` and exclusive ``end`` in UTF-8 bytes), and the ``kept`` bytes,
     which may begin or end within a character.
 
-    A cell with more than ``max_cell_bytes`` of different excerpts is too large for one index; its
-    windows are counted by a shuffle instead, with the same result.
+    An anchor with more than ``cell_bytes`` of different excerpts is indexed in several parts, which
+    then exchange the digests of their distinct windows. That size does not change the result.
 
     A null text is empty. Repeated rows are repeats of each other. Ids are only carried along, so
     they may be null or repeat. Other columns are ignored.
@@ -54,12 +48,12 @@ def remove_repeated_spans(
     texts = docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("text"))
     texts = settle(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
     excerpts = _excerpts(texts, _shared_stretches(texts, min_length), min_length)
-    repeats = _repeats_in_excerpts(excerpts, min_length, max_cell_bytes)
+    repeats = _repeats_in_excerpts(excerpts, min_length, cell_bytes)
     placed = excerpts.join(repeats, "digest").selectExpr(
         "row", "place + start AS start", "place + end AS end"
     )
-    spans = F.coalesce("spans", F.array().cast(_SPAN))
-    return texts.join(_merged_spans(placed, "row"), "row", "left").select(
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    return texts.join(_merged_spans(placed), "row", "left").select(
         F.col("id").alias(id_col),
         F.length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -94,90 +88,41 @@ def _shared_stretches(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run of consecutive stretches in one cell, named by their digest."""
-    schema = pa.schema(
-        {"row": "int64", "place": "int64", "cell": "int64", "digest": "binary", "excerpt": "binary"}
-    )
-
-    def cut_out(row: int, text: bytes, stretches: pa.StructArray) -> Iterator[tuple]:
-        places, windows, cells = map(np.asarray, stretches.flatten())
-        skipped = places + windows - np.cumsum(windows)
-        bounds = run_bounds(cells, skipped, places // _BLOCK_BYTES)
-        firsts, ends = bounds[:-1], (places + windows + length - 1)[bounds[1:] - 1]
-        for place, end, cell in zip(places[firsts].tolist(), ends.tolist(), cells[firsts].tolist()):
-            yield row, place, cell, hashlib.sha256(text[place:end]).digest(), text[place:end]
-
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in _slices(batch, pc.binary_length(batch["text"]), 8 * _BLOCK_BYTES, "row"):
-                documents = zip(some["row"].to_pylist(), some["text"].to_pylist(), some["stretches"])
-                rows = [cut for row, text, own in documents for cut in cut_out(row, text, own.values)]
-                yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
-
+    """The bytes of the stretches, each excerpt with its place, its cell and its digest."""
     listed = F.sort_array(F.collect_list(F.struct("place", "windows", "cell"))).alias("stretches")
     marked = texts.select("row", "text").join(stretches.groupBy("row").agg(listed), "row")
-    columns = "row long, place long, cell long, digest binary, excerpt binary"
-    return settle(marked.mapInArrow(cut_all, columns), "excerpts")
+    return settle(marked.mapInArrow(partial(cut_excerpts, length=length), EXCERPT), "excerpts")
 
 
-def _repeats_in_excerpts(excerpts: DataFrame, length: int, max_cell_bytes: int) -> DataFrame:
+def _repeats_in_excerpts(excerpts: DataFrame, length: int, cell_bytes: int) -> DataFrame:
     """The repeated spans of each distinct excerpt. Equal excerpts are indexed once, by weight."""
     counted = excerpts.groupBy("cell", "digest", "excerpt").agg(F.count("*").alias("copies"))
     distinct = settle(counted, "distinct-excerpts")
-    sizes = distinct.groupBy("cell").agg(F.sum(F.length("excerpt")).alias("size"))
-    crowded = settle(sizes.where(F.col("size") > max_cell_bytes).select("cell"), "crowded-cells")
-    indexed = map_cells(
-        distinct.join(crowded, "cell", "left_anti"),
-        ["digest"],
-        partial(_index_cells, length=length),
-        "digest binary, start long, end long",
+    parts = F.ceil(F.sum(F.length("excerpt")) / cell_bytes).alias("parts")
+    crowded = settle(distinct.groupBy("cell").agg(parts).where("parts > 1"), "crowded-cells")
+    divided = (
+        distinct.join(crowded, "cell", "left")
+        .fillna({"parts": 1})
+        .withColumnRenamed("cell", "whole")
+        .withColumn("cell", F.xxhash64("whole", F.pmod(F.xxhash64("digest"), "parts")))
     )
-    overflow = _count_windows(distinct.join(crowded, "cell", "left_semi"), length)
-    return settle(indexed.unionByName(overflow), "repeats")
-
-
-def _index_cells(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    for block in _slices(batch, pc.binary_length(batch["excerpt"]), _BLOCK_BYTES, "cell"):
-        data = np.frombuffer(b"".join(block["excerpt"].to_pylist()), np.uint8)
-        sizes = np.asarray(pc.binary_length(block["excerpt"]), np.int64)
-        origins, windows = np.cumsum(sizes) - sizes, sizes - length + 1
-        weights = np.zeros(len(data), np.int64)
-        weights[ranges(origins, windows)] = block["copies"].to_numpy().repeat(windows)
-        repeated = np.flatnonzero((occurrences(data, weights, length) > 1) & (weights > 0))
-        owners = np.arange(len(sizes)).repeat(sizes)[repeated]
-        bounds = run_bounds(owners, repeated - np.arange(len(repeated)))
-        within = repeated - origins[owners]
-        yield pa.record_batch(
-            {
-                "digest": block["digest"].take(owners[bounds[:-1]]),
-                "start": within[bounds[:-1]],
-                "end": within[bounds[1:] - 1] + length,
-            }
-        )
-
-
-def _count_windows(excerpts: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of excerpts, from counting their windows across all tasks."""
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.length("excerpt") - length))
-    window = F.unhex(F.sha2(F.substring("excerpt", F.col("start") + 1, length), 256))
-    windows = excerpts.repartition("digest").withColumn("start", starts)
-    windows = settle(windows.select("digest", "copies", "start", window.alias("window")), "windows")
-    counts = windows.groupBy("window").agg(F.sum("copies").alias("copies"))
-    repeated = windows.join(settle(counts.where("copies > 1"), "counts"), "window", "left_semi")
-    merged = _merged_spans(repeated.withColumn("end", F.col("start") + length), "digest")
-    return merged.select("digest", F.inline("spans"))
-
-
-def _merged_spans(spans: DataFrame, owner: str) -> DataFrame:
-    """Each owner's ``spans`` in order, with those that overlap or touch joined."""
-    in_order = Window.partitionBy(owner).orderBy("start")
+    index = partial(index_cells, length=length)
+    found = settle(map_cells(divided, ["digest"], index, f"{REPEAT}, {PARCEL}"), "repeats")
+    parcels = found.where("cell IS NOT NULL").select("cell", "sender", "windows")
+    across = map_cells(parcels, ["sender"], partial(match_parcels, length=length), REPEAT)
+    return found.where("cell IS NULL").select(across.columns).union(across)
+
+
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Each row's ``spans`` in order, with those that overlap or touch joined."""
+    in_order = Window.partitionBy("row").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("is_apart", F.col("start") > reached)
         .withColumn("number", F.count_if("is_apart").over(in_order))
-        .groupBy(owner, "number")
+        .groupBy("row", "number")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(owner)
+        .groupBy("row")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
@@ -188,14 +133,6 @@ def _without(text: Column, spans: Column) -> Column:
     ends = F.array_append(spans["start"], F.length(text).cast("long"))
 
     def gaps(whole: Column) -> Column:
-        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
-
-    return F.array_join(let(text, gaps), "").cast("binary")
-
+        return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start))
 
-def _slices(batch: pa.RecordBatch, sizes: pa.Array, size: int, key: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``size``, only where the key changes."""
-    bounds = run_bounds(batch[key].to_numpy())
-    before = np.append(0, np.cumsum(sizes))[bounds[:-1]]
-    for first, end in pairwise(bounds[run_bounds(before // size)]):
-        yield batch.slice(first, end - first)
+    return F.array_join(let(text, gaps).cast("array<string>"), "").cast("binary")
