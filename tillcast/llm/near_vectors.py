@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import map_cells, settle, with_group_total
+from tillcast.llm.dense_groups import count_dense_links
+from tillcast.llm.frames import settle
 from tillcast.llm.graph import both_ways, connected_components
 from tillcast.llm.neighbour_graph import SATURATED, DescentSettings, descend, links_of, seed_graph
-from tillcast.llm.vector_cells import count_probe_links, count_tile_links
+from tillcast.llm.vector_cells import count_probe_links
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def find_near_vectors(
     """Link vectors of equal label and length whose cosine reaches the threshold.
 
     No link is false. Exact copies are searched as one, and always link. Where even the largest
-    lists are saturated, links are counted exactly in tiles, so a dense group loses none.
+    lists are saturated, links are counted exactly, so a dense group loses none.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a
     null or non-finite number. Repeated rows are copies of each other. A row with a null id links
@@ -107,7 +108,7 @@ def _link_counts(
     """Per node with any, the rows that it ``links`` with, apart from its own copies.
 
     A saturated list cannot hold all its links, so its node and those linked with it are dense.
-    Links among dense nodes are counted in tiles, and all others are read from the graph.
+    Links among dense nodes are counted exactly, and all others are read from the graph.
     """
     edges = settle(both_ways(links_of(graph, settings)).distinct(), "edges")
     saturated = graph.where(F.col("floor") == SATURATED).select("node").distinct()
@@ -117,25 +118,8 @@ def _link_counts(
     far_end = linked.selectExpr("node AS other", "copies AS links", "is_dense AS other_is_dense")
     listed = edges.join(linked.select("node", "is_dense"), "node").join(far_end, "other")
     sparse = listed.where("NOT (is_dense AND other_is_dense)").select("node", "links")
-    tiled = _tiled_counts(_with_root(linked.where("is_dense"), roots), settings)
-    return settle(sparse.union(tiled).groupBy("node").agg(F.sum("links").alias("links")), "counts")
-
-
-def _tiled_counts(dense: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Cut each component's dense nodes into blocks, and count links between every two blocks.
-
-    Each pair of blocks is a cell of its own, and gives one number per member instead of pairs.
-    """
-    blocks = F.ceil(F.col("size") / settings.cell_rows)
-    tile = F.xxhash64("root", F.least("block", "partner"), F.greatest("block", "partner"))
-    cells = (
-        with_group_total(dense, "root", "node", "size", F.sum, F.lit(1))
-        .withColumn("block", F.pmod(F.hash("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(tile.alias("cell"), "node", "space", "vector", "copies", "block", "partner")
-    )
-    count = partial(count_tile_links, threshold=settings.threshold)
-    return map_cells(cells, ["space", "node"], count, "node long, links long")
+    exact = count_dense_links(_with_root(linked.where("is_dense"), roots), settings)
+    return settle(sparse.union(exact).groupBy("node").agg(F.sum("links").alias("links")), "counts")
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
