@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.parsing import column_named
 from tillcast.llm.frames import as_bytes, as_text, settle, spare_name
 from tillcast.llm.graph import connected_components
 from tillcast.llm.hamming import BITS, hamming_edges
@@ -63,12 +64,13 @@ def drop_near_copies(
     """
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
     key, rank = spare_name(docs, "doc"), spare_name(docs, "rank")
-    precedence = F.struct(F.col("doc.id").isNull(), "doc")
-    keepers = members.groupBy("root").agg(F.min_by("doc", precedence).alias(key)).select(key)
-    details = [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop(text_col).columns]
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*details).cast("string")))
+    # With a key of plain text, the window and the join share one shuffle of the documents.
+    first = F.min_by("doc", F.struct(F.col("doc.id").isNull(), "doc")).cast("string")
+    keepers = members.groupBy("root").agg(first.alias(key)).select(key)
+    details = F.struct(*map(column_named, docs.drop(text_col).columns))
+    repeats = Window.partitionBy(key).orderBy(F.xxhash64(details.cast("string")))
     return (
-        docs.withColumn(key, _identity(id_col, text_col))
+        docs.withColumn(key, _identity(id_col, text_col).cast("string"))
         .withColumn(rank, F.row_number().over(repeats))
         .where(F.col(rank) == 1)
         .join(keepers, key, "left_semi")
