@@ -24,6 +24,7 @@ HEX = noise(40, "0123456789abcdef")
 LEAKS = [
     ('é token = "{}"', HEX),
     ("export AWS_SECRET_ACCESS_KEY={}", noise(40)),
+    ("password={}", noise(17, string.digits) + "c"),
     ("use {} today", "ghp_" + noise(36)),
     ("(see {})", "AKIA" + noise(16, string.ascii_uppercase + "234567")),
     ("curl -H 'Authorization: Bearer {}'", f"eyJ{noise(20)}.{noise(30)}.{noise(25)}"),

@@ -6,8 +6,8 @@ of n-grams. These are n-grams of bytes, whose counts are dense in any language e
 documents are trusted.
 """
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,6 @@ MAX_BROADCAST_IDS = 2_000_000
 # Added to the seen and to the expected count, so that an n-gram's absence by chance says little.
 SMOOTHING = 3
 _NGRAMS_AT_ONCE = 1 << 20
-_REPEAT_WINDOW = 3
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a character: neither begins a character of a word.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -96,20 +95,25 @@ def apply_quality_rules(
 
 def text_figures(text: bytes) -> TextFigures:
     """The counts of one UTF-8 text."""
-    words = text.split()
+    # A word is numbered by the place where it first occurs.
+    words = np.fromiter(map({}.setdefault, text.split(), count()), np.int64)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(*(words[skip:] for skip in range(_REPEAT_WINDOW))))
-    occurrences = np.fromiter(map(Counter(windows).get, windows), int)
-    repeated = np.flatnonzero(occurrences > 1)[:, None] + np.arange(_REPEAT_WINDOW)
     return TextFigures(
         n_words=len(words),
         word_chars=len(text.translate(None, _NOT_WORD_CHARACTERS)),
         n_symbols=len(text) - len(text.translate(None, _SYMBOLS)),
         n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=len(np.unique(repeated)),
+        n_repeat_words=_words_in_repeated_triples(words),
     )
 
 
+def _words_in_repeated_triples(words: np.ndarray) -> int:
+    _, pairs = np.unique(words[:-2] * len(words) + words[1:-1], return_inverse=True)
+    triples = np.unique_all(pairs * len(words) + words[2:])
+    starts = np.flatnonzero(triples.counts[triples.inverse_indices] > 1)
+    return int(np.minimum(np.diff(starts, append=len(words)), 3).sum())
+
+
 def _buckets(text: bytes) -> Iterator[np.ndarray]:
     """The bucket of each n-gram by multiplicative hashing, in blocks of bounded size."""
     ngrams = np.ndarray(max(len(text) - NGRAM_BYTES + 1, 0), ">u8", text + bytes(8), strides=(1,))

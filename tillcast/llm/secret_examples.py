@@ -32,7 +32,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 400) -> DataFrame:
     noise = F.sha2(F.col("id").cast("string"), 512)
     base64 = F.regexp_replace(F.base64(F.unhex(noise)), r"\s", "")
     letters = F.translate(base64, "+/=", "")
-    size = _pick("size", 20, 24, 32, 36, 40, 40, 48, 64)
+    size = _pick("size", 16, 20, 24, 32, 36, 40, 40, 48, 64)
     words = [_pick(f"word {place}", *DICTIONARY) for place in range(3)]
     digits = F.regexp_replace(noise, "[a-f]", "")
     values = spark.range(per_kind, numPartitions=1).withColumns(
@@ -78,6 +78,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 400) -> DataFrame:
     kinds = (
         _kind(True, opaque, _KEY_LEADS),
         _kind(True, F.col("digest"), telling),
+        _kind(True, F.left(digits, size), telling),
         _kind(True, F.col("branded"), _KEY_LEADS + _OTHER_LEADS),
         _kind(True, F.col("password"), _PASSWORD_LEADS, paths=_LIVE_PATHS),
         _kind(False, F.col("password"), _PASSWORD_LEADS, paths=_HARMLESS_PATHS),

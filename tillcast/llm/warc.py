@@ -7,6 +7,7 @@ reach, and a task holds no more than a few records at a time.
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain, count
@@ -115,7 +116,7 @@ def read_archive(spark: SparkSession, folder: str, with_bodies: bool = True) ->
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The PyArrow file system and path for a full path as Hadoop spells it."""
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
 
 
 def stored_records(file: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes | None]]:
