@@ -10,7 +10,12 @@ from tests import by_hand
 from tests.building import STORE, frame, month, series_of
 from tillcast.models import solver
 from tillcast.models.design import training_split
-from tillcast.models.evaluation import holdout_predictions, holdout_report, rolling_origins, tune_changepoint_prior
+from tillcast.models.evaluation import (
+    holdout_predictions,
+    holdout_report,
+    rolling_origins,
+    tune_changepoint_prior,
+)
 from tillcast.models.fitting import fit_models
 from tillcast.models.scoring import predict
 from tillcast.models.spec import ModelSpec

@@ -70,3 +70,9 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
             lowest, highest = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name])
             slack = 0.002 * row.n_lines + 1
             assert lowest <= highest and lowest - slack <= share * row.n_lines <= highest + slack
+
+
+def test_estimates_do_not_depend_on_whether_stores_are_broadcast(spark, data_dir, monkeypatch):
+    by_region = series.approx_monthly_customers(spark, data_dir).collect()
+    monkeypatch.setattr("tillcast.operators.sketches.MAX_BROADCAST_STORES", 0)
+    assert set(series.approx_monthly_customers(spark, data_dir).collect()) == set(by_region)

@@ -104,7 +104,8 @@ def append_exports(
     parsed = read_orders(parts, ExportFormat(layouts, columns))
     refusals = _store_refusals(listed.join(loaded, "file_id", "left_anti"), parsed.files, orders)
     if parsed.counts["n_files"]:
-        filled = {"store_id": F.col("store_no"), "loaded_at": F.lit(datetime.now().isoformat())}
+        now = F.lit(datetime.now().isoformat())
+        filled = {"store_id": F.col("store_no"), "loaded_at": now, "origin": F.lit("kept")}
         typed = exports.with_types(parsed.records.withColumns(filled), types)
         lines = typed.select(*map(column_named, types))
         loaded = loaded.union(parsed.files.where("reason IS NULL").select("file_id"))

@@ -1,6 +1,6 @@
 """Attach store and product attributes. Rows without a match stay, with a null attribute.
 
-No broadcast is forced: Spark broadcasts a dimension only while it is under its size threshold.
+No broadcast is forced here: Spark broadcasts a dimension only while it is under its threshold.
 The store list grows with the chain, so roll lines up by store before attaching regions; then the
 join is even and small whichever way it runs.
 """

@@ -12,28 +12,26 @@ from tillcast.operators.series import dated_amounts
 _REGISTER_BITS = 14
 # Quantiles are off by at most one in this many ranks.
 _RANK_ACCURACY = 2_000
+MAX_BROADCAST_STORES = 500_000
 AMOUNT_QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def regional_customers(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Estimated distinct buyers per region, in each month and in the twelve months up to it.
 
-    Lines are sketched per store and month before anything is shuffled or joined. Regions and
-    trailing years are unions of those sketches, so no line is read twice.
+    Lines are sketched before anything is shuffled: per region and month if the store list is short
+    enough to broadcast, and otherwise per store and month. Regions and trailing years are unions of
+    those sketches, so no line is read twice, and either way gives the same estimates.
     """
-    by_store = (
-        lines.where("order_date IS NOT NULL AND customer_id IS NOT NULL")
-        .groupBy("store_id", month_start("order_date").alias("ds"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("buyers"),
+    known = lines.where("order_date IS NOT NULL AND customer_id IS NOT NULL")
+    if stores.count() <= MAX_BROADCAST_STORES:
+        by_region = _sketched(with_region(known, F.broadcast(stores)), "sales_region")
+    else:
+        by_region = (
+            with_region(_sketched(known, "store_id"), stores)
+            .groupBy("sales_region", "ds")
+            .agg(F.sum("n_lines").alias("n_lines"), F.hll_union_agg("buyers").alias("buyers"))
         )
-    )
-    by_region = (
-        with_region(by_store, stores)
-        .groupBy("sales_region", "ds")
-        .agg(F.sum("n_lines").alias("n_lines"), F.hll_union_agg("buyers").alias("buyers"))
-    )
     year = Window.partitionBy("sales_region").orderBy(month_number("ds")).rangeBetween(-11, 0)
     return by_region.select(
         "sales_region",
@@ -53,6 +51,13 @@ def amount_quantiles(lines: DataFrame, keys: Keys = ()) -> DataFrame:
     return years.agg(F.count("*").alias("n_lines"), *quantiles)
 
 
+def _sketched(lines: DataFrame, key: str) -> DataFrame:
+    return lines.groupBy(key, month_start("order_date").alias("ds")).agg(
+        F.count("*").alias("n_lines"),
+        F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("buyers"),
+    )
+
+
 def _estimate(sketch: Column) -> Column:
     """A count that depends only on the set of values.
 
