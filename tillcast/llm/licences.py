@@ -97,7 +97,12 @@ class LicenceMatcher:
             for found in _SENTENCE.finditer(text)
             if (words := normal_words(found[0]))
         ]
-        ranked = sorted(chain(*(self._passages(sentences, number) for number in candidates)))
+        ranked = sorted(
+            passage
+            for first in range(len(sentences))
+            for number in candidates.intersection(self._wordings_with(_lead(sentences, first)))
+            for passage in self._passages(sentences, first, number)
+        )
         is_taken, chosen = bytearray(len(text)), []
         for _, match in ranked:
             if is_taken.find(1, match.start, match.start + match.length) < 0:
@@ -105,28 +110,35 @@ class LicenceMatcher:
                 chosen.append(match)
         return sorted(chosen, key=lambda match: match.start)
 
-    def candidates(self, text: bytes) -> list[int]:
+    def candidates(self, text: bytes) -> set[int]:
         """The wordings of which the text, taken whole, holds enough bigrams."""
-        shared = self._known.intersection(pairwise(normal_words(text)))
-        overlaps = Counter(chain.from_iterable(map(self._users.get, shared)))
-        return [n for n, size in overlaps.items() if size >= self._size_ratio * self._sizes[n]]
+        overlaps = Counter(self._wordings_with(normal_words(text)))
+        return {n for n, size in overlaps.items() if size >= self._size_ratio * self._sizes[n]}
 
-    def _passages(self, sentences: list[_Sentence], number: int) -> Iterator[tuple[int, Match]]:
-        """The passages that match one wording, each after its differing less its shared bigrams."""
+    def _wordings_with(self, words: list[bytes]) -> Iterator[int]:
+        """The number of each wording, once for every one of its bigrams that the words have."""
+        return chain.from_iterable(map(self._users.get, self._known.intersection(pairwise(words))))
+
+    def _passages(
+        self, sentences: list[_Sentence], first: int, number: int
+    ) -> Iterator[tuple[int, Match]]:
+        """The matches from one sentence on, each after its differing less its shared bigrams."""
         (licence, wanted), wanted_size = self._templates[number], self._sizes[number]
-        for first, opening in enumerate(sentences):
-            seen, size, shared, previous = Counter(), 0, 0, []
-            for last in range(first, len(sentences)):
-                _, end, words = sentences[last]
-                if self._size_ratio * (size + len(words) - 1) > wanted_size:
-                    break
-                for bigram in pairwise(previous + words):
-                    seen[bigram] += 1
-                    size, shared = size + 1, shared + (seen[bigram] <= wanted[bigram])
+        start, seen, size, shared, previous = sentences[first].start, Counter(), 0, 0, []
+        for last in range(first, len(sentences)):
+            _, end, words = sentences[last]
+            for bigram in pairwise(chain(previous, words)):
+                seen[bigram] += 1
+                size, shared = size + 1, shared + (seen[bigram] <= wanted[bigram])
                 # Even with the whole wording in it, the passage would now be too large.
                 if self._size_ratio * (wanted_size + size - shared) > wanted_size:
-                    break
-                if (dice := 2 * shared / (size + wanted_size)) >= self._min_dice:
-                    match = Match(licence, dice, opening.start, end - opening.start)
-                    yield size + wanted_size - 3 * shared, match
-                previous = words[-1:]
+                    return
+            if (dice := 2 * shared / (size + wanted_size)) >= self._min_dice:
+                yield size + wanted_size - 3 * shared, Match(licence, dice, start, end - start)
+            previous = words[-1:]
+
+
+def _lead(sentences: list[_Sentence], first: int) -> list[bytes]:
+    """A sentence and the word after it. Unless they share a bigram, a passage is better without."""
+    following = sentences[first + 1].words[:1] if first + 1 < len(sentences) else []
+    return sentences[first].words + following
