@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.llm.by_hand import smallest_reachable
-from tillcast.llm.frames import map_cells, settle, with_group_total
+from tillcast.llm.frames import distil, map_cells, settle, with_group_total
 from tillcast.llm.graph import connected_components, spanning_stars
 
 SHAPES = {
@@ -55,5 +55,7 @@ def test_cells_stay_whole_across_batches(spark, configure):
 def test_intermediates_go_to_the_folder_that_the_session_names(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("tillcast.sources.scratch.shared_folder", lambda _: str(tmp_path))
     settings = spark.conf.getAll
-    assert all(str(tmp_path) in file for file in settle(spark.range(5), "rows").inputFiles())
+    rows = distil(spark, lambda: settle(spark.range(5), "passing"), "lasting")
+    assert rows.count() == 5 and all(str(tmp_path) in file for file in rows.inputFiles())
+    assert [folder.name.partition("-")[0] for folder in tmp_path.iterdir()] == ["lasting"]
     assert spark.conf.getAll == settings

@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.session import default_settings, task_count
-from tillcast.sources.scratch import scratch_folder
+from tillcast.sources.scratch import scratch_folder, short_lived_scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,14 +38,20 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor.
+    """Compute rows once into the shared folder, where they outlive any executor."""
+    return distil(rows.sparkSession, lambda: rows, label)
 
-    Nothing reads the shuffles behind the written table again, so their files are released at once.
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `settle`, but also remove the scratch tables that building the rows made on the way.
+
+    Nothing reads the shuffles behind the written table again, so their files are released too.
     """
-    spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    with default_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
-        rows.write.parquet(path, compression="zstd")
+    with short_lived_scratch():
+        rows = build()
+        with default_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
+            rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.anchors import MAX_WINDOW_BYTES, anchored_stretches
 from tillcast.llm.excerpts import EXCERPT, PARCEL, REPEAT, cut_excerpts, index_cells, match_parcels
-from tillcast.llm.frames import as_bytes, let, map_cells, settle
+from tillcast.llm.frames import as_bytes, distil, let, map_cells, settle
 
 # An anchor with no more text than this joins the cell of the place where it first occurs.
 _LIGHT_ANCHOR_BYTES = 16_384
@@ -47,7 +47,7 @@ def remove_repeated_spans(
         raise ValueError(f"min_length must lie between 1 and {MAX_WINDOW_BYTES}")
     texts = docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("text"))
     texts = settle(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
-    excerpts = _excerpts(texts, _shared_stretches(texts, min_length), min_length)
+    excerpts = distil(docs.sparkSession, partial(_excerpts, texts, min_length), "excerpts")
     repeats = _repeats_in_excerpts(excerpts, min_length, cell_bytes)
     placed = excerpts.join(repeats, "digest").selectExpr(
         "row", "place + start AS start", "place + end AS end"
@@ -83,15 +83,15 @@ def _shared_stretches(texts: DataFrame, length: int) -> DataFrame:
         F.sum("uses").alias("uses"), F.when(is_light, home).otherwise(F.col("anchor")).alias("cell")
     )
     cells = settle(cells.where("uses > 1").drop("uses"), "shared-anchors")
-    shared = stretches.join(cells, "anchor").select("row", "place", "windows", "cell")
-    return settle(shared, "shared-stretches")
+    return stretches.join(cells, "anchor").select("row", "place", "windows", "cell")
 
 
-def _excerpts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """The bytes of the stretches, each excerpt with its place, its cell and its digest."""
+def _excerpts(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes of the shared stretches, each excerpt with its place, its cell and its digest."""
+    stretches = distil(texts.sparkSession, partial(_shared_stretches, texts, length), "shared")
     listed = F.sort_array(F.collect_list(F.struct("place", "windows", "cell"))).alias("stretches")
     marked = texts.select("row", "text").join(stretches.groupBy("row").agg(listed), "row")
-    return settle(marked.mapInArrow(partial(cut_excerpts, length=length), EXCERPT), "excerpts")
+    return marked.mapInArrow(partial(cut_excerpts, length=length), EXCERPT)
 
 
 def _repeats_in_excerpts(excerpts: DataFrame, length: int, cell_bytes: int) -> DataFrame:
