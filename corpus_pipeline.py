@@ -4,11 +4,12 @@
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm import stages
-from tillcast.llm.frames import settle
+from tillcast.llm.frames import distil
 from tillcast.sources import warehouse
 
 STAGES = [
@@ -24,7 +25,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents; each reads the Parquet that the last one wrote."""
     docs = warehouse.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = distil(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
