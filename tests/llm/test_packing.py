@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
@@ -103,6 +104,17 @@ def test_the_order_within_a_partition_does_not_matter(spark):
     assert_round_trip(first, docs.collect())
 
 
+def test_a_task_that_is_run_again_packs_alike(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    pieces = recipe.packed(documents(spark, map(prose, range(200))).repartition(4))
+    retried = pieces.mapInArrow(die_on_first_attempt, pieces.schema)
+    assert sorted(retried.collect()) == sorted(pieces.collect())
+
+
 def test_odd_rows_and_none(spark):
     assert_round_trip(recipe.packed(odd_documents(spark)).collect(), odd_rows())
     assert recipe.packed(documents(spark, [])).collect() == []

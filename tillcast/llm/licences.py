@@ -41,7 +41,8 @@ def find_licences(
     their word bigrams reach ``min_dice``, whatever their case and punctuation. Of passages
     that overlap, the one with the most evidence stands; a tie goes to the first identifier.
 
-    A null or empty text states none. The result depends on nothing but the text.
+    A null or empty text states none. The result depends on nothing but the whole text, however
+    long, so repeated rows agree and no other column matters.
     """
     matcher = LicenceMatcher(standard_templates() if templates is None else templates, min_dice)
     fields = {"licence": "string", "dice": "double", "start": "int64", "length": "int64"}

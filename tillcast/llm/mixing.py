@@ -29,7 +29,7 @@ def measure(
     """A stored table of each row's id, ``source``, ``size`` in words and hash ``ticket``.
 
     A null text has size 0, and the null source is a source like any other. Repeated rows each
-    count, and share a ticket. Other columns are ignored.
+    count, and share a ticket, so a mix takes them equally often. Other columns are ignored.
     """
     measured = docs.select(
         id_col,
@@ -61,6 +61,7 @@ def plan_mix(
     exceeds ``max_repeats`` times its source, and the excess is shared again among the others.
     Returns ``source``, ``budget``, ``source_size``, ``target``, the whole ``repeats`` and the
     ``threshold``. A source misses its target by at most half of one document, with its repeats.
+    One without words has the target 0 and gives nothing. No documents give an empty plan.
     """
     sources = sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
     cap = F.col("source_size") * max_repeats

@@ -47,7 +47,8 @@ def find_near_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a
     null or non-finite number. Repeated rows are copies of each other. A row with a null id links
-    like any other, but names no component and is not kept. Other columns are ignored.
+    like any other, but names no component and is not kept. Other columns are ignored, and an empty
+    table gives empty results.
     """
     rows, points = _distinct_points(vectors, id_col, vector_col, label_col)
     true_links, graph = _audit_truth(points, settings), None
@@ -113,7 +114,8 @@ def _link_counts(
     edges = settle(both_ways(links_of(graph, settings)).distinct(), "edges")
     saturated = graph.where(F.col("floor") == SATURATED).select("node").distinct()
     dense = both_ways(edges.join(saturated, "node")).select("node", F.lit(True).alias("is_dense"))
-    marked = points.join(dense.distinct(), "node", "left").join(edges, "node", "left_semi")
+    ends = edges.select("node").distinct()
+    marked = points.join(dense.distinct(), "node", "left").join(ends, "node", "left_semi")
     linked = settle(marked.fillna({"is_dense": False}), "linked-points")
     far_end = linked.selectExpr("node AS other", "copies AS links", "is_dense AS other_is_dense")
     listed = edges.join(linked.select("node", "is_dense"), "node").join(far_end, "other")

@@ -53,8 +53,9 @@ def pack_documents(
     per partition has more than ``max_gap`` tokens of padding. With ``max_gap=capacity`` there is
     more padding, but no document that fits into a sequence is ever cut.
 
-    A null or empty text is the separator alone. Null and repeated ids are packed like any others.
-    Other columns are ignored.
+    A null or empty text is the separator alone, and a long one fills as many sequences as it needs.
+    Null ids and repeated rows are packed like any others. Other columns are ignored, and no rows
+    give no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

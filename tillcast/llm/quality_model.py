@@ -60,7 +60,8 @@ def train_quality_model(
 def quality_score(model: ByteNetwork, text: Column | str = "text") -> Column:
     """The probability that a text is good, from every byte of it. Null scores as the empty text.
 
-    A score depends on nothing but its text, and scoring shuffles nothing.
+    A score depends on nothing but its text, so repeated rows agree and no other column matters. A
+    long text is scored a few chunks at a time, and nothing is shuffled.
     """
 
     @F.arrow_udf("double")

@@ -72,7 +72,7 @@ def apply_quality_rules(
     their ``log_ratio`` per n-gram reaches ``min_log_ratio``.
 
     Null reads as the empty text, which has zero for every figure and fails. Each row is judged by
-    its whole text alone, so repeated rows agree, and nothing is shuffled.
+    its whole text alone, so repeated rows agree, no rows give no rows, and nothing is shuffled.
     """
     counts = ", ".join(f"{name} long" for name in TextFigures._fields)
     arrow_type = pa.struct(dict.fromkeys(TextFigures._fields, pa.int64()) | {"log_ratio": "double"})

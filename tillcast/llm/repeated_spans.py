@@ -41,7 +41,7 @@ def remove_repeated_spans(
     then exchange the digests of their distinct windows. That size does not change the result.
 
     A null text is empty. Repeated rows are repeats of each other. Ids are only carried along, so
-    they may be null or repeat. Other columns are ignored.
+    they may be null or repeat. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_length <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_length must lie between 1 and {MAX_WINDOW_BYTES}")

@@ -64,7 +64,7 @@ def scan_secrets(
     ``secrets`` lists the candidates that reach ``min_score``, each with its ``start`` (in
     characters, from 0), ``length`` and ``score``. ``masked`` is the text with `MASK` for each.
     A null text has no secrets and stays null, and a null path says nothing. Each row is judged by
-    its own whole text and path alone.
+    its own whole text and path alone, so repeated rows agree and no rows give no rows.
     """
     values, gaps, features, scores = (
         spare_name(docs, name) for name in ("values", "gaps", "features", "scores")

@@ -21,7 +21,8 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """A text's SimHash as a long: each bit is the strict majority over its shingles' XXH64.
 
     Only A to Z are lower-cased, and words end at ASCII white space. A text with fewer words than a
-    shingle is one shingle. A null text, or one without words, has the fingerprint zero.
+    shingle is one shingle. A tie leaves a bit 0, so a null text, or one without words, has the
+    fingerprint zero.
     """
 
     @F.arrow_udf("long")
@@ -42,7 +43,8 @@ def near_copy_groups(
 
     Returns one row per input row, repeated rows included: the id, ``fingerprint``, and
     ``component_id``, the smallest id in the group. Documents without words form one group. A row
-    with a null id links like any other, but names no group. Other columns are ignored.
+    with a null id links like any other, but names no group. Other columns are ignored, and no rows
+    give no rows.
     """
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
     smallest = settle(members.groupBy("root").agg(F.min("doc.id").alias("component_id")), "groups")

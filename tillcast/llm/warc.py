@@ -56,7 +56,8 @@ def write_archive(
     its name only when it is whole, so a task that is run again leaves the same files.
 
     A null page is stored as empty, and a null URL as no header. White space in a URL is escaped.
-    Repeated rows are stored repeatedly, under one record id. Other columns are ignored.
+    Repeated rows are stored repeatedly, under one record id. Other columns are ignored, and no
+    pages leave the folder empty.
     """
     target = Folder(pages.sparkSession, folder)
     if target.count("*"):
