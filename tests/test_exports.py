@@ -223,6 +223,15 @@ def test_every_file_is_loaded_or_stored_as_refused(spark, folder, orders):
     assert len(orders.read(spark).where("sales = 7").first().other_columns) == 2000
 
 
+def test_a_scan_keeps_every_column_of_a_very_wide_file(spark, tmp_path):
+    wide = ",".join(f"c{number}" for number in range(2000))
+    content = f"Order Date,Sales,{wide},Quantity\n1/5/2015,7,{wide},3\n".encode()
+    archive = frame(spark, "order_exports", [(1, "wide.csv", None, content)])
+    archive.write.parquet(warehouse.path(tmp_path, "order_exports"))
+    [record] = csv_scan(spark, tmp_path).collect()
+    assert (record.quantity, len(record.other_columns)) == (3, 2000)
+
+
 def test_files_are_read_only_once(spark, folder):
     parsed = read_orders(folder_parts(spark, put(folder, {"good.csv": DIRTY, "bad.csv": "a\n"})))
     put(folder, {"good.csv": "", "bad.csv": ""})

@@ -199,6 +199,17 @@ def test_a_batch_of_one_store_reads_only_its_bucket(spark, tmp_path):
     assert log.read_matching(spark.range(7, 8)).collect() == [(7,), (7,)]
 
 
+@pytest.mark.parametrize("bloom_filter_from", [0, 1000])
+def test_a_lookup_finds_exactly_its_keys(spark, tmp_path, monkeypatch, bloom_filter_from):
+    monkeypatch.setattr("tillcast.streaming.batch_log.BLOOM_FILTER_FROM", bloom_filter_from)
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS id")
+    wanted = rows.where("id IS NULL OR id % 9 = 0")
+    log = BatchLog(str(tmp_path), "id bigint", key="id")
+    log.add(rows, 0)
+    assert Counter(log.read_matching(wanted).collect()) == Counter(wanted.collect())
+    assert log.read_matching(wanted.limit(0)).collect() == []
+
+
 def test_exports_load_once_each_across_a_stop(spark, tmp_path, stop_at_commit):
     folder, path, checkpoint = tmp_path / "in [box]", str(tmp_path / "t"), str(tmp_path / "c")
     folder.mkdir()

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.operators.bloom import split_by_keys
 from tillcast.operators.keyed import join_on
 from tillcast.session import task_count
 from tillcast.sources.versions import Version, VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
+# So many keys may be too many to broadcast, and a join would then shuffle their whole buckets.
+BLOOM_FILTER_FROM = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +47,12 @@ class BatchLog:
         if not (version := VersionedFolder(spark, self.path).current()):
             return self.read(spark)
         touched = F.collect_set(self._bucket(version.notes["buckets"]))
-        buckets, lowest, highest = wanted.agg(touched, F.min(key), F.max(key)).first()
+        summary = wanted.agg(touched, F.min(key), F.max(key), F.count("*"))
+        buckets, lowest, highest, n_wanted = summary.first()
         is_near = F.col("bucket").isin(buckets) & (key.between(lowest, highest) | key.isNull())
         rows = self._rows(spark, version, version.folders).where(is_near)
+        if n_wanted >= BLOOM_FILTER_FROM:
+            rows, _ = split_by_keys(rows, wanted, self.key)
         return self._folded(join_on(rows, wanted.select(key), [self.key], "left_semi"))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
