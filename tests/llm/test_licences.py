@@ -81,7 +81,8 @@ def test_the_sample_documents(spark, data_dir):
     }
     rows = queries.licence_scan(spark, data_dir).collect()
     assert {row.doc_id: [match.licence for match in row.matches] for row in rows} == expected
-    assert {row.licence for row in rows} == {None, *signs.values()}
+    assert any(expected.values())
+    assert all(row.licence in (expected[row.doc_id] or [None]) for row in rows)
 
 
 def test_odd_rows_and_none(spark):
