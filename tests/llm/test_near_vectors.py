@@ -68,6 +68,17 @@ def test_descent_finds_the_links_that_poor_seeds_miss(spark):
     assert lists.agg(F.max("count")).first()[0] > 2 * settings.neighbours
 
 
+def test_seeds_bring_pairs_together_within_a_crowd_that_does_not_link(spark):
+    dice = np.random.default_rng(7)
+    crowd = dice.normal(size=64) + 0.25 * dice.normal(size=(12_000, 64))
+    vectors = np.vstack([crowd, crowd[:400] + 0.13 * dice.normal(size=(400, 64))])
+    rows = [(node, 0, vector.tolist(), 1) for node, vector in enumerate(vectors)]
+    points = frame(spark, "node long, space long, vector array<double>, copies long", rows)
+    links = links_of(seed_graph(points, DescentSettings()), DescentSettings())
+    found = links.where(F.col("other") - F.col("node") == len(crowd)).count()
+    assert found >= 396
+
+
 def test_the_audit_notices_lost_links_and_searches_again(spark, caplog):
     dice = np.random.default_rng(6)
     vectors = np.repeat(dice.normal(size=(300, 64)), 2, axis=0) + 0.12 * dice.normal(size=(600, 64))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import let, map_cells, settle
+from tillcast.llm.frames import let, map_cells, mean_arrays, settle
 from tillcast.llm.neighbour_graph import DescentSettings
 from tillcast.llm.vector_cells import count_tile_links
 
@@ -46,14 +46,10 @@ def _with_core(dense: DataFrame, threshold: float) -> DataFrame:
     largest = F.array_max(F.transform("vector", lambda x: F.abs(x)))
     own = let(largest, lambda size: F.transform("vector", lambda x: x / size))
     scaled = dense.withColumn("own", own)
-    sums = scaled.select("root", F.posexplode("own")).groupBy("root", "pos").sum("col")
-    centres = sums.toDF("root", "pos", "x").groupBy("root").agg(
-        F.expr("sort_array(collect_list(struct(pos, x))).x AS centre")
-    )
     lengths = f"sqrt({_dot('own', 'own')} * {_dot('centre', 'centre')})"
     cosine = F.expr(f"zeroifnull(try_divide({_dot('own', 'centre')}, {lengths}))")
     is_core = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING
-    centred = scaled.join(settle(centres, "centres"), "root")
+    centred = scaled.join(mean_arrays(scaled, "root", "own", "centre"), "root")
     return centred.select(*dense.columns, is_core.alias("is_core"))
 
 

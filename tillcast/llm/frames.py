@@ -73,6 +73,13 @@ def with_group_total(
     return salted.join(totals, [key, "salt"]).drop("salt")
 
 
+def mean_arrays(rows: DataFrame, key: str, arrays: str, name: str) -> DataFrame:
+    """A stored table of each key and the mean of its arrays, summed before the shuffle."""
+    means = rows.select(key, F.posexplode(arrays)).groupBy(key, "pos").agg(F.avg("col").alias("x"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "x")))["x"]
+    return settle(means.groupBy(key).agg(in_order.alias(name)), "means")
+
+
 def map_cells(
     rows: DataFrame,
     order: Sequence[str],

@@ -13,12 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import map_cells, settle, with_group_total
-from tillcast.llm.vector_cells import hyperplane_buckets, propose_neighbours
+from tillcast.llm.frames import map_cells, mean_arrays, settle, with_group_total
+from tillcast.llm.vector_cells import hyperplane_buckets, project_members, propose_neighbours
 
 # The floors of a list with room to spare, and of one that is full of links at its largest size.
 HAS_ROOM, SATURATED = -2.0, 2.0
 _OFFERS_PER_CELL = 3
+# A bucket is crowded with more than this many times the rows that it should have.
+_CROWDING = 4
+# In how many independent ways a crowded bucket is cut, and then any part that is still crowded.
+_CUTS = (3, 1)
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,14 @@ def seed_graph(
 ) -> DataFrame:
     """Start a graph, or add to one, from vectors that share a random bucket.
 
-    A bucket that a group of near copies crowds is dealt over as many cells as it needs.
+    Crowded buckets are cut further, and one that is still too large is dealt over several cells.
     """
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     bits = max(math.ceil(math.log2(largest / settings.bucket_rows)), 1)
     miss = 1 - (1 - math.acos(settings.threshold) / math.pi) ** bits
     tables = max(math.ceil(math.log(settings.seed_miss, miss)), 2) if miss else 2
     bucket = partial(hyperplane_buckets, tables=tables, bits=bits, seed=seed)
-    buckets = points.mapInArrow(bucket, "node long, bucket long")
-    sized = with_group_total(buckets, "bucket", "node", "size", F.sum, F.lit(1))
+    sized = _thinned(points.mapInArrow(bucket, "node long, bucket long"), points, settings, seed)
     parts = F.ceil(F.col("size") / settings.cell_rows)
     part = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), parts)
     members = sized.select("node", F.xxhash64("bucket", part).alias("cell"))
@@ -89,6 +92,40 @@ def links_of(graph: DataFrame, settings: DescentSettings) -> DataFrame:
     return graph.where(F.col("cosine") >= settings.threshold)
 
 
+def _thinned(
+    buckets: DataFrame,
+    points: DataFrame,
+    settings: DescentSettings,
+    seed: int,
+    cuts: tuple[int, ...] = _CUTS,
+) -> DataFrame:
+    """Each ``node``, ``bucket`` and its ``size``, once crowded buckets are cut at their centres.
+
+    Hyperplanes through the origin hardly divide vectors that share a direction, as the embeddings
+    of one topic do. Dealt over cells by chance, a close pair among them would seldom meet.
+    """
+    sized = with_group_total(buckets, "bucket", "node", "size", F.sum, F.lit(1))
+    if not cuts:
+        return sized
+    sized, is_crowded = settle(sized, "buckets"), F.col("size") > _CROWDING * settings.bucket_rows
+    if sized.where(is_crowded).isEmpty():
+        return sized
+    members = (
+        sized.where(is_crowded)
+        .join(points.drop("copies"), "node")
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(cuts[0]))))
+        .withColumn("bucket", F.xxhash64("bucket", "cut"))
+        .withColumn("bits", F.floor(F.log2(F.col("size") / settings.bucket_rows)))
+    )
+    schema = "node long, bucket long, heights array<float>"
+    projected = settle(members.mapInArrow(partial(project_members, seed=seed), schema), "heights")
+    sides = F.zip_with("heights", "centre", lambda height, middle: height > middle)
+    parts = projected.join(mean_arrays(projected, "bucket", "heights", "centre"), "bucket").select(
+        "node", F.xxhash64("bucket", sides).alias("bucket")
+    )
+    return sized.where(~is_crowded).unionByName(_thinned(parts, points, settings, seed, cuts[1:]))
+
+
 def _neighbourhoods(graph: DataFrame, settings: DescentSettings) -> DataFrame:
     """A cell for each node with a new neighbour: itself, its list, and the nodes that list it.
 

@@ -10,6 +10,8 @@ from tillcast.llm.arrays import run_bounds
 from tillcast.llm.graph import spanning_stars
 
 _ROWS_AT_ONCE = 1_024
+# A prime, so that steps of any size visit different directions.
+_DIRECTIONS = 251
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -41,6 +43,20 @@ def hyperplane_buckets(
             yield pa.record_batch({"node": nodes, "bucket": buckets.ravel()})
 
 
+def project_members(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Each vector's ``heights`` along ``bits`` random directions, which its bucket selects."""
+    for batch in batches:
+        for _, some in by_space(batch):
+            vectors, bits = unit_vectors(some["vector"]), some["bits"].to_numpy()
+            directions = np.random.default_rng(seed).normal(size=(vectors.shape[1], _DIRECTIONS))
+            step, first = np.divmod(some["bucket"].to_numpy()[:, None], _DIRECTIONS)
+            turns = np.arange(bits.max())
+            chosen = (first + turns * (1 + step % (_DIRECTIONS - 1))) % _DIRECTIONS
+            heights = np.take_along_axis(vectors @ directions, chosen, 1)[turns < bits[:, None]]
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(bits)), heights.astype("f4"))
+            yield some.select(["node", "bucket"]).append_column("heights", lists)
+
+
 def propose_neighbours(
     batch: pa.RecordBatch, threshold: float, offers: int, max_links: int
 ) -> Iterator[pa.RecordBatch]:
