@@ -20,6 +20,10 @@ def noise(size: int, alphabet: str = string.ascii_letters + string.digits) -> st
     return "".join(random.Random(size).choices(alphabet, k=size))
 
 
+def key_block(kind: str, headers: str) -> str:
+    return f"-----BEGIN {kind}-----\n{headers}\n{noise(64)}\n{noise(22)}==\n-----END {kind}-----"
+
+
 HEX = noise(40, "0123456789abcdef")
 LEAKS = [
     ('é token = "{}"', HEX),
@@ -31,6 +35,14 @@ LEAKS = [
     ("mysql://root:{}@db.invalid/shop", "Tr0ub4dor&3"),
     ('{{"password": "{}"}}', "vK9!qmzw2"),
     ("{}", f"-----BEGIN PRIVATE KEY-----\n{noise(64)}\n{noise(63)}\n-----END PRIVATE KEY-----"),
+    ("{}", key_block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,3F17F5\n")),
+    ("{}", key_block("PGP PRIVATE KEY BLOCK", "Version: made up v1.0\n")),
+    ("db:\n  password: {}\n", "vK9qmzw2x"),
+    ("[db]\r\npasswd = {}\r\n", "vK9!qm@w2"),
+    ("['password' => '{}']", "vK9qmzw2x"),
+    ('password     =   "{}"', "vK9qmzw2x"),
+    ("redis://:{}@cache.invalid", "vK9qmzw2x"),
+    ("url: mysql://root:{}@db.invalid\n", "vK9qmzw2x"),
 ]
 HARMLESS = [
     f"fixed in commit {HEX}",
@@ -41,6 +53,11 @@ HARMLESS = [
     "new AbstractRequestHandlerFactory()",
     "order 4000123412341234 of +1-555-0100-0199",
     "see https://docs.invalid/library/reference/index?page=overview",
+    "image: python3.12-slim\n",
+    "host = 192.0.2.17\n",
+    "contact: kim42@mail.invalid\n",
+    "released: 2024-05-06\n",
+    "author: kim42lee\n",
 ]
 
 

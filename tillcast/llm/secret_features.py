@@ -9,14 +9,17 @@ CONTEXT = 48
 _TOKEN = "[A-Za-z0-9+/_-]"
 _PLAIN_WORD = f"[A-Za-z][a-z]*+(?!{_TOKEN})"
 # The shapes of a candidate: a private key block, a value that is assigned or that stands as the
-# password of a URL, a signed web token, and any long token that is not a plain word.
+# password of a URL, a signed web token, any long token that is not a plain word, and a bare value
+# with a digit that ends a line of settings.
 _SHAPES = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,32}-----)?",
-    r"""(?<=["'])(?<=[=:] ?.)[^\s"']{6,}+(?=["'])""",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\r?\n[\w-]++: .*+){0,8}"
+    r"[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,32}-----)?",
+    r"""(?<=["'])(?<=[=:] {0,8}.|=> {0,8}.)[^\s"']{6,}+(?=["'])""",
     r"""(?<=\w=)[^\s"'&;,<>=]{6,}+=*""",
-    r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s@/]{4,}+(?=@)",
+    r"(?<=:)(?<=://[\w.-]{0,64}:)[^\s@/]{4,}+(?=@)",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
     rf"(?={_TOKEN}{{16}})(?!{_PLAIN_WORD}){_TOKEN}++(?:={{1,2}}(?![\w\"'$]))?",
+    r"""(?<=[=:] )(?=[^\s\d]*+\d)[^\s"':=,;()<>]{6,}+(?= *+(?:[\r\n]|\z))""",
 )
 CANDIDATE = f"(?<!{_TOKEN})(?:{'|'.join(_SHAPES)})"
 
@@ -35,7 +38,7 @@ DICTIONARY = tuple(
     text token type undefined update user value version view window your""".split()
 )
 # Neighbouring words that announce a credential, a harmless identifier, or a mere example.
-_SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
+_SECRET_WORDS = r"auth(?!ors?\b)|bearer|credential|key|pass|pwd|secret|token"
 _IDENTIFIER_WORDS = r"checksum|commit|digest|etag|hash|(\b|_|uu)id\b|integrity|md5|public|\bsha"
 _EXAMPLE_WORDS = r"\b(dummy|example|fake|placeholder|sample)\b(?!\.\w)"
 # Parts of a path under which findings are mostly harmless, or mostly real.
@@ -53,7 +56,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         return 1 - F.length(F.regexp_replace(of, pattern, "")) / length
 
     def is_named(words: str) -> Column:
-        return before.rlike(rf"({words})\w*\W{{0,5}}(is )?$")
+        return before.rlike(rf"({words})\w*(\W{{0,5}}(is )?|\W? *(=>?|:) *\W?)$")
 
     features = (
         length,
@@ -67,7 +70,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         value.rlike(f"^({'|'.join(BRANDS)}|-----BEGIN)"),
         path.rlike(_HARMLESS_PATHS),
         path.rlike(_SETTINGS_PATHS),
-        is_named(_SECRET_WORDS) | before.rlike(r"://[\w.-]+:$"),
+        is_named(_SECRET_WORDS) | before.rlike(r"://[\w.-]*:$"),
         is_named(_IDENTIFIER_WORDS),
         F.concat_ws(" ", before, after).rlike(_EXAMPLE_WORDS),
     )
