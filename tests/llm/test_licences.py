@@ -58,6 +58,12 @@ def test_a_short_text_is_never_compared_with_long_wordings():
         ("© Someone. All rights reserved. Released under the “MIT” Licence!", [RESERVED, "MIT"]),
         ("This page is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
         ("Licensed under\nCC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint main();", ["GPL-2.0"]),
+        ("/* SPDX-License-Identifier: MIT */", ["MIT"]),
+        ("Distributed under the terms of the MIT License.", ["MIT"]),
+        ("This work is licensed under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+        ("This project is licensed under the\nterms that our lawyers will send.", ["NOASSERTION"]),
+        ("Licensed under the GNU General Public License, version 1.", ["NOASSERTION"]),
         ("She studied at MIT and is licensed under state law to drive.", []),
         ("Not all rights are reserved for members.", []),
     ],

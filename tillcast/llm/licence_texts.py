@@ -7,6 +7,8 @@ _OPENINGS = (
     "Licensed under",
     "Released under",
     "Distributed under",
+    "Licensed under the terms of",
+    "Distributed under the terms of",
     "This work is licensed under",
     "This project is licensed under",
 )
@@ -35,6 +37,8 @@ _CREATIVE_COMMONS = {
     "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike",
 }
+# Their versions, each with the name of its edition for all countries.
+_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
@@ -103,11 +107,12 @@ https://mozilla.org/MPL/2.0/."""
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of an identifier and one of its wordings."""
     names = _NAMES | {
-        f"CC-{short}-4.0": (
-            f"CC {short} 4.0",
-            f"a Creative Commons {full} 4.0 International License",
+        f"CC-{short}-{version}": (
+            f"CC {short} {version}",
+            f"a Creative Commons {full} {version} {edition} License",
         )
         for short, full in _CREATIVE_COMMONS.items()
+        for version, edition in _EDITIONS.items()
     }
     notices = [
         (licence, f"{opening} {name}.")
@@ -117,6 +122,7 @@ def standard_templates() -> list[tuple[str, str]]:
     ]
     return [
         *notices,
+        *((licence, f"SPDX-License-Identifier: {licence}") for licence in names),
         (RESERVED, "All rights reserved."),
         ("AGPL-3.0", _GNU_HEADER.format(kind="Affero General", version=3)),
         ("Apache-2.0", _APACHE_HEADER),

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.frames import as_bytes
 from tillcast.llm.licence_texts import standard_templates
 
+# What SPDX calls a licence that could not be determined.
+UNDETERMINED = "NOASSERTION"
 _SENTENCE = re.compile(rb"\S[^\n]*?(?:[.!?](?!\S)|$)", re.MULTILINE)
 _MARKS_TO_SPACES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 # In UTF-8: the no-break space and the Latin-1 signs, and typographic spaces, dashes and quotes.
@@ -39,7 +41,8 @@ def find_licences(
     ``templates`` are pairs of an identifier and a wording, by default `standard_templates`. A
     passage is any run of whole sentences or lines, anywhere in the text. It matches a wording if
     their word bigrams reach ``min_dice``, whatever their case and punctuation. Of passages
-    that overlap, the one with the most evidence stands; a tie goes to the first identifier.
+    that overlap, the one with the most evidence stands. One that fits several licences equally
+    well, as a notice of an unknown version does, is `UNDETERMINED`.
 
     A null or empty text states none. The result depends on nothing but the whole text, however
     long, so repeated rows agree and no other column matters.
@@ -104,11 +107,15 @@ class LicenceMatcher:
             for number in candidates.intersection(self._wordings_with(_lead(sentences, first)))
             for passage in self._passages(sentences, first, number)
         )
+        fitting = defaultdict(set)
+        for rank, match in ranked:
+            fitting[rank, match.start, match.length].add(match.licence)
         is_taken, chosen = bytearray(len(text)), []
-        for _, match in ranked:
+        for rank, match in ranked:
             if is_taken.find(1, match.start, match.start + match.length) < 0:
                 is_taken[match.start : match.start + match.length] = b"\1" * match.length
-                chosen.append(match)
+                is_tied = len(fitting[rank, match.start, match.length]) > 1
+                chosen.append(match._replace(licence=UNDETERMINED) if is_tied else match)
         return sorted(chosen, key=lambda match: match.start)
 
     def candidates(self, text: bytes) -> set[int]:
