@@ -53,6 +53,14 @@ def test_ratios_match_exact_counts(spark, monkeypatch, broadcast_ids):
         assert row.kept == (row.doc_id < 80)
 
 
+def test_trusted_texts_may_be_given_instead_of_ids_of_any_width(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_IDS", 0)
+    docs = documents(spark, [*map(prose, range(20)), junk(20), None])
+    by_ids = fit_log_ratios(docs, frame(spark, "doc_id int", zip(range(10))))
+    by_texts = quality_rules.fit_log_ratios_to(docs, documents(spark, map(prose, range(10))))
+    assert by_ids.any() and np.array_equal(by_ids, by_texts)
+
+
 def test_the_limits_of_the_base_rules(spark):
     distinct = [f"w{i}" for i in range(100)]
     cases = [distinct[:49], distinct[:50], distinct[:50] + ["x"] * 50, distinct[:50] + ["x"] * 51]

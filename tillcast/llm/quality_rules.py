@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import as_bytes, spare_name, sum_counts
+from tillcast.operators.bloom import split_by_keys
 
 NGRAM_BYTES = 3
 BUCKET_BITS = 18
@@ -45,19 +46,28 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per hash bucket, the log of its share of trusted n-grams over its share of all n-grams.
 
-    One pass counts every n-gram of every document. With nothing trusted, every ratio is 0. Null ids
-    are never trusted, and an id that is listed twice counts once. Up to `MAX_BROADCAST_IDS` ids are
-    broadcast, and more are joined by a shuffle.
+    Every n-gram of every document is counted. With nothing trusted, every ratio is 0. Null ids are
+    never trusted, and an id that is listed twice counts once. Up to `MAX_BROADCAST_IDS` ids are
+    broadcast. With more, only the texts that pass a Bloom filter of the ids are shuffled.
     """
     trusted = trusted_ids.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()
-    if trusted.count() <= MAX_BROADCAST_IDS:
-        trusted = F.broadcast(trusted)
     texts = docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("text"))
-    marked = texts.join(trusted, "id", "left").fillna({"trusted": 0}).drop("id")
-    other, target = sum_counts(marked, _count_ngrams, (2, 1 << BUCKET_BITS))
-    raw = other + target
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + SMOOTHING) / (expected + SMOOTHING))
+    if trusted.count() <= MAX_BROADCAST_IDS:
+        marked = texts.join(F.broadcast(trusted), "id", "left")
+    else:
+        alike = trusted.select(F.col("id").try_cast(texts.schema["id"].dataType).alias("id"))
+        possible, others = split_by_keys(texts, alike.dropna(), "id")
+        marked = possible.join(trusted, "id", "left").unionByName(others, allowMissingColumns=True)
+    other, target = _ngram_totals(marked)
+    return _log_ratios(target, other + target)
+
+
+def fit_log_ratios_to(docs: DataFrame, trusted: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Like `fit_log_ratios`, for trusted texts that lie outside the corpus. No text is shuffled."""
+    text = as_bytes(text_col).alias("text")
+    marked = docs.select(text, F.lit(0).alias("trusted")).union(trusted.select(text, F.lit(1)))
+    raw, target = _ngram_totals(marked)
+    return _log_ratios(target, raw)
 
 
 def apply_quality_rules(
@@ -122,6 +132,17 @@ def _buckets(text: bytes) -> Iterator[np.ndarray]:
         yield (values * 0x9E3779B97F4A7C15 >> 64 - BUCKET_BITS).view(np.int64)
 
 
+def _ngram_totals(marked: DataFrame) -> np.ndarray:
+    """The counts by bucket of the texts that are not ``trusted``, and of those that are."""
+    texts = marked.select("text", F.zeroifnull("trusted").alias("trusted"))
+    return sum_counts(texts, _count_ngrams, (2, 1 << BUCKET_BITS))
+
+
+def _log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    expected = raw * (target.sum() / max(raw.sum(), 1))
+    return np.log((target + SMOOTHING) / (expected + SMOOTHING))
+
+
 def _count_ngrams(batch: pa.RecordBatch) -> np.ndarray:
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for text, trusted in zip(batch["text"], batch["trusted"].to_numpy()):
