@@ -1,7 +1,9 @@
 """Web archives and their audit. The pages and all damage to them are made up for the tests."""
 
 import gzip
+import io
 import shutil
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from tests.building import frame
 from tests.llm.corpus import prose
 from tillcast.llm import fixity
-from tillcast.llm.warc import read_archive, write_archive
+from tillcast.llm.warc import read_archive, stored_records, write_archive
 
 PAGES = "page_id long, url string, html string"
 CAPTURED_AT = "2024-05-06T07:08:09Z"
@@ -72,6 +74,32 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         write_archive(pages, str(folder), CAPTURED_AT)
 
 
+@pytest.mark.parametrize("part_bytes", [97, 5_000])
+def test_a_large_file_gives_the_same_records_when_read_in_parts(spark, tmp_path, part_bytes):
+    plain = [gzip.compress(b"WARC/1.1\r\n\r\n" + prose(i).encode()) for i in range(60)]
+    nesting = gzip.compress(b"WARC/1.1\r\n\r\n" + b"".join(plain[:30]), compresslevel=0)
+    stored = [b"junk" * 50, *plain[:20], nesting, *plain[20:40], bytes(12_000), *plain[40:], b"cut"]
+    (tmp_path / FIRST).write_bytes(b"".join(stored))
+    (tmp_path / SECOND).write_bytes(plain[0])
+
+    parted = read_archive(spark, str(tmp_path), part_bytes=part_bytes)
+    rows = parted.orderBy("file", "offset").collect()
+    assert [row.length for row in rows] == list(map(len, [*stored, plain[0]]))
+    assert rows == read_archive(spark, str(tmp_path)).orderBy("file", "offset").collect()
+    assert parted.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+def test_a_huge_record_is_hashed_in_little_memory():
+    stored = gzip.compress(b"WARC/1.1\r\n\r\n" + bytes(200 << 20), compresslevel=1)
+    tracemalloc.start()
+    try:
+        [(_, length, _, content)] = stored_records(io.BytesIO(stored), 0, len(stored), whole=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert length == len(stored) and content.startswith(b"WARC/") and peak < 40 << 20
+
+
 def test_a_true_replica_is_settled_at_its_roots(original, audit_of):
     audit = audit_of(bytes)
     assert audit.mismatches.collect() == []

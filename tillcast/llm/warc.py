@@ -17,10 +17,11 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import as_bytes, as_text, settle
+from tillcast.operators.keyed import spread
 from tillcast.sources.folders import STRICT_READING, Folder, literal_path
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -88,25 +89,31 @@ def write_archive(
     return settle(written, "archive-files")
 
 
-def read_archive(spark: SparkSession, folder: str, with_bodies: bool = True) -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, with_bodies: bool = True, part_bytes: int = 2 << 30
+) -> DataFrame:
     """The records of a folder's ``.warc.gz`` files, which together cover every byte of them.
 
     Returns ``file``, ``offset``, ``length`` and ``sha256`` of the stored bytes, ``is_readable``,
     and the record's ``record_id``, ``url`` and ``body``. Damaged bytes are one unreadable row up to
-    the next sound record, so a fault hides nothing behind it.
+    the next sound record, so a fault hides nothing behind it. Without bodies, a record of any size
+    is read in a few megabytes of memory.
+
+    A file of more than ``part_bytes`` is read by several tasks, at the price of one more pass to
+    find where its records start. That size does not change the result.
     """
     uri = Folder(spark, folder).uri
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = locate(uri)
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            with io.BufferedReader(system.open_input_file(f"{path}/{name}"), _BUFFER_BYTES) as file:
-                yield from _batched(name, stored_records(file), with_bodies)
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, file, start, end in _opened(uri, batches):
+            yield from _batched(name, stored_records(file, start, end, with_bodies), with_bodies)
 
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", **STRICT_READING)
-    files = reader.load(literal_path(uri)).select(F.substring_index("path", "/", -1).alias("file"))
+    files = reader.load(literal_path(uri)).selectExpr(
+        "substring_index(path, '/', -1) AS file", "0L AS start", "length AS end"
+    )
     columns = "file string, offset long, length long, sha256 binary, head binary, body binary"
-    return files.mapInArrow(read_files, columns).select(
+    return _parts(files, uri, part_bytes).mapInArrow(read_parts, columns).select(
         *("file", "offset", "length", "sha256"),
         F.col("head").isNotNull().alias("is_readable"),
         _header("WARC-Record-ID").alias("record_id"),
@@ -120,11 +127,13 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
 
 
-def stored_records(file: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes | None]]:
-    """Offset, length, digest and content of each record; damaged bytes have no content."""
-    offset, size = 0, file.seek(0, io.SEEK_END)
-    while offset < size:
-        end, content = _inflate(file, offset) or (_next_sound(file, offset + 1, size), None)
+def stored_records(
+    file: BinaryIO, offset: int, limit: int, whole: bool
+) -> Iterator[tuple[int, int, bytes, bytes | None]]:
+    """Offset, length, digest and content of each record in a range; damaged bytes have none."""
+    while offset < limit:
+        sound = _inflate(file, offset, whole)
+        end, content = sound or (_next_sound(file, offset + 1, limit), None)
         digest = hashlib.sha256()
         file.seek(offset)
         for start in range(offset, end, _BUFFER_BYTES):
@@ -133,18 +142,66 @@ def stored_records(file: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes | No
         offset = end
 
 
-def _inflate(file: BinaryIO, offset: int) -> tuple[int, bytes] | None:
-    """The end and the content of the record at an offset, if a sound one starts there."""
-    inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
+def _parts(files: DataFrame, uri: str, part_bytes: int) -> DataFrame:
+    """Each ``file`` from ``start`` to ``end``, with the large ones cut between records."""
+    is_large = F.col("end") > part_bytes
+    if files.where(is_large).isEmpty():
+        return files
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, file, start, end in _opened(uri, batches):
+            aligned = _boundary_after(file, start, end)
+            yield pa.record_batch({"file": [name], "start": [start], "end": [aligned]})
+
+    starts = F.explode(F.sequence("start", F.col("end") - 1, F.lit(part_bytes))).alias("start")
+    even = files.where(is_large).select("file", starts)
+    even = spread(even.withColumn("end", F.col("start") + part_bytes), ["file", "start"])
+    # A range inside a record may take an archive nested in it for records. The range in which the
+    # outer record starts then reaches further, and overrules it.
+    in_order = Window.partitionBy("file").orderBy("start")
+    parts = (
+        even.mapInArrow(align, "file string, start long, end long")
+        .withColumn("end", F.max("end").over(in_order))
+        .withColumn("start", F.lag("end", default=0).over(in_order))
+        .where("start < end")
+    )
+    return files.where(~is_large).union(spread(settle(parts, "archive-parts"), ["file", "start"]))
+
+
+def _opened(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The name, the open file, the start and the end of each part."""
+    system, path = locate(uri)
+    for batch in batches:
+        for name, start, end in zip(*batch.to_pydict().values()):
+            with io.BufferedReader(system.open_input_file(f"{path}/{name}"), _BUFFER_BYTES) as file:
+                yield name, file, start, end
+
+
+def _boundary_after(file: BinaryIO, start: int, end: int) -> int:
+    """The start of the first sound record behind those that start in a range; 0 if none does."""
+    size = file.seek(0, io.SEEK_END)
+    if end >= size:
+        return size
+    if (offset := _next_sound(file, start, end)) >= end:
+        return 0
+    while offset < end:
+        offset, _ = _inflate(file, offset) or (_next_sound(file, offset + 1, size), None)
+    return _next_sound(file, offset, size)
+
+
+def _inflate(file: BinaryIO, offset: int, whole: bool = False) -> tuple[int, bytes] | None:
+    """The end of the sound record at an offset, if any, and its content or the start of that."""
+    inflater, content = zlib.decompressobj(_GZIP_WINDOW), bytearray()
     file.seek(offset)
     try:
         while not inflater.eof and (block := file.read(_READ_BYTES)):
-            parts.append(inflater.decompress(block))
+            inflated = inflater.decompress(block)
+            if whole or len(content) < _BUFFER_BYTES:
+                content += inflated
     except zlib.error:
         return None
-    content = b"".join(parts)
     if inflater.eof and content.startswith(b"WARC/"):
-        return file.tell() - len(inflater.unused_data), content
+        return file.tell() - len(inflater.unused_data), bytes(content)
     return None
 
 
