@@ -108,6 +108,12 @@ def test_the_sample_documents_are_scanned_without_python_or_a_shuffle(spark, dat
     assert not re.search("Python|Arrow|Exchange|ExistingRDD", capsys.readouterr().out)
 
 
+def test_a_filter_on_the_findings_does_not_repeat_the_scan(spark, data_dir, forest, capsys):
+    scanned = scan_secrets(warehouse.read(spark, data_dir, "documents"), forest)
+    scanned.where("size(secrets) > 0").select(F.explode("secrets")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(coalesce(text") == 1
+
+
 def test_odd_rows_and_none(spark, forest):
     docs = odd_documents(spark)
     masked = mask_secrets(docs, forest, path_col="source", length_col="n_chars")

@@ -77,6 +77,8 @@ def scan_secrets(
         .withColumn(gaps, split)
         .withColumn(features, _features(F.col(values), F.col(gaps), path))
         .withColumn(scores, F.expr(f"transform({features}, features -> {forest.sql})"))
+        # A later filter stops at this generator. Pushed further, it would repeat the whole scan.
+        .withColumn(scores, F.explode_outer(F.array(scores)))
     )
     spans = _spans(F.col(values), F.col(gaps), F.col(scores))
     shown = F.zip_with(
