@@ -91,6 +91,34 @@ def test_the_audit_notices_lost_links_and_searches_again(spark, caplog):
     assert once.recall < find_near_vectors(table, DescentSettings(**careless)).recall
 
 
+def crowd_rows(crowd: int, dense: int = 0) -> list[tuple]:
+    """A loose crowd whose members have a few links just over the threshold, and a dense group."""
+    dice = np.random.default_rng(8)
+    loose = np.ones(64) + 0.19 * dice.normal(size=(crowd, 64))
+    tight = -np.ones(64) + 0.02 * dice.normal(size=(dense, 64))
+    return [(i, vector.tolist(), 0) for i, vector in enumerate(np.vstack([loose, tight]))]
+
+
+def test_a_dense_group_does_not_hide_the_links_that_a_crowd_lost(spark):
+    rows = crowd_rows(150, dense=2_000)
+    settings = DescentSettings(cell_rows=32, max_steps=0, max_attempts=1, max_neighbours=12)
+    found = find_near_vectors(frame(spark, EMBEDDINGS, rows), settings)
+    crowd = zip(sorted(found.members.collect()), members_by_hand(rows[:150]))
+    shares = [member.n_links / n_links for member, (_, n_links, *_) in crowd if n_links]
+    assert shares and found.recall <= np.mean(shares) + 1e-9
+
+
+def test_a_sample_without_links_grows_until_it_has_some(spark):
+    dice = np.random.default_rng(9)
+    lone = dice.normal(size=(1_500, 64))
+    vectors = np.vstack([lone, lone[:20] + 0.17 * dice.normal(size=(20, 64))])
+    table = frame(spark, EMBEDDINGS, [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)])
+    careless = {"bucket_rows": 1, "seed_miss": 0.9, "max_steps": 0, "max_attempts": 1}
+    found = find_near_vectors(table, DescentSettings(**careless, audit_rows=10))
+    links = found.members.agg(F.sum("n_links")).first()[0]
+    assert found.recall == pytest.approx(links / (cosines(vectors) >= 0.98).sum())
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [

@@ -1,18 +1,24 @@
 """Near-duplicate embeddings: the links of a neighbour graph, and the groups that they form."""
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.dense_groups import count_dense_links
 from tillcast.llm.frames import settle
 from tillcast.llm.graph import both_ways, connected_components
-from tillcast.llm.neighbour_graph import SATURATED, DescentSettings, descend, links_of, seed_graph
-from tillcast.llm.vector_cells import count_probe_links
+from tillcast.llm.neighbour_graph import (
+    SATURATED,
+    DescentSettings,
+    crowded_members,
+    descend,
+    links_of,
+    seed_buckets,
+    seed_graph,
+)
+from tillcast.llm.recall_audit import audited_recalls, sample_true_links, with_strata
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +31,8 @@ class NearVectors(NamedTuple):
     ``links`` has the graph's edges at or above the threshold: ``id``, ``other_id`` and ``cosine``.
     There a vector goes by the smallest id among its copies, and lists its closest links only if it
     has more than a list holds. ``recall`` is the mean share of their true links that the audited
-    vectors found, or 1 if they have none.
+    vectors found, in the stratum where it is lowest: dense groups, crowded buckets or the rest. It
+    is also 1 if comparing all vectors shows that there are no links.
     """
 
     members: DataFrame
@@ -51,13 +58,16 @@ def find_near_vectors(
     table gives empty results.
     """
     rows, points = _distinct_points(vectors, id_col, vector_col, label_col)
-    true_links, graph = _audit_truth(points, settings), None
+    graph = None
     for attempt in range(settings.max_attempts):
-        graph = descend(seed_graph(points, settings, attempt, graph), points, settings)
-        roots = connected_components(graph.where("cosine IS NULL").select("node", "other"))
-        counts = _link_counts(graph, points, roots, settings)
-        audited = true_links.join(counts, "node", "left")
-        (recall,) = audited.selectExpr("coalesce(avg(zeroifnull(links) / true_links), 1)").first()
+        buckets = seed_buckets(points, settings, attempt)
+        graph = descend(seed_graph(points, settings, attempt, graph, buckets), points, settings)
+        roots, edges, dense = _structure(graph, settings)
+        counts = _summed(_link_counts(points, roots, edges, dense, settings))
+        if attempt == 0:
+            strata = with_strata(points, crowded_members(buckets, settings), dense)
+            true_links = sample_true_links(strata, settings)
+        recall = min(audited_recalls(true_links, counts).values(), default=1.0)
         if recall >= settings.min_recall:
             break
     else:
@@ -94,34 +104,43 @@ def _distinct_points(
     return settle(usable.union(unusable), "vector-rows"), points
 
 
-def _audit_truth(points: DataFrame, settings: DescentSettings) -> DataFrame:
-    """The ``true_links`` of a bounded sample of nodes, from comparing them with all others."""
-    sample = points.orderBy(F.xxhash64("space", "vector")).limit(settings.audit_rows).toArrow()
-    probes = pa.record_batch([column.combine_chunks() for column in sample], sample.schema)
-    count = partial(count_probe_links, probes=probes, threshold=settings.threshold)
-    found = points.mapInArrow(count, "node long, links long")
-    return settle(found.groupBy("node").agg(F.sum("links").alias("true_links")), "audit")
-
-
-def _link_counts(
-    graph: DataFrame, points: DataFrame, roots: DataFrame, settings: DescentSettings
-) -> DataFrame:
-    """Per node with any, the rows that it ``links`` with, apart from its own copies.
+def _structure(
+    graph: DataFrame, settings: DescentSettings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The roots of a graph's components, its links as seen from either end, and its dense nodes.
 
     A saturated list cannot hold all its links, so its node and those linked with it are dense.
-    Links among dense nodes are counted exactly, and all others are read from the graph.
     """
+    roots = connected_components(graph.where("cosine IS NULL").select("node", "other"))
     edges = settle(both_ways(links_of(graph, settings)).distinct(), "edges")
     saturated = graph.where(F.col("floor") == SATURATED).select("node").distinct()
     dense = both_ways(edges.join(saturated, "node")).select("node", F.lit(True).alias("is_dense"))
+    return roots, edges, dense.distinct()
+
+
+def _link_counts(
+    points: DataFrame,
+    roots: DataFrame,
+    edges: DataFrame,
+    dense: DataFrame,
+    settings: DescentSettings,
+) -> DataFrame:
+    """Rows that add up to each node's ``links`` among the given points, apart from its own copies.
+
+    Links among dense nodes are counted exactly, and all others are read from the edges.
+    """
     ends = edges.select("node").distinct()
-    marked = points.join(dense.distinct(), "node", "left").join(ends, "node", "left_semi")
+    marked = points.join(dense, "node", "left").join(ends, "node", "left_semi")
     linked = settle(marked.fillna({"is_dense": False}), "linked-points")
     far_end = linked.selectExpr("node AS other", "copies AS links", "is_dense AS other_is_dense")
     listed = edges.join(linked.select("node", "is_dense"), "node").join(far_end, "other")
     sparse = listed.where("NOT (is_dense AND other_is_dense)").select("node", "links")
     exact = count_dense_links(_with_root(linked.where("is_dense"), roots), settings)
-    return settle(sparse.union(exact).groupBy("node").agg(F.sum("links").alias("links")), "counts")
+    return sparse.union(exact)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return settle(counts.groupBy("node").agg(F.sum("links").alias("links")), "counts")
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -33,8 +33,10 @@ class DescentSettings:
     ``max_neighbours``. Lists are seeded from hyperplane buckets of about ``bucket_rows``, in so
     many tables that a pair at the threshold shares none with probability ``seed_miss``. No task
     compares more than about ``cell_rows`` vectors with as many others at once. The search is
-    seeded anew, up to ``max_attempts`` times in all, until ``audit_rows`` vectors have found
-    ``min_recall`` of their true links.
+    seeded anew, up to ``max_attempts`` times in all, until the audit passes.
+
+    The audit samples about ``audit_rows`` vectors of each stratum, and more until ``audit_linked``
+    of them have links. In each stratum they must have found ``min_recall`` of their true links.
     """
 
     threshold: float = 0.98
@@ -47,25 +49,43 @@ class DescentSettings:
     audit_rows: int = 2_000
     min_recall: float = 0.99
     max_attempts: int = 3
+    audit_linked: int = 500
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must lie above 0 and not above 1")
+        if min(self.audit_rows, self.audit_linked, self.max_attempts) < 1:
+            raise ValueError("audit_rows, audit_linked and max_attempts must be at least 1")
 
 
-def seed_graph(
-    points: DataFrame, settings: DescentSettings, seed: int = 0, graph: DataFrame | None = None
-) -> DataFrame:
-    """Start a graph, or add to one, from vectors that share a random bucket.
-
-    Crowded buckets are cut further, and one that is still too large is dealt over several cells.
-    """
+def seed_buckets(points: DataFrame, settings: DescentSettings, seed: int = 0) -> DataFrame:
+    """A stored table of each ``node``, its random ``bucket`` in every table, and their ``size``."""
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     bits = max(math.ceil(math.log2(largest / settings.bucket_rows)), 1)
     miss = 1 - (1 - math.acos(settings.threshold) / math.pi) ** bits
     tables = max(math.ceil(math.log(settings.seed_miss, miss)), 2) if miss else 2
     bucket = partial(hyperplane_buckets, tables=tables, bits=bits, seed=seed)
-    sized = _thinned(points.mapInArrow(bucket, "node long, bucket long"), points, settings, seed)
+    return settle(_sized(points.mapInArrow(bucket, "node long, bucket long")), "buckets")
+
+
+def crowded_members(buckets: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The members of buckets that are too large for seeding to compare all their pairs."""
+    return buckets.where(F.col("size") > min(_CROWDING * settings.bucket_rows, settings.cell_rows))
+
+
+def seed_graph(
+    points: DataFrame,
+    settings: DescentSettings,
+    seed: int = 0,
+    graph: DataFrame | None = None,
+    buckets: DataFrame | None = None,
+) -> DataFrame:
+    """Start a graph, or add to one, from vectors that share a bucket, by default of `seed_buckets`.
+
+    Crowded buckets are cut further, and one that is still too large is dealt over several cells.
+    """
+    buckets = seed_buckets(points, settings, seed) if buckets is None else buckets
+    sized = _thinned(buckets, points, settings, seed)
     parts = F.ceil(F.col("size") / settings.cell_rows)
     part = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), parts)
     members = sized.select("node", F.xxhash64("bucket", part).alias("cell"))
@@ -92,8 +112,12 @@ def links_of(graph: DataFrame, settings: DescentSettings) -> DataFrame:
     return graph.where(F.col("cosine") >= settings.threshold)
 
 
+def _sized(buckets: DataFrame) -> DataFrame:
+    return with_group_total(buckets, "bucket", "node", "size", F.sum, F.lit(1))
+
+
 def _thinned(
-    buckets: DataFrame,
+    sized: DataFrame,
     points: DataFrame,
     settings: DescentSettings,
     seed: int,
@@ -104,10 +128,7 @@ def _thinned(
     Hyperplanes through the origin hardly divide vectors that share a direction, as the embeddings
     of one topic do. Dealt over cells by chance, a close pair among them would seldom meet.
     """
-    sized = with_group_total(buckets, "bucket", "node", "size", F.sum, F.lit(1))
-    if not cuts:
-        return sized
-    sized, is_crowded = settle(sized, "buckets"), F.col("size") > _CROWDING * settings.bucket_rows
+    is_crowded = F.col("size") > _CROWDING * settings.bucket_rows
     if sized.where(is_crowded).isEmpty():
         return sized
     members = (
@@ -123,7 +144,10 @@ def _thinned(
     parts = projected.join(mean_arrays(projected, "bucket", "heights", "centre"), "bucket").select(
         "node", F.xxhash64("bucket", sides).alias("bucket")
     )
-    return sized.where(~is_crowded).unionByName(_thinned(parts, points, settings, seed, cuts[1:]))
+    parts = _sized(parts)
+    if cuts[1:]:
+        parts = _thinned(settle(parts, "buckets"), points, settings, seed, cuts[1:])
+    return sized.where(~is_crowded).unionByName(parts)
 
 
 def _neighbourhoods(graph: DataFrame, settings: DescentSettings) -> DataFrame:

@@ -93,21 +93,6 @@ def count_tile_links(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.Rec
     yield pa.record_batch({"node": batch["node"], "links": links})
 
 
-def count_probe_links(
-    batches: Iterator[pa.RecordBatch], probes: pa.RecordBatch, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """By brute force, how many rows of a partition each probe links with, apart from its copies."""
-    spaces, nodes = probes["space"].to_numpy(), probes["node"].to_numpy()
-    links = np.zeros(len(probes), np.int64)
-    for batch in batches:
-        for space, some in by_space(batch):
-            if len(own := np.flatnonzero(spaces == space)):
-                similar = unit_vectors(probes["vector"].take(own)) @ unit_vectors(some["vector"]).T
-                is_other = nodes[own, None] != some["node"].to_numpy()
-                links[own] += ((similar >= threshold) & is_other) @ some["copies"].to_numpy()
-    yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
-
-
 def _cosines(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
     """The rows of each cell with more than one, and the cosines between different members."""
     vectors = batch["vector"]
