@@ -88,7 +88,8 @@ def test_the_audit_notices_lost_links_and_searches_again(spark, caplog):
     found = once.members.agg(F.sum("n_links")).first()[0]
     assert once.recall == pytest.approx(found / (cosines(vectors) >= 0.98).sum())
     assert "audited recall" in caplog.text
-    assert once.recall < find_near_vectors(table, DescentSettings(**careless)).recall
+    assert found == (cosines(vectors) >= 0.98).sum()
+    assert find_near_vectors(table, DescentSettings(**careless)).recall >= 0.99
 
 
 def crowd_rows(crowd: int, dense: int = 0) -> list[tuple]:
@@ -99,6 +100,21 @@ def crowd_rows(crowd: int, dense: int = 0) -> list[tuple]:
     return [(i, vector.tolist(), 0) for i, vector in enumerate(np.vstack([loose, tight]))]
 
 
+def test_a_crowd_that_fails_the_audit_is_compared_exactly(spark):
+    rows = crowd_rows(1_000, dense=60)
+    rows += [(2_000 + i, vector, label) for i, vector, label in rows[::7]]
+    settings = DescentSettings(cell_rows=16, max_steps=1)
+    found = find_near_vectors(frame(spark, EMBEDDINGS, rows), settings)
+    members, expected = sorted(found.members.collect()), members_by_hand(rows)
+    assert sum(member.n_links for member in members) == sum(member[1] for member in expected)
+    assert members == expected
+    assert found.recall == 1
+    listed = found.links.where("id < 1000").select("id", "other_id").collect()
+    exact = cosines([vector for _, vector, _ in rows[:1_000]])
+    fits_list = (-exact).argsort().argsort() < settings.max_neighbours
+    assert sorted(map(list, listed)) == np.argwhere((exact >= 0.98) & fits_list).tolist()
+
+
 def test_a_dense_group_does_not_hide_the_links_that_a_crowd_lost(spark):
     rows = crowd_rows(150, dense=2_000)
     settings = DescentSettings(cell_rows=32, max_steps=0, max_attempts=1, max_neighbours=12)

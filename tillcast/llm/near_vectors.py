@@ -18,7 +18,8 @@ from tillcast.llm.neighbour_graph import (
     seed_buckets,
     seed_graph,
 )
-from tillcast.llm.recall_audit import audited_recalls, sample_true_links, with_strata
+from tillcast.llm.recall_audit import SCATTERED, audited_recalls, sample_true_links, with_strata
+from tillcast.llm.vector_tiles import link_probes
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,8 @@ def find_near_vectors(
     """Link vectors of equal label and length whose cosine reaches the threshold.
 
     No link is false. Exact copies are searched as one, and always link. Where even the largest
-    lists are saturated, links are counted exactly, so a dense group loses none.
+    lists are saturated, links are counted exactly, so a dense group loses none. A stratum whose
+    audited recall falls short is compared exactly with all vectors, however long that takes.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a
     null or non-finite number. Repeated rows are copies of each other. A row with a null id links
@@ -67,15 +69,24 @@ def find_near_vectors(
         if attempt == 0:
             strata = with_strata(points, crowded_members(buckets, settings), dense)
             true_links = sample_true_links(strata, settings)
-        recall = min(audited_recalls(true_links, counts).values(), default=1.0)
-        if recall >= settings.min_recall:
+        recalls = audited_recalls(true_links, counts)
+        if recalls.get(SCATTERED, 1) >= settings.min_recall:
             break
-    else:
-        log.warning("The audited recall is %.4f, short of %.4f", recall, settings.min_recall)
+
+    compared = set()
+    while short := {s for s, recall in recalls.items() if recall < settings.min_recall} - compared:
+        log.warning("The audited recall is only %.4f; comparing exactly", min(recalls.values()))
+        compared |= short
+        probed = strata.select(*points.columns, F.col("stratum").isin(compared).alias("is_probe"))
+        graph, exact = link_probes(graph, probed, settings)
+        roots, edges, dense = _structure(graph, settings)
+        rest = probed.where("NOT is_probe").drop("is_probe")
+        counts = _summed(exact.union(_link_counts(rest, roots, edges, dense, settings)))
+        recalls = audited_recalls(true_links, counts)
     return NearVectors(
         _members(rows, roots, counts).withColumnRenamed("id", id_col),
         _named_links(links_of(graph, settings), rows),
-        recall,
+        min(recalls.values(), default=1.0),
     )
 
 

@@ -9,6 +9,7 @@ only record that two nodes are connected by links.
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +33,13 @@ class DescentSettings:
     A list holds ``neighbours`` entries, and doubles whenever links fill it, up to
     ``max_neighbours``. Lists are seeded from hyperplane buckets of about ``bucket_rows``, in so
     many tables that a pair at the threshold shares none with probability ``seed_miss``. No task
-    compares more than about ``cell_rows`` vectors with as many others at once. The search is
-    seeded anew, up to ``max_attempts`` times in all, until the audit passes.
+    compares more than about ``cell_rows`` vectors with as many others at once. Descent goes on
+    while it adds links, unless ``max_steps`` is given.
 
     The audit samples about ``audit_rows`` vectors of each stratum, and more until ``audit_linked``
     of them have links. In each stratum they must have found ``min_recall`` of their true links.
+    A stratum that falls short is compared exactly with all vectors. Scattered vectors gain from new
+    buckets, so for them the search is first seeded anew, up to ``max_attempts`` times in all.
     """
 
     threshold: float = 0.98
@@ -45,7 +48,7 @@ class DescentSettings:
     bucket_rows: int = 128
     seed_miss: float = 0.002
     cell_rows: int = 512
-    max_steps: int = 10
+    max_steps: int | None = None
     audit_rows: int = 2_000
     min_recall: float = 0.99
     max_attempts: int = 3
@@ -95,12 +98,9 @@ def seed_graph(
 def descend(graph: DataFrame, points: DataFrame, settings: DescentSettings) -> DataFrame:
     """Introduce each node's neighbours to each other, until that brings no further links."""
     links = links_of(graph, settings).count()
-    for _ in range(settings.max_steps):
-        entries = graph.where("cosine IS NOT NULL")
-        floors = entries.groupBy("node").agg(F.max("floor").alias("floor"))
-        floored = points.join(floors, "node", "left").fillna({"floor": HAS_ROOM})
+    for _ in islice(count(), settings.max_steps):
         members = _neighbourhoods(graph, settings)
-        graph = _local_join(members, settle(floored, "floors"), graph, settings)
+        graph = _local_join(members, with_floors(points, graph), graph, settings)
         before, links = links, links_of(graph, settings).count()
         if links == before:
             break
@@ -112,6 +112,20 @@ def links_of(graph: DataFrame, settings: DescentSettings) -> DataFrame:
     return graph.where(F.col("cosine") >= settings.threshold)
 
 
+def with_floors(points: DataFrame, graph: DataFrame) -> DataFrame:
+    """A stored table of the points, each with the ``floor`` of its list."""
+    floors = graph.where("cosine IS NOT NULL").groupBy("node").agg(F.max("floor").alias("floor"))
+    return settle(points.join(floors, "node", "left").fillna({"floor": HAS_ROOM}), "floors")
+
+
+def with_offers(graph: DataFrame | None, offers: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The graph once its lists have taken the best offers: ``node``, ``other`` and ``cosine``."""
+    entries = offers.withColumn("is_new", F.lit(True))
+    if graph is not None:
+        entries = entries.union(graph.select("node", "other", "cosine", F.lit(False)))
+    return settle(_best_lists(entries, settings), "neighbours")
+
+
 def _sized(buckets: DataFrame) -> DataFrame:
     return with_group_total(buckets, "bucket", "node", "size", F.sum, F.lit(1))
 
@@ -180,10 +194,7 @@ def _local_join(
     )
     cells = members.join(points.drop("copies"), "node")
     offers = map_cells(cells, ["space", "node"], propose, "node long, other long, cosine double")
-    entries = offers.withColumn("is_new", F.lit(True))
-    if graph is not None:
-        entries = entries.union(graph.select("node", "other", "cosine", F.lit(False)))
-    return settle(_best_lists(entries, settings), "neighbours")
+    return with_offers(graph, offers, settings)
 
 
 def _best_lists(entries: DataFrame, settings: DescentSettings) -> DataFrame:

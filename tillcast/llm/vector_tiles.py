@@ -10,26 +10,47 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import run_bounds
 from tillcast.llm.frames import map_cells, settle
-from tillcast.llm.neighbour_graph import DescentSettings
+from tillcast.llm.graph import spanning_stars
+from tillcast.llm.neighbour_graph import DescentSettings, with_floors, with_offers
 from tillcast.llm.vector_cells import unit_vectors
 
 # Larger blocks are shuffled less often. Their cosines are held a strip at a time.
 _CELLS_PER_BLOCK = 8
 _STRIP_ROWS = 64
+_FOUND = pa.schema({"node": "int64", "other": "int64", "cosine": "double", "links": "int64"})
 
 
 def count_probe_links(points: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Per point that ``is_probe`` and has any, the rows it ``links`` with, apart from its copies."""
+    """Per linked point that ``is_probe``, the rows it ``links`` with, apart from its copies."""
     count = partial(_count_links, threshold=settings.threshold)
     found = map_cells(_tiled(points, settings), ["space", "node"], count, "node long, links long")
     return found.groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def link_probes(
+    graph: DataFrame, points: DataFrame, settings: DescentSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Find every link of which at least one end ``is_probe``.
+
+    Returns the graph, in which all of them now connect their ends and fill the lists, and rows of
+    ``node`` and ``links`` that count them from both ends.
+    """
+    find = partial(_find_links, threshold=settings.threshold, max_links=settings.max_neighbours)
+    # Even a saturated list takes a link that is closer than its weakest.
+    floor = F.least("floor", F.min("cosine").over(Window.partitionBy("node")))
+    lists = graph.where("cosine IS NOT NULL").withColumn("floor", floor)
+    tiles = _tiled(with_floors(points, lists), settings)
+    schema = "node long, other long, cosine double, links long"
+    found = settle(map_cells(tiles, ["space", "node"], find, schema), "exact-links")
+    offers = found.where("links IS NULL").drop("links")
+    return with_offers(graph, offers, settings), found.where("links > 0").select("node", "links")
+
+
 def _tiled(points: DataFrame, settings: DescentSettings) -> DataFrame:
     """Each point once per tile. Blocks of probes count from 0 upwards, others from -1 downwards."""
     block_rows = _CELLS_PER_BLOCK * settings.cell_rows
@@ -55,6 +76,33 @@ def _count_links(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordB
         yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
 
+def _find_links(
+    batch: pa.RecordBatch, threshold: float, max_links: int
+) -> Iterator[pa.RecordBatch]:
+    """Per tile: the links that can enter a list, a spanning forest of all, and their counts."""
+    for tile in _tiles(batch):
+        nodes, copies, floors = (tile[name].to_numpy() for name in ("node", "copies", "floor"))
+        links, forest = np.zeros(len(tile), np.int64), np.zeros((2, 0), int)
+        for near, far, similar in _strips(tile, tile["block"].to_numpy()):
+            row, column = (similar >= threshold).nonzero()
+            if not len(row):
+                continue
+            node, other, cosine = near[row], far[column], similar[row, column]
+            np.add.at(links, node, copies[other])
+            forest = np.array(spanning_stars(*np.hstack([forest, [node, other]]), len(tile)))
+            best = np.flatnonzero(cosine > floors[node])
+            best = best[np.lexsort((-cosine[best], node[best]))]
+            best = best[np.arange(len(best)) - np.searchsorted(node[best], node[best]) < max_links]
+            yield _found(node=nodes[node[best]], other=nodes[other[best]], cosine=cosine[best])
+        yield _found(node=nodes[forest[0]], other=nodes[forest[1]])
+        yield _found(node=nodes[links > 0], links=links[links > 0])
+
+
+def _found(**columns: np.ndarray) -> pa.RecordBatch:
+    nulls = {field.name: pa.nulls(len(columns["node"]), field.type) for field in _FOUND}
+    return pa.record_batch(nulls | columns, _FOUND)
+
+
 def _tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for first, end in pairwise(run_bounds(batch["cell"].to_numpy(), batch["space"].to_numpy())):
         yield batch[first:end]
