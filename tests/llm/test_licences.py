@@ -34,14 +34,23 @@ def test_every_wording_is_found_as_itself_in_the_midst_of_a_text():
         assert text[match.start : match.start + match.length].decode() == commented
 
 
+def test_every_wording_is_found_in_the_midst_of_a_sentence():
+    for licence, wording in standard_templates():
+        notice = " ".join(wording.split()).rstrip("./")
+        text = f"As “we” told you — see © above — {notice} and so it stays for now.".encode()
+        [match] = MATCHER.matches(text)
+        assert (match.licence, match.dice) == (licence, 1)
+        assert text[match.start : match.start + match.length].decode() == notice
+
+
 def test_size_bounds_lose_no_match():
     chance, words = random.Random(0), "a b c d e f g h".split()
     for _ in range(1500):
         wording, min_dice = chance.choices(words, k=chance.randint(3, 9)), chance.choice([0.5, 0.8])
         edited = [w if chance.random() < 0.85 else chance.choice(words) for w in wording * 2]
         text = "".join(word + chance.choice("   \n") for word in edited).strip()
-        lines, wording = text.split("\n"), " ".join(wording)
-        passages = [" ".join(lines[i:j]) for j in range(len(lines) + 1) for i in range(j)]
+        parts, wording = text.split(), " ".join(wording)
+        passages = [" ".join(parts[i:j]) for j in range(len(parts) + 1) for i in range(j)]
         matches = LicenceMatcher([("x", wording)], min_dice).matches(text.encode())
         assert bool(matches) == any(dice(passage, wording) >= min_dice for passage in passages)
         assert all(m.dice == dice(text[m.start :][: m.length], wording) for m in matches)
@@ -52,6 +61,7 @@ def test_a_short_text_is_never_compared_with_long_wordings():
     assert 0 < max(len(standard_templates()[number][1]) for number in candidates) < 80
 
 
+# These notices and their owners are made up for the test.
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -64,6 +74,9 @@ def test_a_short_text_is_never_compared_with_long_wordings():
         ("This work is licensed under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
         ("This project is licensed under the\nterms that our lawyers will send.", ["NOASSERTION"]),
         ("Licensed under the GNU General Public License, version 1.", ["NOASSERTION"]),
+        ("Copyright (c) 2020 Acme Inc, released under the MIT License.", ["MIT"]),
+        ("2024 Acme Corp - All rights reserved", [RESERVED]),
+        ("Logo: all rights reserved, code released under the MIT License by us", [RESERVED, "MIT"]),
         ("She studied at MIT and is licensed under state law to drive.", []),
         ("Not all rights are reserved for members.", []),
     ],

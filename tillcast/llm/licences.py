@@ -1,8 +1,10 @@
 """Licence notices in documents, found by their Dice coefficient with known wordings."""
 
+import heapq
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ from tillcast.llm.licence_texts import standard_templates
 # What SPDX calls a licence that could not be determined.
 UNDETERMINED = "NOASSERTION"
 _SENTENCE = re.compile(rb"\S[^\n]*?(?:[.!?](?!\S)|$)", re.MULTILINE)
+_WORD = re.compile(rb"\S+")
 _MARKS_TO_SPACES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 # In UTF-8: the no-break space and the Latin-1 signs, and typographic spaces, dashes and quotes.
 _WIDE_MARKS = re.compile(rb"\xc2[\xa0-\xbf]|\xe2\x80[\x80-\xbf]")
@@ -39,10 +42,11 @@ def find_licences(
     """The licences that a text states, in order: an array of `Match` structs.
 
     ``templates`` are pairs of an identifier and a wording, by default `standard_templates`. A
-    passage is any run of whole sentences or lines, anywhere in the text. It matches a wording if
-    their word bigrams reach ``min_dice``, whatever their case and punctuation. Of passages
-    that overlap, the one with the most evidence stands. One that fits several licences equally
-    well, as a notice of an unknown version does, is `UNDETERMINED`.
+    passage is any run of words, anywhere in the text, with the marks around it where it opens or
+    closes a sentence or line. It matches a wording if their word bigrams reach ``min_dice``,
+    whatever their case and punctuation. Of passages that overlap, the one with the most evidence
+    stands. One that fits several licences equally well, as a notice of an unknown version does, is
+    `UNDETERMINED`.
 
     A null or empty text states none. The result depends on nothing but the whole text, however
     long, so repeated rows agree and no other column matters.
@@ -59,14 +63,34 @@ def find_licences(
 
 def normal_words(text: bytes) -> list[bytes]:
     """The words of a text in lower case and one spelling, without punctuation."""
-    plain = _WIDE_MARKS.sub(b" ", text) if b"\xc2" in text or b"\xe2" in text else text
-    return plain.lower().translate(_MARKS_TO_SPACES).replace(b"licence", b"license").split()
+    return _plain(text).split()
 
 
-class _Sentence(NamedTuple):
-    start: int
-    end: int
-    words: list[bytes]
+def _plain(text: bytes) -> bytes:
+    """A text in lower case and one spelling, with spaces for marks. Every word keeps its place."""
+    if b"\xc2" in text or b"\xe2" in text:
+        text = _WIDE_MARKS.sub(lambda mark: b" " * len(mark[0]), text)
+    return text.lower().translate(_MARKS_TO_SPACES).replace(b"licence", b"license")
+
+
+def _word_bounds(text: bytes) -> tuple[list[int], list[int]]:
+    """Where the words start and end. The outer words of a sentence reach to its bounds."""
+    plain, starts, ends = _plain(text), [], []
+    for sentence in _SENTENCE.finditer(text):
+        if words := list(_WORD.finditer(plain, *sentence.span())):
+            starts += [sentence.start(), *map(re.Match.start, words[1:])]
+            ends += [*map(re.Match.end, words[:-1]), sentence.end()]
+    return starts, ends
+
+
+class _Passage(NamedTuple):
+    """The words ``first`` to ``last``, ranked by their differing less their shared bigrams."""
+
+    rank: int
+    first: int
+    negated_dice: float
+    last: int
+    wording: int
 
 
 class LicenceMatcher:
@@ -96,27 +120,29 @@ class LicenceMatcher:
         """The best matches that do not overlap, in the order of the text."""
         if not (candidates := self.candidates(text)):
             return []
-        sentences = [
-            _Sentence(*found.span(), words)
-            for found in _SENTENCE.finditer(text)
-            if (words := normal_words(found[0]))
+        bigrams, (starts, ends) = list(pairwise(normal_words(text))), _word_bounds(text)
+        queue = sorted(self._passages(bigrams, candidates))
+        is_taken, chosen, latest = bytearray(len(starts)), {}, None
+        while queue:
+            passage = heapq.heappop(queue)
+            licence, _ = self._templates[passage.wording]
+            taken = is_taken.find(1, passage.first, passage.last + 1)
+            if taken < 0:
+                words = passage.last + 1 - passage.first
+                is_taken[passage.first : passage.last + 1] = b"\1" * words
+                chosen[latest := passage] = licence
+            elif taken > passage.first:
+                free = range(passage.first, taken - 1)
+                if shorter := self._best_passage(bigrams, free, passage.wording):
+                    heapq.heappush(queue, shorter)
+            elif passage.rank == latest.rank and latest.first <= passage.first <= latest.last:
+                if licence != chosen[latest]:
+                    chosen[latest] = UNDETERMINED
+        found = [
+            Match(licence, -negated_dice, starts[first], ends[last] - starts[first])
+            for (_, first, negated_dice, last, _), licence in chosen.items()
         ]
-        ranked = sorted(
-            passage
-            for first in range(len(sentences))
-            for number in candidates.intersection(self._wordings_with(_lead(sentences, first)))
-            for passage in self._passages(sentences, first, number)
-        )
-        fitting = defaultdict(set)
-        for rank, match in ranked:
-            fitting[rank, match.start, match.length].add(match.licence)
-        is_taken, chosen = bytearray(len(text)), []
-        for rank, match in ranked:
-            if is_taken.find(1, match.start, match.start + match.length) < 0:
-                is_taken[match.start : match.start + match.length] = b"\1" * match.length
-                is_tied = len(fitting[rank, match.start, match.length]) > 1
-                chosen.append(match._replace(licence=UNDETERMINED) if is_tied else match)
-        return sorted(chosen, key=lambda match: match.start)
+        return sorted(found, key=lambda match: match.start)
 
     def candidates(self, text: bytes) -> set[int]:
         """The wordings of which the text, taken whole, holds enough bigrams."""
@@ -127,26 +153,35 @@ class LicenceMatcher:
         """The number of each wording, once for every one of its bigrams that the words have."""
         return chain.from_iterable(map(self._users.get, self._known.intersection(pairwise(words))))
 
-    def _passages(
-        self, sentences: list[_Sentence], first: int, number: int
-    ) -> Iterator[tuple[int, Match]]:
-        """The matches from one sentence on, each after its differing less its shared bigrams."""
-        (licence, wanted), wanted_size = self._templates[number], self._sizes[number]
-        start, seen, size, shared, previous = sentences[first].start, Counter(), 0, 0, []
-        for last in range(first, len(sentences)):
-            _, end, words = sentences[last]
-            for bigram in pairwise(chain(previous, words)):
-                seen[bigram] += 1
-                size, shared = size + 1, shared + (seen[bigram] <= wanted[bigram])
-                # Even with the whole wording in it, the passage would now be too large.
-                if self._size_ratio * (wanted_size + size - shared) > wanted_size:
-                    return
+    def _passages(self, bigrams: list[tuple], candidates: set[int]) -> Iterator[_Passage]:
+        """Per wording, the best match from each shared bigram on. Any other start only dilutes."""
+        shared = defaultdict(list)
+        for place, bigram in enumerate(bigrams):
+            if bigram in self._known:
+                for number in candidates.intersection(self._users[bigram]):
+                    shared[number].append(place)
+        for number, places in shared.items():
+            fewest = math.ceil(self._size_ratio * self._sizes[number])
+            most = math.ceil(self._sizes[number] * (2 - self._min_dice) / self._min_dice)
+            for start in range(len(places) - fewest + 1):
+                if passage := self._best_passage(bigrams, places[start : start + most], number):
+                    yield passage
+
+    def _best_passage(
+        self, bigrams: list[tuple], places: Sequence[int], number: int
+    ) -> _Passage | None:
+        """The best match from the first place to any other. Bigrams between them are not shared."""
+        (_, wanted), wanted_size = self._templates[number], self._sizes[number]
+        seen, shared, best = defaultdict(int), 0, None
+        for place in places:
+            bigram, size = bigrams[place], place + 1 - places[0]
+            seen[bigram] += 1
+            shared += seen[bigram] <= wanted[bigram]
+            # Even with the whole wording in it, the passage would now be too large.
+            if self._size_ratio * (wanted_size + size - shared) > wanted_size:
+                break
             if (dice := 2 * shared / (size + wanted_size)) >= self._min_dice:
-                yield size + wanted_size - 3 * shared, Match(licence, dice, start, end - start)
-            previous = words[-1:]
-
-
-def _lead(sentences: list[_Sentence], first: int) -> list[bytes]:
-    """A sentence and the word after it. Unless they share a bigram, a passage is better without."""
-    following = sentences[first + 1].words[:1] if first + 1 < len(sentences) else []
-    return sentences[first].words + following
+                rank = size + wanted_size - 3 * shared
+                passage = _Passage(rank, places[0], -dice, place + 1, number)
+                best = min(best or passage, passage)
+        return best
