@@ -52,6 +52,20 @@ def test_unseen_texts_are_told_apart_by_all_of_their_length(model):
     assert model.probability((prose(1, 3000) + junk(3, 30_000)).encode()) < 0.5
 
 
+def test_training_draws_from_every_chunk_of_a_long_text(spark, monkeypatch):
+    texts, seen, gradient = [prose(1, 1_500) + " déjà vu", "short", ""], set(), ByteNetwork.gradient
+
+    def recording(network, batch, labels):
+        seen.update(chunk.tobytes() for text in batch for chunk in text)
+        return gradient(network, batch, labels)
+
+    monkeypatch.setattr(ByteNetwork, "gradient", recording)
+    labels = frame(spark, LABELS, [(0, 1), (1, 0), (2, 0)])
+    train_quality_model(documents(spark, texts), labels, steps=50)
+    chunks = {chunk.tobytes() for text in texts for chunk in chunks_of(text.encode())}
+    assert len(seen) == len(chunks) and seen == chunks
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     scores = queries.quality_scores(spark, data_dir).collect()
     labels = dict(warehouse.read(spark, data_dir, "labels").select("doc_id", "quality").collect())

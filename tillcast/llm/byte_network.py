@@ -5,7 +5,7 @@ keep their strongest response, and a hidden layer reads which patterns the chunk
 mean over all chunks gives one probability.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -96,8 +96,9 @@ class ByteNetwork(NamedTuple):
 
 
 def fit_network(
-    texts: Sequence[np.ndarray],
+    lengths: Sequence[int],
     labels: np.ndarray,
+    read: Callable[[set[tuple[int, int]]], dict[tuple[int, int], bytes]],
     steps: int,
     seed: int = 0,
     batch_texts: int = 48,
@@ -106,6 +107,9 @@ def fit_network(
 ) -> ByteNetwork:
     """Train with Adam. Each step sees a few chunks, drawn anew, of each of a few texts.
 
+    Chunks are drawn from the whole texts, for which their ``lengths`` in bytes are enough. Given
+    the number of the text and the offset of each drawn chunk, ``read`` returns their bytes.
+
     Without examples of both labels nothing can be learned, and every text gets the smoothed share
     of label 1.
     """
@@ -113,10 +117,12 @@ def fit_network(
     network = ByteNetwork.untrained(random, (labels.sum() + 1) / (len(labels) + 2))
     if len(set(labels)) < 2:
         return network
+    texts = random.integers(len(lengths), size=(steps, batch_texts)).tolist()
+    starts = [[_draw_chunks(lengths[i], batch_chunks, random) for i in drawn] for drawn in texts]
+    chunks = read({(i, at) for step in zip(texts, starts) for i, own in zip(*step) for at in own})
     moments = [np.zeros((2, *weight.shape)) for weight in network]
-    for step in range(1, steps + 1):
-        drawn = random.integers(len(texts), size=batch_texts)
-        batch = [texts[i][random.permutation(len(texts[i]))[:batch_chunks]] for i in drawn]
+    for step, (drawn, offsets) in enumerate(zip(texts, starts), 1):
+        batch = [_stacked([chunks[i, at] for at in own]) for i, own in zip(drawn, offsets)]
         slopes = network.gradient(batch, labels[drawn])
         rate = learning_rate * min(1, 2 * (1 - (step - 1) / steps))
         for weight, slope, (mean, square) in zip(network, slopes, moments):
@@ -126,5 +132,18 @@ def fit_network(
     return network
 
 
+def _draw_chunks(length: int, count: int, random: np.random.Generator) -> list[int]:
+    """The offsets of up to ``count`` different ones of the `chunks_of` a text of this length."""
+    last, stride = max(length - CHUNK, 0), CHUNK - OVERLAP
+    chunks = len(range(0, last, stride)) + 1
+    drawn = random.choice(chunks, min(count, chunks), replace=False)
+    return np.minimum(drawn * stride, last).tolist()
+
+
+def _stacked(chunks: list[bytes]) -> np.ndarray:
+    padded = b"".join(chunk.ljust(CHUNK, bytes([PADDING])) for chunk in chunks)
+    return np.frombuffer(padded, np.uint8).reshape(-1, CHUNK)
+
+
 def _sigmoid(logit):
     return np.exp(-np.logaddexp(0, -logit))

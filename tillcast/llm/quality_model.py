@@ -1,12 +1,15 @@
 """A learned quality score for documents, from their bytes alone."""
 
-import numpy as np
+from collections import defaultdict
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.byte_network import CHUNK, ByteNetwork, chunks_of, fit_network
-from tillcast.llm.frames import as_bytes
+from tillcast.llm.byte_network import CHUNK, ByteNetwork, fit_network
+from tillcast.llm.frames import as_bytes, settle
+from tillcast.sources.scratch import short_lived_scratch
 
 ACCEPT_FROM = 0.5
 
@@ -15,7 +18,6 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 4_096,
-    max_chunks: int = 24,
     steps: int = 800,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -23,8 +25,8 @@ def train_quality_model(
 ) -> ByteNetwork:
     """Fit the network to the documents that ``labels`` marks with 1 (good) or 0 (bad).
 
-    The sample is bounded: ``max_examples`` documents, chosen by the hash of their ids, and of each
-    ``max_chunks`` chunks, spread from its start to its end. By default that is at most 13 MB.
+    The sample is ``max_examples`` whole documents, chosen by the hash of their ids. Training draws
+    from all their chunks, and only the drawn ones are collected: by default at most 15 MB.
     The same rows give the same model in any order or partitioning.
 
     Null ids, null labels and ids with contradictory labels teach nothing. Without examples of
@@ -39,22 +41,19 @@ def train_quality_model(
         .orderBy(F.xxhash64("id"))
         .limit(max_examples)
     )
-
-    @F.arrow_udf("binary")
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        return pa.array([_spread_chunks(text.as_py(), max_chunks) for text in texts], pa.binary())
-
-    examples = (
+    sampled = (
         docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("text"))
         .join(F.broadcast(verdicts), "id")
-        .select("id", "label", spread_chunks("text").alias("chunks"))
         .groupBy("id", "label")
-        .agg(F.min("chunks").alias("chunks"))
-        .toArrow()
-        .sort_by("id")
+        .agg(F.min("text").alias("text"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
-    chunks = [np.frombuffer(row.as_py(), np.uint8).reshape(-1, CHUNK) for row in examples["chunks"]]
-    return fit_network(chunks, examples["label"].to_numpy(), steps)
+    with short_lived_scratch():
+        examples = settle(sampled, "examples")
+        sizes = examples.select("id", "key", "label", F.length("text").alias("length"))
+        index = sizes.toArrow().sort_by("id")
+        read = partial(_read_chunks, examples, index["key"].to_pylist())
+        return fit_network(index["length"].to_pylist(), index["label"].to_numpy(), read, steps)
 
 
 def quality_score(model: ByteNetwork, text: Column | str = "text") -> Column:
@@ -71,7 +70,20 @@ def quality_score(model: ByteNetwork, text: Column | str = "text") -> Column:
     return score(as_bytes(text))
 
 
-def _spread_chunks(text: bytes, max_chunks: int) -> bytes:
-    chunks = chunks_of(text)
-    chosen = np.linspace(0, len(chunks) - 1, min(max_chunks, len(chunks)))
-    return chunks[chosen.round().astype(int)].tobytes()
+def _read_chunks(
+    examples: DataFrame, keys: list[int], places: set[tuple[int, int]]
+) -> dict[tuple[int, int], bytes]:
+    """The chunk at each place: the number of an example's key, and an offset in its text."""
+    offsets = defaultdict(list)
+    for number, offset in places:
+        offsets[number].append(offset)
+    wanted = pa.Table.from_pylist(
+        [{"key": keys[number], "number": number, "offsets": own} for number, own in offsets.items()]
+    )
+    cut = F.transform("offsets", lambda offset: F.col("text").substr(offset + 1, F.lit(CHUNK)))
+    joined = examples.join(F.broadcast(examples.sparkSession.createDataFrame(wanted)), "key")
+    return {
+        (row["number"], offset): chunk
+        for row in joined.select("number", cut.alias("chunks")).toArrow().to_pylist()
+        for offset, chunk in zip(offsets[row["number"]], row["chunks"])
+    }
