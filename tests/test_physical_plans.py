@@ -7,8 +7,9 @@ import pytest
 from tests.building import frame, message
 from tillcast.operators.bloom import split_by_keys
 from tillcast.operators.feed import merge_feed
-from tillcast.plans import dashboard, forecasts, inputs, issued, saved_models, training
+from tillcast.plans import dashboard, forecasts, inputs, issued, saved_models, series, training
 from tillcast.plans.steps import features
+from tillcast.session import task_count
 
 
 @pytest.fixture
@@ -42,6 +43,15 @@ def test_features_take_one_narrow_scan_and_two_shuffles_of_totals(spark, data_di
     assert "partial_sum" in plan.rpartition("Exchange")[2]
 
 
+def test_sparsity_is_dealt_out_and_holds_no_table_of_series(spark, awkward_dir, executed_plan):
+    rows = series.series_sparsity(spark, awkward_dir)
+    plan = executed_plan(rows)
+    last_stage = plan.partition("Exchange")[0]
+    assert "Aggregate" not in last_stage and last_stage.count("Sort [") == 1
+    assert rows.rdd.getNumPartitions() == task_count(spark)
+    assert shuffles(plan) == 2 and "partial_sum" in plan.rpartition("Exchange")[2]
+
+
 def test_comparing_with_a_forecast_shuffles_only_the_forecast(spark, data_dir, executed_plan):
     plan = executed_plan(dashboard.executive_summary(spark, data_dir))
     assert shuffles(plan) == 3 and "Join" not in plan

@@ -14,8 +14,8 @@ from tillcast.functions.aggregates import error_metrics
 from tillcast.jobs.features import build_features
 from tillcast.models.design import training_split
 from tillcast.models.evaluation import holdout_predictions
-from tillcast.operators import features, measures
-from tillcast.operators.series import monthly_series
+from tillcast.operators import diagnostics, features, measures
+from tillcast.operators.series import monthly_series, monthly_totals
 from tillcast.operators.serving import from_serving, serving_rows
 from tillcast.sources.tables import ParquetTable
 
@@ -114,6 +114,22 @@ def test_feature_job_needs_a_readable_order_table(spark, tmp_path):
         build_features(spark, tmp_path)
 
 
+def test_sparsity_counts_empty_and_cancelled_months_as_zeros(spark):
+    sales = {1: [0, None, 0, 5, None, -2], 2: [4, *[None] * 24, 0], 3: [0], None: [1, 7, None, 2]}
+    lines = frame(spark, "order_lines", [*lines_for(sales), line(99, None, month(1), -7)])
+    assert_same_rows(
+        diagnostics.sparsity(monthly_totals(lines, STORE), STORE).collect(),
+        [
+            (1, 6, 2, 3, 1.5, False),
+            (2, 26, 1, 25, 4.0, True),
+            (3, 1, 0, 1, None, False),
+            (None, 4, 2, 2, 1.5, False),
+        ],
+    )
+    assert diagnostics.sparsity(monthly_totals(lines)).collect() == [(26, 3, 20, 10 / 3, True)]
+    assert diagnostics.sparsity(monthly_totals(lines.limit(0))).isEmpty()
+
+
 def test_errors_on_the_ramp(ramp, ramp_forecast):
     errors = holdout_predictions(training_split(ramp), ramp_forecast).agg(*error_metrics())
     assert_same_rows(errors.collect(), [(35.0, 1250.0, 1250**0.5)])

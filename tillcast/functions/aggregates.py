@@ -33,11 +33,6 @@ def mean_amount(amount: Column | str) -> Column:
     return F.try_divide(total(amount), F.count(amount))
 
 
-def months_where(condition: Column) -> Column:
-    """How many of a series' months meet a condition, as an ``int``."""
-    return F.count_if(condition).cast("int")
-
-
 def in_month_order(value: Column) -> Column:
     """A series' non-null values as an array ordered by ``ds``; the calendar bounds its length."""
     entry = F.when(value.isNotNull(), F.struct("ds", value.alias("value")))

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.aggregates import mean_amount, months_where
 from tillcast.functions.months import month_number
 from tillcast.operators.features import LAGS, TEST_MONTHS, WARMUP_MONTHS, lagged, rolling_mean
-from tillcast.operators.keyed import Keys, month_order, whole_series
-from tillcast.operators.series import series_extent, with_extent
+from tillcast.operators.keyed import Keys, month_order, spread, whole_series
+from tillcast.operators.series import with_extent
 
 # The shortest series that leaves two training months, which is the least a trend needs.
 MIN_MODEL_MONTHS = WARMUP_MONTHS + 2 + TEST_MONTHS
@@ -79,17 +78,25 @@ def sparsity(totals: DataFrame, keys: Keys = ()) -> DataFrame:
 
     Runs of zeros are measured as distances between observed months, so the gaps of sparse series,
     which far outnumber their totals, are never filled.
+
+    Sparse series are nearly as many as their totals, so grouping them would hold most of a task's
+    rows in hash tables beside the sort. Windows sum up one series at a time from that sort instead.
     """
-    order, month, active = month_order(keys), month_number("ds"), F.col("y") != 0
+    order, whole = month_order(keys), whole_series(keys)
+    month, active = month_number("ds"), F.col("y") != 0
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     last_active = F.coalesce(
         F.max(F.when(active, month)).over(earlier), F.first(month).over(order) - 1
     )
-    runs = totals.withColumn("_zero_run", month - last_active - active.cast("int"))
+    runs = spread(totals, keys).withColumns(
+        {"_zero_run": month - last_active - active.cast("int"), "_seq": F.row_number().over(order)}
+    )
+    n_active = F.count_if(active).over(whole)
     measures = {
-        "active_months": months_where(active),
-        "longest_zero_run": F.max("_zero_run"),
-        "mean_active_sales": mean_amount(F.when(active, F.col("y"))),
+        "active_months": n_active.cast("int"),
+        "longest_zero_run": F.max("_zero_run").over(whole),
+        "mean_active_sales": F.try_divide(F.sum("y").over(whole).cast("double"), n_active),
     }
     long_enough = (F.col("n_months") >= MIN_MODEL_MONTHS).alias("long_enough")
-    return series_extent(runs, keys, **measures).select(*keys, "n_months", *measures, long_enough)
+    summaries = with_extent(runs.withColumns(measures), keys).where("_seq = 1")
+    return summaries.select(*keys, "n_months", *measures, long_enough)
