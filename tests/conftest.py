@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward_tables
 from tests.building import TABLE_SCHEMAS, arrow_table
@@ -74,6 +74,19 @@ def stop_at_commit(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan behind each Parquet folder that is written during a test, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each size."""

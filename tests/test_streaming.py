@@ -95,6 +95,35 @@ def test_pacing_is_current_after_every_batch(spark, messages, stop_at_commit):
     assert pacing_after(moved) == [(1, month(1), 5, 10, 0.5, None)]
 
 
+def test_pacing_finds_its_months_once_a_batch(spark, messages, written_plans):
+    runs = frame(spark, "forecast_runs", [issued(1, month(0), month(0), 10.0, 1)])
+    messages.deliver(message(1, "2014-03-01", 1, "1/9/2014", "12"))
+    feed.keep_pacing(messages.stream(), runs, *messages.sink).awaitTermination()
+    plan = written_plans[VersionedFolder(spark, messages.sink[0]).current().path]
+    assert "InMemoryTableScan" not in plan and plan.count("Join ") == 2
+
+
+@pytest.mark.parametrize("bloom_filter_from", [0, 1000])
+def test_pacing_of_null_repeated_and_faulty_lines(spark, messages, monkeypatch, bloom_filter_from):
+    monkeypatch.setattr("tillcast.streaming.batch_log.BLOOM_FILTER_FROM", bloom_filter_from)
+    runs = [issued(store, month(0), month(0), 10.0, 1) for store in (1, 2, 3, None)]
+    # The messages, and their faults, are made up for the test.
+    sold = [
+        message(i, "2014-03-01", i, "1/9/2014", "12", store_id=store)
+        for i, store in enumerate([1, 2, None, 4])
+    ]
+    messages.deliver(*sold, sold[0], message(4, "2014-03-01", 4, "1/2/2014", None, store_id=3))
+    messages.deliver(message(5, "2014-03-02", 0, None, "99"))
+    returned = message(6, "2014-03-02", 5, "1/10/2014", "-12")
+    messages.deliver(*sold, returned, message(7, "2014-03-02", 1, "1/9/2014", "1", store_id=None))
+    query = feed.keep_pacing(messages.stream(), frame(spark, "forecast_runs", runs), *messages.sink)
+    query.awaitTermination()
+    assert sorted(feed.read_pacing(spark, messages.sink[0]).collect()) == [
+        (1, month(0), 0, 10, 0, month(0).replace(day=9)),
+        (3, month(0), 0, 10, 0, None),
+    ]
+
+
 @pytest.mark.parametrize(("commit", "after"), [(3, False), (3, True), (4, True)])
 def test_totals_survive_a_stop(spark, messages, stop_at_commit, commit, after):
     dice = random.Random(2)
@@ -210,6 +239,20 @@ def test_a_lookup_finds_exactly_its_keys(spark, tmp_path, monkeypatch, bloom_fil
     assert log.read_matching(wanted.limit(0)).collect() == []
 
 
+def test_a_large_lookup_for_a_join_neither_recounts_nor_joins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.streaming.batch_log.BLOOM_FILTER_FROM", 0)
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS id")
+    log = BatchLog(str(tmp_path), "id bigint", key="id")
+    log.add(rows, 0)
+    for action in ("agg", "count"):
+        monkeypatch.setattr(type(rows), action, lambda *_: pytest.fail("read the keys again"))
+    wanted, found = log.look_up(rows.where("id IS NULL OR id % 9 = 0"), "wanted")
+    assert Counter(wanted.collect()) <= Counter(found.collect())
+    assert len(wanted.collect()) == 223 and len(found.collect()) < 250
+    assert "LeftSemi" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert log.look_up(rows.limit(0), "none")[1].collect() == []
+
+
 def test_exports_load_once_each_across_a_stop(spark, tmp_path, stop_at_commit):
     folder, path, checkpoint = tmp_path / "in [box]", str(tmp_path / "t"), str(tmp_path / "c")
     folder.mkdir()

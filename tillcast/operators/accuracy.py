stream_forecast_pacing: compute a batch's lookup keys once

Symptom: Every batch summed its daily increments seven times, scanned the forecast targets twice and scanned its arrivals up to five times.
Evidence: On 550,000 feed rows the job read 6,544,417 rows in 125 stages with 46 file scans, shuffled 165 MB and took 38.7 CPU seconds; the largest task held 105 MB.
Fix: A state lookup now stores its keys once and takes their count, range and buckets from that same pass, so the join that follows needs no recount and no extra join to select or keep its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 898 s, shuffle 1.79 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.61 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 212 -> 107 MB; at 6 GB of input CPU 2442 -> 1888 s, shuffle 10.60 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 9.37 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 419 -> 302 MB; with hot keys, at 1 GB of input CPU 1198 -> 903 s, shuffle 1.65 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.59 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 212 -> 107 MB.

@@ -87,11 +87,16 @@ def monthly_targets(runs: DataFrame, keys: Keys) -> DataFrame:
     return latest_run(runs, keys).where(horizon() >= 1).select(*keys, "ds", "yhat")
 
 
-def pacing(daily: DataFrame, targets: DataFrame, keys: Keys) -> DataFrame:
-    """Sales by ``day`` against the `monthly_targets`, and the day on which they reached them."""
-    month = [*keys, "ds"]
+def pacing(
+    daily: DataFrame, targets: DataFrame, keys: Keys, keep_unsold: bool = False
+) -> DataFrame:
+    """Sales by ``day`` against the `monthly_targets`, and the day on which they reached them.
+
+    With ``keep_unsold``, a month without any day has a row too, with null ``sales_to_date``.
+    """
+    month, how = [*keys, "ds"], "left" if keep_unsold else "inner"
     running = F.sum("sales").over(Window.partitionBy(*month).orderBy("day")).cast("double")
-    days = join_on(daily.withColumn("ds", month_start("day")), targets, month)
+    days = join_on(targets, daily.withColumn("ds", month_start("day")), month, how)
     sold, target = total("sales"), F.max("yhat")
     return (
         days.withColumn("running", running)

@@ -13,12 +13,16 @@ _BITS_PER_KEY = 5
 MAX_WORDS = 2**21
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be one of those wanted, and those whose key certainly is not.
 
-    Neither part is shuffled. Both frames must give the key the same type.
+    Neither part is shuffled. Both frames must give the key the same type. The wanted rows are
+    counted to size the filter, unless their number is given as ``n_wanted``.
     """
-    words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_WORDS)
+    n_wanted = wanted.count() if n_wanted is None else n_wanted
+    words = min(n_wanted // _KEYS_PER_WORD + 1, MAX_WORDS)
     hashed = F.xxhash64(key)
     word = (F.shiftrightunsigned(hashed, 32) % words).alias("_word")
     places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))

@@ -3,14 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.bloom import split_by_keys
 from tillcast.operators.keyed import join_on
 from tillcast.session import task_count
+from tillcast.sources.scratch import materialise
 from tillcast.sources.versions import Version, VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -18,6 +20,15 @@ Transform = Callable[[DataFrame], DataFrame]
 BLOOM_FILTER_FROM = 100_000
 
 
+class KeySummary(NamedTuple):
+    """The buckets and the range in which the keys of some rows lie, and how many rows they are."""
+
+    buckets: list[int]
+    lowest: Any
+    highest: Any
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """A table to which every micro-batch adds only its own rows.
@@ -41,20 +52,37 @@ class BatchLog:
         version = VersionedFolder(spark, self.path).current()
         return self._folded(self._rows(spark, version, version.folders if version else ()))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows with the keys of ``wanted``, reading only their buckets and range of keys."""
+    def read_matching(
+        self, wanted: DataFrame, summary: KeySummary | None = None, exact: bool = True
+    ) -> DataFrame:
+        """The rows with the keys of ``wanted``, reading only their buckets and range of keys.
+
+        A known ``summary`` of these keys spares a pass over them. Unless ``exact``, a large lookup
+        trusts its Bloom filter, which spares a join and lets the rows of some other keys through.
+        """
         spark, key = wanted.sparkSession, F.col(self.key)
         if not (version := VersionedFolder(spark, self.path).current()):
             return self.read(spark)
-        touched = F.collect_set(self._bucket(version.notes["buckets"]))
-        summary = wanted.agg(touched, F.min(key), F.max(key), F.count("*"))
-        buckets, lowest, highest, n_wanted = summary.first()
+        buckets, lowest, highest, n_wanted = summary or wanted.agg(*self._summary(version)).first()
         is_near = F.col("bucket").isin(buckets) & (key.between(lowest, highest) | key.isNull())
         rows = self._rows(spark, version, version.folders).where(is_near)
         if n_wanted >= BLOOM_FILTER_FROM:
-            rows, _ = split_by_keys(rows, wanted, self.key)
+            rows, _ = split_by_keys(rows, wanted, self.key, n_wanted)
+            if not exact:
+                return self._folded(rows)
         return self._folded(join_on(rows, wanted.select(key), [self.key], "left_semi"))
 
+    def look_up(self, wanted: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """Both sides of a join on the key: ``wanted``, computed once, and the rows it may match."""
+        summary = None
+        if version := VersionedFolder(wanted.sparkSession, self.path).current():
+            observed = Observation()
+            wanted = materialise(wanted.observe(observed, *self._summary(version)), label)
+            summary = KeySummary(**observed.get)
+        else:
+            wanted = materialise(wanted, label)
+        return wanted, self.read_matching(wanted, summary, exact=False)
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless that batch is stored already. New columns are allowed."""
         spark = rows.sparkSession
@@ -99,5 +127,10 @@ class BatchLog:
         rows = rows.drop("bucket") if self.key else rows
         return self.combine(rows) if self.combine else rows
 
+    def _summary(self, version: Version) -> list[Column]:
+        touched = F.collect_set(self._bucket(version.notes["buckets"]))
+        figures = (touched, F.min(self.key), F.max(self.key), F.count("*"))
+        return [figure.alias(name) for figure, name in zip(figures, KeySummary._fields)]
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.hash(self.key), buckets)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.operators.feed import VERSION_ORDER
 from tillcast.operators.keyed import latest_per_key
-from tillcast.sources.scratch import materialise, short_lived_scratch
+from tillcast.sources.scratch import short_lived_scratch
 from tillcast.streaming.batch_log import BatchLog
 
 
@@ -35,8 +35,8 @@ def for_each_change(
 
     @short_lived_scratch()
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialise(_latest(batch), "arrivals")
-        known = in_force.read_matching(arrived).select("row_id", version.alias("old"))
+        arrived, stored = in_force.look_up(_latest(batch), "arrivals")
+        known = stored.select("row_id", version.alias("old"))
         pairs = arrived.select("row_id", version.alias("new")).join(known, "row_id", "left")
         newer = pairs.where("old IS NULL OR new > old").persist()
         try:

@@ -67,10 +67,9 @@ def keep_pacing(
     def update(increments: DataFrame, batch_id: int) -> None:
         daily.add(increments, batch_id)
         touched = increments.select(*_STORE, month_start("period").alias("ds"))
-        months = targets.join(touched, _STORE_MONTH, "left_semi")
-        days = daily.read_matching(increments).withColumnRenamed("period", "day")
-        # A month that lost its last line gets a row without figures, which hides its older ones.
-        rows = months.select(_STORE_MONTH).join(pacing(days, months, _STORE), _STORE_MONTH, "left")
+        months, days = daily.look_up(targets.join(touched, _STORE_MONTH, "left_semi"), "months")
+        # A month that lost its last line gets a row without sales, which hides its older ones.
+        rows = pacing(days.withColumnRenamed("period", "day"), months, _STORE, keep_unsold=True)
         paced.add(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     writer = _for_each_increment(feed, F.col("order_date").cast("date"), path, update)
