@@ -1,5 +1,7 @@
 """Batch jobs under reruns, stops and failures."""
 
+import re
+import shutil
 from collections import Counter
 from datetime import datetime
 
@@ -16,6 +18,7 @@ from tillcast.models.store import load_models, usable_models
 from tillcast.operators.series import monthly_series
 from tillcast.sources import warehouse
 from tillcast.sources.tables import ParquetTable
+from tillcast.sources.versions import VersionedFolder
 
 
 @pytest.fixture
@@ -200,6 +203,56 @@ def test_a_refresh_takes_back_what_a_merge_replaced(spark, new_table, tmp_path,
         maintenance.refresh_monthly_series(orders.read(spark), new_table("by time"), STORE)
 
 
+def test_loads_and_merges_compute_their_new_rows_once(spark, new_table, tmp_path, written_plans):
+    orders = new_table("orders")
+    orders.replace(frame(spark, "order_lines", [line(1, 1, month(0), 5)]))
+    (tmp_path / "1.csv").write_text("Row ID,Order Date,Sales\n2,2/1/2014,2\n")
+    append_exports(spark, str(tmp_path), orders)
+    record_scans = re.findall(r"FileScan parquet \[[^\]]*_file#", "".join(written_plans.values()))
+    assert len(record_scans) == 2
+
+    feed = frame(spark, "order_feed", [message(1, "2019-05-01", 1, "2/2/2019", "6")])
+    maintenance.upsert_feed(feed, orders, orders)
+    assert sum("inserted" in plan for plan in written_plans.values()) == 1
+
+
+def test_refreshes_over_null_repeated_and_faulty_lines_equal_a_rebuild(
+    spark, new_table, tmp_path, monkeypatch
+):
+    # The second append then rewrites the earlier rows together with its own.
+    monkeypatch.setattr("tillcast.sources.tables._APPENDS_PER_MERGE", 3)
+    orders, monthly, rebuilt = (new_table(name) for name in ("orders [1]", "monthly", "rebuilt"))
+    # The lines, and their faults, are made up for the test.
+    lines = [line(1, None, month(0), 5)] * 2 + [line(2, 1, None, 6), line(3, 1, month(0), None)]
+    lines += [line(4, 2, month(0), 7), line(5, 3, month(0), 7, discount=0.0)]
+    fed = [message(i, "2020-01-01", i, "1/1/2014", "7", store_id=i - 2) for i in (1, 4, 4, 5)]
+    orders.replace(frame(spark, "order_lines", lines))
+
+    def refresh(table=monthly) -> str:
+        return maintenance.refresh_from_changes(spark, orders, table, STORE)
+
+    refresh()
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / name).write_text("Row ID,Order Date,Sales\n1,3/1/2014,2\n,4/1/2014,x\n6,,1\n")
+        append_exports(spark, str(tmp_path), orders)
+    for feed in (fed, []):
+        assert maintenance.upsert_feed(frame(spark, "order_feed", feed), orders, orders) == 7
+        assert refresh() == "updated"
+    assert refresh(rebuilt) == "rebuilt" and content(spark, monthly) == content(spark, rebuilt)
+
+
+def test_a_refresh_rebuilds_once_the_changes_are_expired(spark, new_table):
+    orders, monthly = new_table("orders"), new_table("monthly")
+    orders.replace(frame(spark, "order_lines", [line(1, 1, month(0), 5)]))
+    maintenance.refresh_from_changes(spark, orders, monthly, STORE)
+    feed = frame(spark, "order_feed", [message(1, "2019-05-01", 1, "2/2/2014", "6")])
+    maintenance.upsert_feed(feed, orders, orders)
+    assert VersionedFolder(spark, orders.path).superseded().count() == 1
+    shutil.rmtree(f"{orders.path}/{orders.current(spark).notes['changes']['subfolder']}")
+    assert maintenance.refresh_from_changes(spark, orders, monthly, STORE) == "rebuilt"
+    assert monthly.read(spark).select("ds", "y").collect() == [(month(1), 6)]
+
+
 def test_stored_series_can_stand_in_for_the_order_table(spark, given, new_table):
     orders, monthly = given("order_lines"), new_table("monthly")
     maintenance.refresh_monthly_series(orders.read(spark), monthly, STORE)

@@ -102,14 +102,16 @@ def append_exports(
     columns = [name for name in types if name not in ("file_id", "store_id", exports.OTHER_COLUMNS)]
     parts = folder_parts(spark, folder).join(loaded, "file_id", "left_anti")
     parsed = read_orders(parts, ExportFormat(layouts, columns))
-    refusals = _store_refusals(listed.join(loaded, "file_id", "left_anti"), parsed.files, orders)
+    # The few verdicts on files lie among all the records, and are needed three times.
+    files = materialise(parsed.files.hint("rebalance"), "files")
+    refusals = _store_refusals(listed.join(loaded, "file_id", "left_anti"), files, orders)
     if parsed.counts["n_files"]:
         now = F.lit(datetime.now().isoformat())
         filled = {"store_id": F.col("store_no"), "loaded_at": now, "origin": F.lit("kept")}
         typed = exports.with_types(parsed.records.withColumns(filled), types)
         lines = typed.select(*map(column_named, types))
-        loaded = loaded.union(parsed.files.where("reason IS NULL").select("file_id"))
-        orders.append(lines, loaded_files=loaded, changes=lines.withColumn("sign", F.lit(1)))
+        loaded = loaded.union(files.where("reason IS NULL").select("file_id"))
+        orders.append(lines, loaded_files=loaded, added=lines)
     stored_rows = parsed.counts["n_records"] - parsed.counts["bad_dates"]
     return IngestReport(**parsed.counts, stored_rows=stored_rows, **refusals)
 

@@ -37,7 +37,8 @@ def upsert_feed(feed: DataFrame, orders: TableLike, target: ParquetTable) -> int
         if "loaded_files" in version.notes:
             notes["loaded_files"] = source.attached(spark, version, "loaded_files")
         if source.path == target.path:
-            notes["changes"] = merge.changes
+            notes["changes"], changes = target.prepare_note(merge.changes)
+            merge = merge._replace(changes=changes)
     return target.replace(merge.rows, **notes)
 
 
@@ -125,12 +126,22 @@ def _changes_since(
     versions = list(map(VersionedFolder(spark, orders.path).version, numbers))
     if not versions or _coverage(versions[0], keys) != covered:
         return None
-    if not all("changes" in v.notes and Folder(spark, v.path).exists() for v in versions[1:]):
+    changes = [_noted_changes(spark, orders, version) for version in versions[1:]]
+    if any(rows is None for rows in changes):
         return None
-    changes = (orders.attached(spark, version, "changes") for version in versions[1:])
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), changes)
 
 
+def _noted_changes(spark: SparkSession, orders: ParquetTable, version: Version) -> DataFrame | None:
+    """The signed rows of one append or merge, unless it noted none or they have been expired."""
+    name = "added" if "added" in version.notes else "changes"
+    note = version.notes.get(name)
+    if note is None or not Folder(spark, orders.path).has(note["subfolder"]):
+        return None
+    rows = orders.attached(spark, version, name)
+    return rows.withColumn("sign", F.lit(1)) if name == "added" else rows
+
+
 def _with_outcome(monthly: DataFrame) -> DataFrame:
     outcome = "if(previous_y IS NULL, 'inserted', if(y = previous_y, 'unchanged', 'updated'))"
     return monthly.withColumn("outcome", F.expr(outcome))

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import is_missing, parse_amount, parse_date
@@ -36,11 +36,17 @@ def faulty_messages(feed: DataFrame) -> DataFrame:
 
 
 class FeedMerge(NamedTuple):
-    """The merged ``rows``, and as ``changes`` those that left (``sign`` -1) and came (1)."""
+    """The ``unchanged`` rows, and as ``changes`` those that left (``sign`` -1) and came (1)."""
 
-    rows: DataFrame
+    unchanged: DataFrame
     changes: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The merged table."""
+        fed = self.changes.where("sign = 1").drop("sign")
+        return self.unchanged.unionByName(fed, allowMissingColumns=True)
+
 
 def merge_feed(stored: DataFrame, feed: DataFrame) -> FeedMerge:
     """Let the latest valid message of each ``row_id`` replace all its stored rows, or add it.
@@ -57,11 +63,13 @@ def merge_feed(stored: DataFrame, feed: DataFrame) -> FeedMerge:
     # A table that was loaded from exports may hold its ids as text.
     shared = {name: kind for name, kind in stored.dtypes if name in messages.columns}
     messages = messages.withColumns({name: F.col(name).cast(kind) for name, kind in shared.items()})
-    latest = materialise(latest_per_key(messages, ["row_id"], VERSION_ORDER), "messages")
+    latest, counted = latest_per_key(messages, ["row_id"], VERSION_ORDER), Observation()
+    latest = materialise(latest.observe(counted, F.count("*").alias("ids")), "messages")
 
     was_merged = "origin" in stored.columns
     origin = F.coalesce("origin", F.lit("kept")) if was_merged else F.lit("kept")
-    near, untouched = split_by_keys(stored.withColumn("origin", origin), latest, "row_id")
+    labelled = stored.withColumn("origin", origin)
+    near, untouched = split_by_keys(labelled, latest, "row_id", counted.get["ids"])
     near = materialise(near, "near-rows")
     replaced, spared = (near.join(latest, "row_id", how) for how in ("left_semi", "left_anti"))
 
@@ -72,6 +80,6 @@ def merge_feed(stored: DataFrame, feed: DataFrame) -> FeedMerge:
     loaded = near.where("origin != 'inserted'").select("row_id", F.lit("updated").alias("origin"))
     fed = winners.join(loaded.distinct(), "row_id", "left").fillna({"origin": "inserted"})
     return FeedMerge(
-        untouched.unionByName(spared).unionByName(fed, allowMissingColumns=True),
+        untouched.unionByName(spared),
         replaced.withColumn("sign", F.lit(-1)).unionByName(fed.withColumn("sign", F.lit(1)), True),
     )

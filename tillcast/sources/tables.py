@@ -77,17 +77,30 @@ class ParquetTable:
         """Like `replace`, but add rows of the same columns to those of an earlier write.
 
         Now and then the rows of earlier appends are rewritten with them, and counted with them.
+        Otherwise a note that is ``rows`` itself only points at them, and is not written again.
         """
         versions = VersionedFolder(rows.sparkSession, self.path)
         if not (last := versions.current()):
             return self.replace(self.read(rows.sparkSession).unionByName(rows), **notes)
         draft = versions.draft()
         folders, absorbed = last.extended_by(draft, _APPENDS_PER_MERGE)
-        rows = last.read(rows.sparkSession, absorbed).unionByName(rows)
-        return self._write(rows, draft, notes | {"folders": folders})
+        written = last.read(rows.sparkSession, absorbed).unionByName(rows)
+        if not absorbed:
+            notes |= {name: _pointer(draft, written) for name in notes if notes[name] is rows}
+        return self._write(written, draft, notes | {"folders": folders})
+
+    def prepare_note(self, rows: DataFrame) -> tuple[dict[str, Any], DataFrame]:
+        """Store rows ahead of a write that builds on them; return a note of them, and read them.
+
+        They become part of the table only when that write commits the note.
+        """
+        spark = rows.sparkSession
+        draft = VersionedFolder(spark, self.path).draft()
+        rows.write.parquet(draft)
+        return _pointer(draft, rows), spark.read.schema(rows.schema).parquet(literal_path(draft))
 
     def attached(self, spark: SparkSession, version: Version, name: str) -> DataFrame:
-        """The rows of a note that was given as a DataFrame."""
+        """The rows of a note that was given as a DataFrame, or made by `prepare_note`."""
         note = version.notes[name]
         return version._replace(notes=note).read(spark, [note["subfolder"]])
 
@@ -117,3 +130,7 @@ def verify_row_count(stored: int, written: int) -> None:
     """Raise unless a table that was read back holds as many rows as were written to it."""
     if stored != written:
         raise RowCountMismatch(f"Wrote {written} rows, but the table holds {stored}")
+
+
+def _pointer(draft: str, rows: DataFrame) -> dict[str, Any]:
+    return {"subfolder": subfolder_name(draft), "schema": rows.schema.jsonValue()}
